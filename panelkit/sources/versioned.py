@@ -8,12 +8,11 @@ one that is repeated is skipped.
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit.storage import is_written, list_names, materialize
 
-MAX_PARTITIONS = 4096
+MAX_PARTITIONS = 10_000
 
 _PART = "part"
 
@@ -25,7 +24,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition = F.pmod(partition, F.lit(MAX_PARTITIONS)).cast("int")
+        self._partition = partition.cast("int")
         self._finished: dict[int, list[int]] = {}
 
     def next_version(self) -> int:
@@ -37,8 +36,11 @@ class VersionedTable:
         return sorted(self._newest(as_of=None))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions, at most ``MAX_PARTITIONS``, that ``rows`` belong to."""
-        return [row[0] for row in rows.select(self._partition).distinct().collect()]
+        """The partitions that ``rows`` belong to; more than ``MAX_PARTITIONS`` raise."""
+        found = rows.select(self._partition).distinct().take(MAX_PARTITIONS + 1)
+        if len(found) > MAX_PARTITIONS:
+            raise ValueError(f"The rows fall in more than {MAX_PARTITIONS} partitions")
+        return [row[0] for row in found]
 
     def changed_by(self, version: int) -> list[int]:
         """The partitions that a finished update wrote."""
@@ -95,8 +97,8 @@ class VersionedTable:
         for name in filter(str.isdigit, list_names(self.spark, self.path)):
             folder = f"{self.path}/{name}"
             if int(name) not in self._finished and is_written(self.spark, folder):
-                parts = (entry.removeprefix(f"{_PART}=") for entry in list_names(self.spark, folder))
-                self._finished[int(name)] = [int(part) for part in parts if part.isdigit()]
+                entries = (entry.partition("=") for entry in list_names(self.spark, folder))
+                self._finished[int(name)] = [int(n) for label, _, n in entries if label == _PART]
         return self._finished
 
     def _newest(self, as_of: int | None) -> dict[int, int]:
