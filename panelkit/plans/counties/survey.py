@@ -108,7 +108,8 @@ def read_survey_files(
         texts = [StructField(name, StringType()) for name in (*file.place, *file.cells.values())]
         lines = read_csv(spark, f"{folder}/{file.name}.csv", StructType([*extra, *texts]), CP1252)
         names = [*(field.name for field in extra), *PLACE, *file.cells]
-        return lines.toDF(*names).withColumn("source_file", F.lit(file.name))
+        absent = {name: F.lit(None).cast("string") for name in MEASURES if name not in file.cells}
+        return lines.toDF(*names).withColumns(absent | {"source_file": F.lit(file.name)})
 
     columns = [*(field.name for field in extra), "source_file", *PLACE, *MEASURES]
     return union_all(map(read, manifest)).select(*columns)
@@ -263,7 +264,8 @@ def survey_state_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_file(values: Mapping[str, object]) -> Column:
     """The value or column given for each line's file; null for other files."""
-    return F.coalesce(*(F.when(F.col("source_file") == name, v) for name, v in values.items()))
+    cases = (F.when(F.col("source_file") == name, value) for name, value in values.items())
+    return F.coalesce(*cases, F.lit(None))
 
 
 def _election_year(manifest: Sequence[SurveyFile]) -> Column:

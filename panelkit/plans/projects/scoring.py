@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelkit.models.bagging import Bagging
 from panelkit.models.boosting import AdaBoost
 from panelkit.models.classifier import SCORES, Classifier, score
+from panelkit.models.kdtree import Neighborhood
 from panelkit.models.linear import LinearSvm, LogisticRegression
 from panelkit.models.mllib import GradientBoosting, RandomForest
 from panelkit.models.neighbors import NearestNeighbors, nearest_neighbors
@@ -123,7 +124,7 @@ def knn_scores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each test project scored by the outcomes of its exact nearest training projects."""
     train, test = last_fold(spark, data_dir)
     votes = (
-        nearest_neighbors(train, test, k)
+        nearest_neighbors(train, test, Neighborhood(k))
         .groupBy(KEY)
         .agg(
             NearestNeighbors(k, "uniform").vote().alias("uniform_score"),
@@ -138,5 +139,5 @@ def approx_nearest_neighbors(
     spark: SparkSession, data_dir: str, k: int = 10, reach: float = 0.7
 ) -> DataFrame:
     """Nearly all nearest training projects of each test project, from a shorter search."""
-    neighbors = nearest_neighbors(*last_fold(spark, data_dir), k, reach)
+    neighbors = nearest_neighbors(*last_fold(spark, data_dir), Neighborhood(k, reach, decimals=None))
     return neighbors.withColumnRenamed("neighbor_label", "neighbor_target")

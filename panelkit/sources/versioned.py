@@ -66,9 +66,10 @@ class VersionedTable:
         ``combine`` must leave each of them at least one row. Nothing happens if ``version`` has
         been applied already.
         """
+        # Even a replayed batch must be computed: that is what commits a stateful stream's state.
+        changes = materialize(changes)
         if version in self._versions():
             return
-        changes = materialize(changes)
         merged = combine(self.read(self.partitions_of(changes)), changes)
         # Rebalancing gives few files to small partitions and splits large ones over many tasks.
         laid_out = merged.withColumn(_PART, self._partition).hint("rebalance", _PART)

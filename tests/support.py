@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from panelkit.session import BROADCAST_BYTES, TASK_ROWS
@@ -90,6 +91,13 @@ def assert_rows(actual: DataFrame | list, expected: DataFrame | list, tolerance=
         assert _close(left, right, tolerance), f"{left} != {right}"
 
 
+def pairwise_auc(scores, labels) -> float:
+    """The area under the ROC curve, by comparing every positive with every negative."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    wins = np.sign(scores[labels == 1][:, None] - scores[labels == 0])
+    return float((wins.mean() + 1) / 2)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
