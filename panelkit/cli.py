@@ -1,4 +1,4 @@
-"""The command line: ``panelkit list`` and ``panelkit run JOB --data FOLDER``."""
+"""The command line: ``list`` the jobs, ``run`` a batch job, or ``stream`` a feed into a table."""
 
 import argparse
 import inspect
@@ -11,41 +11,61 @@ from pyspark.sql import DataFrame
 
 from panelkit.plans.jobs import JOBS
 from panelkit.session import build_session
+from panelkit.storage import publish_parquet
+from panelkit.streaming.feed import read_feed
+from panelkit.streaming.jobs import STREAMS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and store or show its result."""
+    """Carry out one command."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    job = JOBS[options.job]
-    try:
-        parameters = _parameters(job, options.set, options.output)
-    except ValueError as error:
-        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelkit").setLevel(logging.INFO)
+    try:
+        options.carry_out(options)
+    except argparse.ArgumentTypeError as error:
+        parser.error(str(error))
+
+
+def _list(options: argparse.Namespace) -> None:
+    streams = {name: job for name, (job, _) in STREAMS.items()}
+    for command, jobs in {"run": JOBS, "stream": streams}.items():
+        for name, job in jobs.items():
+            print(f"{command:7}{name:32}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    job = JOBS[options.job]
+    parameters = _parameters(job, options.set, options.output)
     result = job(build_session(options.job, options.master), options.data, **parameters)
     if options.output:
-        result.write.parquet(f"{options.output}/{options.job}.parquet", mode="overwrite")
+        print(publish_parquet(result, f"{options.output}/{options.job}.parquet"))
     else:
         result.show(options.rows)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    job, table = STREAMS[options.job]
+    spark = build_session(options.job, options.master)
+    feed = read_feed(spark, table, options.feed, options.files_per_batch, options.format)
+    job(feed, options.data, f"{options.output}/{options.job}", options.every).show(options.rows)
+
+
 def _parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--data", required=True, help="the folder of the source tables")
+    shared.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
+    shared.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+
     parser = argparse.ArgumentParser(prog="panelkit", description="Run an analysis on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run a job")
+    commands.add_parser("list", help="list the jobs").set_defaults(carry_out=_list)
+
+    run = commands.add_parser("run", parents=[shared], help="run a batch job")
+    run.set_defaults(carry_out=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder of the source tables")
-    run.add_argument("--output", help="the folder for the result and the job's reports")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
-    run.add_argument("--master", help="the Spark master, if not set by spark-submit")
+    run.add_argument("--output", help="store the result and the job's reports in this folder")
     run.add_argument(
         "--set",
         action="append",
@@ -53,6 +73,15 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the job; the value is JSON, an ISO date or plain text",
     )
+
+    stream = commands.add_parser("stream", parents=[shared], help="bring a live table up to date")
+    stream.set_defaults(carry_out=_stream)
+    stream.add_argument("job", choices=STREAMS, metavar="JOB")
+    stream.add_argument("--feed", required=True, help="the folder where new files arrive")
+    stream.add_argument("--output", required=True, help="the folder of the table and its progress")
+    stream.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
     return parser
 
 
@@ -62,13 +91,13 @@ def _parameters(job: Callable[..., DataFrame], pairs: Sequence[str], output: str
     for pair in pairs:
         name, _, text = pair.partition("=")
         if name not in accepted:
-            raise ValueError(f"{job.__name__} takes no {name}; it takes {list(accepted)}")
-        chosen[name] = date.fromisoformat(text) if accepted[name].annotation is date else _value(text)
+            raise argparse.ArgumentTypeError(f"The job takes no {name}; it takes {list(accepted)}")
+        chosen[name] = _value(text, accepted[name].annotation)
     return chosen
 
 
-def _value(text: str) -> object:
+def _value(text: str, kind: object) -> object:
     try:
-        return json.loads(text)
+        return date.fromisoformat(text) if kind is date else json.loads(text)
     except json.JSONDecodeError:
         return text

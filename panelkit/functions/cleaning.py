@@ -33,7 +33,7 @@ def parse_number(text: ColumnOrName) -> Column:
 
 def zero_if_null(value: ColumnOrName) -> Column:
     """The value, or 0 if it is null."""
-    return F.coalesce(as_column(value), F.lit(0))
+    return F.ifnull(as_column(value), F.lit(0))
 
 
 def negative_to_zero(value: ColumnOrName) -> Column:
@@ -51,7 +51,10 @@ def negative_to_null(value: ColumnOrName) -> Column:
 def sentinel_to_null(value: ColumnOrName, sentinels: Sequence[float] = ()) -> Column:
     """Null for the listed values, for both infinities and for NaN."""
     value = as_column(value)
-    return F.when(~value.isin(*sentinels, math.inf, -math.inf, math.nan), value)
+    sound = F.abs(value) < math.inf
+    for sentinel in sentinels:
+        sound &= value != sentinel
+    return F.when(sound, value)
 
 
 def as_measure(value: ColumnOrName) -> Column:

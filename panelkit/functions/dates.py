@@ -22,7 +22,7 @@ def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
 
 
 def in_range(time: ColumnOrName, start: Moment, end: Moment, inclusive: str = "both") -> Column:
-    """Whether a time lies in a range that includes ``both`` ends, ``left``, ``right`` or ``neither``."""
+    """Whether a time is in a range with ``both`` ends, the ``left``, ``right`` or ``neither``."""
     if inclusive not in ("both", "left", "right", "neither"):
         raise ValueError(f"inclusive must be both, left, right or neither, not {inclusive!r}")
     time = as_column(time)

@@ -10,4 +10,5 @@ def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column with exactly this name, dots and spaces included."""
     if isinstance(column, Column):
         return column
-    return F.col("`" + column.replace("`", "``") + "`")
+    # Wide tables build thousands of these, and ``expr`` makes far fewer JVM calls than ``col``.
+    return F.expr("`" + column.replace("`", "``") + "`")

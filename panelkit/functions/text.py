@@ -37,8 +37,7 @@ def last_characters(text: ColumnOrName, count: int) -> Column:
 
 def extract(text: ColumnOrName, pattern: str) -> Column:
     """The first capture group of ``pattern``; null, not empty text, when nothing matches."""
-    text = as_column(text)
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
+    return F.get(F.regexp_extract_all(as_column(text), F.lit(pattern), 1), 0)
 
 
 def indicator(value: ColumnOrName, level: object) -> Column:

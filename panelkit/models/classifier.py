@@ -28,9 +28,15 @@ class Classifier(ABC):
         """
         return self
 
+    def passes(self) -> int:
+        """Roughly how many passes a fit makes one after another; a sweep starts long fits first."""
+        return 10
+
     @classmethod
     @abstractmethod
-    def fit_and_score(cls, models: Sequence[Self], train: TrainingSet, test: DataFrame) -> DataFrame:
+    def fit_and_score(
+        cls, models: Sequence[Self], train: TrainingSet, test: DataFrame
+    ) -> DataFrame:
         """As ``score``, for a training set that has both classes."""
 
 

@@ -40,7 +40,9 @@ class MLlibClassifier(Classifier):
         return type(self)(self.estimator.copy(changes))
 
     @classmethod
-    def fit_and_score(cls, models: Sequence[Self], train: TrainingSet, test: DataFrame) -> DataFrame:
+    def fit_and_score(
+        cls, models: Sequence[Self], train: TrainingSet, test: DataFrame
+    ) -> DataFrame:
         fitted = models[0].estimator.fit(_labelled_vectors(train))
         scored = fitted.transform(test.withColumn(FEATURES, array_to_vector(FEATURES)))
         scores = F.array_repeat(vector_to_array("probability")[1], len(models))
@@ -57,8 +59,13 @@ class GradientBoosting(Classifier):
     subsample: float = 0.5
     seed: int = 0
 
+    def passes(self) -> int:
+        return self.rounds * self.depth
+
     @classmethod
-    def fit_and_score(cls, models: Sequence[Self], train: TrainingSet, test: DataFrame) -> DataFrame:
+    def fit_and_score(
+        cls, models: Sequence[Self], train: TrainingSet, test: DataFrame
+    ) -> DataFrame:
         model = models[0]
         booster = GBTClassifier(
             maxIter=model.rounds,
@@ -66,6 +73,7 @@ class GradientBoosting(Classifier):
             stepSize=model.rate,
             subsamplingRate=model.subsample,
             seed=model.seed,
+            checkpointInterval=3,
         )
         return MLlibClassifier.fit_and_score([MLlibClassifier(booster)] * len(models), train, test)
 
@@ -86,13 +94,16 @@ class RandomForest(Classifier):
     def shared_fit(self) -> Hashable:
         return self.features, self.seed
 
+    def passes(self) -> int:
+        return self.depth * len(_grove_sizes(self.trees))
+
     @classmethod
-    def fit_and_score(cls, models: Sequence[Self], train: TrainingSet, test: DataFrame) -> DataFrame:
+    def fit_and_score(
+        cls, models: Sequence[Self], train: TrainingSet, test: DataFrame
+    ) -> DataFrame:
         counts = np.array([model.trees for model in models])
         deepest = max(models, key=lambda model: model.depth)
-        sizes = []
-        while sum(sizes) < counts.max():
-            sizes.append(_GROVE_SIZES[min(len(sizes), len(_GROVE_SIZES) - 1)])
+        sizes = _grove_sizes(counts.max())
         fits = (partial(deepest._grow_grove, train, *grove) for grove in enumerate(sizes))
         groves = side_by_side(test.sparkSession, fits, limit=4)
         if sum(len(grove.value) for grove in groves) > 2 * MAX_NODES:
@@ -112,13 +123,14 @@ class RandomForest(Classifier):
         return map_features(test, vote, f"{SCORES} array<double>")
 
     def _grow_grove(self, train: TrainingSet, number: int, size: int) -> Trees:
-        # On a 0/1 label, variance is half the Gini impurity, so the regressor makes the same splits.
+        # On a 0/1 label, variance is half the Gini impurity, so the regressor splits alike.
         # Unlike the classifier, it keeps sibling leaves that have the same majority class.
         fitted = RandomForestRegressor(
             numTrees=size,
             maxDepth=self.depth,
             featureSubsetStrategy=self.features,
             maxMemoryInMB=1024,
+            cacheNodeIds=True,
             seed=int(np.random.default_rng([self.seed, number]).integers(2**62)),
         ).fit(_labelled_vectors(train))
         if fitted.totalNumNodes > MAX_NODES:
@@ -146,6 +158,13 @@ class RandomForest(Classifier):
         return Trees(np.flatnonzero(position == 0), feature, threshold, children, weight, value)
 
 
+def _grove_sizes(trees: int) -> list[int]:
+    sizes = []
+    while sum(sizes) < trees:
+        sizes.append(_GROVE_SIZES[min(len(sizes), len(_GROVE_SIZES) - 1)])
+    return sizes
+
+
 def _labelled_vectors(train: TrainingSet) -> DataFrame:
     label = F.col(train.label).cast("double").alias("label")
     return train.rows.select(label, array_to_vector(FEATURES).alias(FEATURES))

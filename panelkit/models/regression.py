@@ -27,6 +27,8 @@ FIT_STATISTICS = ("r_squared", "adj_r_squared", "f_statistic", "residual_se", "a
 # A p-value earns one star for each of these levels that it lies below.
 STAR_LEVELS = (0.1, 0.05, 0.01)
 
+MAX_TERMS = 1000
+
 _SMALLEST_P = 1e-9
 _COLLINEAR_BELOW = 1e-11
 _PERFECT_BELOW = 1e-12
@@ -57,6 +59,8 @@ def fit_ols(
         used = [cell for cell in records if cell["_n"]]
         dummies = [(f, level) for f in factors for level in sorted({c[f] for c in used})[1:]]
         terms = ["intercept", *predictors, *(f"{factor}={level}" for factor, level in dummies)]
+        if len(terms) > MAX_TERMS:
+            raise ValueError(f"The factors {list(factors)} need more than {MAX_TERMS} terms")
         n = sum(cell["_n"] for cell in used)
         fit = _infer(n, *_pool(used, dummies)) if n > len(terms) else None
         shared = {name: records[0][name] for name in by} | {"n": n}

@@ -66,7 +66,8 @@ def gini(weight: np.ndarray, positive: np.ndarray) -> np.ndarray:
 
 def entropy(weight: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """Entropy, times the weight of the node."""
-    whole, *parts = (x * np.log(np.maximum(x, 1e-300)) for x in (weight, positive, weight - positive))
+    amounts = weight, positive, weight - positive
+    whole, *parts = (amount * np.log(np.maximum(amount, 1e-300)) for amount in amounts)
     return whole - sum(parts)
 
 
@@ -80,7 +81,10 @@ SPLITS = (
 
 
 def histogram(
-    entries: tuple[np.ndarray, np.ndarray], nodes: np.ndarray, weights: np.ndarray, labels: np.ndarray
+    entries: tuple[np.ndarray, np.ndarray],
+    nodes: np.ndarray,
+    weights: np.ndarray,
+    labels: np.ndarray,
 ) -> dict[str, np.ndarray]:
     """The ``HISTOGRAM`` of rows that stand at ``nodes``, sorted and without empty cells."""
     counted = weights[entries[0]] > 0

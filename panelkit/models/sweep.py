@@ -10,10 +10,10 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.models.classifier import SCORES, Classifier, score
@@ -23,7 +23,7 @@ from panelkit.operators.columns import named
 from panelkit.operators.ranking import sort_order, top_rows
 from panelkit.operators.splits import TEST, TRAIN
 from panelkit.session import side_by_side
-from panelkit.storage import is_written, materialize
+from panelkit.storage import current_revision, materialize, publish_parquet
 
 RUN = ("fold", "model_type", "parameters")
 TOP_K_METRICS = ("auc_roc", "precision", "recall", "f1_score")
@@ -52,7 +52,8 @@ def expand_grid(
         for values in product(*grid[family].values()):
             chosen = dict(zip(grid[family], values))
             text = ",".join(f"{name}={value}" for name, value in chosen.items())
-            settings[family, text] = Setting(family, text, classifiers[family].with_settings(**chosen))
+            classifier = classifiers[family].with_settings(**chosen)
+            settings[family, text] = Setting(family, text, classifier)
     return list(settings.values())
 
 
@@ -68,102 +69,35 @@ def fold_sets(matrix: DataFrame, fold: int, key: str, label: str) -> tuple[Train
     return TrainingSet(rows.where(role == TRAIN), key, label), test
 
 
+@dataclass(frozen=True)
 class Sweep:
-    """The test scores of every run.
+    """The outcome of ``run_sweep``.
 
     ``runs`` has one row per run with its full ``classifier`` settings, its number of ``test_rows``
     and, if its fit failed, the ``error``. ``scores`` has one row per run and test row.
     """
 
-    def __init__(
-        self,
-        matrix: DataFrame,
-        key: str,
-        label: str,
-        folds: Sequence[int],
-        settings: Sequence[Setting],
-        folder: str,
-        concurrency: int = 16,
-    ):
-        """Fit whatever ``folder``, which must be used for this matrix only, does not yet hold."""
-        self._spark, self._key, self._label, self._folder = matrix.sparkSession, key, label, folder
-        matrix = materialize(matrix)
-        together = defaultdict(list)
-        for setting in settings:
-            together[setting.model_type, setting.classifier.shared_fit()].append(setting)
-        # Later folds are larger and take longest, so they start first.
-        fits = list(product(sorted(folds, reverse=True), together.values()))
-
-        unfinished = {fit[0] for fit in fits if not is_written(self._spark, self._path(*fit))}
-        prepare = (partial(fold_sets, matrix, fold, key, label) for fold in unfinished)
-        self._sets = dict(zip(unfinished, side_by_side(self._spark, prepare)))
-        self._errors: dict[int, str] = {}
-        written = side_by_side(self._spark, (partial(self._fit, *fit) for fit in fits), concurrency)
-
-        schema = matrix.select(key, label).schema.add("run", "long").add("score", "double")
-        self.scores = self._spark.read.schema(schema).parquet(*sum(written, []))
-        tested = dict(matrix.where(F.col("split_role") == TEST).groupBy("fold").count().collect())
-        self.runs = self._describe_runs(folds, settings, tested)
+    runs: DataFrame
+    scores: DataFrame
+    key: str
+    label: str
 
     def at_top_percents(self, percents: Sequence[float]) -> DataFrame:
         """Each run's ``TOP_K_METRICS`` per ``k_percent``; null for a failed fit."""
-        judged = self.scores, "score", self._label
+        judged = self.scores, "score", self.label
         rankings = (
-            partial(metrics.metrics_at_k, *judged, self._key, percents, by=["run"]),
+            partial(metrics.metrics_at_k, *judged, self.key, percents, by=["run"]),
             partial(metrics.roc_auc, *judged, by=["run"]),
         )
-        at_k, areas = side_by_side(self._spark, rankings)
+        at_k, areas = side_by_side(self.scores.sparkSession, rankings)
         measured = at_k.join(areas.withColumnRenamed("auc", "auc_roc"), "run")
         return self._report(measured, "k_percent", percents, TOP_K_METRICS)
 
     def at_thresholds(self, thresholds: Sequence[float]) -> DataFrame:
         """Each run's ``THRESHOLD_METRICS`` per ``threshold``; null for a failed fit."""
-        measured = metrics.threshold_metrics(self.scores, "score", self._label, thresholds, ["run"])
+        measured = metrics.threshold_metrics(self.scores, "score", self.label, thresholds, ["run"])
         return self._report(measured, "threshold", thresholds, THRESHOLD_METRICS)
 
-    def _fit(self, fold: int, settings: list[Setting]) -> list[str]:
-        """Fit settings together and return the tables of their scores."""
-        path = self._path(fold, settings)
-        if is_written(self._spark, path):
-            return [path]
-        try:
-            scored = score([setting.classifier for setting in settings], *self._sets[fold])
-            numbers = F.lit([_run_number(fold, setting) for setting in settings]).cast("array<long>")
-            long = scored.select("*", F.posexplode(SCORES).alias("position", "score"))
-            run = numbers[F.col("position")].alias("run")
-            long.select(self._key, self._label, run, "score").write.parquet(path, mode="overwrite")
-            return [path]
-        except Exception as error:
-            if len(settings) > 1:
-                return [table for setting in settings for table in self._fit(fold, [setting])]
-            logger.warning("Fold %s could not fit %s", fold, settings[0].classifier, exc_info=True)
-            self._errors[_run_number(fold, settings[0])] = f"{type(error).__name__}: {error}"
-            return []
-
-    def _path(self, fold: int, settings: list[Setting]) -> str:
-        return f"{self._folder}/scores/{fold}-{settings[0].model_type}-{digest(settings)}"
-
-    def _describe_runs(
-        self, folds: Sequence[int], settings: Sequence[Setting], tested: Mapping[int, int]
-    ) -> DataFrame:
-        runs = [
-            {
-                "run": _run_number(fold, setting),
-                "fold": fold,
-                "model_type": setting.model_type,
-                "parameters": setting.parameters,
-                "test_rows": tested.get(fold, 0),
-                "classifier": repr(setting.classifier),
-                "error": self._errors.get(_run_number(fold, setting)),
-            }
-            for fold, setting in product(folds, settings)
-        ]
-        return self._spark.createDataFrame(
-            pa.Table.from_pylist(runs),
-            "run long, fold int, model_type string, parameters string, test_rows long, "
-            "classifier string, error string",
-        )
-
     def _report(
         self, measured: DataFrame, cutoff: str, cutoffs: Sequence[float], names: Sequence[str]
     ) -> DataFrame:
@@ -172,6 +106,42 @@ class Sweep:
         return report.select(*RUN, cutoff, "test_rows", *names, "classifier", "error")
 
 
+def run_sweep(
+    matrix: DataFrame,
+    key: str,
+    label: str,
+    folds: Sequence[int],
+    settings: Sequence[Setting],
+    folder: str,
+    concurrency: int = 16,
+) -> Sweep:
+    """Make the runs that ``folder``, which must serve this matrix only, does not hold yet."""
+    spark, matrix = matrix.sparkSession, materialize(matrix)
+    prepare = (partial(fold_sets, matrix, fold, key, label) for fold in folds)
+    sets = dict(zip(folds, side_by_side(spark, prepare)))
+    errors: dict[int, str] = {}
+
+    def fit(together: list[Setting], fold: int) -> list[str]:
+        """The score tables of settings that share a fit. If that fails, each is tried alone."""
+        table = f"{folder}/scores/{fold}-{together[0].model_type}-{digest(together)}"
+        try:
+            stored = current_revision(spark, table)
+            return [stored or publish_parquet(_score_runs(fold, together, *sets[fold]), table)]
+        except Exception as error:
+            if len(together) > 1:
+                return [written for setting in together for written in fit([setting], fold)]
+            logger.warning("Fold %s could not fit %s", fold, together[0].classifier, exc_info=True)
+            errors[_run_number(fold, together[0])] = f"{type(error).__name__}: {error}"
+            return []
+
+    fits = (partial(fit, *pair) for pair in product(_shared_fits(settings), folds))
+    tables = chain(*side_by_side(spark, fits, concurrency))
+    schema = matrix.select(key, label).schema.add("run", "long").add("score", "double")
+    tested = dict(matrix.where(F.col("split_role") == TEST).groupBy("fold").count().collect())
+    runs = _describe_runs(spark, {fold: tested.get(fold, 0) for fold in folds}, settings, errors)
+    return Sweep(runs, spark.read.schema(schema).parquet(*tables), key, label)
+
+
 def best_runs(results: DataFrame, k_percent: float, count: int) -> DataFrame:
     """The runs with the best precision at ``k_percent``, then the best area, by ``top_rank``."""
     order = sort_order(["precision", "auc_roc", *RUN], descending=["precision", "auc_roc"])
@@ -187,5 +157,47 @@ def summarise_families(
     return families.agg(F.count("*").alias("runs"), *named(averages))
 
 
+def _shared_fits(settings: Sequence[Setting]) -> list[list[Setting]]:
+    """The settings grouped by the fit that they share; the longest chains of passes come first."""
+    groups = defaultdict(list)
+    for setting in settings:
+        groups[setting.model_type, setting.classifier.shared_fit()].append(setting)
+    return sorted(groups.values(), key=lambda group: -max(s.classifier.passes() for s in group))
+
+
+def _score_runs(
+    fold: int, settings: list[Setting], train: TrainingSet, test: DataFrame
+) -> DataFrame:
+    scored = score([setting.classifier for setting in settings], train, test)
+    numbers = F.lit([_run_number(fold, setting) for setting in settings]).cast("array<long>")
+    long = scored.select("*", F.posexplode(SCORES).alias("position", "score"))
+    return long.select(train.key, train.label, numbers[F.col("position")].alias("run"), "score")
+
+
+def _describe_runs(
+    spark: SparkSession,
+    test_rows: Mapping[int, int],
+    settings: Sequence[Setting],
+    errors: Mapping[int, str],
+) -> DataFrame:
+    runs = [
+        {
+            "run": _run_number(fold, setting),
+            "fold": fold,
+            "model_type": setting.model_type,
+            "parameters": setting.parameters,
+            "test_rows": test_rows[fold],
+            "classifier": repr(setting.classifier),
+            "error": errors.get(_run_number(fold, setting)),
+        }
+        for fold, setting in product(test_rows, settings)
+    ]
+    return spark.createDataFrame(
+        pa.Table.from_pylist(runs),
+        "run long, fold int, model_type string, parameters string, test_rows long, "
+        "classifier string, error string",
+    )
+
+
 def _run_number(fold: int, setting: Setting) -> int:
     return int(digest(fold, setting), 16)

@@ -46,17 +46,22 @@ class TrainingSet:
         self.rows = materialize(laid_out.sortWithinPartitions(key))
 
         width = F.coalesce(F.array_size(FEATURES), F.lit(-1))
-        summaries = sorted(
-            self.rows.groupBy(F.spark_partition_id())
-            .agg(F.count("*"), F.count_if(F.col(label) == 1), F.min(width), F.max(width))
+        parts = sorted(
+            self.rows.groupBy(F.spark_partition_id().alias("number"))
+            .agg(
+                F.count("*").alias("size"),
+                F.count_if(F.col(label) == 1).alias("positives"),
+                F.array(F.min(width), F.max(width)).alias("widths"),
+            )
             .collect()
         )
-        numbers, sizes, positives, *widths = zip(*summaries) if summaries else [()] * 5
-        if len({*widths[0], *widths[1]}) > 1:
+        widths = {width for part in parts for width in part.widths}
+        if len(widths) > 1:
             raise ValueError("All training rows must have the same number of features")
-        self.width = max(widths[1], default=0)
-        self.positives = sum(positives)
-        self._starts = dict(zip(numbers, accumulate(sizes, initial=0)))
+        self.width = max(widths, default=0)
+        self.positives = sum(part.positives for part in parts)
+        starts = accumulate((part.size for part in parts), initial=0)
+        self._starts = {part.number: start for part, start in zip(parts, starts)}
 
     @property
     def has_both_classes(self) -> bool:
@@ -131,14 +136,15 @@ class CachedBlocks:
 
 
 def map_features(rows: DataFrame, compute: Callable[[np.ndarray], dict], added: str) -> DataFrame:
-    """Replace ``features`` by the columns, declared in ``added``, that ``compute`` makes of them."""
+    """Replace ``features`` by what ``compute`` makes of them: the columns of the DDL ``added``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = {name: batch[name] for name in batch.schema.names if name != FEATURES}
             yield pa.record_batch(kept | compute(to_matrix(batch[FEATURES])))
 
-    return rows.mapInArrow(run, StructType([*rows.drop(FEATURES).schema, *StructType.fromDDL(added)]))
+    schema = StructType([*rows.drop(FEATURES).schema, *StructType.fromDDL(added)])
+    return rows.mapInArrow(run, schema)
 
 
 def to_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -61,7 +61,7 @@ class Trees(NamedTuple):
         return nodes
 
     def cut_back(self, depth: int, min_split: int) -> np.ndarray:
-        """Each node's value had growth stopped at ``depth`` and at nodes below ``min_split`` rows."""
+        """Each node's value had growth stopped at ``depth`` and below ``min_split`` rows."""
         value = self.value.copy()
         nodes, stopped = self.roots, np.zeros(len(self.roots), bool)
         while len(nodes):
@@ -150,7 +150,7 @@ def grow_across_cluster(
 class DecisionTree(Classifier):
     """One tree; a row scores the share of positives in its leaf.
 
-    ``criterion`` is ``gini`` or ``entropy``, and a node of fewer than ``min_split`` rows stays whole.
+    ``criterion`` is ``gini`` or ``entropy``. A node of fewer than ``min_split`` rows stays whole.
     """
 
     criterion: str = "gini"
@@ -169,7 +169,9 @@ class DecisionTree(Classifier):
         )
 
     @classmethod
-    def fit_and_score(cls, models: Sequence[Self], train: TrainingSet, test: DataFrame) -> DataFrame:
+    def fit_and_score(
+        cls, models: Sequence[Self], train: TrainingSet, test: DataFrame
+    ) -> DataFrame:
         largest = models[0].with_settings(
             depth=max(model.depth for model in models),
             min_split=min(model.min_split for model in models),

@@ -1 +1 @@
-"""Table operators: functions from DataFrames to a DataFrame that know nothing of any one dataset."""
+"""Table operators: functions on DataFrames that know nothing of any one dataset."""

@@ -8,7 +8,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.cleaning import zero_if_null
@@ -17,6 +17,7 @@ from panelkit.functions.names import as_column
 from panelkit.functions.ratios import percent, ratio
 from panelkit.operators.columns import named
 from panelkit.operators.filters import drop_missing
+from panelkit.storage import materialize
 
 
 def grouped(rows: DataFrame, by: Sequence[str]) -> GroupedData:
@@ -133,7 +134,7 @@ def bayes_posterior(
     rows: DataFrame, observed: str, hypothesis: str, name: str = "row_count"
 ) -> DataFrame:
     """``prior``, ``likelihood``, ``evidence`` and ``posterior`` of each pair that occurs."""
-    joint = group_count(rows, [observed, hypothesis], name=name)
+    joint = materialize(group_count(rows, [observed, hypothesis], name=name))
     total = joint.agg(F.sum(name)).scalar()
     per_hypothesis = joint.groupBy(hypothesis).agg(F.sum(name).alias("_hypothesis_rows"))
     per_observed = joint.groupBy(observed).agg(F.sum(name).alias("_observed_rows"))

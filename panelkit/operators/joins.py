@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from panelkit.functions.cleaning import zero_if_null
 from panelkit.functions.names import as_column
@@ -28,15 +28,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Spark's own estimate is the compressed size on disk, and a guess after any aggregate.
     """
-    size = row_total([F.lit(8 * len(rows.columns)).cast("long"), *map(_extra_bytes, rows.schema)])
-    return rows.agg(zero_if_null(F.sum(size))).first()[0] <= broadcast_bytes(rows.sparkSession)
+    return rows.agg(is_broadcastable(rows)).first()[0]
 
 
-def _extra_bytes(field: StructField) -> Column:
-    value = as_column(field.name)
-    if isinstance(field.dataType, StringType | BinaryType):
-        return F.octet_length(value)
-    return F.lit(0) if isinstance(field.dataType, AtomicType) else F.octet_length(F.to_json(value))
+def is_broadcastable(rows: DataFrame) -> Column:
+    """``fits_broadcast`` as an aggregate, for callers that measure more in the same pass."""
+    size = row_total(_bytes(as_column(field.name), field.dataType) for field in rows.schema)
+    return zero_if_null(F.sum(size)) <= broadcast_bytes(rows.sparkSession)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in memory: a word, and more for whatever varies in length."""
+    if width := _fixed_bytes(kind):
+        return F.lit(width)
+    if isinstance(kind, ArrayType) and (width := _fixed_bytes(kind.elementType)):
+        return 8 + F.array_size(value) * width
+    flat = value if isinstance(kind, StringType | BinaryType) else F.to_json(value)
+    return 8 + F.octet_length(flat)
+
+
+def _fixed_bytes(kind: DataType) -> int | None:
+    if isinstance(kind, StructType):
+        widths = [_fixed_bytes(field.dataType) for field in kind]
+        return None if None in widths else 8 + sum(widths)
+    varies = isinstance(kind, StringType | BinaryType) or not isinstance(kind, AtomicType)
+    return None if varies else 8
 
 
 def equi_join(

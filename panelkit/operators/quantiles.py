@@ -5,10 +5,8 @@ selects instead. One pass counts the values in narrow logarithmic bands, which s
 hold the wanted ranks. A second pass sorts just the values in those bands.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.cleaning import as_measure
 from panelkit.functions.names import ColumnOrName, as_column
 from panelkit.operators.columns import named
-from panelkit.operators.joins import lookup_join
+from panelkit.operators.joins import is_broadcastable, lookup_join
 from panelkit.operators.reshape import melt, per_column
 from panelkit.operators.running import running_totals, whole_group
 from panelkit.storage import materialize
@@ -50,11 +48,11 @@ def exact_quantiles(
     positions = {name: _position(fraction) for name, fraction in fractions.items()}
     ranks = [rank for below, above, _ in positions.values() for rank in (below, above)]
     bands = materialize(_bands_holding(values, ranks, by))
-    largest_band = bands.agg(F.max("_distinct_at_most")).first()[0] or 0
+    largest_band, small = bands.agg(F.max("_distinct_at_most"), is_broadcastable(bands)).first()
 
     keys = [*by, "_band"]
     candidates = (
-        lookup_join(values, bands.drop("_distinct_at_most"), keys, "inner", match_nulls=True)
+        lookup_join(values, bands, keys, "inner", match_nulls=True, small=small)
         .groupBy(*keys, "n", "_before", "_value")
         .agg(F.sum("_copies").alias("_copies"))
     )
@@ -150,5 +148,5 @@ def _bands_holding(values: DataFrame, ranks: Sequence[Column], by: Sequence[str]
         {"n": F.sum("_size").over(whole_group(by)), "_before": upto - F.col("_size")}
     )
     first, last = F.col("_before"), F.col("_before") + F.col("_size") - 1
-    wanted = reduce(operator.or_, (rank.between(first, last) for rank in ranks), F.col("n") == 0)
-    return bands.where(wanted).drop("_size")
+    wanted = F.exists(F.array(*ranks), lambda rank: rank.between(first, last))
+    return bands.where(wanted | (F.col("n") == 0)).drop("_size")

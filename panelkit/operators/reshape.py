@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,7 @@ def stacked(records: Iterable[Mapping[str, object]]) -> Column:
 
     Every record maps the same output names to columns or literals.
     """
-    structs = (
-        F.struct(*(F.lit(value).alias(name) for name, value in record.items()))
-        for record in records
-    )
-    return F.inline(F.array(*structs))
+    return F.inline(_struct_array(records))
 
 
 def melt(
@@ -41,11 +38,8 @@ def per_column(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Apply the same named aggregates to each column in one pass: a row per ``column_name``."""
-    summaries = (
-        F.struct(F.lit(name).alias("column_name"), *named(summarise(as_column(name))))
-        for name in columns
-    )
-    summary = rows.groupBy(*by).agg(F.array(*summaries).alias("_summaries"))
+    summaries = ({"column_name": name, **summarise(as_column(name))} for name in columns)
+    summary = rows.groupBy(*by).agg(_struct_array(summaries).alias("_summaries"))
     return summary.select(*by, F.inline("_summaries"))
 
 
@@ -53,9 +47,8 @@ def pivot_mean(
     rows: DataFrame, keys: Sequence[str], category: str, levels: Sequence, value: str
 ) -> DataFrame:
     """One column per level with the mean of its values; null where a level has no row."""
-    return rows.groupBy(*keys).agg(
-        *named({str(level): F.avg(_cell(category, level, value)) for level in levels})
-    )
+    cells = {str(level): F.when(as_column(category) == level, as_column(value)) for level in levels}
+    return rows.groupBy(*keys).agg(*(F.avg(cell).alias(name) for name, cell in cells.items()))
 
 
 def panel_to_wide(
@@ -66,16 +59,19 @@ def panel_to_wide(
     Measures may be of any type. Two rows for one key and period fail the job, since one of them
     would be lost.
     """
+    is_period = {label: as_column(period) == label for label in periods}
+    values = {name: as_column(name) for name in measures}
     cells = {
-        f"{measure}_{label}": F.max(_cell(period, label, measure))
-        for label in periods
-        for measure in measures
+        f"{name}_{label}": F.max(F.when(chosen, value))
+        for label, chosen in is_period.items()
+        for name, value in values.items()
     }
-    most_rows = F.greatest(F.lit(0), *(F.count_if(as_column(period) == p) for p in periods))
+    most_rows = F.greatest(F.lit(0), *map(F.count_if, is_period.values()))
     complaint = F.concat_ws(" ", F.lit(f"More than one row for a {period} of"), *keys)
     return (
         rows.groupBy(*keys)
-        .agg(most_rows.alias("_most_rows"), *named(cells))
+        .agg(most_rows, *cells.values())
+        .toDF(*keys, "_most_rows", *cells)
         .where(F.assert_true(F.col("_most_rows") <= 1, complaint).isNull())
         .drop("_most_rows")
     )
@@ -126,7 +122,7 @@ def row_shares(rows: DataFrame, family: Sequence[str], total: str) -> DataFrame:
 def band_shares(
     rows: DataFrame, keys: Sequence[str], bands: Mapping[object, ColumnOrName]
 ) -> DataFrame:
-    """One row per key and ``band`` with its ``amount``, the row's ``total`` and ``share_percent``."""
+    """A row per key and ``band`` with its ``amount``, the ``total`` and its ``share_percent``."""
     amounts = {f"_band_{i}": as_column(amount) for i, amount in enumerate(bands.values())}
     records = ({"band": band, "amount": F.col(name)} for band, name in zip(bands, amounts))
     return (
@@ -137,5 +133,5 @@ def band_shares(
     )
 
 
-def _cell(category: str, level: object, value: str) -> Column:
-    return F.when(as_column(category) == level, as_column(value))
+def _struct_array(records: Iterable[Mapping[str, object]]) -> Column:
+    return F.array(*(F.named_struct(*map(F.lit, chain(*record.items()))) for record in records))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.geometry import bounding_box, covers, upward_edges
 from panelkit.operators.columns import named
-from panelkit.operators.joins import fits_broadcast, lookup_join
+from panelkit.operators.joins import is_broadcastable, lookup_join
 from panelkit.operators.reshape import union_all
 from panelkit.storage import materialize
 
@@ -30,21 +30,22 @@ class ShapeIndex:
     def __init__(self, shapes: DataFrame, rings: str = "rings", cell_size: float | None = None):
         """Index ``shapes``; all its columns but ``rings`` are attached to the points inside.
 
-        By default a cell is about as wide as the smaller shapes.
+        By default a cell is about twice as wide as the smaller shapes.
         """
         self.attributes = [name for name in shapes.columns if name != rings]
         box = {f"_{name}": bound for name, bound in bounding_box(rings).items()}
         boxed = shapes.select(*self.attributes, *named(box), upward_edges(rings).alias("_edges"))
         extent = F.greatest(F.col("_max_x") - F.col("_min_x"), F.col("_max_y") - F.col("_min_y"))
         if cell_size is None:
-            cell_size = boxed.agg(F.percentile_approx(F.when(extent > 0, extent), 0.1)).first()[0]
+            small_extent = F.percentile_approx(F.when(extent > 0, extent), 0.1)
+            cell_size = boxed.agg(1.5 * small_extent).first()[0]
         # Dividing by a power of two is exact, so a point and a corner at one place share a cell.
-        self._finest = 2.0 ** math.floor(math.log2(cell_size or 1.0))
+        self._finest = 2.0 ** math.ceil(math.log2(cell_size or 1.0))
 
         level = F.greatest(F.ceil(F.log(float(_COARSENING), extent / self._finest)) - 1, F.lit(0))
         self._cells = materialize(self._list_under_cells(boxed.withColumn("_level", level)))
-        self._levels = sorted(self._cells.agg(F.collect_set("_level")).first()[0]) or [0]
-        self._small = fits_broadcast(self._cells)
+        measured = self._cells.agg(F.collect_set("_level"), is_broadcastable(self._cells)).first()
+        self._levels, self._small = sorted(measured[0]) or [0], measured[1]
 
     def locate(self, points: DataFrame, x: str, y: str, keep_outside: bool = False) -> DataFrame:
         """One row per point and shape that contains or touches it.
@@ -68,8 +69,9 @@ class ShapeIndex:
             & F.col(y).between(F.col("_min_y"), F.col("_max_y"))
             & covers("_edges", x, y)
         )
+        cell = {"_cell_x": _cell(F.col(x), size), "_cell_y": _cell(F.col(y), size)}
         joined = lookup_join(
-            points.withColumns({"_cell_x": _cell(F.col(x), size), "_cell_y": _cell(F.col(y), size)}),
+            points.withColumns(cell),
             self._cells.where(F.col("_level") == level),
             _CELL,
             how,

@@ -20,7 +20,10 @@ GEOGRAPHY = ("geo_level", "geo_name")
 
 CHANGE_PREDICTORS = ("black_alone_2016", "hispanic_2016", "median_income_2016", "republican_2012")
 LOCATION_PREDICTORS = ("black_alone", "hispanic", "asian_alone", "median_income", "democrat")
-PANEL_MODELS = {"base": LOCATION_PREDICTORS, "with_population": (*LOCATION_PREDICTORS, "total_popn")}
+PANEL_MODELS = {
+    "base": LOCATION_PREDICTORS,
+    "with_population": (*LOCATION_PREDICTORS, "total_popn"),
+}
 
 CORRELATED = (
     "polling_loc_pct_change_08_12",
@@ -127,6 +130,7 @@ def county_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _by_geography(master: DataFrame) -> DataFrame:
     """Each county twice, under its region and under its division, so one aggregate does both."""
     levels = (
-        {"geo_level": level, "geo_name": F.col(f"clean_{level}")} for level in ("region", "division")
+        {"geo_level": level, "geo_name": F.col(f"clean_{level}")}
+        for level in ("region", "division")
     )
     return master.drop("geo_name").select("*", stacked(levels))

@@ -118,7 +118,8 @@ def county_demographics(
 
 def county_quantile_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six breaks that split each vintage's counties into fifths, per demographic measure."""
-    breaks = quantile_breaks(materialize(load_demographics(spark, data_dir)), MEASURES, 5, ["vintage"])
+    counties = materialize(load_demographics(spark, data_dir))
+    breaks = quantile_breaks(counties, MEASURES, classes=5, by=["vintage"])
     return breaks.select("*", F.posexplode("breaks").alias("edge", "break_value")).select(
         "vintage",
         F.col("column_name").alias("measure"),
@@ -173,4 +174,6 @@ def census_natural_join(spark: SparkSession, data_dir: str) -> DataFrame:
         block_groups.select(*county, "tract", "block_group", income.alias("block_income")),
         counties.select(*county, "vintage", income.alias("county_income")),
     )
-    return joined.select(*county, "tract", "block_group", "vintage", "block_income", "county_income")
+    return joined.select(
+        *county, "tract", "block_group", "vintage", "block_income", "county_income"
+    )

@@ -13,6 +13,7 @@ from panelkit.plans.counties import ELECTIONS, PERIODS
 from panelkit.plans.counties.master import county_master
 from panelkit.plans.counties.panel import listed_counties
 from panelkit.plans.counties.shapes import counties_with_shape
+from panelkit.session import across_cores
 from panelkit.sources.catalog import load
 from panelkit.sources.outputs import Outputs
 from panelkit.storage import materialize
@@ -46,7 +47,8 @@ def classify_layers(
     A map has no gaps, so a county without a value is shown as 0.
     """
     values = master.select("fips", *layers)
-    counties = materialize(complete_entities(listed_counties(county_list), values, ["fips"]))
+    counties = complete_entities(listed_counties(county_list), values, ["fips"])
+    counties = across_cores(materialize(counties.join(counties_with_shape(shapes), "fips", "left")))
     breaks = dict(layers)
     by_quintile = [name for name, fixed in layers.items() if fixed is QUINTILES]
     if by_quintile:
@@ -58,7 +60,6 @@ def classify_layers(
             for name, edges in breaks.items()
         )
     )
-    counties = counties.join(counties_with_shape(shapes), "fips", "left")
     classes = (
         melt(counties, ["fips", "has_shape"], list(layers), "layer", "layer_value")
         .join(F.broadcast(legend), "layer")
@@ -84,4 +85,5 @@ def county_map_layers(
     )
     outputs = Outputs(spark, output_dir)
     outputs.write("map_breaks", breaks)
-    return outputs.deliver("map_layers", classes, ["layer"])
+    outputs.write("map_layers", classes, ["layer"])
+    return classes

@@ -1,6 +1,6 @@
 """The wide county table that the analyses, the maps and the panel all start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.cleaning import zero_if_null
@@ -8,7 +8,6 @@ from panelkit.functions.text import indicator
 from panelkit.operators.columns import column_names, map_columns, named
 from panelkit.operators.filters import exclude_zeros
 from panelkit.operators.joins import join_many, lookup_join
-from panelkit.operators.panel import balance
 from panelkit.operators.reshape import panel_to_wide
 from panelkit.plans.counties import ELECTIONS, PERIODS, census, regions, returns, survey
 
@@ -59,6 +58,16 @@ def county_master(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def county_regression_sample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The master rows that the regressions and correlations use; written beside the whole table."""
+    outputs = Outputs(spark, output_dir)
+    sample = reporting_counties(outputs.deliver("county_master", county_master(spark, data_dir)))
+    outputs.write("county_regression_sample", sample)
+    return sample
+
+
 def _places(states: DataFrame) -> DataFrame:
     """Region and division per state code; a state that is listed twice keeps its first line."""
     levels = {level: F.min_by(level, "seq") for level in regions.HEADER_WORDS}
@@ -67,10 +76,12 @@ def _places(states: DataFrame) -> DataFrame:
 
 def _vote_percentages(shares: DataFrame) -> DataFrame:
     """Each party's percentage by election, added over the spellings of the county's name."""
-    percentages = {
-        party: 100 * F.sum(F.when(F.col("party") == party, F.col("vote_share")))
-        for party in returns.PARTIES
-    }
-    elections = shares.groupBy("fips", "election_year").agg(*named(percentages))
-    complete = balance(elections, ["fips"], "election_year", ELECTIONS)
-    return panel_to_wide(complete, ["fips"], "election_year", ELECTIONS, returns.PARTIES)
+    held = {year: F.col("election_year") == year for year in ELECTIONS}
+
+    def percentage(party: str, year: int) -> Column:
+        return 100 * F.sum(F.when(held[year] & (F.col("party") == party), F.col("vote_share")))
+
+    cells = {f"{p}_{year}": percentage(p, year) for year in ELECTIONS for p in returns.PARTIES}
+    in_all_elections = F.least(*map(F.bool_or, held.values())).alias("_complete")
+    counties = shares.groupBy("fips").agg(in_all_elections, *named(cells))
+    return counties.where("_complete").drop("_complete")

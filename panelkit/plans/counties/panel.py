@@ -102,8 +102,8 @@ class StoredPanel:
             raise ValueError(f"Merging {year} would leave the changes of later elections stale")
         earlier = [stored for stored in stored_years if stored < year]
         rows = self._table.read(earlier[-1:]).select(*OBSERVED)
-        delivered = F.assert_true(F.col("election_year") == year, f"A row is not of {year}").isNull()
-        rows = rows.unionByName(delivery.select(*OBSERVED).where(delivered))
+        check = F.assert_true(F.col("election_year") == year, f"A delivered row is not of {year}")
+        rows = rows.unionByName(delivery.select(*OBSERVED).where(check.isNull()))
         # Missing numbers are stored as 0, so a null measure can only be one that was hidden.
         restored = fill_with(rows, dict.fromkeys(MEASURES, UNREPORTED))
         self.store(keep_values(add_changes(restored), "election_year", [year]))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.plans.counties import COUNTY_CODE_WIDTH
+from panelkit.session import across_cores
 from panelkit.sources.catalog import load
 from panelkit.sources.geojson import parse_features, polygon_rows
 from panelkit.sources.outputs import Outputs
@@ -11,8 +12,9 @@ from panelkit.storage import materialize
 
 
 def county_features(shapes: DataFrame) -> DataFrame:
-    """Each feature's ``fips``, ``county_name``, ``polygons`` and, if it is unusable, ``problem``."""
-    return parse_features(shapes, "feature_json", f"[0-9]{{1,{COUNTY_CODE_WIDTH}}}").select(
+    """Each feature's ``fips``, ``county_name``, ``polygons`` and, if unusable, ``problem``."""
+    county_code = f"[0-9]{{1,{COUNTY_CODE_WIDTH}}}"
+    return parse_features(across_cores(shapes), "feature_json", county_code).select(
         "feature_id",
         F.lpad("id", COUNTY_CODE_WIDTH, "0").alias("fips"),
         F.col("name").alias("county_name"),

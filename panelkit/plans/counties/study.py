@@ -11,7 +11,7 @@ from panelkit.operators.reshape import union_all
 from panelkit.plans.counties import analysis, census, maps, master, panel, regions, returns, survey
 from panelkit.session import side_by_side
 from panelkit.sources.catalog import load
-from panelkit.storage import is_written, new_folder
+from panelkit.storage import current_revision, new_folder, publish_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -29,14 +29,14 @@ def county_study_run(
     folder = output_dir or new_folder(spark, "county-study")
 
     def table(stage: str) -> DataFrame:
-        return spark.read.parquet(f"{folder}/{stage}")
+        return spark.read.parquet(current_revision(spark, f"{folder}/{stage}"))
 
     def run(stage: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if is_written(spark, f"{folder}/{stage}"):
+        if current_revision(spark, f"{folder}/{stage}"):
             logger.info("Keeping the finished table %s/%s", folder, stage)
         else:
-            build().write.parquet(f"{folder}/{stage}", mode="overwrite")
-            logger.info("Wrote %s/%s", folder, stage)
+            written = publish_parquet(build(), f"{folder}/{stage}")
+            logger.info("Wrote %s", written)
         return table(stage).agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
 
     counts = []

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,10 +18,8 @@ from panelkit.functions.cleaning import (
 )
 from panelkit.functions.ratios import guarded_difference, guarded_percent_change, guarded_ratio
 from panelkit.functions.text import first_characters, restore_leading_zero
-from panelkit.operators.aggregates import grouped
 from panelkit.operators.columns import map_columns, named
 from panelkit.operators.filters import exclude_unless_matching, exclude_values, keep_values
-from panelkit.operators.panel import balance
 from panelkit.operators.reshape import panel_to_wide, stacked, union_all
 from panelkit.operators.running import forward_fill
 from panelkit.plans.counties import COUNTY_CODE_WIDTH, ELECTIONS, PERIODS
@@ -65,7 +63,9 @@ MANIFEST = (
     SurveyFile("2012_E", 2012, {"provisional_sent": "qe1a", "provisional_counted": "qe1b"}),
     SurveyFile("2012_F", 2012, {"num_voters": "qf1a"}),
     SurveyFile(
-        "2016_Z", 2016, dict(zip(MEASURES, ("a1a", "c1a", "c1b", "d2a", "d3a", "e1a", "e1b", "f1a")))
+        "2016_Z",
+        2016,
+        dict(zip(MEASURES, ("a1a", "c1a", "c1b", "d2a", "d3a", "e1a", "e1b", "f1a"))),
     ),
 )
 
@@ -119,14 +119,14 @@ def harmonise(responses: DataFrame, manifest: Sequence[SurveyFile] = MANIFEST) -
     """Survey lines from one table that stacks all files, cells as raw text by measure."""
 
     def cell(measure: str) -> Column:
-        return _by_file({f.name: F.col(f.cells[measure]) for f in manifest if measure in f.cells})
+        return F.elt("_file", *(file.cells.get(measure, F.lit(None)) for file in manifest))
 
-    lines = keep_values(responses, "source_file", [file.name for file in manifest])
+    lines = _number_files(responses, manifest)
     return lines.select("source_file", *PLACE, *(cell(name).alias(name) for name in MEASURES))
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survey lines from the folder ``survey_files`` if there is one, else from the stacked table."""
+    """Survey lines from the folder ``survey_files`` if it exists, else from the stacked table."""
     if exists(spark, f"{data_dir}/survey_files"):
         return read_survey_files(spark, f"{data_dir}/survey_files")
     return harmonise(load(spark, data_dir, "survey_responses"))
@@ -141,29 +141,27 @@ def county_totals(
     then reads as 0, since a partial total would look like a real fall. With
     ``skip_negative_cells`` the other jurisdictions are totalled without it.
     """
+    lines = _number_files(lines, manifest).where(blank_to_null("fips_code").isNotNull())
     lines = exclude_values(lines, "state_abbr", EXCLUDED_STATES)
-    lines = exclude_unless_matching(lines, "state_abbr", STATE_WITH_CITIES, "jurisdiction", "COUNTY")
+    lines = exclude_unless_matching(
+        lines, "state_abbr", STATE_WITH_CITIES, "jurisdiction", "COUNTY"
+    )
     lines = map_columns(lines, MEASURES, parse_number)
     if skip_negative_cells:
         lines = map_columns(lines, MEASURES, negative_to_null)
 
-    code = restore_leading_zero(blank_to_null("fips_code"), JURISDICTION_CODE_WIDTH)
-    years = [file.election_year for file in manifest]
-    lines = lines.withColumns(
-        {
-            "fips": first_characters(code, COUNTY_CODE_WIDTH),
-            "election_year": _election_year(manifest),
-            "_file_bit": _by_file({file.name: 1 << bit for bit, file in enumerate(manifest)}),
-            "_files_due": _by_file({file.name: years.count(file.election_year) for file in manifest}),
-        }
-    )
-    in_all_files = F.bit_count(F.bit_or("_file_bit")) == F.max("_files_due")
+    code = restore_leading_zero("fips_code", JURISDICTION_CODE_WIDTH)
+    county = first_characters(code, COUNTY_CODE_WIDTH).alias("fips")
     totals = {name: negative_to_zero(zero_if_null(F.sum(name))) for name in MEASURES}
-    elections = grouped(lines, ["fips", "election_year"]).agg(
-        in_all_files.alias("_complete"), *named(totals)
+    # Each file is one bit, so the same aggregate finds the files that a county is in.
+    files_seen = F.bit_count(F.bit_or("_files").over(Window.partitionBy("fips")))
+    return (
+        lines.groupBy(county, _election_year(manifest))
+        .agg(F.bit_or(F.expr("shiftleft(1L, _file)")).alias("_files"), *named(totals))
+        .withColumn("_files", files_seen)
+        .where(F.col("_files") == len(manifest))
+        .drop("_files")
     )
-    complete = elections.where("_complete").drop("_complete")
-    return balance(complete, ["fips"], "election_year", sorted(set(years)))
 
 
 def add_ratios(totals: DataFrame) -> DataFrame:
@@ -197,20 +195,20 @@ def wide_survey(totals: DataFrame, growth_cap: float | None = LOCATION_GROWTH_CA
 
 def audit_cells(lines: DataFrame, manifest: Sequence[SurveyFile] = MANIFEST) -> DataFrame:
     """Count the raw cells of each election, state and measure by what cleaning makes of them."""
-
-    def cell_of(measure: str) -> dict[str, object]:
-        asked = F.col("source_file").isin([f.name for f in manifest if measure in f.cells])
-        return {"measure": measure, "cell": F.col(measure), "asked": asked}
-
-    cells = lines.select(
-        _election_year(manifest).alias("election_year"),
-        F.coalesce("state_abbr", F.lit("(none)")).alias("state_abbr"),
-        stacked(map(cell_of, MEASURES)),
+    asked = F.lit([[MEASURES.index(name) + 1 for name in file.cells] for file in manifest])
+    cells = (
+        _number_files(lines, manifest)
+        .withColumn("_measure", F.explode(F.element_at(asked, F.col("_file"))))
+        .select(
+            _election_year(manifest),
+            F.coalesce("state_abbr", F.lit("(none)")).alias("state_abbr"),
+            F.elt("_measure", *map(F.lit, MEASURES)).alias("measure"),
+            F.elt("_measure", *MEASURES).alias("cell"),
+        )
     )
     cell, number = F.col("cell"), F.col("number")
     return (
-        cells.where("asked")
-        .withColumn("number", parse_number(cell))
+        cells.withColumn("number", parse_number(cell))
         .groupBy("election_year", "state_abbr", "measure")
         .agg(
             F.count("*").alias("line_count"),
@@ -241,12 +239,13 @@ def survey_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ballot acceptance rates, and voters and workers per polling location, by county and election."""
-    return add_ratios(survey_county_totals(spark, data_dir)).select("fips", "election_year", *RATIOS)
+    """Ballot acceptance rates, and voters and workers per location, by county and election."""
+    totals = survey_county_totals(spark, data_dir)
+    return add_ratios(totals).select("fips", "election_year", *RATIOS)
 
 
 def survey_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw cells that cleaning discards or that wipe out totals, by election, state and measure."""
+    """Raw cells that cleaning discards or that wipe out totals, by election, state and measure."""
     return audit_cells(load_lines(spark, data_dir))
 
 
@@ -262,11 +261,15 @@ def survey_state_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return forward_fill(lines, ["state_filled", "from_line_id"], ["line_id"], by=["source_file"])
 
 
-def _by_file(values: Mapping[str, object]) -> Column:
-    """The value or column given for each line's file; null for other files."""
-    cases = (F.when(F.col("source_file") == name, value) for name, value in values.items())
-    return F.coalesce(*cases, F.lit(None))
+def _number_files(lines: DataFrame, manifest: Sequence[SurveyFile]) -> DataFrame:
+    """The lines of the manifest's files, with their file's place in it, from 1, as ``_file``."""
+    if len(manifest) > 63:
+        raise ValueError("A manifest may list at most 63 files")
+    names = [file.name for file in manifest]
+    place = F.array_position(F.lit(names), F.col("source_file")).cast("int")
+    return keep_values(lines, "source_file", names).withColumn("_file", place)
 
 
 def _election_year(manifest: Sequence[SurveyFile]) -> Column:
-    return _by_file({file.name: file.election_year for file in manifest})
+    years = F.lit([file.election_year for file in manifest])
+    return F.element_at(years, F.col("_file")).alias("election_year")

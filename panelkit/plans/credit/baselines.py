@@ -39,7 +39,7 @@ def flag_top_percent(spark: SparkSession, data_dir: str, percent: float = 5) ->
 def metrics_at_k(
     spark: SparkSession, data_dir: str, percents: Sequence[float] = metrics.TOP_PERCENTS
 ) -> DataFrame:
-    """Precision, recall and F1 among the persons with the most utilization, under both tie rules."""
+    """Precision, recall and F1 among the heaviest users of credit, under both tie rules."""
     records = load(spark, data_dir, "credit_records")
     judged = union_all(
         metrics.metrics_at_k(records, SCORE, LABEL, KEY, percents, tie_rule=rule).withColumn(
@@ -47,7 +47,9 @@ def metrics_at_k(
         )
         for rule in metrics.TIE_RULES
     )
-    return judged.select("k_percent", "tie_rule", "flagged", "tp", "precision", "recall", "f1_score")
+    return judged.select(
+        "k_percent", "tie_rule", "flagged", "tp", "precision", "recall", "f1_score"
+    )
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

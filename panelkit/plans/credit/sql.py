@@ -72,7 +72,8 @@ WITH sorted AS (
     FROM credit_records
 )
 SELECT person_id, monthly_income,
-    if(monthly_income IS NULL, NULL, len([e FOR e IN edges[2:5] IF e < monthly_income]))::INT AS bin,
+    if(monthly_income IS NULL, NULL, len([e FOR e IN edges[2:5] IF e < monthly_income]))::INT
+        AS bin,
     edges[bin + 1] AS bin_low, edges[bin + 2] AS bin_high
 FROM edged
 """

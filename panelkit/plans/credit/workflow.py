@@ -36,7 +36,11 @@ def predict_delinquency(filled: DataFrame, test_fraction: float = 0.25, seed: in
     train = TrainingSet(keep_values(persons, "split_role", [TRAIN]), KEY, "label")
     chance = F.col(SCORES)[0]
     return score([LogisticRegression()], train, persons).select(
-        KEY, "split_role", "label", chance.alias("score"), (chance > 0.5).cast("int").alias("predicted")
+        KEY,
+        "split_role",
+        "label",
+        chance.alias("score"),
+        (chance > 0.5).cast("int").alias("predicted"),
     )
 
 

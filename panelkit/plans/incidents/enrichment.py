@@ -13,6 +13,7 @@ from panelkit.operators.quantiles import column_quantiles, estimate_quantiles
 from panelkit.operators.reshape import stacked
 from panelkit.operators.spatial import ShapeIndex
 from panelkit.plans.incidents.feed import REPORT_COLUMNS, add_point, dated, load_reports
+from panelkit.session import across_cores
 from panelkit.sources.catalog import load
 from panelkit.sources.outputs import Outputs
 from panelkit.storage import materialize
@@ -37,7 +38,7 @@ POINT = ("longitude", "latitude")
 def outlines(shapes: DataFrame) -> DataFrame:
     """The ``rings`` of each block group under its id ``bgid``."""
     bgid = compose_key("statefp", "countyfp", "tractce", "blkgrpce")
-    return shapes.select(bgid.alias("bgid"), "rings")
+    return across_cores(shapes).select(bgid.alias("bgid"), "rings")
 
 
 def block_group_demographics(census: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ class BlockGroups:
         return located.where("_described").drop(*POINT, "_described")
 
     def audit(self, reports: DataFrame) -> DataFrame:
-        """Per ``community`` and ``outcome``, the reports that went in and the rows that came out."""
+        """Per ``community`` and ``outcome``, the reports that go in and the rows that come out."""
         place = [F.coalesce("community", F.lit("(none)")).alias("community"), *POINT]
         places = reports.groupBy(*place).agg(F.count("*").alias("incident_rows"))
         matches = (
@@ -110,17 +111,26 @@ def typical_block_groups(
     groups = ["selection", "incident_year"]
     # Incidents of one block group share all measures, so each group shrinks to weighted rows.
     weighted = materialize(
-        enriched.select("*", stacked(selections)).where("chosen").groupBy(*groups, *MEASURES).count()
+        enriched.select("*", stacked(selections))
+        .where("chosen")
+        .groupBy(*groups, *MEASURES)
+        .count()
     )
     medians = column_quantiles(weighted, MEASURES, {"median_value": 0.5}, groups, weight="count")
     return medians.select(*groups, F.col("column_name").alias("measure"), "median_value")
 
 
+def block_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled and cleaned demographics of every block group with a population estimate."""
+    return block_group_demographics(load(spark, data_dir, "block_group_census"))
+
+
 def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every block group that contains or touches each located incident; null if there is none."""
-    points = drop_missing(add_point(load(spark, data_dir, "incidents")), ["longitude"])
+    located = drop_missing(add_point(load(spark, data_dir, "incidents")), ["longitude"])
     index = ShapeIndex(outlines(load(spark, data_dir, "block_group_shapes")))
-    return index.locate(points.select("incident_id", "updated_on", *POINT), *POINT, keep_outside=True)
+    points = located.select("incident_id", "updated_on", *POINT)
+    return index.locate(points, *POINT, keep_outside=True)
 
 
 def incident_enrichment(

@@ -34,7 +34,7 @@ REPORT_COLUMNS = (
 
 
 def dated(incidents: DataFrame, start: Moment = STUDY_START, end: Moment = STUDY_END) -> DataFrame:
-    """The incidents from ``start`` up to but not including ``end``, with their ``incident_year``."""
+    """The incidents from ``start`` until just before ``end``, with their ``incident_year``."""
     inside = keep_time_range(incidents, "incident_date", start, end, inclusive="left")
     return inside.withColumn("incident_year", F.year("incident_date"))
 

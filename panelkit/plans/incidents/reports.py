@@ -1,5 +1,6 @@
 """Rankings, trends and probabilities of incident reports."""
 
+import calendar
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +28,6 @@ def most_reported(incidents: DataFrame, by: Sequence[str], subject: str, ranks:
     return top_rows(counts, order, ranks, by).select(*by, "top_rank", subject, "incident_rows")
 
 
-def window_change(
-    incidents: DataFrame, first_day: str, last_day: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Counts for the same window (``MM-DD`` to ``MM-DD``, both at midnight) of both study years."""
-    windows = {f"count_{year}": (f"{year}-{first_day}", f"{year}-{last_day}") for year in STUDY_YEARS}
-    counts = aggregates.window_counts(incidents, "incident_date", windows, by)
-    return counts.withColumn("pct_change", percent(F.col(LATER) - F.col(EARLIER), EARLIER, 2))
-
-
 def top_descriptions_by_year(spark: SparkSession, data_dir: str, ranks: int = 15) -> DataFrame:
     """The most reported offense descriptions of each year."""
     incidents = dated(load(spark, data_dir, "incidents"))
@@ -45,7 +37,7 @@ def top_descriptions_by_year(spark: SparkSession, data_dir: str, ranks: int = 15
 def top_descriptions_by_area(
     spark: SparkSession, data_dir: str, ranks: int = 5, communities: Sequence[str] | None = None
 ) -> DataFrame:
-    """The most reported offense descriptions per year of every neighbourhood, or of those listed."""
+    """The most reported descriptions per year of every neighbourhood, or of those listed."""
     incidents = _named_incidents(spark, data_dir)
     if communities is not None:
         incidents = keep_values(incidents, "community", communities)
@@ -59,8 +51,9 @@ def busiest_areas(spark: SparkSession, data_dir: str, ranks: int = 40) -> DataFr
 
 def area_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighbourhood's change in reports between the two years, beside the median change."""
+    incidents = _named_incidents(spark, data_dir)
     counts = aggregates.period_counts(
-        _named_incidents(spark, data_dir), ["community"], "incident_year", STUDY_YEARS, "description"
+        incidents, ["community"], "incident_year", STUDY_YEARS, "description"
     )
     difference = F.col(LATER) - F.col(EARLIER)
     changes = materialize(
@@ -77,23 +70,42 @@ def same_window_change(
 ) -> DataFrame:
     """Check claims about crime by comparing the same calendar window of the two years.
 
-    Compares each offense type, aggravated battery alone, and all reports since New Year.
+    Compares each offense type, aggravated battery alone, and all reports since New Year. The days
+    are given as ``MM-DD``, and a window runs from midnight to midnight, both included.
     """
-    incidents = load(spark, data_dir, "incidents")
-    battery = keep_values(incidents, "primary_type", ["BATTERY"])
-
-    def overall(rows: DataFrame, start: str, label: str) -> DataFrame:
-        return window_change(rows, start, last_day).withColumn("primary_type", F.lit(label))
-
-    comparisons = {
-        "july": window_change(incidents, first_day, last_day, ["primary_type"]),
-        "july_aggravated": overall(keep_matching(battery, "description", "AGG"), first_day, "BATTERY"),
-        "year_to_date": overall(drop_missing(incidents, ["description"]), "01-01", "ALL"),
+    windows = {
+        f"{span}_{year}": (f"{year}-{start}", f"{year}-{last_day}")
+        for span, start in {"window": first_day, "to_date": "01-01"}.items()
+        for year in STUDY_YEARS
     }
-    return union_all(
-        counts.select(F.lit(name).alias("comparison"), "*") for name, counts in comparisons.items()
+    # One scan counts each kind of report in all windows; the comparisons only add those counts up.
+    kind = F.struct("primary_type", "description")
+    incidents = load(spark, data_dir, "incidents").withColumn("kind", kind)
+    counts = aggregates.window_counts(incidents, "incident_date", windows, ["kind"])
+    kinds = materialize(counts.select("kind.*", *windows))
+    aggravated = keep_matching(
+        keep_values(kinds, "primary_type", ["BATTERY"]), "description", "AGG"
     )
 
+    def compare(name: str, rows: DataFrame, span: str, label: str | None = None) -> DataFrame:
+        by = [] if label else ["primary_type"]
+        totals = aggregates.group_sum(rows, by, [f"{span}_{year}" for year in STUDY_YEARS])
+        return totals.toDF(*by, EARLIER, LATER).select(
+            F.lit(name).alias("comparison"),
+            F.lit(label).alias("primary_type") if label else "primary_type",
+            EARLIER,
+            LATER,
+            percent(F.col(LATER) - F.col(EARLIER), EARLIER, decimals=2).alias("pct_change"),
+        )
+
+    month = calendar.month_name[int(first_day[:2])].lower()
+    comparisons = [
+        compare(month, kinds, "window").where(F.col(EARLIER) + F.col(LATER) > 0),
+        compare(f"{month}_aggravated", aggravated, "window", "BATTERY"),
+        compare("year_to_date", drop_missing(kinds, ["description"]), "to_date", "ALL"),
+    ]
+    return union_all(comparisons)
+
 
 def weekly_incident_counts(
     spark: SparkSession, data_dir: str, after: Moment = "2017-02-01", before: Moment = STUDY_END
@@ -110,13 +122,13 @@ def area_share_gap(
     areas_a: Sequence[str] = ("26", "27"),
     areas_b: Sequence[str] = ("3",),
 ) -> DataFrame:
-    """Per offense type, how much likelier a report is to come from one set of areas than another."""
+    """Per offense type, how much likelier a report is from one set of areas than from another."""
     described = drop_missing(dated(load(spark, data_dir, "incidents")), ["description"])
     return aggregates.share_gap(described, ["primary_type"], "community_area", areas_a, areas_b)
 
 
 def area_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability, by Bayes' rule, that a report of a given type comes from each neighbourhood."""
+    """The chance, by Bayes' rule, that a report of a given type comes from each neighbourhood."""
     incidents = _named_incidents(spark, data_dir)
     return aggregates.bayes_posterior(incidents, "primary_type", "community", "incident_rows")
 

@@ -50,7 +50,7 @@ FROM ({NAMED_INCIDENTS}) LEFT JOIN ({_CONTAINING_SHAPES}) USING (longitude, lati
 WHERE longitude IS NOT NULL
 """
 
-_RESIDENTS = """
+BLOCK_GROUP_RESIDENTS = """
 SELECT bgid, people AS total_population,
     round_even(10000 * b02001_002e / nullif(people, 0), 0) / 100 AS white_alone,
     round_even(10000 * b02001_003e / nullif(people, 0), 0) / 100 AS black_alone,
@@ -69,13 +69,14 @@ FROM (
 ENRICHED_INCIDENTS = f"""
 SELECT * EXCLUDE (longitude, latitude)
 FROM ({REPORTS}) JOIN ({_CONTAINING_SHAPES}) USING (longitude, latitude)
-    JOIN ({_RESIDENTS}) USING (bgid)
+    JOIN ({BLOCK_GROUP_RESIDENTS}) USING (bgid)
 """
 
 ENRICHMENT_LOSSES = f"""
 WITH matches AS (
     SELECT longitude, latitude, count(residents.bgid) AS described
-    FROM ({_CONTAINING_SHAPES}) LEFT JOIN ({_RESIDENTS}) residents USING (bgid) GROUP BY ALL
+    FROM ({_CONTAINING_SHAPES}) LEFT JOIN ({BLOCK_GROUP_RESIDENTS}) residents USING (bgid)
+    GROUP BY ALL
 )
 SELECT coalesce(community, '(none)') AS community,
     CASE WHEN longitude IS NULL THEN 'no_point' WHEN described IS NULL THEN 'no_shape'
@@ -186,7 +187,8 @@ WITH counts AS (
         AS week_ending
     FROM counts
 )
-SELECT week_ending, coalesce(n, 0) AS incident_rows FROM calendar LEFT JOIN counts USING (week_ending)
+SELECT week_ending, coalesce(n, 0) AS incident_rows
+FROM calendar LEFT JOIN counts USING (week_ending)
 """
 
 AREA_SHARE_GAP = f"""

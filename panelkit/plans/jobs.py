@@ -38,6 +38,7 @@ JOBS = {
         survey.survey_state_forward_fill,
         shapes.county_polygon_scan,
         master.county_master,
+        master.county_regression_sample,
         panel.county_panel,
         analysis.regional_density_trend,
         analysis.regional_location_change,
@@ -48,6 +49,7 @@ JOBS = {
         maps.county_map_layers,
         study.county_study_run,
         # Incident study
+        enrichment.block_group_profile,
         enrichment.point_in_polygon,
         enrichment.incident_enrichment,
         enrichment.enrichment_loss_audit,

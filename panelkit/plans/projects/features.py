@@ -47,7 +47,7 @@ _PLACEMENT = ("fold", KEY, "split_role")
 def feature_columns(
     levels: Mapping[str, Sequence[str]], numbers: Sequence[str] = (*NUMBERS, *FLAGS)
 ) -> dict[str, Column]:
-    """The features by name, in order: the numbers, 0 if still null, then one indicator per level."""
+    """The features by name: the numbers, 0 if still null, and then one indicator per level."""
     return {name: zero_if_null(name) for name in numbers} | encode.indicators(levels)
 
 
@@ -79,7 +79,8 @@ def coded_matrix(projects: DataFrame, folds: Sequence[Fold] = EXPANDING_FOLDS) -
     levels = encode.vocabulary(projects, INDICATED_CATEGORIES)
     prepared = encode.category_codes(impute(label_projects(projects), NUMBERS), CODED_CATEGORIES)
     features = feature_columns(levels, (*NUMBERS, *FLAGS, *CODED_CATEGORIES))
-    return tag_folds(prepared, "date_posted", folds).select(*_PLACEMENT, TARGET, as_vector(features))
+    tagged = tag_folds(prepared, "date_posted", folds)
+    return tagged.select(*_PLACEMENT, TARGET, as_vector(features))
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def impute_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Labelled feature rows for every set of the gapped folds. Writes the feature names in order."""
+    """Labelled feature rows for every set of the gapped folds; writes the feature names."""
     labelled = project_labels(spark, data_dir)
     levels = encode.vocabulary(labelled, CATEGORIES)
     names = F.posexplode(F.lit(list(feature_columns(levels)))).alias("position", "feature")

@@ -15,6 +15,7 @@ from panelkit.operators.splits import Fold
 from panelkit.plans.projects import KEY, TARGET
 from panelkit.plans.projects.features import GAPPED_FOLDS, as_vector, feature_columns
 from panelkit.plans.projects.labels import CATEGORIES, NUMBERS, label_projects, numeric_flags
+from panelkit.storage import current_revision, publish
 
 
 @dataclass(frozen=True)
@@ -30,10 +31,14 @@ class ProjectScorer:
     base_rate: float | None
 
     @classmethod
-    def fit(cls, projects: DataFrame, fold: Fold = GAPPED_FOLDS[-1], c: float = 1.0) -> "ProjectScorer":
+    def fit(
+        cls, projects: DataFrame, fold: Fold = GAPPED_FOLDS[-1], c: float = 1.0
+    ) -> "ProjectScorer":
         """Fit a logistic regression to the raw projects in the training range of ``fold``."""
         levels = vocabulary(projects, CATEGORIES)
-        known = keep_time_range(label_projects(projects), "date_posted", fold.train_start, fold.train_end)
+        known = keep_time_range(
+            label_projects(projects), "date_posted", fold.train_start, fold.train_end
+        )
         fills = fill_values(known, NUMBERS, CATEGORIES).first().asDict()
         train = TrainingSet(_with_features(known, fills, levels), KEY, TARGET)
         if not train.has_both_classes:
@@ -42,13 +47,17 @@ class ProjectScorer:
         return cls(fills, levels, model, train.positive_rate)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the scorer to a new folder as one line of JSON."""
-        spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self)))).write.text(path)
+        """Store the scorer as one line of JSON."""
+        line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self))))
+        publish(spark, line.write.format("text"), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ProjectScorer":
-        """Read a saved scorer."""
-        saved = json.loads(spark.read.text(path).first()["value"])
+        """Read the scorer that was last saved at ``path``."""
+        folder = current_revision(spark, path)
+        if folder is None:
+            raise FileNotFoundError(f"No scorer has been saved at {path}")
+        saved = json.loads(spark.read.text(folder).first()["value"])
         if model := saved["model"]:
             saved["model"] = LinearModel(**model | {"weights": tuple(model["weights"])})
         return cls(**saved)

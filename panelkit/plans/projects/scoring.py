@@ -1,9 +1,10 @@
-"""Each classifier family fitted to the last fold's training projects and scoring its test projects."""
+"""Each classifier family, fitted on the last fold and scoring that fold's test projects."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,13 @@ from panelkit.plans.projects import KEY, TARGET
 from panelkit.plans.projects.features import GAPPED_FOLDS, indicator_matrix
 from panelkit.plans.projects.labels import project_labels
 from panelkit.session import side_by_side
-from panelkit.storage import materialize
 
 LAST_FOLD = GAPPED_FOLDS[-1]
 
 
 def last_fold(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame]:
     """The training set and the test rows of the last gapped fold."""
-    matrix = materialize(indicator_matrix(project_labels(spark, data_dir), [LAST_FOLD]))
+    matrix = indicator_matrix(project_labels(spark, data_dir), [LAST_FOLD])
     return fold_sets(matrix, LAST_FOLD.number, KEY, TARGET)
 
 
@@ -56,12 +56,22 @@ def logistic_penalty_path(
 ) -> DataFrame:
     """Sparse L1 logistic regressions at several strengths, to see which features survive."""
     train, _ = last_fold(spark, data_dir)
-    results = [(None,) * 4] * len(strengths)
+    fitted = [None] * len(strengths)
     if train.has_both_classes:
         fitted = LogisticRegression.fit([LogisticRegression(c, "l1") for c in strengths], train)
-        results = [(m.objective, m.intercept, m.weights, sum(map(bool, m.weights))) for m in fitted]
+    path = [
+        {
+            "c": float(c),
+            "train_rows": train.size,
+            "objective": model and model.objective,
+            "intercept": model and model.intercept,
+            "weights": model and model.weights,
+            "nonzero_weights": model and np.count_nonzero(model.weights),
+        }
+        for c, model in zip(strengths, fitted)
+    ]
     return spark.createDataFrame(
-        [(float(c), train.size, *result) for c, result in zip(strengths, results)],
+        pa.Table.from_pylist(path),
         "c double, train_rows long, objective double, intercept double, weights array<double>, "
         "nonzero_weights int",
     )
@@ -78,7 +88,11 @@ def decision_tree_scores(
 
     def describe_leaves(matrix: np.ndarray) -> dict:
         leaf = tree.descend(matrix, 0)
-        return {"leaf_id": leaf, "leaf_rows": tree.weight[leaf].astype(int), "score": tree.value[leaf]}
+        return {
+            "leaf_id": leaf,
+            "leaf_rows": tree.weight[leaf].astype(int),
+            "score": tree.value[leaf],
+        }
 
     return map_features(test, describe_leaves, "leaf_id long, leaf_rows long, score double")
 
@@ -139,5 +153,6 @@ def approx_nearest_neighbors(
     spark: SparkSession, data_dir: str, k: int = 10, reach: float = 0.7
 ) -> DataFrame:
     """Nearly all nearest training projects of each test project, from a shorter search."""
-    neighbors = nearest_neighbors(*last_fold(spark, data_dir), Neighborhood(k, reach, decimals=None))
+    train, test = last_fold(spark, data_dir)
+    neighbors = nearest_neighbors(train, test, Neighborhood(k, reach, decimals=None))
     return neighbors.withColumnRenamed("neighbor_label", "neighbor_target")

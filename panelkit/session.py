@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.panelkit.broadcastBytes"
 TASK_ROWS = "spark.panelkit.taskRows"
@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, and the wide county tables would generate some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,7 +45,15 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "200000"))
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def side_by_side(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8
+) -> list[T]:
     """Run independent Spark actions concurrently and return their results in order.
 
     Each thread inherits the caller's job group and tags, so cancelling the caller reaches it.

@@ -106,7 +106,9 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if exists(spark, f"{stem}.parquet"):
         rows = spark.read.parquet(f"{stem}.parquet")
         require_columns(rows, schema.names, f"{stem}.parquet")
-        return rows.to(schema)
+        rows = rows.select(*schema.names) if rows.columns != schema.names else rows
+        # Reconciling rebuilds every nested array row by row, so it is done only where needed.
+        return rows if rows.schema == schema else rows.to(schema)
     if exists(spark, f"{stem}.csv"):
         return read_csv(spark, f"{stem}.csv", schema)
     if exists(spark, f"{stem}.json"):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -81,20 +81,13 @@ def read_csv_inferred(
     return rows.select(*map(as_column, [*keys, *column_names(rows, without=keys)]))
 
 
-def write_csv(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), encoding: str = UTF8
-) -> None:
-    """Write a table of headed CSV files at ``path`` in place of the previous one.
-
-    ``partition_by`` gives one subfolder per value. In cp1252, a character that the encoding lacks
-    becomes ``?``.
-    """
+def csv_writer(rows: DataFrame, encoding: str = UTF8) -> DataFrameWriter:
+    """A writer of headed CSV, ready for ``save``. Characters that cp1252 lacks become ``?``."""
     if encoding == CP1252:
         rows = map_columns(rows, column_names(rows, of_type=StringType), _to_cp1252)
-    writer = rows.write.options(
+    return rows.write.format("csv").options(
         encoding=_spark_encoding(encoding), timestampNTZFormat=ISO_TIMESTAMP, **_DIALECT
     )
-    writer.partitionBy(*partition_by).csv(path, mode="overwrite")
 
 
 def _reader(spark: SparkSession, encoding: str, line_breaks: bool) -> DataFrameReader:

@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.session import side_by_side
-from panelkit.sources.delimited import write_csv
-from panelkit.storage import materialize, new_folder
+from panelkit.sources.delimited import csv_writer
+from panelkit.storage import current_revision, materialize, new_folder, publish
 
 logger = logging.getLogger(__name__)
 
 
 class Outputs:
-    """A folder of named CSV tables. Writing a table again replaces that table and no other."""
+    """A folder of named CSV tables. Writing a table again gives it a new revision."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         """Use ``folder``, or a new one under the cluster's shared folder."""
@@ -22,13 +22,16 @@ class Outputs:
         self.folder = folder or new_folder(spark, "output")
 
     def path(self, name: str) -> str:
-        """Where the table ``name`` lies."""
-        return f"{self.folder}/{name}"
+        """The folder with the current files of the table ``name``."""
+        if folder := current_revision(self.spark, f"{self.folder}/{name}"):
+            return folder
+        raise FileNotFoundError(f"{self.folder} holds no finished table {name}")
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a table, with one subfolder per value of ``partition_by``."""
-        write_csv(rows, self.path(name), partition_by)
-        logger.info("Wrote %s", self.path(name))
+        writer = csv_writer(rows).partitionBy(*partition_by)
+        written = publish(self.spark, writer, f"{self.folder}/{name}")
+        logger.info("Wrote %s", written)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side."""

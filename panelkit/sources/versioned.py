@@ -1,6 +1,6 @@
 """A Parquet table that is updated partition by partition, without ever rewriting a file in use.
 
-Each update writes the partitions that it changes to a new folder ``VERSION/part=N``. The table is
+Each update writes the partitions that it changes under a folder named by its version. The table is
 the newest finished copy of each partition. An update that dies midway is therefore invisible, and
 one that is repeated is skipped.
 """
@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelkit.storage import is_written, list_names, materialize
+from panelkit.storage import current_revision, list_names, materialize, publish
 
 MAX_PARTITIONS = 10_000
 
@@ -25,7 +25,7 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self._partition = partition.cast("int")
-        self._finished: dict[int, list[int]] = {}
+        self._finished: dict[int, dict[int, str]] = {}
 
     def next_version(self) -> int:
         """The number after that of the newest finished update."""
@@ -44,15 +44,14 @@ class VersionedTable:
 
     def changed_by(self, version: int) -> list[int]:
         """The partitions that a finished update wrote."""
-        return self._versions().get(version, [])
+        return list(self._versions().get(version, {}))
 
-    def read(self, partitions: Collection[int] | None = None, as_of: int | None = None) -> DataFrame:
+    def read(
+        self, partitions: Collection[int] | None = None, as_of: int | None = None
+    ) -> DataFrame:
         """The table, or some of its partitions, as it is now or was after the update ``as_of``."""
-        folders = [
-            self._folder(version, part)
-            for part, version in self._newest(as_of).items()
-            if partitions is None or part in partitions
-        ]
+        newest = self._newest(as_of)
+        folders = [newest[part] for part in newest if partitions is None or part in partitions]
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def update(
@@ -73,7 +72,8 @@ class VersionedTable:
         merged = combine(self.read(self.partitions_of(changes)), changes)
         # Rebalancing gives few files to small partitions and splits large ones over many tasks.
         laid_out = merged.withColumn(_PART, self._partition).hint("rebalance", _PART)
-        laid_out.write.parquet(f"{self.path}/{version}", mode="overwrite", partitionBy=_PART)
+        writer = laid_out.write.format("parquet").partitionBy(_PART)
+        publish(self.spark, writer, f"{self.path}/{version}")
 
     def upsert(self, version: int, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows of new keys and replace those of known keys whole."""
@@ -85,31 +85,27 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the table nor a replay of its last update needs, for clean-up."""
-        needed = self._newest(as_of=self.next_version() - 2)
-        return [
-            self._folder(version, part)
-            for version, parts in self._versions().items()
-            for part in parts
-            if version < needed.get(part, version)
-        ]
-
-    def _versions(self) -> dict[int, list[int]]:
-        """The partitions written by each finished update; those never change, so they are kept."""
-        for name in filter(str.isdigit, list_names(self.spark, self.path)):
-            folder = f"{self.path}/{name}"
-            if int(name) not in self._finished and is_written(self.spark, folder):
-                entries = (entry.partition("=") for entry in list_names(self.spark, folder))
-                self._finished[int(name)] = [int(n) for label, _, n in entries if label == _PART]
+        needed = {*self._newest(None).values(), *self._newest(self.next_version() - 2).values()}
+        written = {folder for folders in self._versions().values() for folder in folders.values()}
+        return sorted(written - needed)
+
+    def _versions(self) -> dict[int, dict[int, str]]:
+        """The folder of each partition of each finished update; those never change once found."""
+        names = filter(str.isdigit, list_names(self.spark, self.path))
+        for version in set(map(int, names)) - set(self._finished):
+            if folder := current_revision(self.spark, f"{self.path}/{version}"):
+                self._finished[version] = {
+                    int(name.removeprefix(f"{_PART}=")): f"{folder}/{name}"
+                    for name in list_names(self.spark, folder)
+                    if name.startswith(f"{_PART}=")
+                }
         return self._finished
 
-    def _newest(self, as_of: int | None) -> dict[int, int]:
-        """The version that holds each partition."""
+    def _newest(self, as_of: int | None) -> dict[int, str]:
+        """The folder that holds each partition."""
         return {
-            part: version
-            for version, parts in sorted(self._versions().items())
+            part: folder
+            for version, folders in sorted(self._versions().items())
             if as_of is None or version <= as_of
-            for part in parts
+            for part, folder in folders.items()
         }
-
-    def _folder(self, version: int, part: int) -> str:
-        return f"{self.path}/{version}/{_PART}={part}"

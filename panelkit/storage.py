@@ -1,12 +1,21 @@
-"""Intermediate results on storage that every executor shares, so that losing one loses no data."""
+"""Tables on storage that every executor shares, so that losing an executor loses no data.
 
+Nothing is ever overwritten or deleted. A table is a folder of numbered revisions, and the newest
+finished one is the table. Writing it again therefore replaces it in one step for its readers, and a
+write that dies midway leaves it as it was.
+"""
+
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_REVISION = re.compile(r"rev-(\d{6})-[0-9a-f]{8}")
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -36,17 +45,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def publish(spark: SparkSession, writer: DataFrameWriter, table: str) -> str:
+    """Save a configured writer as the next revision of ``table``, and return its folder."""
+    number = max((int(found[1]) for found in _revisions(spark, table)), default=0) + 1
+    folder = f"{table}/rev-{number:06d}-{uuid.uuid4().hex[:8]}"
+    writer.option(_MARK_SUCCESS, True).save(folder)
+    return folder
+
+
+def publish_parquet(rows: DataFrame, table: str) -> str:
+    """``publish`` rows as Parquet."""
+    return publish(rows.sparkSession, rows.write.format("parquet"), table)
+
+
+def current_revision(spark: SparkSession, table: str) -> str | None:
+    """The folder of the newest revision of ``table`` that was written to its end, if any."""
+    folders = (f"{table}/{found[0]}" for found in reversed(_revisions(spark, table)))
+    return next((folder for folder in folders if exists(spark, f"{folder}/_SUCCESS")), None)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whichever file system it names."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
-def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` ran to its end."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -55,6 +78,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def _revisions(spark: SparkSession, table: str) -> list[re.Match]:
+    return list(filter(None, map(_REVISION.fullmatch, list_names(spark, table))))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -13,7 +13,7 @@ from panelkit.operators.ranking import top_rows
 from panelkit.plans.incidents.enrichment import BlockGroups
 from panelkit.plans.incidents.feed import add_community, ingest
 from panelkit.sources.versioned import VersionedTable
-from panelkit.storage import is_written, list_names
+from panelkit.storage import current_revision, list_names, publish_parquet
 from panelkit.streaming.feed import run_stream
 
 # Ids rise with time and revisions concern recent reports, so a batch touches few ranges of ids.
@@ -23,7 +23,10 @@ _PARTITIONS = 1024
 
 
 def keep_current_incidents(
-    feed: DataFrame, folder: str, every: str | None = None, ids_per_partition: int = IDS_PER_PARTITION
+    feed: DataFrame,
+    folder: str,
+    every: str | None = None,
+    ids_per_partition: int = IDS_PER_PARTITION,
 ) -> DataFrame:
     """The latest version of every incident. A late, older version never replaces a newer one."""
     current = _latest_versions_table(feed, f"{folder}/incidents", ids_per_partition)
@@ -36,7 +39,11 @@ def keep_current_incidents(
 
 
 def keep_enriched_incidents(
-    feed: DataFrame, areas: DataFrame, block_groups: BlockGroups, folder: str, every: str | None = None
+    feed: DataFrame,
+    areas: DataFrame,
+    block_groups: BlockGroups,
+    folder: str,
+    every: str | None = None,
 ) -> DataFrame:
     """Every delivered report of the study years with the demographics of its block group."""
     spark, table = feed.sparkSession, f"{folder}/enriched"
@@ -46,13 +53,14 @@ def keep_enriched_incidents(
 
     # A plain stream join would do, but only a batch can be sampled to split its hot locations.
     def append(batch: DataFrame, number: int) -> None:
-        if not is_written(spark, f"{table}/{number}"):
-            enrich(batch).write.parquet(f"{table}/{number}", mode="overwrite")
+        if not current_revision(spark, f"{table}/{number}"):
+            publish_parquet(enrich(batch), f"{table}/{number}")
 
     run_stream(feed.writeStream.foreachBatch(append), folder, every)
-    batches = (f"{table}/{name}" for name in list_names(spark, table))
-    finished = [path for path in batches if is_written(spark, path)]
-    return spark.read.parquet(*finished) if finished else enrich(spark.createDataFrame([], feed.schema))
+    batches = (current_revision(spark, f"{table}/{name}") for name in list_names(spark, table))
+    if finished := list(filter(None, batches)):
+        return spark.read.parquet(*finished)
+    return enrich(spark.createDataFrame([], feed.schema))
 
 
 def keep_weekly_counts(feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -101,10 +109,9 @@ def keep_area_yearly_counts(
 
     def recount(batch: DataFrame, number: int) -> None:
         current.update(number, batch, _latest_versions)
-        now, before = (
-            current.read(current.changed_by(number), version).withColumn("incident_count", F.lit(sign))
-            for version, sign in ((number, 1), (number - 1, -1))
-        )
+        touched = current.changed_by(number)
+        now = current.read(touched, as_of=number).withColumn("incident_count", F.lit(1))
+        before = current.read(touched, as_of=number - 1).withColumn("incident_count", F.lit(-1))
         moves = total(add_community(now.unionByName(before), areas))
         counts.update(number, moves, lambda stored, moved: total(stored.unionByName(moved)))
 

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(params=["small", "huge"])
 def any_size(request, spark):
-    """Run a test twice: as it is, and with nothing small enough for a broadcast or a single task."""
+    """Run a test twice: as it is, and with nothing small enough for a broadcast or one task."""
     with settings(spark, AS_IF_HUGE if request.param == "huge" else {}):
         yield
 

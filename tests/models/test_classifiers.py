@@ -51,7 +51,9 @@ def test_an_mllib_estimator_fits_in_and_agrees_with_newton(spark):
     np.testing.assert_allclose(score_matrix([wrapped], train, test), own, atol=1e-5)
 
 
-@pytest.mark.parametrize("condition, expected", [("label = 1", 1.0), ("label = 0", 0.0), ("key < 0", None)])
+@pytest.mark.parametrize(
+    "condition, expected", [("label = 1", 1.0), ("label = 0", 0.0), ("key < 0", None)]
+)
 def test_without_both_classes_there_is_nothing_to_fit(spark, condition, expected):
     train = TrainingSet(DATA.rows(spark).where(condition), "key", "label")
     assert set(score_matrix([RandomForest()], train, UNSEEN.rows(spark)).ravel()) == {expected}
@@ -59,7 +61,11 @@ def test_without_both_classes_there_is_nothing_to_fit(spark, condition, expected
 
 def test_unlike_classifiers_cannot_share_a_fit(spark):
     with pytest.raises(ValueError, match="share"):
-        score([DecisionTree("gini"), DecisionTree("entropy")], DATA.training_set(spark), UNSEEN.rows(spark))
+        score(
+            [DecisionTree("gini"), DecisionTree("entropy")],
+            DATA.training_set(spark),
+            UNSEEN.rows(spark),
+        )
 
 
 def test_ragged_features_are_refused(spark):

@@ -44,13 +44,17 @@ def test_fixed_effects_equal_mllib_on_explicit_dummies(spark, frame):
     dummies = {f"region={name}": frame["region"] == name for name in ("West", "east")}
     design = frame.assign(**dummies, **{"year=2012": frame["year"] == 2012})
     terms = ["income", "share", *dummies, "year=2012"]
-    vectors = VectorAssembler(inputCols=terms, outputCol="features").transform(spark.createDataFrame(design))
+    vectors = VectorAssembler(inputCols=terms, outputCol="features").transform(
+        spark.createDataFrame(design)
+    )
     model = LinearRegression(labelCol="y", solver="normal").fit(vectors)
     summary, reach = model.summary, critical_value(0.05, 84)
 
     fit = fit_ols(spark.createDataFrame(frame), "y", ["income", "share"], ["region", "year"])
     fit = fit.toPandas().set_index("term").loc[[*terms, "intercept"]]
-    coefficients, errors = np.r_[model.coefficients, model.intercept], summary.coefficientStandardErrors
+    coefficients, errors = np.r_[
+        model.coefficients, model.intercept
+    ], summary.coefficientStandardErrors
     deviance = 90 * (math.log(2 * math.pi * summary.meanSquaredError) + 1)
     expected = {
         "coefficient": coefficients,

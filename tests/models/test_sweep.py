@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from panelkit.models import sweep as sweeps
 from panelkit.models.linear import LogisticRegression
-from panelkit.models.sweep import Sweep, best_runs, expand_grid, summarise_families
+from panelkit.models.sweep import best_runs, expand_grid, run_sweep, summarise_families
 from panelkit.models.tree import DecisionTree
 from tests.models.examples import planted
 from tests.support import assert_rows, pairwise_auc
@@ -16,13 +16,18 @@ def run(spark, tmp_path):
     rows = planted(400, seed=0).rows(spark).withColumn("fold", F.explode(F.lit([1, 2])))
     role = F.when(F.col("key") < 150 * F.col("fold"), "train").otherwise("test")
     matrix = rows.withColumn("split_role", role)
-    return lambda grid: Sweep(matrix, "key", "label", [1, 2], expand_grid(CLASSIFIERS, grid), str(tmp_path))
+    return lambda grid: run_sweep(
+        matrix, "key", "label", [1, 2], expand_grid(CLASSIFIERS, grid), str(tmp_path)
+    )
 
 
 def test_a_grid_names_the_varied_values_in_order():
     grid = {"LR": {"c": [0.1]}, "DT": {"depth": [1, 5, 5], "criterion": ["entropy"]}}
     settings = expand_grid(CLASSIFIERS, grid, families=["DT"])
-    assert [s.parameters for s in settings] == ["depth=1,criterion=entropy", "depth=5,criterion=entropy"]
+    assert [s.parameters for s in settings] == [
+        "depth=1,criterion=entropy",
+        "depth=5,criterion=entropy",
+    ]
     assert settings[1].classifier == DecisionTree("entropy", 5, 10)
 
 
@@ -65,9 +70,17 @@ def test_a_restart_fits_only_what_is_missing(run, monkeypatch):
 
 def test_leaders_and_summaries_skip_failed_runs(spark):
     results = spark.createDataFrame(
-        [(1, "LR", "a", 5, None, None), (2, "LR", "b", 5, 0.5, 0.7), (1, "LR", "c", 5, 0.5, 0.6), (1, "LR", "d", 5, 0.2, 0.9)],
-        "fold int, model_type string, parameters string, k_percent int, precision double, auc_roc double",
+        [
+            (1, "LR", "a", 5, None, None),
+            (2, "LR", "b", 5, 0.5, 0.7),
+            (1, "LR", "c", 5, 0.5, 0.6),
+            (1, "LR", "d", 5, 0.2, 0.9),
+        ],
+        "fold int, model_type string, parameters string, k_percent int, "
+        "precision double, auc_roc double",
+    )
+    assert_rows(
+        best_runs(results, 5, 3).select("top_rank", "parameters"), [(1, "b"), (2, "c"), (3, "d")]
     )
-    assert_rows(best_runs(results, 5, 3).select("top_rank", "parameters"), [(1, "b"), (2, "c"), (3, "d")])
     summary = summarise_families(results, "k_percent", ["precision"], F.median)
     assert_rows(summary, [(1, 5, "LR", 3, 0.35), (2, 5, "LR", 1, 0.5)])

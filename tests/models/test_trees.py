@@ -12,13 +12,17 @@ from tests.support import pairwise_auc, settings
 DATA, UNSEEN = planted(800, seed=0), planted(400, seed=1)
 
 # With so few distinct values, every possible threshold is a candidate.
-COARSE = Examples(np.c_[np.log(DATA.features[:, 0]).round().clip(5, 7), DATA.features[:, 1:]], DATA.labels)
+COARSE = Examples(
+    np.c_[np.log(DATA.features[:, 0]).round().clip(5, 7), DATA.features[:, 1:]], DATA.labels
+)
 
 
 def impurity(labels, weights, criterion):
     shares = np.array([weights[labels == value].sum() for value in (0, 1)]) / weights.sum()
     shares = shares[shares > 0]
-    return weights.sum() * (1 - shares @ shares if criterion == "gini" else -shares @ np.log(shares))
+    return weights.sum() * (
+        1 - shares @ shares if criterion == "gini" else -shares @ np.log(shares)
+    )
 
 
 def best_division(features, labels, weights, criterion="gini"):
@@ -33,7 +37,9 @@ def recursive_tree(features, labels, criterion, depth, min_split):
     if depth and len(labels) >= min_split:
         right = best_division(features, labels, np.ones(len(labels)), criterion)
         for side in () if right is None else (right, ~right):
-            scores[side] = recursive_tree(features[side], labels[side], criterion, depth - 1, min_split)
+            scores[side] = recursive_tree(
+                features[side], labels[side], criterion, depth - 1, min_split
+            )
     return scores
 
 
@@ -43,7 +49,9 @@ def test_a_tree_and_its_cut_backs_equal_plain_recursion(spark, criterion):
     models = [DecisionTree(criterion, *shape) for shape in shapes]
     scores = score_matrix(models, COARSE.training_set(spark), COARSE.rows(spark))
     for shape, found in zip(shapes, scores.T):
-        np.testing.assert_allclose(found, recursive_tree(COARSE.features, COARSE.labels, criterion, *shape))
+        np.testing.assert_allclose(
+            found, recursive_tree(COARSE.features, COARSE.labels, criterion, *shape)
+        )
 
 
 def test_leaves_with_the_same_majority_keep_their_own_scores(spark):
@@ -60,7 +68,9 @@ def test_boosting_equals_the_textbook_loop(spark, algorithm):
     for _ in range(25):
         weights = np.exp(-signs * margins) / np.exp(-signs * margins).sum()
         right = best_division(COARSE.features, COARSE.labels, weights)
-        left_rate, right_rate = (np.average(COARSE.labels[s], weights=weights[s]) for s in (~right, right))
+        left_rate, right_rate = (
+            np.average(COARSE.labels[s], weights=weights[s]) for s in (~right, right)
+        )
         rates = np.where(right, right_rate, left_rate)
         if algorithm == "SAMME":
             error = weights[(rates > 0.5) != COARSE.labels].sum()
@@ -106,4 +116,6 @@ def test_bagging_on_samples_too_large_for_one_task(spark):
 
 def test_a_sample_of_one_row_votes_that_row(spark):
     scores = score_matrix([Bagging(300, rows=1)], DATA.training_set(spark), UNSEEN.rows(spark))
-    assert len(set(scores[:, 0])) == 1 and scores[0, 0] == pytest.approx(DATA.labels.mean(), abs=0.08)
+    assert (
+        len(set(scores[:, 0])) == 1 and scores[0, 0] == pytest.approx(DATA.labels.mean(), abs=0.08)
+    )

@@ -9,9 +9,16 @@ from tests.support import assert_rows
 @pytest.fixture
 def calls(spark):
     """600 calls from one area, 100 of them about battery, and 400 from another with 160."""
-    counts = {("A", "battery"): 100, ("A", "other"): 500, ("B", "battery"): 160, ("B", "other"): 240}
+    counts = {
+        ("A", "battery"): 100,
+        ("A", "other"): 500,
+        ("B", "battery"): 160,
+        ("B", "other"): 240,
+    }
     rows = [pair for pair, count in counts.items() for _ in range(count)]
-    return spark.createDataFrame([*rows, (None, "battery"), ("A", None)], "area string, kind string")
+    return spark.createDataFrame(
+        [*rows, (None, "battery"), ("A", None)], "area string, kind string"
+    )
 
 
 def test_null_keys_form_no_group(spark):
@@ -24,7 +31,9 @@ def test_null_keys_form_no_group(spark):
 def test_rounding_noise_does_not_pick_a_winner(spark):
     rows = [(1, "b", 0.1 + 0.2), (1, "a", 0.3), (1, "c", None), (2, "z", 0.0)]
     shares = spark.createDataFrame(rows, "g int, party string, share double")
-    assert_rows(aggregates.group_winner(shares, ["g"], "share", ["party"]), [(1, "a", 0.3), (2, "z", 0)])
+    assert_rows(
+        aggregates.group_winner(shares, ["g"], "share", ["party"]), [(1, "a", 0.3), (2, "z", 0)]
+    )
 
 
 def test_a_period_without_rows_differs_from_one_without_values(spark):
@@ -34,7 +43,12 @@ def test_a_period_without_rows_differs_from_one_without_values(spark):
 
 
 def test_empty_weeks_inside_the_series_count_zero(spark):
-    times = [(datetime(2018, 7, 2, 15),), (datetime(2018, 7, 3),), (datetime(2018, 7, 17),), (None,)]
+    times = [
+        (datetime(2018, 7, 2, 15),),
+        (datetime(2018, 7, 3),),
+        (datetime(2018, 7, 17),),
+        (None,),
+    ]
     weeks = aggregates.weekly_counts(spark.createDataFrame(times, "at timestamp_ntz"), "at")
     assert_rows(weeks, [(date(2018, 7, day), n) for day, n in {2: 1, 9: 1, 16: 0, 23: 1}.items()])
 

@@ -22,7 +22,9 @@ def test_each_group_is_filled_from_itself(any_size, spark):
 
 def test_codes_follow_code_point_order(any_size, spark):
     values = ["b", "a", None, "", "B", "\U0001f600", "～", "a"]
-    rows = spark.createDataFrame([(i, v, "same") for i, v in enumerate(values)], "id int, x string, y string")
+    rows = spark.createDataFrame(
+        [(i, v, "same") for i, v in enumerate(values)], "id int, x string, y string"
+    )
     order = sorted(set(values) - {None})
     expected = [(i, -1 if v is None else order.index(v), 0) for i, v in enumerate(values)]
     assert_rows(encode.category_codes(rows, ["x", "y"]), expected)

@@ -8,7 +8,12 @@ from tests.support import assert_rows, plan_of
 
 @pytest.fixture
 def long(spark):
-    rows = [("a", 2008, 10.0, "x"), ("a", 2012, None, "y"), ("a", 2016, 15.0, None), ("b", 2012, 0.0, "z")]
+    rows = [
+        ("a", 2008, 10.0, "x"),
+        ("a", 2012, None, "y"),
+        ("a", 2016, 15.0, None),
+        ("b", 2012, 0.0, "z"),
+    ]
     return spark.createDataFrame(rows, "id string, year int, amount double, party string")
 
 
@@ -34,13 +39,17 @@ def test_another_period_can_stand_in_and_nothing_is_shuffled(spark):
 
 
 def test_a_pivot_averages_repeats_and_leaves_gaps_null(spark):
-    rows = spark.createDataFrame([(1, "x", 1.0), (1, "x", 2.0), (2, "z", 9.0)], ["id", "party", "v"])
+    rows = spark.createDataFrame(
+        [(1, "x", 1.0), (1, "x", 2.0), (2, "z", 9.0)], ["id", "party", "v"]
+    )
     pivoted = reshape.pivot_mean(rows, ["id"], "party", ["x", "y"], "v")
     assert_rows(pivoted, [(1, 1.5, None), (2, None, None)])
 
 
 def test_shares_skip_nulls_and_keep_the_total(spark):
-    rows = spark.createDataFrame([(1, 1, 3, None), (2, None, None, None)], "id int, a int, b int, c int")
+    rows = spark.createDataFrame(
+        [(1, 1, 3, None), (2, None, None, None)], "id int, a int, b int, c int"
+    )
     shares = reshape.row_shares(rows, ["a", "b", "c"], "total")
     assert_rows(shares, [(1, 25, 75, None, 4), (2, None, None, None, 0)])
     bands = {"a": "a", "b+c": F.col("b") + F.col("c")}
@@ -49,11 +58,19 @@ def test_shares_skip_nulls_and_keep_the_total(spark):
 
 
 def test_a_balanced_panel_keeps_only_complete_entities(long):
-    assert_rows(panel.balance(long, ["id"], "year", [2008, 2012]).select("id", "year"), [("a", 2008), ("a", 2012)])
+    assert_rows(
+        panel.balance(long, ["id"], "year", [2008, 2012]).select("id", "year"),
+        [("a", 2008), ("a", 2012)],
+    )
 
 
 def test_relative_changes_bridge_gaps_but_differences_do_not(long):
     changes = panel.add_relative_changes(long, ["id"], "year", ["amount"])
     changes = panel.add_differences(changes, ["id"], "year", ["amount"])
-    expected = [("a", 2008, None, None), ("a", 2012, 0, None), ("a", 2016, 0.5, None), ("b", 2012, None, None)]
+    expected = [
+        ("a", 2008, None, None),
+        ("a", 2012, 0, None),
+        ("a", 2016, 0.5, None),
+        ("b", 2012, None, None),
+    ]
     assert_rows(changes.drop("amount", "party"), expected)

@@ -14,7 +14,10 @@ def lines():
     """Shuffled lines of three groups, one of them null and one dominant, with long runs of gaps."""
     chance = random.Random(1)
     groups = chance.choices(["big", "small", None], [8, 1, 1], k=300)
-    rows = [(g, 3 * i, chance.randint(1, 9) if chance.random() < 0.04 else None) for i, g in enumerate(groups)]
+    rows = [
+        (g, 3 * i, chance.randint(1, 9) if chance.random() < 0.04 else None)
+        for i, g in enumerate(groups)
+    ]
     chance.shuffle(rows)
     return rows
 
@@ -23,7 +26,12 @@ def test_running_totals_equal_a_sequential_sum(any_size, spark, lines):
     rows = spark.createDataFrame(lines, "g string, position int, x int").drop("x")
     result = running.running_totals(rows, [F.desc("position")], {"sum": F.col("position")}, ["g"])
     expected = [
-        (g, p, sum(q for h, q, _ in lines if h == g and q >= p), sum(q for h, q, _ in lines if h == g))
+        (
+            g,
+            p,
+            sum(q for h, q, _ in lines if h == g and q >= p),
+            sum(q for h, q, _ in lines if h == g),
+        )
         for g, p, _ in lines
     ]
     assert_rows(result, expected)

@@ -63,7 +63,9 @@ def test_shapes_of_wildly_different_sizes(any_size, spark):
         return chance.randint(-reach, reach), chance.randint(-reach, reach)
 
     reaches = [3] * 12 + [300, 100_000]
-    shapes = {f"s{i}": [ring(*(corner(reach) for _ in range(6)))] for i, reach in enumerate(reaches)}
+    shapes = {
+        f"s{i}": [ring(*(corner(reach) for _ in range(6)))] for i, reach in enumerate(reaches)
+    }
     points = [tuple(map(float, corner(reach))) for reach in (4, 400, 150_000) for _ in range(60)]
     check_against_definition(spark, shapes, points)
 

@@ -32,13 +32,17 @@ def test_a_gap_shortens_both_ranges():
 
 
 def test_each_window_length_starts_afresh():
-    assert as_text(time_folds(START, END, [6, 12]))[3:] == ["3 2012-01-01 2012-12-31 2013-01-01 2013-12-31"]
+    assert as_text(time_folds(START, END, [6, 12]))[3:] == [
+        "3 2012-01-01 2012-12-31 2013-01-01 2013-12-31"
+    ]
 
 
 def test_rows_are_tagged_up_to_the_closing_midnight(spark):
     times = ["2011-12-31", "2012-06-30", "2012-06-30 00:01", "2012-07-01", "2013-01-01"]
     records = [(i, datetime.fromisoformat(time)) for i, time in enumerate(times)] + [(9, None)]
-    rows, folds = spark.createDataFrame(records, "id int, at timestamp_ntz"), time_folds(START, END, 6)
+    rows, folds = spark.createDataFrame(records, "id int, at timestamp_ntz"), time_folds(
+        START, END, 6
+    )
     tagged = tag_folds(rows, "at", folds[:1])
     assert "Exchange" not in plan_of(tagged)
     assert_rows(tagged.select("id", "split_role"), [(1, "train"), (3, "test")])
@@ -54,7 +58,11 @@ def test_the_test_set_has_exactly_its_size(any_size, spark, size):
 
 def test_a_holdout_is_random_but_repeatable(spark):
     def tested(rows, seed):
-        return {row.id for row in holdout_split(rows, "id", seed=seed).collect() if row.split_role == "test"}
+        return {
+            row.id
+            for row in holdout_split(rows, "id", seed=seed).collect()
+            if row.split_role == "test"
+        }
 
     first = tested(spark.range(4000), 0)
     assert first == tested(spark.range(4000).orderBy(F.desc("id")).repartition(3), 0)

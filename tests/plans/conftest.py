@@ -26,7 +26,7 @@ WITH_REPEATED_ROWS = ("incidents", "county_returns")
 
 @pytest.fixture(scope="session")
 def rough_data_dir(data_dir, tmp_path_factory):
-    """The sample data made rougher: nulls everywhere, repeated rows, and values on a third of rows."""
+    """The sample data made rougher: more nulls, repeated rows, and values on a third of rows."""
     folder, chance = tmp_path_factory.mktemp("rough"), np.random.default_rng(0)
     for name in SCHEMAS:
         table = pq.read_table(f"{data_dir}/{name}.parquet")

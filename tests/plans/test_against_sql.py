@@ -28,11 +28,13 @@ STATEMENTS = {
     "survey_state_forward_fill": county_sql.FILLED_STATES,
     "county_polygon_scan": county_sql.COUNTY_POLYGONS,
     "county_master": county_sql.COUNTY_MASTER,
+    "county_regression_sample": county_sql.REPORTING_COUNTIES,
     "county_panel": county_sql.COUNTY_PANEL,
     "regional_density_trend": county_sql.DENSITY_TREND,
     "regional_location_change": county_sql.LOCATION_CHANGE,
     "county_correlations": county_sql.COUNTY_CORRELATIONS,
     "county_map_layers": county_sql.MAP_LAYERS,
+    "block_group_profile": incident_sql.BLOCK_GROUP_RESIDENTS,
     "point_in_polygon": incident_sql.LOCATED_INCIDENTS,
     "incident_enrichment": incident_sql.ENRICHED_INCIDENTS,
     "enrichment_loss_audit": incident_sql.ENRICHMENT_LOSSES,

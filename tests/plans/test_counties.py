@@ -8,21 +8,27 @@ from pyspark.sql import functions as F
 from panelkit.operators.columns import MissingColumnsError
 from panelkit.plans.counties import analysis, census, panel, regions, returns, sql, study, survey
 from panelkit.sources.catalog import SCHEMAS, load
-from panelkit.sources.delimited import CP1252, write_csv
-from panelkit.storage import materialize
-from tests.support import assert_matches_sql, assert_rows, source_table, sql_records
+from panelkit.sources.delimited import CP1252, csv_writer
+from panelkit.storage import current_revision, materialize
+from tests.support import assert_matches_sql, assert_rows, read_report, source_table, sql_records
 
 
 def least_squares(frame, response, predictors, factors=()):
     """Term, n, coefficient and standard error from an explicit design matrix."""
     frame = frame.dropna(subset=[response, *predictors, *factors])
-    design = pd.get_dummies(frame[[*predictors, *factors]], prefix_sep="=", columns=[*factors], drop_first=True)
+    design = pd.get_dummies(
+        frame[[*predictors, *factors]], prefix_sep="=", columns=[*factors], drop_first=True
+    )
     design = design.assign(intercept=1).astype(float)
     inverse = np.linalg.pinv(design)
     coefficients = inverse @ frame[response]
-    variance = np.square(frame[response] - design @ coefficients).sum() / (len(frame) - len(inverse))
+    variance = np.square(frame[response] - design @ coefficients).sum() / (
+        len(frame) - len(inverse)
+    )
     errors = np.sqrt(variance * np.square(inverse).sum(axis=1))
-    return [(term, len(frame), float(c), float(e)) for term, c, e in zip(design, coefficients, errors)]
+    return [
+        (term, len(frame), float(c), float(e)) for term, c, e in zip(design, coefficients, errors)
+    ]
 
 
 def estimates(fits, label):
@@ -35,9 +41,13 @@ def test_national_and_regional_fits_equal_least_squares(spark, data_dir, tmp_pat
     national = [
         (period, *term)
         for period in ("08_12", "12_16")
-        for term in least_squares(counties, f"polling_loc_pct_change_{period}", predictors, ["clean_region"])
+        for term in least_squares(
+            counties, f"polling_loc_pct_change_{period}", predictors, ["clean_region"]
+        )
     ]
-    assert_rows(estimates(analysis.national_ols(spark, data_dir, str(tmp_path)), "period"), national, 1e-7)
+    assert_rows(
+        estimates(analysis.national_ols(spark, data_dir, str(tmp_path)), "period"), national, 1e-7
+    )
     regional = [
         (region, *term)
         for region, own in counties.groupby("clean_region")
@@ -45,8 +55,8 @@ def test_national_and_regional_fits_equal_least_squares(spark, data_dir, tmp_pat
     ]
     fits = analysis.regional_ols(spark, data_dir, str(tmp_path))
     assert_rows(estimates(fits, "clean_region"), regional, 1e-7)
-    assert len(list(tmp_path.glob("national_ols/period=*"))) == 2
-    assert len(list(tmp_path.glob("regional_ols/clean_region=*"))) == 4
+    assert len(list(tmp_path.glob("national_ols/*/period=*"))) == 2
+    assert len(list(tmp_path.glob("regional_ols/*/clean_region=*"))) == 4
 
 
 def test_panel_fits_equal_least_squares(spark, rough_data_dir):
@@ -55,31 +65,52 @@ def test_panel_fits_equal_least_squares(spark, rough_data_dir):
     expected = [
         (model, *term)
         for model, predictors in {"base": base, "with_population": [*base, "total_popn"]}.items()
-        for term in least_squares(elections, "polling_locations", predictors, ["clean_region", "election_year"])
+        for term in least_squares(
+            elections, "polling_locations", predictors, ["clean_region", "election_year"]
+        )
     ]
-    assert_rows(estimates(analysis.panel_fixed_effects(spark, rough_data_dir), "model"), expected, 1e-7)
+    assert_rows(
+        estimates(analysis.panel_fixed_effects(spark, rough_data_dir), "model"), expected, 1e-7
+    )
 
 
 def test_a_new_region_does_not_clear_the_division(spark):
     names = ["Early", "North\tRegion Region", "Lake Division", "One", "South Region", "Two region"]
     codes = ["01", "00", "00", "02", "00", "03"]
-    lines = [{"seq": 10 * i, "geo_name": n, "state_fips": c} for i, (n, c) in enumerate(zip(names, codes))]
+    lines = [
+        {"seq": 10 * i, "geo_name": n, "state_fips": c}
+        for i, (n, c) in enumerate(zip(names, codes))
+    ]
     flat = regions.flatten_outline(source_table(spark, "region_codes", lines[::-1]))
     expected = [("01", None, None), ("02", "North\tRegion", "Lake"), ("03", "South", "Lake")]
     assert_rows(flat.select("state_fips", "clean_region", "clean_division"), expected)
 
 
 def test_spellings_of_a_county_compete_separately(spark):
-    shared = {"election_year": 2012, "state_abbr": "QA", "candidate": "Someone", "totalvotes": 100.0}
-    votes = [("1001", "Aldar", "democrat", 30), ("1001.0", "ALDAR", "democrat", 30), ("01001", "Aldar", None, 40)]
-    lines = [shared | {"fips": f, "county_name": n, "party": p, "candidatevotes": float(v)} for f, n, p, v in votes]
+    shared = {
+        "election_year": 2012,
+        "state_abbr": "QA",
+        "candidate": "Someone",
+        "totalvotes": 100.0,
+    }
+    votes = [
+        ("1001", "Aldar", "democrat", 30),
+        ("1001.0", "ALDAR", "democrat", 30),
+        ("01001", "Aldar", None, 40),
+    ]
+    lines = [
+        shared | {"fips": f, "county_name": n, "party": p, "candidatevotes": float(v)}
+        for f, n, p, v in votes
+    ]
     shares = returns.vote_shares(source_table(spark, "county_returns", lines))
     assert_rows(returns.winners(shares), [("00001001", 2012, "independent", 0.4)])
 
 
 def test_a_negative_code_wipes_out_its_county_unless_skipped(spark):
     line = {"source_file": "2016_Z", "fips_code": "100000100175"}
-    responses = source_table(spark, "survey_responses", [line | {"d2a": c} for c in (" 10", "-999999", "12d")])
+    responses = source_table(
+        spark, "survey_responses", [line | {"d2a": c} for c in (" 10", "-999999", "12d")]
+    )
     manifest = survey.MANIFEST[-1:]
     for skip, expected in ((False, 0), (True, 10)):
         totals = survey.county_totals(survey.harmonise(responses, manifest), manifest, skip)
@@ -91,12 +122,16 @@ def test_survey_files_give_the_same_totals_as_the_stacked_table(spark, tiny_data
     for file in survey.MANIFEST:
         own = responses.where(F.col("source_file") == file.name)
         landed = own.select("remarks", *file.cells.values(), *reversed(survey.PLACE))
-        write_csv(landed, f"{tmp_path}/survey_files/{file.name}.csv", encoding=CP1252)
-    assert_matches_sql(survey.survey_county_totals(spark, str(tmp_path)), sql.SURVEY_TOTALS, tiny_data_dir)
+        csv_writer(landed, CP1252).save(f"{tmp_path}/survey_files/{file.name}.csv")
+    assert_matches_sql(
+        survey.survey_county_totals(spark, str(tmp_path)), sql.SURVEY_TOTALS, tiny_data_dir
+    )
 
 
 def test_a_manifest_may_rename_columns_and_carry_few_measures(spark, tmp_path):
-    (tmp_path / "2020.csv").write_bytes("State,Name,FIPS,Q\nQA,Aldé,0100000100175,4\n".encode("cp1252"))
+    (tmp_path / "2020.csv").write_bytes(
+        "State,Name,FIPS,Q\nQA,Aldé,0100000100175,4\n".encode("cp1252")
+    )
     manifest = [survey.SurveyFile("2020", 2020, {"poll_workers": "Q"}, ("FIPS", "Name", "State"))]
     lines = survey.read_survey_files(spark, str(tmp_path), manifest)
     assert lines.first().jurisdiction == "Aldé"
@@ -105,35 +140,43 @@ def test_a_manifest_may_rename_columns_and_carry_few_measures(spark, tmp_path):
 
 def test_each_vintage_is_written_with_all_its_counties(spark, data_dir, tmp_path):
     common = census.county_demographics(spark, data_dir, str(tmp_path)).count()
-    by_vintage = spark.read.csv(f"{tmp_path}/demographics_by_vintage", header=True)
-    wide = spark.read.csv(f"{tmp_path}/demographics_wide", header=True)
+    by_vintage = read_report(spark, tmp_path, "demographics_by_vintage")
+    wide = read_report(spark, tmp_path, "demographics_wide")
     assert by_vintage.count() == load(spark, data_dir, "county_census").count() > common
     assert 3 * wide.count() == common and len(wide.columns) == 3 + 3 * 13
 
 
 def test_a_spot_check_shows_seven_real_counties_per_vintage(spark, tiny_data_dir):
     sample = census.spot_check_sample(spark, tiny_data_dir)
-    assert_rows(sample.select("vintage", "draw_no"), [(v, n + 1) for v in census.VINTAGES for n in range(7)])
+    assert_rows(
+        sample.select("vintage", "draw_no"), [(v, n + 1) for v in census.VINTAGES for n in range(7)]
+    )
     columns = ["vintage", "state_fips", "county_fips", "geo_name", "b01002_001e", "b19013_001e"]
     source = load(spark, tiny_data_dir, "county_census").select(*columns)
     assert sample.drop("draw_no").exceptAll(source).isEmpty()
 
 
-def test_an_interrupted_study_ends_like_an_unbroken_one(spark, tiny_data_dir, tmp_path, monkeypatch):
+def test_an_interrupted_study_ends_like_an_unbroken_one(
+    spark, tiny_data_dir, tmp_path, monkeypatch
+):
     def crash(master, county_list):
-        master.write.parquet(f"{tmp_path}/county_panel/unfinished")
+        master.write.parquet(f"{tmp_path}/county_panel/rev-000001-00000000/unfinished")
         raise OSError("lost the cluster")
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="lost the cluster"):
         patched.setattr(panel, "build_panel", crash)
         study.county_study_run(spark, tiny_data_dir, str(tmp_path))
-    finished = set(tmp_path.glob("*/*.parquet"))
+    finished = set(tmp_path.glob("*/*/*.parquet"))
     counts = dict(study.county_study_run(spark, tiny_data_dir, str(tmp_path)).collect())
 
-    assert finished < set(tmp_path.glob("*/*.parquet")) and len(counts) == 13
+    assert finished < set(tmp_path.glob("*/*/*.parquet")) and len(counts) == 13
     assert counts == dict(study.county_study_run(spark, tiny_data_dir, str(tmp_path)).collect())
-    for stage, statement in {"county_panel": sql.COUNTY_PANEL, "county_map_layers": sql.MAP_LAYERS}.items():
-        table = spark.read.parquet(f"{tmp_path}/{stage}")
+    assert len(list(tmp_path.glob("*/*/_SUCCESS"))) == 13
+    for stage, statement in {
+        "county_panel": sql.COUNTY_PANEL,
+        "county_map_layers": sql.MAP_LAYERS,
+    }.items():
+        table = spark.read.parquet(current_revision(spark, f"{tmp_path}/{stage}"))
         assert counts[stage] == table.count()
         assert_matches_sql(table, statement, tiny_data_dir)
 
@@ -149,19 +192,24 @@ def test_the_study_checks_every_source_before_it_writes(spark, tiny_data_dir, tm
 
 def test_merging_an_election_equals_building_the_panel_whole(spark, tmp_path):
     def observed(year, **amounts):
-        rows = [(f, year, "West", None, 0, *[float(x)] * len(panel.MEASURES)) for f, x in amounts.items()]
+        rows = [
+            (f, year, "West", None, 0, *[float(x)] * len(panel.MEASURES))
+            for f, x in amounts.items()
+        ]
         blank_changes = [None] * len(panel.CHANGES)
-        return spark.createDataFrame([(*r, *blank_changes) for r in rows], panel.SCHEMA).select(*panel.OBSERVED)
+        return spark.createDataFrame([(*r, *blank_changes) for r in rows], panel.SCHEMA).select(
+            *panel.OBSERVED
+        )
 
     history = observed(2008, a=1, b=2, c=3).union(observed(2012, a=10, b=-1, c=0))
     stored = panel.StoredPanel(spark, str(tmp_path))
     stored.store(panel.add_changes(history))
-    earlier_files = set(tmp_path.glob("*/part=201[0-2]/*"))
+    earlier_files = set(tmp_path.glob("*/*/part=2012/*"))
     stored.merge_election(observed(2016, a=0, b=4), 2016)
     stored.merge_election(observed(2016, a=9, c=5, new=1), 2016)
 
     whole = materialize(panel.add_changes(history.union(observed(2016, a=9, b=4, c=5, new=1))))
     assert_rows(stored.read(), whole)
-    assert set(tmp_path.glob("*/part=201[0-2]/*")) == earlier_files
+    assert earlier_files and set(tmp_path.glob("*/*/part=2012/*")) == earlier_files
     with pytest.raises(ValueError, match="stale"):
         stored.merge_election(observed(2012, a=1), 2012)

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 
 from panelkit.plans.credit import explore, workflow
+from tests.support import read_report
 
 
 def test_estimated_quantiles_are_values_near_their_rank(spark, rough_data_dir):
@@ -14,7 +15,9 @@ def test_estimated_quantiles_are_values_near_their_rank(spark, rough_data_dir):
         assert estimate in values[near]
 
 
-def test_the_workflow_fits_on_training_rows_and_reports_on_test_rows(spark, rough_data_dir, tmp_path):
+def test_the_workflow_fits_on_training_rows_and_reports_on_test_rows(
+    spark, rough_data_dir, tmp_path
+):
     predictions = workflow.credit_default_workflow(spark, rough_data_dir, str(tmp_path)).toPandas()
     records = pd.read_parquet(f"{rough_data_dir}/credit_records.parquet").drop(columns="zipcode")
     persons = predictions.merge(records.fillna(records.median()), on="person_id", validate="1:1")
@@ -23,7 +26,9 @@ def test_the_workflow_fits_on_training_rows_and_reports_on_test_rows(spark, roug
     assert (persons["predicted"] == (persons["score"] > 0.5)).all()
 
     # The scores are logistic in the features, and the training objective is flat at their weights.
-    design = train[["times_90_days_late", "number_of_dependents", "age", "debt_ratio"]].assign(one=1)
+    design = train[["times_90_days_late", "number_of_dependents", "age", "debt_ratio"]].assign(
+        one=1
+    )
     finite = train["score"][train["score"].between(1e-6, 1 - 1e-6)]
     weights = np.linalg.lstsq(design.loc[finite.index], np.log(finite / (1 - finite)))[0]
     np.testing.assert_allclose(train["score"], 1 / (1 + np.exp(-design @ weights)))
@@ -31,10 +36,13 @@ def test_the_workflow_fits_on_training_rows_and_reports_on_test_rows(spark, roug
     np.testing.assert_allclose(slopes, 0, atol=1e-5)
 
     def report(name):
-        return spark.read.csv(f"{tmp_path}/{name}", header=True, inferSchema=True).toPandas()
+        return read_report(spark, tmp_path, name).toPandas()
 
     assert report("test_metrics")["accuracy"][0] == (test["predicted"] == test["label"]).mean()
     assert report("null_counts")["null_rows"].sum() > 0
     assert (len(report("summaries")), len(report("correlations"))) == (9, 81)
     prepared = report("prepared")
-    assert prepared["income_quintile"].notna().all() and prepared.filter(like="zipcode_").shape == (4000, 24)
+    assert (
+        prepared["income_quintile"].notna().all()
+        and prepared.filter(like="zipcode_").shape == (4000, 24)
+    )

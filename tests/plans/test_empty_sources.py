@@ -34,4 +34,7 @@ def test_a_job_runs_on_empty_sources(spark, empty_data_dir, job, rows):
 def test_an_empty_study_reports_only_its_unfitted_terms(spark, empty_data_dir):
     counts = dict(JOBS["county_study_run"](spark, empty_data_dir).collect())
     assert len(counts) == 13
-    assert {stage: n for stage, n in counts.items() if n} == {"national_ols": 10, "panel_fixed_effects": 13}
+    assert {stage: n for stage, n in counts.items() if n} == {
+        "national_ols": 10,
+        "panel_fixed_effects": 13,
+    }

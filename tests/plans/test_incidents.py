@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelkit.plans.incidents import enrichment, feed, reports, sql
 from panelkit.sources.catalog import load
-from tests.support import assert_rows, plan_of, source_table, sql_records
+from tests.support import assert_rows, plan_of, read_report, source_table, sql_records
 
 
 def test_a_landed_feed_is_read_for_a_date_range(spark, tmp_path):
@@ -20,13 +20,16 @@ def test_a_landed_feed_is_read_for_a_date_range(spark, tmp_path):
     rows = feed.ingest_json(spark, str(tmp_path), areas, "2018-03-01", "2018-04-01")
     assert_rows(
         rows.select("incident_id", "incident_date", "community", "longitude"),
-        [(1, datetime(2018, 3, 11, 2, 30), "AIRPORT", -87.5), (2, datetime(2018, 3, 1), None, None)],
+        [
+            (1, datetime(2018, 3, 11, 2, 30), "AIRPORT", -87.5),
+            (2, datetime(2018, 3, 1), None, None),
+        ],
     )
 
 
 def test_enrichment_accounts_for_every_report(spark, data_dir, tmp_path):
     enriched = enrichment.incident_enrichment(spark, data_dir, str(tmp_path))
-    outcomes = spark.read.csv(f"{tmp_path}/enrichment_outcomes", header=True, inferSchema=True)
+    outcomes = read_report(spark, tmp_path, "enrichment_outcomes")
     totals = outcomes.agg(F.count("*"), F.sum("incident_rows"), F.sum("output_rows")).first()
     assert tuple(totals) == (4, feed.load_reports(spark, data_dir).count(), enriched.count())
 
@@ -45,7 +48,9 @@ def test_estimated_medians_are_values_near_the_middle(spark, rough_data_dir):
 
 
 def test_top_descriptions_can_be_asked_for_chosen_neighbourhoods(spark, tiny_data_dir):
-    name = load(spark, tiny_data_dir, "community_areas").where("area_numbe = '41'").first().community
+    name = load(spark, tiny_data_dir, "community_areas").where(
+        "area_numbe = '41'"
+    ).first().community
     everywhere = reports.top_descriptions_by_area(spark, tiny_data_dir).collect()
     expected = [row for row in everywhere if row.community == name and row.top_rank <= 2]
     assert len(expected) == 4

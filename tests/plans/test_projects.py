@@ -7,9 +7,13 @@ import pytest
 from panelkit.models import sweep
 from panelkit.plans.jobs import JOBS
 from panelkit.plans.projects import features, scoring, selection, sql
-from tests.support import assert_rows, pairwise_auc, sql_records
+from tests.support import assert_rows, pairwise_auc, read_report, sql_records
 
-SMALL_GRID = {"RF": {"trees": (3, 20), "depth": (2, 5)}, "LR": {"c": (0.0001,)}, "AB": {"rounds": (1,)}}
+SMALL_GRID = {
+    "RF": {"trees": (3, 20), "depth": (2, 5)},
+    "LR": {"c": (0.0001,)},
+    "AB": {"rounds": (1,)},
+}
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +64,7 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, data_dir):
 
 def test_feature_names_are_written_in_order(spark, tiny_data_dir, tmp_path):
     width = len(features.fold_feature_matrix(spark, tiny_data_dir, str(tmp_path)).first().features)
-    names = dict(spark.read.csv(f"{tmp_path}/feature_names", header=True, inferSchema=True).collect())
+    names = dict(read_report(spark, tmp_path, "feature_names").collect())
     assert sorted(names) == list(range(width))
     assert [names[0], names[2], names[5]] == ["total_price", "school_charter", "school_metro_city"]
 
@@ -75,32 +79,44 @@ def test_the_default_grids_have_their_documented_sizes():
 
 
 def test_the_threshold_sweep_runs_the_chosen_families(spark, tiny_data_dir, tmp_path):
-    results = selection.threshold_sweep(spark, tiny_data_dir, str(tmp_path), families=["LR", "AB"]).toPandas()
-    folds = pd.DataFrame(sql_records(sql.EXPANDING_FOLDS, tiny_data_dir)).query("split_role == 'test'")
+    results = selection.threshold_sweep(
+        spark, tiny_data_dir, str(tmp_path), families=["LR", "AB"]
+    ).toPandas()
+    folds = pd.DataFrame(sql_records(sql.EXPANDING_FOLDS, tiny_data_dir)).query(
+        "split_role == 'test'"
+    )
     assert len(results) == 3 * 5 * 7 and results.notna().all(axis=None)
     assert dict(zip(results["fold"], results["test_rows"])) == Counter(folds["fold"])
     runs = results.sort_values("threshold").groupby(list(sweep.RUN))
     assert runs["recall"].is_monotonic_decreasing.all()
-    assert spark.read.csv(f"{tmp_path}/threshold_family_means", header=True).count() == 3 * 2 * 7
+    assert read_report(spark, tmp_path, "threshold_family_means").count() == 3 * 2 * 7
 
 
-def test_refit_and_summary_build_on_the_stored_sweep(spark, data_dir, tiny_data_dir, tmp_path, monkeypatch):
+def test_refit_and_summary_build_on_the_stored_sweep(
+    spark, data_dir, tiny_data_dir, tmp_path, monkeypatch
+):
     def run(job, folder=data_dir):
         return job(spark, folder, str(tmp_path), grid=SMALL_GRID)
 
     results = run(selection.top_k_sweep).toPandas()
-    monkeypatch.setattr(selection, "Sweep", lambda *_: pytest.fail("swept again"))
+    monkeypatch.setattr(selection, "run_sweep", lambda *_: pytest.fail("swept again"))
 
     order = ["precision", "auc_roc", *sweep.RUN]
-    best = results.query("k_percent == 5").sort_values(order, ascending=[False] * 2 + [True] * 3).iloc[0]
+    best = results.query("k_percent == 5").sort_values(
+        order, ascending=[False] * 2 + [True] * 3
+    ).iloc[0]
     scores = run(selection.best_model_refit).toPandas()
-    assert set(zip(scores["model_type"], scores["parameters"])) == {(best.model_type, best.parameters)}
+    assert set(zip(scores["model_type"], scores["parameters"])) == {
+        (best.model_type, best.parameters)
+    }
     last = results.query("fold == 3 and parameters == @best.parameters")
     np.testing.assert_allclose(last["auc_roc"], pairwise_auc(scores["score"], scores["target"]))
-    assert spark.read.csv(f"{tmp_path}/best_runs", header=True).count() == 5
+    assert read_report(spark, tmp_path, "best_runs").count() == 5
 
     medians = results.groupby(["fold", "k_percent", "model_type"])["recall"].agg(["size", "median"])
-    summary = run(selection.sweep_summary).select("fold", "k_percent", "model_type", "runs", "recall")
+    summary = run(selection.sweep_summary).select(
+        "fold", "k_percent", "model_type", "runs", "recall"
+    )
     assert_rows(summary, medians.reset_index().values.tolist())
     with pytest.raises(pytest.fail.Exception, match="swept again"):
         run(selection.sweep_summary, tiny_data_dir)

@@ -5,10 +5,10 @@ from pyspark.sql.types import StructType
 
 from panelkit.operators.columns import MissingColumnsError
 from panelkit.sources.catalog import SCHEMAS, load
-from panelkit.sources.delimited import CP1252, UTF8, read_csv, read_csv_inferred, write_csv
+from panelkit.sources.delimited import CP1252, UTF8, csv_writer, read_csv, read_csv_inferred
 from panelkit.sources.json_lines import read_json_lines, write_json_lines
 from panelkit.sources.outputs import Outputs
-from tests.support import assert_rows
+from tests.support import assert_rows, read_report
 
 # Made up for the test: text that a careless CSV dialect would split, trim or unescape.
 AWKWARD = ["007", " padded ", "\t", "NA", 'say "hi", ok', '"', "back\\slash\\", "#1", "é–€"]
@@ -17,14 +17,16 @@ AWKWARD += ["two\nlines", "two\r\nlines", "return\ronly", "\n"]
 
 @pytest.mark.parametrize("encoding", [UTF8, CP1252])
 def test_awkward_text_survives_csv(spark, tmp_path, encoding):
-    rows = spark.createDataFrame([(t, i, t) for i, t in enumerate([*AWKWARD, None])], "a string, id int, z string")
-    write_csv(rows, f"{tmp_path}/t", encoding=encoding)
+    rows = spark.createDataFrame(
+        [(t, i, t) for i, t in enumerate([*AWKWARD, None])], "a string, id int, z string"
+    )
+    csv_writer(rows, encoding).save(f"{tmp_path}/t")
     assert_rows(read_csv(spark, f"{tmp_path}/t", rows.schema, encoding), rows)
 
 
 def test_cp1252_files_hold_cp1252_bytes(spark, tmp_path):
     rows = spark.createDataFrame([("é€Ł\U0001f600\x81",)], "text string").coalesce(1)
-    write_csv(rows, f"{tmp_path}/t", encoding=CP1252)
+    csv_writer(rows, CP1252).save(f"{tmp_path}/t")
     [file] = (tmp_path / "t").glob("*.csv")
     assert file.read_bytes() == "text\né€???\n".encode("cp1252")
 
@@ -61,8 +63,18 @@ def test_writing_again_replaces_that_table_only(spark, tmp_path):
     outputs.write("other", spark.range(1))
     outputs.write("by_year", spark.createDataFrame([(2008, 1), (2012, 2)], ["year", "x"]), ["year"])
     outputs.write("by_year", spark.createDataFrame([(2016, 3)], ["year", "x"]), ["year"])
-    assert [path.name for path in (tmp_path / "by_year").glob("year=*")] == ["year=2016"]
-    assert (tmp_path / "other" / "_SUCCESS").exists()
+    assert_rows(read_report(spark, tmp_path, "by_year"), [(3, 2016)])
+    assert_rows(read_report(spark, tmp_path, "other"), [(0,)])
+
+
+def test_a_failed_write_leaves_the_table_and_other_files_as_they_were(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    outputs.write("table", spark.range(1))
+    (tmp_path / "table" / "notes.txt").write_text("not ours")
+    with pytest.raises(Exception, match="broken"):
+        outputs.write("table", spark.range(1).selectExpr("int(raise_error('broken')) AS id"))
+    assert_rows(read_report(spark, tmp_path, "table"), [(0,)])
+    assert (tmp_path / "table" / "notes.txt").exists()
 
 
 def test_json_keeps_nesting_and_microseconds(spark, tmp_path):
@@ -73,10 +85,12 @@ def test_json_keeps_nesting_and_microseconds(spark, tmp_path):
     assert_rows(read_json_lines(spark, f"{tmp_path}/feed", rows.schema), rows)
 
 
-@pytest.mark.parametrize("table", ["county_census", "county_returns", "credit_records", "funding_projects"])
+@pytest.mark.parametrize(
+    "table", ["county_census", "county_returns", "credit_records", "funding_projects"]
+)
 def test_a_source_may_be_landed_as_csv(spark, tiny_data_dir, tmp_path, table):
     original = load(spark, tiny_data_dir, table)
-    write_csv(original.select(*reversed(original.columns)), f"{tmp_path}/{table}.csv")
+    csv_writer(original.select(*reversed(original.columns))).save(f"{tmp_path}/{table}.csv")
     landed = load(spark, str(tmp_path), table)
     assert landed.schema == SCHEMAS[table]
     assert_rows(landed, original, tolerance=0)

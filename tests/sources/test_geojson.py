@@ -8,7 +8,9 @@ HOLE = [[2, 1], [3, 1], [2, 2], [2, 1]]
 
 
 def feature(identifier=7, kind="Polygon", coordinates=(OUTLINE,), **more):
-    return json.dumps({"id": identifier, "geometry": {"type": kind, "coordinates": coordinates}} | more)
+    return json.dumps(
+        {"id": identifier, "geometry": {"type": kind, "coordinates": coordinates}} | more
+    )
 
 
 def parse(spark, texts):
@@ -36,8 +38,14 @@ def test_unusable_features_get_a_reason_and_no_rows(spark):
         "missing or invalid id": [feature(bad) for bad in (None, -7, 7.5, "7a", 123456789, True)],
         "not a Polygon or MultiPolygon": [feature(kind="Point"), '{"id": 7, "geometry": null}'],
         "malformed coordinates": [
-            *(feature(coordinates=bad) for bad in (None, [], [[]], OUTLINE, [[OUTLINE]], "[[[1,2]]]")),
-            *(feature(coordinates=[OUTLINE, [p]]) for p in ([1], [1, 2, 3], [1, None], ["1", 2], None)),
+            *(
+                feature(coordinates=bad)
+                for bad in (None, [], [[]], OUTLINE, [[OUTLINE]], "[[[1,2]]]")
+            ),
+            *(
+                feature(coordinates=[OUTLINE, [p]])
+                for p in ([1], [1, 2, 3], [1, None], ["1", 2], None)
+            ),
             feature(kind="MultiPolygon"),
             feature(kind="MultiPolygon", coordinates=[[OUTLINE], []]),
         ],

@@ -97,7 +97,9 @@ def test_enrichment_in_batches_equals_enrichment_at_once(spark, tiny_data_dir, d
     table, areas = (load(spark, tiny_data_dir, name) for name in ("incidents", "community_areas"))
     block_groups = BlockGroups.load(spark, tiny_data_dir)
     for rows in ([], table.where("incident_id % 3 = 0"), table.where("incident_id % 3 > 0")):
-        enriched = incidents.keep_enriched_incidents(deliver(rows), areas, block_groups, f"{tmp_path}/live")
+        enriched = incidents.keep_enriched_incidents(
+            deliver(rows), areas, block_groups, f"{tmp_path}/live"
+        )
     assert_matches_sql(enriched, sql.ENRICHED_INCIDENTS, tiny_data_dir)
 
 
@@ -115,5 +117,7 @@ def test_a_saved_scorer_scores_each_new_project_once(spark, data_dir, deliver, t
     assert_rows(scores.dropna().select("projectid"), new.select("projectid"))
 
     complete = projects.dropna(subset=[*NUMBERS, *CATEGORIES])
-    in_batch = logistic_scores(spark, data_dir).join(complete, "projectid", "left_semi").drop("target")
+    in_batch = (
+        logistic_scores(spark, data_dir).join(complete, "projectid", "left_semi").drop("target")
+    )
     assert_rows(scores.join(in_batch, "projectid", "left_semi").drop("date_posted"), in_batch)

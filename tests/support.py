@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from panelkit.session import BROADCAST_BYTES, TASK_ROWS
 from panelkit.sources.catalog import SCHEMAS
+from panelkit.sources.outputs import Outputs
 
 # Limits so low that a few rows take the paths that only huge tables take otherwise.
 AS_IF_HUGE = {
@@ -57,6 +58,11 @@ def source_table(spark: SparkSession, table: str, records: list[dict]) -> DataFr
     return spark.createDataFrame([tuple(map(r.get, schema.names)) for r in records], schema)
 
 
+def read_report(spark: SparkSession, folder: os.PathLike, name: str) -> DataFrame:
+    """A CSV table that a job delivered."""
+    return spark.read.csv(Outputs(spark, str(folder)).path(name), header=True, inferSchema=True)
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as Spark names them, and the rows of a statement run by DuckDB."""
     with duckdb.connect() as database:
@@ -129,7 +135,9 @@ def _sort_key(row: tuple) -> tuple:
 
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, tuple) and isinstance(right, tuple):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        return (
+            len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        )
     if isinstance(left, float) and isinstance(right, int | float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000)
     return left == right

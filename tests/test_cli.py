@@ -2,22 +2,42 @@ import pytest
 
 from panelkit.cli import main
 from panelkit.plans.jobs import JOBS
+from panelkit.sources.catalog import load
+from panelkit.sources.json_lines import write_json_lines
+from panelkit.storage import current_revision
+from panelkit.streaming.jobs import STREAMS
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in lines] == list(JOBS)
+    assert [line.split()[1] for line in lines] == [*JOBS, *STREAMS]
     assert all(line.endswith(".") for line in lines)
 
 
 def test_a_job_takes_parameters_and_stores_its_result(spark, tiny_data_dir, tmp_path):
     folders = ["--data", tiny_data_dir, "--output", str(tmp_path)]
-    main(["run", "expanding_folds", *folders, "--set", "end=2012-12-31", "--set", "window_months=3"])
-    stored = spark.read.parquet(f"{tmp_path}/expanding_folds.parquet")
+    main(
+        ["run", "expanding_folds", *folders, "--set", "end=2012-12-31", "--set", "window_months=3"]
+    )
+    stored = spark.read.parquet(current_revision(spark, f"{tmp_path}/expanding_folds.parquet"))
     assert {row.fold for row in stored.collect()} == {0, 1, 2}
 
 
+def test_a_json_feed_is_streamed_into_a_live_table(spark, tiny_data_dir, tmp_path, capsys):
+    write_json_lines(load(spark, tiny_data_dir, "incidents"), f"{tmp_path}/feed")
+    folders = [
+        "--feed",
+        f"{tmp_path}/feed",
+        "--data",
+        tiny_data_dir,
+        "--output",
+        f"{tmp_path}/live",
+    ]
+    main(["stream", "area_yearly_counts", *folders, "--format", "json"])
+    assert "2018|" in capsys.readouterr().out
+
+
 def test_an_unknown_parameter_is_refused(tiny_data_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "busiest_areas", "--data", tiny_data_dir, "--set", "colour=red"])

@@ -51,7 +51,9 @@ def test_sentinels_infinities_and_nan_become_null(evaluate):
 
 
 def test_a_zero_is_restored_only_to_codes_one_short(evaluate):
-    restored = evaluate(text.restore_leading_zero("a", 5), "string", "1001", "17031", "101", "170311")
+    restored = evaluate(
+        text.restore_leading_zero("a", 5), "string", "1001", "17031", "101", "170311"
+    )
     assert restored == ["01001", "17031", "101", "170311"]
 
 
@@ -68,7 +70,9 @@ def test_a_key_with_a_null_part_is_null(evaluate):
 def test_slices_and_extraction(evaluate):
     assert evaluate(text.first_characters("a", 5), "string", "0100100000", "01") == ["01001", "01"]
     assert evaluate(text.last_characters("a", 4), "string", "turnout_2016") == ["2016"]
-    titles = evaluate(text.extract("a", r"(.*)\sRegion"), "string", "West Region", " Region", "Ohio")
+    titles = evaluate(
+        text.extract("a", r"(.*)\sRegion"), "string", "West Region", " Region", "Ohio"
+    )
     assert titles == ["West", "", None]
 
 
@@ -81,19 +85,29 @@ def test_duration_counts_whole_days_even_across_daylight_saving(evaluate):
     start = datetime(2013, 2, 1)
     ends = [datetime(2013, 4, 2, 23, 30), datetime(2013, 4, 3), datetime(2012, 1, 1), None]
     slow = dates.took_longer_than("a", "b", 60)
-    assert evaluate(slow, "timestamp_ntz timestamp_ntz", *((start, e) for e in ends)) == [0, 1, 0, 0]
+    assert evaluate(slow, "timestamp_ntz timestamp_ntz", *((start, e) for e in ends)) == [
+        0,
+        1,
+        0,
+        0,
+    ]
 
 
 def test_times_are_parsed_without_a_zone(evaluate):
     skipped_hour = "2018-03-11T02:30:00.000001"
     parsed = evaluate(dates.parse_timestamp("a"), "string", skipped_hour, "soon")
     assert parsed == [datetime.fromisoformat(skipped_hour), None]
-    assert evaluate(dates.parse_timestamp("a", "M/d/yy"), "string", "4/14/13") == [datetime(2013, 4, 14)]
+    assert evaluate(dates.parse_timestamp("a", "M/d/yy"), "string", "4/14/13") == [
+        datetime(2013, 4, 14)
+    ]
 
 
 def test_all_of_monday_closes_its_week(evaluate):
     times = [datetime(2018, 7, 2, 23, 59), datetime(2018, 7, 3)]
-    assert evaluate(dates.week_ending("a"), "timestamp_ntz", *times) == [date(2018, 7, 2), date(2018, 7, 9)]
+    assert evaluate(dates.week_ending("a"), "timestamp_ntz", *times) == [
+        date(2018, 7, 2),
+        date(2018, 7, 9),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -115,7 +129,11 @@ def test_exact_halves_round_to_even(evaluate):
 def test_a_guarded_ratio_tells_zero_from_null(evaluate):
     pairs = [(1, 4), (1, 0), (1, None)]
     assert evaluate(ratios.guarded_ratio("a", "b", 100), "int int", *pairs) == [25, 0, None]
-    assert evaluate(ratios.guarded_ratio("a", "b", 1, None), "int int", *pairs) == [0.25, None, None]
+    assert evaluate(ratios.guarded_ratio("a", "b", 1, None), "int int", *pairs) == [
+        0.25,
+        None,
+        None,
+    ]
 
 
 def test_a_change_needs_both_values_reported(evaluate):
