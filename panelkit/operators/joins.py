@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 from panelkit.functions.cleaning import zero_if_null
 from panelkit.functions.names import as_column
 from panelkit.functions.ratios import row_total
-from panelkit.operators.columns import column_names, map_columns, numeric_columns
+from panelkit.operators.columns import map_columns, numeric_columns
 from panelkit.session import broadcast_bytes, task_rows
 from panelkit.storage import materialize
 
@@ -75,16 +75,16 @@ def equi_join(
 
 
 def split_hot_keys(
-    facts: DataFrame, partners: DataFrame, keys: Sequence[str], slice_rows: int | None = None
+    facts: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Add ``SALT`` to both tables so that no key and salt has far more than ``slice_rows`` facts.
+    """Add ``SALT`` to both tables so that no key and salt has far more facts than a task should.
 
     The facts of a hot key are dealt into slices and its partners are copied to each slice. A
-    sample only sizes the slices; every row is kept. The salt is a hash, not a random number, so a
-    task that is run again deals its rows the same way. It includes the input partition, which
-    spreads even exact copies of one row.
+    sample only sizes the slices; every row is kept. Rows are dealt by the unique ``row_id`` or else
+    by their input partition, which spreads even exact copies. Neither is random, so a task that is
+    run again deals its rows the same way.
     """
-    slice_rows = slice_rows or task_rows(facts.sparkSession)
+    slice_rows = task_rows(facts.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     hot = materialize(
         facts.select(*keys)
@@ -101,9 +101,9 @@ def split_hot_keys(
         return rows.withColumn(SALT, salt).drop("_slices")
 
     slices = F.coalesce("_slices", F.lit(1))
-    content = map(as_column, column_names(facts, of_type=AtomicType))
+    lot = F.xxhash64(row_id) if row_id else F.spark_partition_id()
     return (
-        salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *content), slices).cast("int")),
+        salted(facts, F.pmod(lot, slices).cast("int")),
         salted(partners, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
 

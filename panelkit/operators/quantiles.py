@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. ``exact_quantiles``
 selects instead. One pass counts the values in narrow logarithmic bands, which shows the bands that
-hold the wanted ranks. A second pass sorts just the values in those bands.
+hold the wanted ranks. A second pass sorts just the values in those bands. Both passes must see the
+same values, so ``materialize`` an input that is random or comes from floating-point sums.
 """
 
 from collections.abc import Mapping, Sequence

@@ -12,7 +12,7 @@ from panelkit.operators.reshape import melt, stacked
 from panelkit.plans.counties import ELECTIONS, PERIODS
 from panelkit.plans.counties.master import county_master
 from panelkit.plans.counties.panel import listed_counties
-from panelkit.plans.counties.shapes import counties_with_shape
+from panelkit.plans.counties.shapes import counties_with_shape, load_shapes
 from panelkit.session import across_cores
 from panelkit.sources.catalog import load
 from panelkit.sources.outputs import Outputs
@@ -81,7 +81,7 @@ def county_map_layers(
     classes, breaks = classify_layers(
         county_master(spark, data_dir),
         load(spark, data_dir, "county_list"),
-        load(spark, data_dir, "county_shapes"),
+        load_shapes(spark, data_dir),
     )
     outputs = Outputs(spark, output_dir)
     outputs.write("map_breaks", breaks)

@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from panelkit.plans.counties import COUNTY_CODE_WIDTH
 from panelkit.session import across_cores
 from panelkit.sources.catalog import load
-from panelkit.sources.geojson import parse_features, polygon_rows
+from panelkit.sources.geojson import parse_features, polygon_rows, read_feature_collections
 from panelkit.sources.outputs import Outputs
-from panelkit.storage import materialize
+from panelkit.storage import exists, materialize
+
+
+def load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County features from ``county_shapes.geojson`` if it exists, else from the table."""
+    if exists(spark, f"{data_dir}/county_shapes.geojson"):
+        return read_feature_collections(spark, f"{data_dir}/county_shapes.geojson")
+    return load(spark, data_dir, "county_shapes")
 
 
 def county_features(shapes: DataFrame) -> DataFrame:
@@ -36,7 +43,7 @@ def county_polygon_scan(
 
     Features that cannot be used are written aside with the reason.
     """
-    features = materialize(county_features(load(spark, data_dir, "county_shapes")))
+    features = materialize(county_features(load_shapes(spark, data_dir)))
     unusable = features.where(F.col("problem").isNotNull()).drop("polygons")
     Outputs(spark, output_dir).write("unusable_features", unusable)
     box = ["min_x", "min_y", "max_x", "max_y"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.reshape import union_all
 from panelkit.plans.counties import analysis, census, maps, master, panel, regions, returns, survey
+from panelkit.plans.counties.shapes import load_shapes
 from panelkit.session import side_by_side
 from panelkit.sources.catalog import load
 from panelkit.storage import current_revision, new_folder, publish_parquet
@@ -51,7 +52,7 @@ def _stages(spark: SparkSession, data_dir: str, table: Callable[[str], DataFrame
     raw_returns = load(spark, data_dir, "county_returns")
     outline = load(spark, data_dir, "region_codes")
     county_list = load(spark, data_dir, "county_list")
-    shapes = load(spark, data_dir, "county_shapes")
+    shapes = load_shapes(spark, data_dir)
     survey_lines = survey.load_lines(spark, data_dir)
 
     shares = partial(table, "returns_vote_shares")

@@ -12,9 +12,15 @@ _POLYGON = "array<array<array<double>>>"
 
 
 def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``feature_json`` per feature of FeatureCollection files, each read by one task."""
+    """One row of ``feature_json`` per feature of FeatureCollection files, each read by one task.
+
+    ``feature_id`` is a hash of the file's name and the feature's place in it.
+    """
     collections = spark.read.json(path, "features array<string>", multiLine=True)
-    return collections.select(F.explode("features").alias("feature_json"))
+    features = collections.select(
+        "_metadata.file_name", F.posexplode("features").alias("place", "feature_json")
+    )
+    return features.select(F.xxhash64("file_name", "place").alias("feature_id"), "feature_json")
 
 
 def parse_features(rows: DataFrame, text: str, id_pattern: str) -> DataFrame:

@@ -3,6 +3,9 @@
 A batch's number is the version that it gives each table, so replaying a batch changes nothing.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +77,9 @@ def keep_weekly_counts(feed: DataFrame, folder: str, every: str | None = None) -
     sightings = described.select(
         week_ending("incident_date").alias("week_ending"), "primary_type", "incident_id"
     )
-    changed = group_count(sightings.dropDuplicates(), keys, name="incident_count")
+    # Stream deduplication has no partial step, so a flood of copies is thinned before the shuffle.
+    first_sightings = sightings.mapInArrow(_without_copies, sightings.schema).dropDuplicates()
+    changed = group_count(first_sightings, keys, name="incident_count")
     counts = VersionedTable(feed.sparkSession, f"{folder}/counts", changed.schema, F.year(keys[0]))
 
     def store(batch: DataFrame, number: int) -> None:
@@ -119,6 +124,11 @@ def keep_area_yearly_counts(
     return counts.read().where(F.col("incident_count") > 0)
 
 
+def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
 def _latest_versions_table(feed: DataFrame, path: str, ids_per_partition: int) -> VersionedTable:
     id_range = F.expr(f"pmod(incident_id div {ids_per_partition:d}, {_PARTITIONS})")
     return VersionedTable(feed.sparkSession, path, feed.schema, id_range)

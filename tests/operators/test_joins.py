@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators import joins
-from panelkit.session import BROADCAST_BYTES
+from panelkit.session import BROADCAST_BYTES, TASK_ROWS
 from tests.support import AS_IF_HUGE, assert_rows, plan_of, settings
 
 
@@ -44,9 +44,10 @@ def test_size_is_measured_in_bytes_not_rows(spark):
 
 def test_a_hot_key_of_exact_copies_is_spread(spark, lookup):
     copies = spark.range(0, 4000, numPartitions=40).select(F.lit("hot").alias("key"))
-    salted, partners = joins.split_hot_keys(copies, lookup, ["key"], slice_rows=500)
+    with settings(spark, {TASK_ROWS: "500"}):
+        salted, partners = joins.split_hot_keys(copies, lookup, ["key"])
     slices = dict(salted.groupBy(joins.SALT).count().collect())
-    assert sum(slices.values()) == 4000 and max(slices.values()) <= 1200
+    assert sum(slices.values()) == 4000 and max(slices.values()) <= 600
     assert set(slices) <= {row[joins.SALT] for row in partners.where("name = 'a'").collect()}
     assert partners.where("key = 'k1'").count() == 1
 

@@ -1,3 +1,4 @@
+import json
 import os
 
 import numpy as np
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.columns import MissingColumnsError
 from panelkit.plans.counties import analysis, census, panel, regions, returns, sql, study, survey
+from panelkit.plans.counties.shapes import county_polygon_scan
 from panelkit.sources.catalog import SCHEMAS, load
 from panelkit.sources.delimited import CP1252, csv_writer
 from panelkit.storage import current_revision, materialize
@@ -146,6 +148,16 @@ def test_each_vintage_is_written_with_all_its_counties(spark, data_dir, tmp_path
     assert 3 * wide.count() == common and len(wide.columns) == 3 + 3 * 13
 
 
+def test_boundaries_may_be_landed_as_a_feature_collection(spark, tmp_path):
+    triangle = {"type": "Polygon", "coordinates": [[[0, 0], [2, 0], [0, 3], [0, 0]]]}
+    features = [{"id": 1001, "geometry": triangle}, {"id": "1003", "geometry": None}]
+    (tmp_path / "county_shapes.geojson").write_text(json.dumps({"features": features}))
+    polygons = county_polygon_scan(spark, str(tmp_path), str(tmp_path))
+    assert_rows(polygons.select("fips", "max_x", "max_y"), [("00001001", 2, 3)])
+    set_aside = read_report(spark, tmp_path, "unusable_features").select("fips", "problem")
+    assert_rows(set_aside, [(1003, "not a Polygon or MultiPolygon")])
+
+
 def test_a_spot_check_shows_seven_real_counties_per_vintage(spark, tiny_data_dir):
     sample = census.spot_check_sample(spark, tiny_data_dir)
     assert_rows(

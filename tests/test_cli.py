@@ -34,7 +34,7 @@ def test_a_json_feed_is_streamed_into_a_live_table(spark, tiny_data_dir, tmp_pat
         "--output",
         f"{tmp_path}/live",
     ]
-    main(["stream", "area_yearly_counts", *folders, "--format", "json"])
+    main(["stream", "area_yearly_counts", *folders, "--format", "json", "--rows", "1000"])
     assert "2018|" in capsys.readouterr().out
 
 
