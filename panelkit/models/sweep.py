@@ -168,6 +168,8 @@ def _shared_fits(settings: Sequence[Setting]) -> list[list[Setting]]:
 def _score_runs(
     fold: int, settings: list[Setting], train: TrainingSet, test: DataFrame
 ) -> DataFrame:
+    if not train.size:
+        raise ValueError(f"Fold {fold} has no training rows")
     scored = score([setting.classifier for setting in settings], train, test)
     numbers = F.lit([_run_number(fold, setting) for setting in settings]).cast("array<long>")
     long = scored.select("*", F.posexplode(SCORES).alias("position", "score"))

@@ -51,6 +51,7 @@ class TrainingSet:
             .agg(
                 F.count("*").alias("size"),
                 F.count_if(F.col(label) == 1).alias("positives"),
+                F.count_if(F.col(label) == 0).alias("negatives"),
                 F.array(F.min(width), F.max(width)).alias("widths"),
             )
             .collect()
@@ -58,6 +59,8 @@ class TrainingSet:
         widths = {width for part in parts for width in part.widths}
         if len(widths) > 1:
             raise ValueError("All training rows must have the same number of features")
+        if any(part.positives + part.negatives != part.size for part in parts):
+            raise ValueError(f"Every {label} of a training row must be 0 or 1")
         self.width = max(widths, default=0)
         self.positives = sum(part.positives for part in parts)
         starts = accumulate((part.size for part in parts), initial=0)

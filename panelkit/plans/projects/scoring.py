@@ -150,7 +150,7 @@ def knn_scores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def approx_nearest_neighbors(
-    spark: SparkSession, data_dir: str, k: int = 10, reach: float = 0.7
+    spark: SparkSession, data_dir: str, k: int = 10, reach: float = 0.75
 ) -> DataFrame:
     """Nearly all nearest training projects of each test project, from a shorter search."""
     train, test = last_fold(spark, data_dir)

@@ -11,6 +11,7 @@ from panelkit.operators.columns import column_names, map_columns, require_column
 
 UTF8 = "UTF-8"
 CP1252 = "cp1252"
+MISSING = "NA"
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _DIALECT = {
@@ -33,26 +34,28 @@ def read_csv(
     path: str,
     schema: StructType,
     encoding: str = UTF8,
-    missing: Sequence[str] = (),
+    lenient: bool = False,
     line_breaks: bool = True,
 ) -> DataFrame:
     """Read the columns of ``schema`` by name, wherever they stand, and skip the others.
 
-    Empty cells, cells listed in ``missing`` and cells that are not of their column's type become
-    null. A missing column raises, and so does a file whose header differs from the others'. Turn
-    ``line_breaks`` off if no cell holds one; Spark can then split a single large file.
+    Empty cells are null, and so is ``NA`` outside text columns. Any other cell that is not of its
+    column's type fails the job, or with ``lenient`` becomes null; times must be ISO text. A missing
+    column raises, and so does a file whose header differs from the others'. Turn ``line_breaks``
+    off if no cell holds one; Spark can then split a single large file.
     """
     cells = _reader(spark, encoding, line_breaks).csv(path)
     require_columns(cells, schema.names, path)
 
     def typed(field: StructField) -> Column:
-        text = as_column(field.name)
-        text = F.when(~text.isin("", *missing), text)
-        if encoding == CP1252:
-            text = F.translate(text, _EXTRAS_AS_LATIN1, _CP1252_EXTRAS)
-        return text.try_cast(field.dataType).alias(field.name)
+        text = F.nullif(as_column(field.name), F.lit(""))
+        if isinstance(field.dataType, StringType):
+            return _from_cp1252(text) if encoding == CP1252 else text
+        complaint = F.concat(F.lit(f"{field.name} in {path} holds the unreadable cell "), text)
+        unreadable = F.lit(None) if lenient else F.when(text != MISSING, F.raise_error(complaint))
+        return F.coalesce(text.try_cast(field.dataType), unreadable)
 
-    return cells.select(*map(typed, schema))
+    return cells.select(*map(typed, schema)).toDF(*schema.names)
 
 
 def read_csv_inferred(
@@ -60,7 +63,7 @@ def read_csv_inferred(
     path: str,
     key: str | None = None,
     text_columns: Sequence[str] = (),
-    missing: str = "NA",
+    missing: str = MISSING,
     line_breaks: bool = True,
 ) -> DataFrame:
     """Read all columns, inferring their types in an extra pass; ``key`` must exist and comes first.
@@ -100,6 +103,10 @@ def _spark_encoding(encoding: str) -> str:
     return _LATIN1 if encoding == CP1252 else encoding
 
 
+def _from_cp1252(text: Column) -> Column:
+    return F.translate(text, _EXTRAS_AS_LATIN1, _CP1252_EXTRAS)
+
+
 def _to_cp1252(text: Column) -> Column:
     encodable = F.regexp_replace(text, _OUTSIDE_CP1252, "?")
     return F.translate(encodable, _CP1252_EXTRAS, _EXTRAS_AS_LATIN1)

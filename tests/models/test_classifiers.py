@@ -68,12 +68,31 @@ def test_unlike_classifiers_cannot_share_a_fit(spark):
         )
 
 
-def test_ragged_features_are_refused(spark):
-    rows = spark.createDataFrame([(1, 0, [1.0]), (2, 1, [1.0, 2.0])], ["key", "label", "features"])
-    with pytest.raises(ValueError, match="same number of features"):
+@pytest.mark.parametrize(
+    "row, complaint",
+    [((2, 1, [1.0, 2.0]), "same number of features"), ((2, None, [1.0]), "must be 0 or 1")],
+)
+def test_malformed_training_rows_are_refused(spark, row, complaint):
+    rows = spark.createDataFrame([(1, 0, [1.0]), row], ["key", "label", "features"])
+    with pytest.raises(ValueError, match=complaint):
         TrainingSet(rows, "key", "label")
 
 
+def test_a_fit_is_unchanged_when_its_cached_blocks_are_lost(spark, monkeypatch):
+    train, model, real_sum = DATA.training_set(spark), AdaBoost(
+        rounds=20
+    ), training.CachedBlocks.sum
+    undisturbed = model.fit(train).stumps
+
+    def sum_and_lose_the_cache(blocks, measure):
+        total = real_sum(blocks, measure)
+        spark.catalog.clearCache()
+        return total
+
+    monkeypatch.setattr(training.CachedBlocks, "sum", sum_and_lose_the_cache)
+    assert model.fit(train).stumps == undisturbed
+
+
 def test_sums_are_the_same_when_added_up_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr(training, "_GATHERED_SUMS", 1)
     with DATA.training_set(spark).cached(lambda block: (block.features,)) as blocks:

@@ -31,13 +31,15 @@ def test_cp1252_files_hold_cp1252_bytes(spark, tmp_path):
     assert file.read_bytes() == "text\né€???\n".encode("cp1252")
 
 
-def test_columns_are_read_by_name_and_bad_cells_are_null(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('skipped,count,code\nx,12,007\nx,many,NA\nx,,""\n')
-    schema = StructType.fromDDL("code string, count int")
-    rows = read_csv(spark, f"{tmp_path}/t.csv", schema, missing=["NA"], line_breaks=False)
-    assert_rows(rows, [("007", 12), (None, None), (None, None)])
+def test_columns_are_read_by_name_and_bad_cells_are_not_silently_lost(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('skipped,count,code\nx,12,007\nx,NA,NA\nx,,""\nx,many,1\n')
+    path, schema = f"{tmp_path}/t.csv", StructType.fromDDL("code string, count int")
+    rows = read_csv(spark, path, schema, lenient=True, line_breaks=False)
+    assert_rows(rows, [("007", 12), ("NA", None), (None, None), ("1", None)])
+    with pytest.raises(Exception, match="count in .* holds the unreadable cell many"):
+        read_csv(spark, path, schema).collect()
     with pytest.raises(MissingColumnsError, match="total"):
-        read_csv(spark, f"{tmp_path}/t.csv", schema.add("total", "integer"))
+        read_csv(spark, path, schema.add("total", "integer"))
 
 
 def test_a_file_with_other_headers_is_not_read_by_position(spark, tmp_path):
