@@ -1,9 +1,12 @@
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from panelkit.plans.jobs import JOBS
 from panelkit.sources.catalog import SCHEMAS
 
 # The columns that a source always fills, for the sources where others may be null.
@@ -51,3 +54,23 @@ def empty_data_dir(tiny_data_dir, tmp_path_factory):
         schema = pq.read_schema(f"{tiny_data_dir}/{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def run_selected_jobs(spark):
+    """Run the jobs of all selected tests that use a fixture, several at a time.
+
+    One small job leaves most cores idle. A job's error is raised in its own test.
+    """
+
+    def run_all(request: pytest.FixtureRequest, data_dir: str) -> dict[str, Future]:
+        def run(job: str):
+            result = JOBS[job](spark, data_dir)
+            return result, result.collect()
+
+        users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+        jobs = [test.callspec.params["job"] for test in users]
+        with ThreadPoolExecutor(4) as pool:
+            return {job: pool.submit(run, job) for job in jobs}
+
+    return run_all

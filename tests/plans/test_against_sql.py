@@ -8,7 +8,7 @@ from panelkit.plans.incidents import sql as incident_sql
 from panelkit.plans.jobs import JOBS
 from panelkit.plans.projects import sql as project_sql
 from panelkit.session import TASK_ROWS
-from tests.support import AS_IF_HUGE, assert_matches_sql, plan_of, settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, assert_rows, plan_of, run_sql, settings
 
 STATEMENTS = {
     "county_demographics": county_sql.DEMOGRAPHICS,
@@ -86,10 +86,17 @@ SIZE_SENSITIVE = (
 )
 
 
+@pytest.fixture(scope="module")
+def rough_results(request, run_selected_jobs, rough_data_dir):
+    return run_selected_jobs(request, rough_data_dir)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_a_job_matches_its_statement(spark, rough_data_dir, job):
-    result = JOBS[job](spark, rough_data_dir)
-    assert_matches_sql(result, STATEMENTS[job], rough_data_dir)
+def test_a_job_matches_its_statement(rough_results, rough_data_dir, job):
+    result, rows = rough_results[job].result()
+    columns, expected = run_sql(STATEMENTS[job], rough_data_dir)
+    assert result.dtypes == columns
+    assert_rows(rows, expected)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan_of(result)
 

@@ -26,9 +26,15 @@ EXPECTED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("job, rows", EXPECTED_ROWS.items())
-def test_a_job_runs_on_empty_sources(spark, empty_data_dir, job, rows):
-    assert len(JOBS[job](spark, empty_data_dir).collect()) == rows
+@pytest.fixture(scope="module")
+def empty_results(request, run_selected_jobs, empty_data_dir):
+    return run_selected_jobs(request, empty_data_dir)
+
+
+@pytest.mark.parametrize("job", EXPECTED_ROWS)
+def test_a_job_runs_on_empty_sources(empty_results, job):
+    _, rows = empty_results[job].result()
+    assert len(rows) == EXPECTED_ROWS[job]
 
 
 def test_an_empty_study_reports_only_its_unfitted_terms(spark, empty_data_dir):

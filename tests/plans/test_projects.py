@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 
 from panelkit.models import sweep
-from panelkit.plans.jobs import JOBS
 from panelkit.plans.projects import features, scoring, selection, sql
 from tests.support import assert_rows, pairwise_auc, read_report, sql_records
 
@@ -22,6 +21,11 @@ def last_fold(data_dir):
     return {role: rows.set_index("projectid") for role, rows in matrix.groupby("split_role")}
 
 
+@pytest.fixture(scope="module")
+def model_results(request, run_selected_jobs, data_dir):
+    return run_selected_jobs(request, data_dir)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -34,9 +38,10 @@ def last_fold(data_dir):
         "linear_svm_scores",
     ],
 )
-def test_a_model_ranks_held_out_projects_better_than_price(spark, data_dir, last_fold, job):
+def test_a_model_ranks_held_out_projects_better_than_price(model_results, last_fold, job):
     test = last_fold["test"]
-    scored = JOBS[job](spark, data_dir).toPandas().set_index("projectid")
+    result, rows = model_results[job].result()
+    scored = pd.DataFrame(rows, columns=result.columns).set_index("projectid")
     assert scored["target"].to_dict() == test["target"].to_dict() and len(scored) == len(test)
     by_price = pairwise_auc(test["features"].str[0], test["target"])
     for _, scores in scored.filter(like="score").items():
