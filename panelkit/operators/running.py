@@ -120,6 +120,8 @@ def _continue_from(
     so_far = _so_far([*by, _BLOCK], [F.asc_nulls_last(_OPENING), *order_by])
     return (
         blocks.unionByName(openings.withColumn(_OPENING, F.lit(True)), allowMissingColumns=True)
+        # Hashing would put several blocks in some tasks and none in others.
+        .repartitionById(max(blocks.rdd.getNumPartitions(), 1), F.col(_BLOCK))
         .withColumns({name: aggregate.over(so_far) for name, aggregate in aggregates.items()})
         .where(F.col(_OPENING).isNull())
         .drop(_OPENING, _BLOCK)

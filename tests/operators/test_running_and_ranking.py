@@ -52,7 +52,7 @@ def test_a_global_ranking_of_equal_scores_uses_many_tasks(spark):
         ranked = ranking.flag_top_percent(spark.range(8000).withColumn("s", F.lit(1)), "s", "id", 5)
         rows = ranked.withColumn("task", F.spark_partition_id()).collect()
     assert all(row.score_rank == row.id + 1 and row.flagged == (row.id < 400) for row in rows)
-    assert max(Counter(row.task for row in rows).values()) < 4000
+    assert max(Counter(row.task for row in rows).values()) < 1500
 
 
 def test_the_cutoff_truncates_a_double(spark):
