@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -66,11 +67,9 @@ def read_report(spark: SparkSession, folder: os.PathLike, name: str) -> DataFram
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as Spark names them, and the rows of a statement run by DuckDB."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = f"{data_dir}/{table}.parquet"
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                database.read_parquet(files).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         result = database.sql(statement)
         types = [_spark_type(str(kind)) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
