@@ -77,7 +77,7 @@ def unpack(rows: DataFrame, packed: str, added: dict[str, Column]) -> DataFrame:
     """
     replaced = {name.lower() for name in added}
     fields = [name for name in rows.schema[packed].dataType.names if name.lower() not in replaced]
-    return rows.select(
-        *(F.col(packed)[name].alias(name) for name in fields),
-        *(value.alias(name) for name, value in added.items()),
-    )
+    # In one projection, a name within a lambda would mean the unpacked column of that name.
+    record = F.struct(*(value.alias(name) for name, value in added.items()))
+    both = rows.select(F.col(packed).alias("own"), record.alias("added"))
+    return both.select(*(F.col("own")[name].alias(name) for name in fields), "added.*")
