@@ -51,13 +51,13 @@ RULES = (
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
         r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     ),
-    SecretRule("github_token", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{24,}"),
-    SecretRule("google_key", r"\bAIza[\w-]{35}"),
+    SecretRule("github_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("stripe_key", r"[rs]k_live_[A-Za-z0-9]{24,}"),
+    SecretRule("google_key", r"AIza[\w-]{35}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("bearer", r"(?i)\bbearer\x20+[\w.~+/=-]{20,}"),
-    SecretRule("url_password", r"\b[a-z]{2,20}://[^\s:/@]{1,256}+:[^\s/@]{1,256}+@"),
+    SecretRule("bearer", r"(?i)bearer\x20+[\w.~+/=-]{20,}"),
+    SecretRule("url_password", r"[a-z]{2,20}://[^\s:/@]{1,256}+:[^\s/@]{1,256}+@"),
 )
 
 

@@ -6,7 +6,6 @@ match anything, so a query can be too weak but never too strong.
 """
 
 import re
-import warnings
 from collections.abc import Iterable
 from itertools import product
 from re import _parser as syntax
@@ -15,8 +14,8 @@ from typing import NamedTuple
 # Larger character classes, and larger sets of alternatives, are not spelled out.
 _MAX_CLASS = 8
 _MAX_STRINGS = 32
-# Escapes and the comments flag, which Java reads differently from Python.
-_DIALECT = re.compile(r"\\[v0]|\(\?[a-z]*x")
+# Two escapes, the comments flag and nested classes, which Java reads differently from Python.
+_DIALECT = re.compile(r"\\[v0]|\(\?[a-z]*x|\[(?:\\.|[^\]\\])*(?:\[|&&)")
 
 
 class Query(NamedTuple):
@@ -44,13 +43,12 @@ def any_of(parts: Iterable[Query | str]) -> Query:
 
 def derive_query(pattern: str) -> Query:
     """A query that every text with a match satisfies; ``EVERYTHING`` if no trigram is mandatory."""
+    if _DIALECT.search(pattern):
+        return EVERYTHING
     try:
-        # Python warns of nested classes, which mean something else in Java.
-        with warnings.catch_warnings(action="error"):
-            tree = syntax.parse(pattern)
-    except (re.error, Warning):
+        return _as_query(_sequence(syntax.parse(pattern)))
+    except re.error:
         return EVERYTHING
-    return EVERYTHING if _DIALECT.search(pattern) else _as_query(_sequence(tree))
 
 
 # Of a piece of a pattern, either all the strings that it matches are known, or a query.
