@@ -19,7 +19,7 @@ from panelkit.llm.batches import Ragged, hash_words, slices, split_words
 from panelkit.llm.expressions import text_of
 
 DIMENSION = 48
-POOLED_SIZE = 2 * DIMENSION + 3
+POOLED_SIZE = 2 * DIMENSION + 4
 
 _NONZEROS = 4
 _WORD_ROWS = 2**14
@@ -65,8 +65,9 @@ class WordVectors:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """A row per text: its mean word vector, its mean shape vector, and how it was pooled.
 
-        The last three numbers are the logarithm of its word count, the share of distinct words,
-        and the length of the mean word vector, which is large where few words dominate.
+        The last four numbers are the logarithm of its word count, the shares of words that are
+        distinct and that repeat their predecessor, and the length of the mean word vector, which is
+        large where few words dominate.
         """
         vocabulary, words = split_words(texts)
         word_rows, shape_rows = _table_rows(vocabulary)
@@ -77,9 +78,10 @@ class WordVectors:
                 distinct, counts = np.unique(codes, return_counts=True)
                 shares = (counts / len(codes)).astype(np.float32)
                 of_words = _weighted_sum(vectors, word_rows[distinct], shares)
+                variety = len(distinct) / len(codes), np.sum(codes[1:] == codes[:-1]) / len(codes)
                 row[:DIMENSION] = of_words
-                row[DIMENSION:-3] = _weighted_sum(vectors, shape_rows[distinct], shares)
-                row[-3:] = np.log(len(codes)), len(distinct) / len(codes), np.linalg.norm(of_words)
+                row[DIMENSION:-4] = _weighted_sum(vectors, shape_rows[distinct], shares)
+                row[-4:] = np.log(len(codes)), *variety, np.linalg.norm(of_words)
         return pooled
 
 
