@@ -15,10 +15,22 @@ def moment(value: Moment) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
-    """A zone-less timestamp from ISO text (null if unreadable) or from text in ``pattern``."""
+def parse_timestamp(text: ColumnOrName, *patterns: str) -> Column:
+    """A zone-less timestamp from the first of ``patterns`` that fits the text, or from ISO text.
+
+    Null if it is no real calendar time in any of them. Two-digit years lie in 1969 to 2068.
+    """
     text = as_column(text)
-    return F.to_timestamp_ntz(text, F.lit(pattern)) if pattern else text.try_cast("timestamp_ntz")
+
+    def parse(pattern: str) -> Column:
+        # Only the parser of zoned times can fail softly, so the text is read as a time in UTC.
+        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+        time = F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment("1970-01-01"))
+        if pattern.count("y") != 2:
+            return time
+        return F.when(F.year(time) > 2068, time - F.expr("INTERVAL 100 YEARS")).otherwise(time)
+
+    return F.coalesce(*map(parse, patterns), text.try_cast("timestamp_ntz"))
 
 
 def in_range(time: ColumnOrName, start: Moment, end: Moment, inclusive: str = "both") -> Column:

@@ -1,5 +1,7 @@
 """The source tables: their declared schemas, and loading them from a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -16,7 +18,13 @@ from pyspark.sql.types import (
 from panelkit.operators.columns import require_columns
 from panelkit.sources.coded import cell_codes
 from panelkit.sources.delimited import read_csv
-from panelkit.sources.json_lines import read_json_lines
+from panelkit.sources.json_lines import (
+    read_json_lines,
+    scan_json_lines,
+    sound_records,
+    unreadable_lines,
+)
+from panelkit.sources.layout import Layout
 from panelkit.storage import exists
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
@@ -96,11 +104,14 @@ SCHEMAS = {
 }
 
 
-def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def load(
+    spark: SparkSession, data_dir: str, table: str, time_formats: Sequence[str] | None = None
+) -> DataFrame:
     """Read ``TABLE.parquet``, ``TABLE.csv`` or ``TABLE.json``, a file or a folder, in that order.
 
     The result has the declared schema, so codes stay text. A Parquet or CSV source that lacks a
-    declared column raises at once; JSON leaves null fields out, so there it reads as null.
+    declared column raises at once; JSON leaves null fields out, so there it reads as null. A cell
+    or line that cannot be read fails the job. ``time_formats`` default to the folder's ``Layout``.
     """
     schema, stem = SCHEMAS[table], f"{data_dir}/{table}"
     if exists(spark, f"{stem}.parquet"):
@@ -109,8 +120,24 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         rows = rows.select(*schema.names) if rows.columns != schema.names else rows
         # Reconciling rebuilds every nested array row by row, so it is done only where needed.
         return rows if rows.schema == schema else rows.to(schema)
+    if time_formats is None:
+        time_formats = Layout.of(spark, data_dir).time_formats
     if exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", schema)
+        return read_csv(spark, f"{stem}.csv", schema, time_formats=time_formats)
     if exists(spark, f"{stem}.json"):
-        return read_json_lines(spark, f"{stem}.json", schema)
+        return read_json_lines(spark, f"{stem}.json", schema, time_formats)
     raise FileNotFoundError(f"{data_dir} has no {table}.parquet, {table}.csv or {table}.json")
+
+
+def load_with_rejects(
+    spark: SparkSession, data_dir: str, table: str
+) -> tuple[DataFrame, DataFrame]:
+    """As ``load``, but JSON lines that cannot be read come as a second table and stop nothing."""
+    stem = f"{data_dir}/{table}"
+    kinds = [kind for kind in ("parquet", "csv", "json") if exists(spark, f"{stem}.{kind}")]
+    if kinds != ["json"]:
+        none = spark.range(0).selectExpr("'' source_file", "'' line", "'' problem")
+        return load(spark, data_dir, table), none
+    formats = Layout.of(spark, data_dir).time_formats
+    lines = scan_json_lines(spark, f"{stem}.json", SCHEMAS[table], formats)
+    return sound_records(lines), unreadable_lines(lines)

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from panelkit.functions.dates import parse_timestamp
 from panelkit.functions.names import as_column
 from panelkit.operators.columns import column_names, map_columns, require_columns
 
@@ -32,27 +33,31 @@ _OUTSIDE_CP1252 = rf"[^\x00-\x7F\xA0-\xFF{_CP1252_EXTRAS}]"
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType,
+    schema: StructType | None,
     encoding: str = UTF8,
     lenient: bool = False,
     line_breaks: bool = True,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Read the columns of ``schema`` by name, wherever they stand, and skip the others.
+    """Read the columns of ``schema`` by name, wherever they stand; without one, all as text.
 
     Empty cells are null, and so is ``NA`` outside text columns. Any other cell that is not of its
-    column's type fails the job, or with ``lenient`` becomes null; times must be ISO text. A missing
-    column raises, and so does a file whose header differs from the others'. Turn ``line_breaks``
-    off if no cell holds one; Spark can then split a single large file.
+    column's type fails the job, or with ``lenient`` becomes null; times must be ISO text or in one
+    of ``time_formats``. A missing column raises, and so does a file whose header differs from the
+    others'. Turn ``line_breaks`` off if no cell holds one; Spark can then split a large file.
     """
     cells = _reader(spark, encoding, line_breaks).csv(path)
+    schema = schema or cells.schema
     require_columns(cells, schema.names, path)
 
     def typed(field: StructField) -> Column:
-        text = F.nullif(as_column(field.name), F.lit(""))
+        text = F.nullif(as_column(field.name).cast("string"), F.lit(""))
         if isinstance(field.dataType, StringType):
             return _from_cp1252(text) if encoding == CP1252 else text
         complaint = F.concat(F.lit(f"{field.name} in {path} holds the unreadable cell "), text)
         unreadable = F.lit(None) if lenient else F.when(text != MISSING, F.raise_error(complaint))
+        if isinstance(field.dataType, TimestampNTZType):
+            return F.coalesce(parse_timestamp(text, *time_formats), unreadable)
         return F.coalesce(text.try_cast(field.dataType), unreadable)
 
     return cells.select(*map(typed, schema)).toDF(*schema.names)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.geometry import bounding_box
 from panelkit.functions.text import extract
+from panelkit.sources.json_lines import STRICT_JSON, is_complete_json
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BROKEN_FILE = "no readable feature collection in "
 _HEADER = "id string, properties struct<name: string>, geometry struct<type: string>"
 _POLYGON = "array<array<array<double>>>"
 
@@ -14,12 +15,14 @@ _POLYGON = "array<array<array<double>>>"
 def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``feature_json`` per feature of FeatureCollection files, each read by one task.
 
-    ``feature_id`` is a hash of the file's name and the feature's place in it.
+    ``feature_id`` is a hash of the file's name and the feature's place in it. A file that is cut
+    off, or no collection, gives one row that ``parse_features`` reports with the file's name.
     """
-    collections = spark.read.json(path, "features array<string>", multiLine=True)
-    features = collections.select(
-        "_metadata.file_name", F.posexplode("features").alias("place", "feature_json")
-    )
+    schema = "features array<string>, _corrupt_record string"
+    collections = spark.read.json(path, schema, multiLine=True).select("*", "_metadata.file_name")
+    whole = F.when(F.col("_corrupt_record").isNull(), F.col("features"))
+    found = F.coalesce(whole, F.array(F.concat(F.lit(_BROKEN_FILE), "file_name")))
+    features = collections.select("file_name", F.posexplode(found).alias("place", "feature_json"))
     return features.select(F.xxhash64("file_name", "place").alias("feature_id"), "feature_json")
 
 
@@ -31,24 +34,23 @@ def parse_features(rows: DataFrame, text: str, id_pattern: str) -> DataFrame:
     feature = F.col(text)
 
     def coordinates(nesting: str) -> Column:
-        parsed = F.from_json(feature, f"geometry struct<coordinates: {nesting}>", _STRICT)
+        parsed = F.from_json(feature, f"geometry struct<coordinates: {nesting}>", STRICT_JSON)
         return parsed["geometry"]["coordinates"]
 
     kind = F.col("_header.geometry.type")
     polygons = F.when(kind == "Polygon", F.array(coordinates(_POLYGON))).when(
         kind == "MultiPolygon", coordinates(f"array<{_POLYGON}>")
     )
-    # The parser forgives text that is cut off or runs on; inside an array it cannot.
-    whole = F.json_array_length(F.concat(F.lit("["), feature, F.lit(",0]"))) == 2
     checks = {
-        "not complete JSON": whole,
+        "not complete JSON": is_complete_json(feature),
         "missing or invalid id": F.col("id").isNotNull(),
         "not a Polygon or MultiPolygon": kind.isin("Polygon", "MultiPolygon"),
         "malformed coordinates": _well_formed(F.col("polygons")),
     }
-    problem = F.coalesce(*(F.when(~ok.eqNullSafe(True), reason) for reason, ok in checks.items()))
+    failed = (F.when(~ok.eqNullSafe(True), reason) for reason, ok in checks.items())
+    problem = F.coalesce(F.when(feature.startswith(_BROKEN_FILE), feature), *failed)
     return (
-        rows.withColumn("_header", F.from_json(feature, _HEADER, _STRICT))
+        rows.withColumn("_header", F.from_json(feature, _HEADER, STRICT_JSON))
         .withColumns(
             {
                 "id": extract(F.col("_header.id"), rf"\A({id_pattern})\z"),

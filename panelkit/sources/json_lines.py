@@ -1,18 +1,74 @@
-"""JSON lines with nested fields and times written as ISO text without a zone."""
+"""JSON lines with nested fields and times written as text without a zone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from panelkit.functions.dates import parse_timestamp
-from panelkit.operators.columns import map_columns
 from panelkit.sources.delimited import ISO_TIMESTAMP
 
+MALFORMED, BAD_TIME = "malformed", "bad_time"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_CORRUPT = "_corrupt_record"
+
+
+def is_complete_json(text: Column) -> Column:
+    """The parser forgives text that is cut off or runs on; inside an array it cannot."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read records of a declared schema. An absent field or an unreadable time is null."""
+
+def scan_json_lines(
+    spark: SparkSession, path: str, schema: StructType, time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Every line that is not blank, as ``source_file``, ``line``, ``record`` and ``problem``.
+
+    The problem is ``malformed`` for anything but a complete object whose fields have their types,
+    ``bad_time`` for a time that is neither ISO text nor in one of ``time_formats``, and else null.
+    An absent field is null. No line affects another or stops the job.
+    """
     times = [field.name for field in schema if isinstance(field.dataType, TimestampNTZType)]
-    as_landed = [StructField(f.name, StringType()) if f.name in times else f for f in schema]
-    return map_columns(spark.read.json(path, StructType(as_landed)), times, parse_timestamp)
+    landed = [StructField(f.name, StringType()) if f.name in times else f for f in schema]
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": _CORRUPT}
+    line, raw = F.col("value"), F.col("raw")
+    parsed = F.from_json(line, StructType(landed).add(_CORRUPT, "string"), options)
+
+    def typed(name: str) -> Column:
+        return parse_timestamp(raw[name], *time_formats) if name in times else raw[name]
+
+    problem = F.when(raw[_CORRUPT].isNotNull() | ~is_complete_json(line), MALFORMED)
+    for name in times:
+        problem = problem.when(raw[name].isNotNull() & typed(name).isNull(), BAD_TIME)
+    outcome = F.struct(
+        F.struct(*(typed(name).alias(name) for name in schema.names)).alias("record"),
+        problem.alias("problem"),
+    )
+    lines = spark.read.text(path).where(F.trim(line) != "")
+    # Filters do not pass a generator, so none of them can cause a line to be parsed again.
+    return lines.select(line, "_metadata.file_path", parsed.alias("raw")).select(
+        F.col("file_path").alias("source_file"), line.alias("line"), F.inline(F.array(outcome))
+    )
+
+
+def sound_records(lines: DataFrame) -> DataFrame:
+    """The records of the lines of ``scan_json_lines`` that have no problem."""
+    return lines.where(F.col("problem").isNull()).select("record.*")
+
+
+def unreadable_lines(lines: DataFrame) -> DataFrame:
+    """The other lines, with their file and their problem."""
+    return lines.where(F.col("problem").isNotNull()).drop("record")
+
+
+def read_json_lines(
+    spark: SparkSession, path: str, schema: StructType, time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Read records of a declared schema. A line with a problem fails the job."""
+    complaint = F.format_string("%s holds a line that is %s: %s", "source_file", "problem", "line")
+    sound = F.assert_true(F.col("problem").isNull(), complaint).isNull()
+    return scan_json_lines(spark, path, schema, time_formats).where(sound).select("record.*")
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:

@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelkit.session import side_by_side
-from panelkit.sources.delimited import csv_writer
-from panelkit.storage import current_revision, materialize, new_folder, publish
+from panelkit.sources.delimited import csv_writer, read_csv
+from panelkit.storage import materialize, new_folder, publish, require_revision
 
 logger = logging.getLogger(__name__)
 
@@ -23,13 +24,20 @@ class Outputs:
 
     def path(self, name: str) -> str:
         """The folder with the current files of the table ``name``."""
-        if folder := current_revision(self.spark, f"{self.folder}/{name}"):
-            return folder
-        raise FileNotFoundError(f"{self.folder} holds no finished table {name}")
+        return require_revision(self.spark, f"{self.folder}/{name}")
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of the table ``name``: one copy, however often it was written.
+
+        Without a schema, every cell is text, so codes keep their leading zeros.
+        """
+        return read_csv(self.spark, self.path(name), schema)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a table, with one subfolder per value of ``partition_by``."""
-        writer = csv_writer(rows).partitionBy(*partition_by)
+        # Unquoted, a null in a file's only column would be a blank line, which readers skip.
+        lone_column = len(rows.columns) - len(partition_by) == 1
+        writer = csv_writer(rows).option("quoteAll", lone_column).partitionBy(*partition_by)
         written = publish(self.spark, writer, f"{self.folder}/{name}")
         logger.info("Wrote %s", written)
 

@@ -5,15 +5,20 @@ finished one is the table. Writing it again therefore replaces it in one step fo
 write that dies midway leaves it as it was.
 """
 
+import hashlib
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from panelkit import __version__
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_REVISION = re.compile(r"rev-(\d{6})-[0-9a-f]{8}")
+_REVISION = re.compile(r"rev-(\d{6})-[0-9a-f]{8}(-[0-9a-f]+)?")
+_WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -45,17 +50,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def publish(spark: SparkSession, writer: DataFrameWriter, table: str) -> str:
-    """Save a configured writer as the next revision of ``table``, and return its folder."""
+def publish(spark: SparkSession, writer: DataFrameWriter, table: str, stamp: str = "") -> str:
+    """Save a configured writer as the next revision of ``table``, and return its folder.
+
+    The folder's name ends in ``stamp``, a ``digest`` of what the revision was made from.
+    """
     number = max((int(found[1]) for found in _revisions(spark, table)), default=0) + 1
-    folder = f"{table}/rev-{number:06d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{table}/rev-{number:06d}-{uuid.uuid4().hex[:8]}-{stamp}".removesuffix("-")
     writer.option(_MARK_SUCCESS, True).save(folder)
     return folder
 
 
-def publish_parquet(rows: DataFrame, table: str) -> str:
+def publish_parquet(rows: DataFrame, table: str, stamp: str = "") -> str:
     """``publish`` rows as Parquet."""
-    return publish(rows.sparkSession, rows.write.format("parquet"), table)
+    return publish(rows.sparkSession, rows.write.format("parquet"), table, stamp)
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a published Parquet table: one copy, however often it was written."""
+    return spark.read.parquet(require_revision(spark, table))
+
+
+def require_revision(spark: SparkSession, table: str) -> str:
+    """The ``current_revision`` of a table that must have one."""
+    if folder := current_revision(spark, table):
+        return folder
+    raise FileNotFoundError(f"There is no finished table {table}")
 
 
 def current_revision(spark: SparkSession, table: str) -> str | None:
@@ -78,6 +98,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system and the working folder that Spark would give it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def digest(*described: object) -> str:
+    """A short name that changes whenever the description of its arguments does."""
+    return hashlib.sha256(repr(described).encode()).hexdigest()[:15]
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A ``digest`` of the library's version and a table's content, in any order or files."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"), _WHOLE_TIMES)).cast("decimal(38, 0)")
+    return digest(__version__, *rows.agg(F.count("*"), F.sum(row_hash)).first())
+
+
 def _revisions(spark: SparkSession, table: str) -> list[re.Match]:
     return list(filter(None, map(_REVISION.fullmatch, list_names(spark, table))))
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from panelkit.operators.columns import MissingColumnsError
 from panelkit.sources.catalog import SCHEMAS, load
 from panelkit.sources.delimited import CP1252, UTF8, csv_writer, read_csv, read_csv_inferred
-from panelkit.sources.json_lines import read_json_lines, write_json_lines
+from panelkit.sources.json_lines import read_json_lines, scan_json_lines, write_json_lines
 from panelkit.sources.outputs import Outputs
 from tests.support import assert_rows, read_report
 
@@ -104,3 +104,44 @@ def test_a_missing_or_incomplete_source_is_named(spark, tmp_path):
     spark.createDataFrame([("01",)], ["fips_code"]).write.parquet(f"{tmp_path}/county_list.parquet")
     with pytest.raises(MissingColumnsError, match="area_name"):
         load(spark, str(tmp_path), "county_list")
+
+
+def test_every_json_line_is_read_or_has_a_problem(spark, tmp_path):
+    # Made-up lines, most of them damaged on purpose.
+    problems = {
+        '{"incident_id": 1, "incident_date": "2018-03-11T02:30:00"}': None,
+        "{}": None,
+        '{"incident_id": 2, "geo_point": {"coordinates": [1, 2]}': "malformed",
+        '{"incident_id": 3} {"incident_id": 4}': "malformed",
+        '{"incident_id": "five"}': "malformed",
+        '[{"incident_id": 6}]': "malformed",
+        "null": "malformed",
+        '{"incident_id": 7, "incident_date": "2018-02-30T00:00:00"}': "bad_time",
+        '{"incident_id": 8, "updated_on": "unknown"}': "bad_time",
+    }
+    (tmp_path / "incidents.json").write_text("\n\n".join(problems))
+    lines = scan_json_lines(spark, f"{tmp_path}/incidents.json", SCHEMAS["incidents"])
+    assert dict(lines.select("line", "problem").collect()) == problems
+    with pytest.raises(Exception, match="incidents.json holds a line that is malformed"):
+        load(spark, str(tmp_path), "incidents").where("incident_id = 1").collect()
+
+
+def test_a_folder_names_the_forms_of_its_dates(spark, tmp_path):
+    names = SCHEMAS["funding_projects"].names
+    dates = "4/14/13,3/11/2018 2:30", "1/2/69,2013-05-06"
+    cells = ["," * (len(names) - 2) + pair for pair in dates]
+    (tmp_path / "funding_projects.csv").write_text("\n".join([",".join(names), *cells]))
+    with pytest.raises(Exception, match="unreadable cell 4/14/13"):
+        load(spark, str(tmp_path), "funding_projects").collect()
+    (tmp_path / "layout.json").write_text('{"time_formats": ["M/d/yy", "M/d/yyyy H:mm"]}')
+    assert load(spark, str(tmp_path), "funding_projects").select(*names[-2:]).collect() == [
+        (datetime(2013, 4, 14), datetime(2018, 3, 11, 2, 30)),
+        (datetime(1969, 1, 2), datetime(2013, 5, 6)),
+    ]
+
+
+def test_a_table_that_was_written_twice_is_read_once(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    for rows in ([("01", 2008), ("02", 2012)], [("03", 2012), (None, 2016)]):
+        outputs.write("codes", spark.createDataFrame(rows, "code string, year int"), ["year"])
+    assert_rows(Outputs(spark, str(tmp_path)).read("codes"), rows)

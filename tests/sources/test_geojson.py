@@ -61,3 +61,12 @@ def test_a_feature_collection_is_split_into_features(spark, tmp_path):
     (tmp_path / "map.json").write_text(json.dumps(collection, indent=2))
     features = parse_features(read_feature_collections(spark, str(tmp_path)), "feature_json", r"\d")
     assert_rows(polygon_rows(features).select("id", "rings"), [("1", [OUTLINE]), ("2", [OUTLINE])])
+
+
+def test_a_broken_collection_is_reported_by_its_file(spark, tmp_path):
+    whole = json.dumps({"features": [json.loads(feature(number)) for number in (1, 2)]})
+    for name, text in {"whole": whole, "cut": whole[:-40], "other": '{"type": "Feature"}'}.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    features = parse_features(read_feature_collections(spark, str(tmp_path)), "feature_json", r"\d")
+    broken = [(None, f"no readable feature collection in {name}.json") for name in ("cut", "other")]
+    assert_rows(features.select("id", "problem"), [("1", None), ("2", None), *broken])
