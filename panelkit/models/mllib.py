@@ -1,4 +1,4 @@
-"""Classifiers that MLlib fits: random forests, gradient boosting, and any estimator of your own."""
+"""Classifiers that MLlib fits: random forests, and any estimator of your own."""
 
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
@@ -7,7 +7,6 @@ from typing import Self
 
 import numpy as np
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -49,35 +48,6 @@ class MLlibClassifier(Classifier):
         return scored.select(*test.drop(FEATURES).columns, scores.alias(SCORES))
 
 
-@dataclass(frozen=True)
-class GradientBoosting(Classifier):
-    """Regression trees added one by one to reduce log loss, each fitted to a fresh subsample."""
-
-    rounds: int = 100
-    depth: int = 3
-    rate: float = 0.05
-    subsample: float = 0.5
-    seed: int = 0
-
-    def passes(self) -> int:
-        return self.rounds * self.depth
-
-    @classmethod
-    def fit_and_score(
-        cls, models: Sequence[Self], train: TrainingSet, test: DataFrame
-    ) -> DataFrame:
-        model = models[0]
-        booster = GBTClassifier(
-            maxIter=model.rounds,
-            maxDepth=model.depth,
-            stepSize=model.rate,
-            subsamplingRate=model.subsample,
-            seed=model.seed,
-            checkpointInterval=3,
-        )
-        return MLlibClassifier.fit_and_score([MLlibClassifier(booster)] * len(models), train, test)
-
-
 @dataclass(frozen=True)
 class RandomForest(Classifier):
     """Gini trees on bootstrap samples; a row scores the mean share of positives in its leaves.
@@ -167,4 +137,4 @@ def _grove_sizes(trees: int) -> list[int]:
 
 def _labelled_vectors(train: TrainingSet) -> DataFrame:
     label = F.col(train.label).cast("double").alias("label")
-    return train.rows.select(label, array_to_vector(FEATURES).alias(FEATURES))
+    return train.steady_rows.select(label, array_to_vector(FEATURES).alias(FEATURES))

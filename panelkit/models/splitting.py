@@ -1,16 +1,15 @@
 """Candidate thresholds for tree splits, and choosing among them from histograms."""
 
-import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from panelkit.models.training import FEATURES, TrainingSet
-from panelkit.operators.ranking import shuffled_position
+from panelkit.models.sketch import Points
+from panelkit.models.training import Block, TrainingSet
 
-_THRESHOLD_SAMPLE = 20_000
+_SKETCH_CELLS = 2048
 
 
 class Candidates(NamedTuple):
@@ -25,12 +24,6 @@ class Candidates(NamedTuple):
         features = np.repeat(np.arange(len(thresholds)), [len(own) for own in thresholds])
         return cls(np.r_[-1, features], np.concatenate([[-np.inf], *thresholds]))
 
-    @classmethod
-    def between_values(cls, matrix: np.ndarray) -> "Candidates":
-        """Every split that separates rows of ``matrix``."""
-        gaps = ((values[:-1], values[1:]) for values in map(np.unique, matrix.T))
-        return cls.of([np.minimum(a / 2 + b / 2, np.nextafter(b, a)) for a, b in gaps])
-
     def entries(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and slot of the highest candidate that each row passes on each feature.
 
@@ -46,17 +39,41 @@ class Candidates(NamedTuple):
 
 
 def quantile_candidates(train: TrainingSet, bins: int) -> Candidates:
-    """Thresholds at the quantiles of each feature, taken like MLlib's from a bounded sample."""
-    stride = math.ceil(train.size / _THRESHOLD_SAMPLE)
-    fractions = F.expr(f"array({', '.join(f'{edge / bins}d' for edge in range(bins))})")
-    quantiles = dict(
-        train.rows.where(F.pmod(shuffled_position([train.key], 0), F.lit(stride)) == 0)
-        .select(F.posexplode(FEATURES).alias("feature", "value"))
-        .groupBy("feature")
-        .agg(F.array_remove(F.percentile("value", fractions), F.max("value")))
-        .collect()
-    )
-    return Candidates.of([np.unique(quantiles[feature]) for feature in range(train.width)])
+    """Up to ``bins`` thresholds per feature, at its quantiles by a sketch of all rows.
+
+    A feature with no more values than that can be split between any two, however rare they are.
+    A cell of the sketch that holds more than a bin's rows is sketched again, on its own.
+    """
+
+    def merge(*parts: tuple) -> tuple:
+        return tuple(Points.merged(parts).summary(_SKETCH_CELLS))
+
+    fences = [np.empty(0)] * train.width
+    while True:
+        summary = train.prepared(partial(_sketch_block, fences)).sum(lambda *own: own, add=merge)
+        cells = Points(*summary).cells(_SKETCH_CELLS)
+        heavy = (cells.weight > train.size / bins) & (cells.low < cells.high)
+        features = [cells.group >> 32 == feature for feature in range(train.width)]
+        if not heavy.any():
+            break
+        edges = np.stack([np.nextafter(cells.low, -np.inf), cells.high], axis=1)
+        fences = [np.union1d(fence, edges[own & heavy]) for fence, own in zip(fences, features)]
+
+    def thresholds(high: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        reached = np.searchsorted(weight.cumsum(), np.arange(bins) * train.size / bins)
+        return high[:-1] if len(high) <= bins else high[np.unique(reached.clip(max=len(high) - 2))]
+
+    return Candidates.of([thresholds(cells.high[own], cells.weight[own]) for own in features])
+
+
+def _sketch_block(fences: Sequence[np.ndarray], block: Block) -> tuple:
+    """A group is a feature in the high bits and a span between its fences in the low ones."""
+    parts = []
+    for feature, column in enumerate(block.features.T):
+        values, counts = np.unique(column, return_counts=True)
+        groups = feature << 32 | np.searchsorted(fences[feature], values)
+        parts.append((groups, values, counts.astype(float), np.zeros(len(values))))
+    return tuple(Points.merged(parts).summary(_SKETCH_CELLS))
 
 
 def gini(weight: np.ndarray, positive: np.ndarray) -> np.ndarray:

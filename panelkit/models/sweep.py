@@ -2,10 +2,13 @@
 
 A run is one setting on one fold. Settings that can share a fit are fitted together, and each fit
 writes its test scores to a table of its own. A restart skips the tables that are finished.
+
+A setting that does not suit the data is a failed fit, and the sweep goes on. Any other error, such
+as one of storage, a lost cluster or a cancelled job, stops the sweep, so that a restart redoes it.
 """
 
-import hashlib
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -13,6 +16,7 @@ from functools import partial
 from itertools import chain, product
 
 import pyarrow as pa
+from pyspark.errors import IllegalArgumentException, PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +27,14 @@ from panelkit.operators.columns import named
 from panelkit.operators.ranking import sort_order, top_rows
 from panelkit.operators.splits import TEST, TRAIN
 from panelkit.session import side_by_side
-from panelkit.storage import current_revision, materialize, publish_parquet
+from panelkit.storage import current_revision, digest, materialize, publish_parquet
 
 RUN = ("fold", "model_type", "parameters")
 TOP_K_METRICS = ("auc_roc", "precision", "recall", "f1_score")
 THRESHOLD_METRICS = ("accuracy", "precision", "recall", "f1_score", "balanced_accuracy")
 
+_FIT_ERRORS_IN_TASKS = ("ValueError", "FloatingPointError", "numpy.linalg.LinAlgError")
+
 logger = logging.getLogger(__name__)
 
 
@@ -57,11 +63,6 @@ def expand_grid(
     return list(settings.values())
 
 
-def digest(*described: object) -> str:
-    """A short name that changes whenever the description of its arguments does."""
-    return hashlib.sha256(repr(described).encode()).hexdigest()[:15]
-
-
 def fold_sets(matrix: DataFrame, fold: int, key: str, label: str) -> tuple[TrainingSet, DataFrame]:
     """The training set and the test rows of one fold of a table tagged by ``tag_folds``."""
     rows, role = matrix.where(F.col("fold") == fold), F.col("split_role")
@@ -128,6 +129,8 @@ def run_sweep(
             stored = current_revision(spark, table)
             return [stored or publish_parquet(_score_runs(fold, together, *sets[fold]), table)]
         except Exception as error:
+            if not _is_failed_fit(error):
+                raise
             if len(together) > 1:
                 return [written for setting in together for written in fit([setting], fold)]
             logger.warning("Fold %s could not fit %s", fold, together[0].classifier, exc_info=True)
@@ -157,6 +160,16 @@ def summarise_families(
     return families.agg(F.count("*").alias("runs"), *named(averages))
 
 
+def _is_failed_fit(error: Exception) -> bool:
+    """Whether an error lies in the settings or the data, and would therefore come again."""
+    if isinstance(error, PythonException):
+        # Of an error in a task there is only its traceback, whose last error is the one raised.
+        raised = re.findall(r"^([\w.]+(?:Error|Exception))\b", str(error), re.MULTILINE)
+        return bool(raised) and raised[-1] in _FIT_ERRORS_IN_TASKS
+    fitting = isinstance(error, ValueError | ArithmeticError | IllegalArgumentException)
+    return fitting and not isinstance(error, pa.ArrowException | OSError)
+
+
 def _shared_fits(settings: Sequence[Setting]) -> list[list[Setting]]:
     """The settings grouped by the fit that they share; the longest chains of passes come first."""
     groups = defaultdict(list)

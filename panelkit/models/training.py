@@ -1,9 +1,11 @@
 """Labelled rows laid out for fitting, and passes over them as NumPy blocks."""
 
 import math
+import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import cached_property, reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -34,16 +36,18 @@ class TrainingSet:
     """Rows with a unique key, a 0/1 label and ``features``, an array of finite doubles.
 
     The rows are checkpointed in an order that depends on their keys alone. A seeded fit therefore
-    gives the same model whatever the layout of the input, and after the loss of an executor.
+    gives the same model whatever the layout of the input or the size of the cluster, and after the
+    loss of an executor.
     """
 
     def __init__(self, rows: DataFrame, key: str, label: str):
         self.key, self.label = key, label
         self.size = rows.count()
         # Small sets get few partitions, since a fit makes many passes and each task has a price.
-        self.partitions = max(2, math.isqrt(self.size // 1000), math.ceil(self.size / 250_000))
-        laid_out = rows.select(key, label, FEATURES).repartition(self.partitions, key)
-        self.rows = materialize(laid_out.sortWithinPartitions(key))
+        self._least_partitions = max(2, math.isqrt(self.size // 1000), -(-self.size // 250_000))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.partitions = max(self._least_partitions, min(cores, self.size // 4000))
+        self.rows = self._lay_out(rows.select(key, label, FEATURES), self.partitions)
 
         width = F.coalesce(F.array_size(FEATURES), F.lit(-1))
         parts = sorted(
@@ -76,6 +80,13 @@ class TrainingSet:
         """The share of positive rows; none for an empty set."""
         return self.positives / self.size if self.size else None
 
+    @cached_property
+    def steady_rows(self) -> DataFrame:
+        """The rows in the same partitions on any cluster, for fits that seed by partition."""
+        if self.partitions == self._least_partitions:
+            return self.rows
+        return self._lay_out(self.rows, self._least_partitions)
+
     def emit(self, produce: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
         """A table of the columns, by name, that ``produce`` yields for the fields of each block."""
         starts, label = self._starts, self.label
@@ -89,44 +100,68 @@ class TrainingSet:
 
         return self.rows.select(label, FEATURES).mapInArrow(run, schema)
 
-    @contextmanager
-    def cached(self, prepare: Callable[[Block], tuple]) -> Iterator["CachedBlocks"]:
-        """Keep ``prepare`` of every block, a plain tuple, on the executors for repeated passes."""
+    def prepared(self, prepare: Callable[[Block], tuple]) -> "CachedBlocks":
+        """``prepare`` of every block, a plain tuple, for a single pass."""
 
         def pack(*fields) -> Iterator[dict]:
             yield {"block": [pickle.dumps(prepare(Block(*fields)))]}
 
-        packed = self.emit(pack, "block binary").persist()
+        return CachedBlocks(self.emit(pack, "block binary"), self.partitions)
+
+    @contextmanager
+    def cached(self, prepare: Callable[[Block], tuple]) -> Iterator["CachedBlocks"]:
+        """Keep the ``prepared`` blocks on the executors for repeated passes."""
+        blocks = self.prepared(prepare)
+        blocks.packed.persist()
         try:
-            yield CachedBlocks(packed, self.partitions)
+            yield blocks
         finally:
-            packed.unpersist()
+            blocks.packed.unpersist()
+
+    def _lay_out(self, rows: DataFrame, partitions: int) -> DataFrame:
+        """Partitions are ranges of a hash, so a row has one position for any number of them."""
+        lot = F.shiftrightunsigned(F.xxhash64(self.key), 32)
+        ranges = rows.repartitionById(partitions, F.shiftright(lot * partitions, 32).cast("int"))
+        return materialize(ranges.sortWithinPartitions(lot, self.key))
 
 
 class CachedBlocks:
-    """Prepared blocks of a training set. Each method is one distributed pass over them."""
+    """Prepared blocks of a training set. Each method is one distributed pass over them.
+
+    A function is called with the ``given`` arguments and then the fields of a block.
+    """
 
     def __init__(self, packed: DataFrame, partitions: int):
-        self._packed = packed
+        self.packed = packed
         self._partitions = partitions
 
-    def sum(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
-        """The sum over all blocks of an array of fixed shape."""
+    def sum(self, measure: Callable, *given, add: Callable = operator.add):
+        """The sum over all blocks of an array, or of any value of bounded size under ``add``."""
 
         def adding(term: Callable) -> Callable:
-            def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                total = sum(map(term, _unpack(batches)))
-                origin = TaskContext.get().partitionId()
-                yield pa.record_batch({"block": [pickle.dumps(total)], "origin": [origin]})
+            def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                terms, origin = map(term, _unpack(batches)), TaskContext.get().partitionId()
+                for first in terms:
+                    total = pickle.dumps(reduce(add, terms, first))
+                    yield pa.record_batch({"block": [total], "origin": [origin]})
 
-            return add
+            return run
 
         schema = "block binary, origin long"
-        sums = self._packed.mapInArrow(adding(lambda block: measure(*block)), schema)
+        sums = self.packed.mapInArrow(adding(lambda block: measure(*given, *block)), schema)
         if self._partitions > _GATHERED_SUMS:
             gathered = sums.repartition(_GATHERED_SUMS, "origin").sortWithinPartitions("origin")
             sums = gathered.mapInArrow(adding(lambda total: total), schema)
-        return sum(pickle.loads(row["block"]) for row in sums.collect())
+        return reduce(add, (pickle.loads(row["block"]) for row in sums.collect()))
+
+    def update(self, change: Callable[..., tuple], *given) -> None:
+        """Replace each block. The checkpoint keeps a long row of updates from building up."""
+
+        def pack(*block) -> Iterator[dict]:
+            yield {"block": [pickle.dumps(change(*given, *block))]}
+
+        previous, self.packed = self.packed, materialize(self.emit(pack, "block binary")).persist()
+        previous.unpersist()
 
     def emit(self, produce: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
         """A table of the columns, by name, that ``produce`` yields for each block."""
@@ -135,7 +170,7 @@ class CachedBlocks:
             for block in _unpack(batches):
                 yield from map(pa.record_batch, produce(*block))
 
-        return self._packed.mapInArrow(run, schema)
+        return self.packed.mapInArrow(run, schema)
 
 
 def map_features(rows: DataFrame, compute: Callable[[np.ndarray], dict], added: str) -> DataFrame:

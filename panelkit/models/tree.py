@@ -4,7 +4,7 @@ MLlib's classification tree is of no use for ranking rare outcomes: it merges si
 have the same majority class, which erases most of their scores.
 """
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -49,6 +49,10 @@ class Trees(NamedTuple):
         """``count`` trees that are only a root and have seen no rows."""
         return cls(np.arange(count), *_leaves(np.zeros(count), np.zeros(count)))
 
+    def with_leaves(self, weight: np.ndarray, value: np.ndarray) -> "Trees":
+        """The same nodes, and further leaves after them."""
+        return Trees(self.roots, *map(np.concatenate, zip(self[1:], _leaves(weight, value))))
+
     def descend(self, matrix: np.ndarray, start: int | np.ndarray) -> np.ndarray:
         """The leaf that each row reaches from the node ``start``."""
         nodes = np.full(len(matrix), start)
@@ -94,31 +98,21 @@ def grow(
             np.c_[split[name] - split[f"right_{name}"], split[f"right_{name}"]].ravel()
             for name in ("weight", "positive")
         )
-        leaves = _leaves(weight, positive / weight)
-        trees = Trees(trees.roots, *map(np.concatenate, zip(trees[1:], leaves)))
+        trees = trees.with_leaves(weight, positive / weight)
         is_open = _splittable(trees, min_split) & (np.arange(len(trees.value)) >= grown)
         if not is_open.any():
             break
     return trees
 
 
-def grow_across_cluster(
-    train: TrainingSet,
-    weigh: Callable[[int, int], Iterable[np.ndarray]],
-    count: int,
-    depth: int,
-    min_split: int,
-    criterion: str = "gini",
-    bins: int = 64,
+def _grow_across_cluster(
+    train: TrainingSet, depth: int, min_split: int, criterion: str, bins: int
 ) -> Trees:
-    """Grow ``count`` trees with one pass over the training rows per level.
-
-    ``weigh(start, size)`` yields, for each tree, how often it uses each row of a block.
-    """
+    """Grow a tree with one pass over the training rows per level."""
     candidates = quantile_candidates(train, bins)
 
     def prepare(block: Block) -> tuple:
-        return (*block, candidates.entries(block.features))
+        return (block.features, block.labels, candidates.entries(block.features))
 
     def choose(cells: pa.Table) -> pa.Table:
         cells = cells.sort_by([("node", "ascending"), ("slot", "ascending")])
@@ -128,10 +122,9 @@ def grow_across_cluster(
         if len(trees.value) > MAX_NODES:
             raise ValueError(f"The trees outgrew {MAX_NODES} nodes; lower depth or raise min_split")
 
-        def count_block(start, features, labels, entries) -> Iterator[dict]:
-            for root, weights in zip(trees.roots, weigh(start, len(labels))):
-                nodes = trees.descend(features, root)
-                yield histogram(entries, nodes, weights * is_open[nodes], labels)
+        def count_block(features, labels, entries) -> Iterator[dict]:
+            nodes = trees.descend(features, 0)
+            yield histogram(entries, nodes, is_open[nodes].astype(float), labels)
 
         totals = (
             blocks.emit(count_block, HISTOGRAM)
@@ -143,7 +136,7 @@ def grow_across_cluster(
         return _columns(splits.sort_by("node"))
 
     with train.cached(prepare) as blocks:
-        return grow(find_splits, count, depth, min_split)
+        return grow(find_splits, 1, depth, min_split)
 
 
 @dataclass(frozen=True)
@@ -151,11 +144,13 @@ class DecisionTree(Classifier):
     """One tree; a row scores the share of positives in its leaf.
 
     ``criterion`` is ``gini`` or ``entropy``. A node of fewer than ``min_split`` rows stays whole.
+    A feature is cut at up to ``bins`` of its quantiles.
     """
 
     criterion: str = "gini"
     depth: int = 5
     min_split: int = 2
+    bins: int = 64
 
     def shared_fit(self) -> Hashable:
         return self.criterion
@@ -164,9 +159,7 @@ class DecisionTree(Classifier):
         """The fitted tree, with its root at node 0."""
         if self.criterion not in IMPURITIES or self.depth < 1:
             raise ValueError(f"Need a criterion of {list(IMPURITIES)} and a positive depth: {self}")
-        return grow_across_cluster(
-            train, lambda _, size: [np.ones(size)], 1, self.depth, self.min_split, self.criterion
-        )
+        return _grow_across_cluster(train, self.depth, self.min_split, self.criterion, self.bins)
 
     @classmethod
     def fit_and_score(

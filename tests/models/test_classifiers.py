@@ -9,8 +9,9 @@ from panelkit.models import training
 from panelkit.models.bagging import Bagging
 from panelkit.models.boosting import AdaBoost
 from panelkit.models.classifier import score
+from panelkit.models.gradient import GradientBoosting
 from panelkit.models.linear import LinearSvm, LogisticRegression
-from panelkit.models.mllib import GradientBoosting, MLlibClassifier, RandomForest
+from panelkit.models.mllib import MLlibClassifier, RandomForest
 from panelkit.models.neighbors import NearestNeighbors
 from panelkit.models.training import TrainingSet
 from panelkit.models.tree import DecisionTree
@@ -25,7 +26,7 @@ FAMILIES = [
     (LinearSvm(0.1),),
     (DecisionTree(depth=3, min_split=50), DecisionTree(depth=6)),
     (RandomForest(12, 3, 50), RandomForest(60, 7)),
-    (GradientBoosting(rounds=8, depth=2, rate=0.3),),
+    (GradientBoosting(8, 2, 0.3), GradientBoosting(12, 2, 0.3), GradientBoosting(3, 5)),
     (AdaBoost(rounds=10), AdaBoost(rounds=40)),
     (Bagging(20, rows=32), Bagging(40, rows=32)),
     (NearestNeighbors(25), NearestNeighbors(50, "distance")),
@@ -84,8 +85,8 @@ def test_a_fit_is_unchanged_when_its_cached_blocks_are_lost(spark, monkeypatch):
     ), training.CachedBlocks.sum
     undisturbed = model.fit(train).stumps
 
-    def sum_and_lose_the_cache(blocks, measure):
-        total = real_sum(blocks, measure)
+    def sum_and_lose_the_cache(*arguments, **named):
+        total = real_sum(*arguments, **named)
         spark.catalog.clearCache()
         return total
 

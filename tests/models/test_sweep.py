@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from panelkit.models import sweep as sweeps
@@ -68,6 +69,30 @@ def test_a_restart_fits_only_what_is_missing(run, monkeypatch):
     assert sweep.at_thresholds([0.2, 0.5]).where("accuracy IS NOT NULL").count() == 12
 
 
+def test_a_storage_error_stops_the_sweep_and_a_restart_completes_it(run, monkeypatch, tmp_path):
+    grid, real_publish = {"LR": {"c": [0.1, 1]}, "DT": {"depth": [1]}}, sweeps.publish_parquet
+    (tmp_path / "not-a-folder").touch()
+
+    def failing(rows, table):
+        return real_publish(rows, f"{tmp_path}/not-a-folder/x" if "2-LR" in table else table)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="not-a-folder"):
+        patched.setattr(sweeps, "publish_parquet", failing)
+        run(grid)
+    sweep = run(grid)
+    assert sweep.runs.dropna(subset="error").isEmpty() and sweep.scores.count() == 3 * (250 + 100)
+
+
+@pytest.mark.parametrize("error", [ValueError, OSError])
+def test_errors_in_tasks_are_told_apart(spark, error):
+    def fail(batches):
+        raise error("in a task")
+
+    with pytest.raises(PythonException) as raised:
+        spark.range(1).mapInArrow(fail, "id long").write.format("noop").mode("append").save()
+    assert sweeps._is_failed_fit(raised.value) == (error is ValueError)
+
+
 def test_leaders_and_summaries_skip_failed_runs(spark):
     results = spark.createDataFrame(
         [

@@ -1,14 +1,21 @@
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from panelkit.models import bagging, gradient
 from panelkit.models.bagging import Bagging
 from panelkit.models.boosting import ALGORITHMS, AdaBoost
+from panelkit.models.gradient import GradientBoosting
 from panelkit.models.mllib import RandomForest
+from panelkit.models.sketch import Points
+from panelkit.models.splitting import quantile_candidates
 from panelkit.models.tree import DecisionTree
 from panelkit.session import BROADCAST_BYTES, TASK_ROWS
 from tests.models.examples import Examples, planted, score_matrix
 from tests.support import pairwise_auc, settings
 
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 DATA, UNSEEN = planted(800, seed=0), planted(400, seed=1)
 
 # With so few distinct values, every possible threshold is a candidate.
@@ -119,3 +126,90 @@ def test_a_sample_of_one_row_votes_that_row(spark):
     assert (
         len(set(scores[:, 0])) == 1 and scores[0, 0] == pytest.approx(DATA.labels.mean(), abs=0.08)
     )
+
+
+@given(
+    st.lists(st.tuples(st.integers(0, 1), st.floats(-1e9, 1e9), st.integers(0, 3)), min_size=1),
+    st.integers(2, 6),
+)
+def test_merged_sketches_equal_the_sketch_of_the_whole(rows, limit):
+    groups, values, tasks = map(np.array, zip(*rows))
+    whole = groups, values, np.ones(len(rows)), tasks.astype(float)
+    parts = (Points.merged([[field[tasks == task] for field in whole]]) for task in range(4))
+    merged = Points.merged(part.summary(limit) for part in parts).cells(limit)
+    np.testing.assert_array_equal(merged, Points.merged([whole]).cells(limit))
+    assert np.bincount(merged.group).max() <= limit
+
+
+def test_bagging_does_not_depend_on_task_or_batch_sizes(spark, monkeypatch):
+    data = planted(1500, seed=2)
+    data.features[:, 1] -= 4
+    train, test, models = data.training_set(spark), UNSEEN.rows(spark), [Bagging(3, bins=16)]
+    usual = score_matrix(models, train, test)
+    monkeypatch.setattr(bagging, "_ROWS_PER_MERGE", 500)
+    with settings(spark, {TASK_ROWS: "100", ARROW_ROWS: "170", BROADCAST_BYTES: "-1"}):
+        np.testing.assert_array_equal(score_matrix(models, train, test), usual)
+
+
+def test_a_bootstrap_has_its_exact_size_in_any_blocks():
+    def draws(bounds):
+        blocks = zip(bounds, np.diff(bounds))
+        return np.hstack([next(bagging._bootstrap(0, [7], 300_000, 250_000, *b)) for b in blocks])
+
+    whole = draws([0, 250_000])
+    assert whole.sum() == 300_000 and whole.var() == pytest.approx(1.2, rel=0.02)
+    np.testing.assert_array_equal(draws([0, 1, 9999, 100_000, 250_000]), whole)
+
+
+def test_narrow_stripes_end_in_pure_leaves_below_a_trunk(spark):
+    position = np.arange(6000)
+    data = Examples(position[:, None], position % 2000 // 5 == 100)
+    with settings(spark, {TASK_ROWS: "100"}):
+        scores = score_matrix([Bagging(1, bins=16)], data.training_set(spark), data.rows(spark))
+    assert set(scores[:, 0]) == {0, 1} and np.sum(scores[:, 0] != data.labels) < 8
+
+
+def test_thresholds_see_rare_indicators_and_narrow_crowds(spark):
+    size, chance = 200_000, np.random.default_rng(0)
+    rare = np.arange(size)[:, None] == 9999 * np.arange(20)
+    crowd = np.where(np.arange(size) % 20, 1000 + chance.random(size), chance.lognormal(0, 9, size))
+    train = Examples(np.c_[rare, crowd], rare[:, 13]).training_set(spark)
+    candidates = quantile_candidates(train, 32)
+    assert np.bincount(candidates.feature[1:])[:20].tolist() == [1] * 20
+    bins = np.searchsorted(candidates.threshold[candidates.feature == 20], crowd)
+    assert np.bincount(bins).max() < 2 * size / 32
+    assert DecisionTree(depth=1).fit(train).feature[0] == 13
+
+
+def newton_tree(features, residuals, curvatures, depth):
+    steps = np.full(len(residuals), residuals.sum() / curvatures.sum())
+    divisions = [column > value for column in features.T for value in np.unique(column)[:-1]]
+    if depth and divisions:
+        right = min(divisions, key=lambda d: sum(residuals[s].var() * s.sum() for s in (d, ~d)))
+        for side in (right, ~right):
+            steps[side] = newton_tree(features[side], residuals[side], curvatures[side], depth - 1)
+    return steps
+
+
+def test_gradient_boosting_equals_the_textbook_loop(spark, monkeypatch):
+    monkeypatch.setattr(gradient, "_PENDING_LEVELS", 8)
+    shapes = [(1, 2, 0.05), (10, 2, 0.05), (1, 2, 1.0), (6, 3, 0.5)]
+    models = [GradientBoosting(*shape, subsample=1) for shape in shapes]
+    scores = score_matrix(models, COARSE.training_set(spark), COARSE.rows(spark))
+    for (rounds, depth, rate), found in zip(shapes, scores.T):
+        chance = np.full(len(COARSE.labels), COARSE.labels.mean())
+        for _ in range(rounds):
+            residuals, curvatures = COARSE.labels - chance, chance * (1 - chance)
+            step = newton_tree(COARSE.features, residuals, curvatures, depth)
+            chance = 1 / (1 + (1 / chance - 1) * np.exp(-rate * step))
+        np.testing.assert_allclose(found, chance, atol=1e-7)
+    assert np.abs(scores[:, 0] - COARSE.labels.mean()).max() < 0.05 < np.ptp(scores[:, 2])
+
+
+def test_subsamples_do_not_depend_on_batch_sizes(spark):
+    train, test = DATA.training_set(spark), UNSEEN.rows(spark)
+    models = [GradientBoosting(3, 2), GradientBoosting(3, 2, seed=1)]
+    usual = score_matrix(models, train, test)
+    with settings(spark, {ARROW_ROWS: "70"}):
+        np.testing.assert_array_equal(score_matrix(models, train, test), usual)
+    assert not np.array_equal(*usual.T)
