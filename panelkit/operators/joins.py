@@ -43,6 +43,11 @@ def _bytes(value: Column, kind: DataType) -> Column:
         return F.lit(width)
     if isinstance(kind, ArrayType) and (width := _fixed_bytes(kind.elementType)):
         return 8 + F.array_size(value) * width
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: zero_if_null(_bytes(element, kind.elementType)))
+        return F.aggregate(sizes, F.lit(8).cast("long"), lambda total, size: total + size)
+    if isinstance(kind, StructType):
+        return 8 + row_total(_bytes(value[field.name], field.dataType) for field in kind)
     flat = value if isinstance(kind, StringType | BinaryType) else F.to_json(value)
     return 8 + F.octet_length(flat)
 

@@ -1,27 +1,32 @@
 """Point-in-polygon as an equi-join on grid cells.
 
-A shape is listed under each cell that its bounding box touches, with only the edges that matter
-there. A point has one cell, so it meets a shape at most once and nothing needs deduplicating.
-Shapes far larger than the rest go on coarser grids, which keeps the number of cells per shape
-bounded however unequal the shapes are.
+A cell lists the shapes whose bounding boxes touch it, each with only the edges that matter there.
+A cell crowded with small shapes is divided, again and again, so a dense city costs a point no more
+than open country. A point lies in one undivided cell, and one join gives it all its shapes.
 """
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.geometry import bounding_box, covers, upward_edges
+from panelkit.functions.names import as_column
 from panelkit.operators.columns import named
-from panelkit.operators.joins import is_broadcastable, lookup_join
+from panelkit.operators.joins import fits_broadcast, lookup_join
 from panelkit.operators.reshape import union_all
 from panelkit.storage import materialize
 
-# Each grid's cells are this many times wider than the previous grid's, and a shape goes on the
-# finest grid where it spans no more cells than this.
-_COARSENING = 8
+# A cell with more shapes than this that are smaller than itself is divided.
+CROWDED = 32
+
+# A divided cell has this many parts along each axis, and the largest shape spans this many cells.
+_DIVISION = 4
+_WIDEST_SPAN = 16
+# Shapes that lie on top of each other never come apart.
+_MAX_DEPTH = 12
 _CELL = ["_cell_x", "_cell_y"]
-_BOX = ["_min_x", "_min_y", "_max_x", "_max_y"]
 
 
 class ShapeIndex:
@@ -30,75 +35,95 @@ class ShapeIndex:
     def __init__(self, shapes: DataFrame, rings: str = "rings", cell_size: float | None = None):
         """Index ``shapes``; all its columns but ``rings`` are attached to the points inside.
 
-        By default a cell is about twice as wide as the smaller shapes.
+        By default an undivided cell is about twice as wide as the smaller shapes.
         """
-        self.attributes = [name for name in shapes.columns if name != rings]
-        box = {f"_{name}": bound for name, bound in bounding_box(rings).items()}
-        boxed = shapes.select(*self.attributes, *named(box), upward_edges(rings).alias("_edges"))
-        extent = F.greatest(F.col("_max_x") - F.col("_min_x"), F.col("_max_y") - F.col("_min_y"))
-        if cell_size is None:
-            small_extent = F.percentile_approx(F.when(extent > 0, extent), 0.1)
-            cell_size = boxed.agg(1.5 * small_extent).first()[0]
+        attributes = F.struct(*(as_column(name) for name in shapes.columns if name != rings))
+        details = bounding_box(rings) | {"edges": upward_edges(rings), "attributes": attributes}
+        listed = shapes.select(*named(details))
+        extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
+        usual = cell_size or 1.5 * F.percentile_approx(F.when(extent > 0, extent), 0.1)
+        size = listed.agg(F.greatest(F.lit(usual), F.max(extent) / _WIDEST_SPAN)).first()[0]
         # Dividing by a power of two is exact, so a point and a corner at one place share a cell.
-        self._finest = 2.0 ** math.ceil(math.log2(cell_size or 1.0))
-
-        level = F.greatest(F.ceil(F.log(float(_COARSENING), extent / self._finest)) - 1, F.lit(0))
-        self._cells = materialize(self._list_under_cells(boxed.withColumn("_level", level)))
-        measured = self._cells.agg(F.collect_set("_level"), is_broadcastable(self._cells)).first()
-        self._levels, self._small = sorted(measured[0]) or [0], measured[1]
+        self._size = 2.0 ** math.ceil(math.log2(size or 1.0))
+
+        self._divided: list[tuple[DataFrame, bool]] = []
+        undivided = []
+        for depth in count():
+            size = self._size / _DIVISION**depth
+            listed = materialize(_list_under_cells(listed, size).withColumn("_depth", F.lit(depth)))
+            counts = listed.where(extent < size).groupBy(*_CELL).count()
+            crowded = counts.where(F.col("count") > CROWDED).select(*_CELL)
+            if depth == _MAX_DEPTH or crowded.isEmpty():
+                break
+            crowded = materialize(crowded)
+            small = fits_broadcast(crowded)
+            self._divided.append((crowded.withColumn("_deeper", F.lit(depth + 1)), small))
+            undivided.append(lookup_join(listed, crowded, _CELL, "left_anti", small=small))
+            listed = lookup_join(listed, crowded, _CELL, "left_semi", small=small)
+
+        cells = union_all([*undivided, listed]).groupBy("_depth", *_CELL)
+        self._cells = materialize(cells.agg(F.collect_list(F.struct(*details)).alias("_shapes")))
+        self._small = fits_broadcast(self._cells)
+
+    def match(self, points: DataFrame, x: str, y: str, output: str) -> DataFrame:
+        """Add an array with the attributes of each shape that contains or touches the point."""
+        found = _containing(x, y).alias(output)
+        return self.candidates(points, x, y).select(*map(as_column, points.columns), found)
 
     def locate(self, points: DataFrame, x: str, y: str, keep_outside: bool = False) -> DataFrame:
         """One row per point and shape that contains or touches it.
 
         With ``keep_outside``, a point in no shape keeps one row with null attributes.
         """
-        finest, *coarser = self._levels
-        first = self._join(points, x, y, finest, "left" if keep_outside else "inner")
-        for level in coarser if keep_outside else ():
-            unplaced = first.withColumnRenamed("_level", "_found")
-            first = self._join(unplaced, x, y, level, "left_anti", F.col("_found").isNull())
-        others = (self._join(points, x, y, level, "inner") for level in coarser)
-        return union_all([first, *others]).drop("_level", "_found")
-
-    def _join(
-        self, points: DataFrame, x: str, y: str, level: int, how: str, only: Column | None = None
-    ) -> DataFrame:
-        size = self._finest * _COARSENING**level
-        inside = (
-            F.col(x).between(F.col("_min_x"), F.col("_max_x"))
-            & F.col(y).between(F.col("_min_y"), F.col("_max_y"))
-            & covers("_edges", x, y)
-        )
-        cell = {"_cell_x": _cell(F.col(x), size), "_cell_y": _cell(F.col(y), size)}
-        joined = lookup_join(
-            points.withColumns(cell),
-            self._cells.where(F.col("_level") == level),
-            _CELL,
-            how,
-            condition=inside if only is None else only & inside,
-            small=self._small,
-        )
-        return joined.drop(*_CELL, *_BOX, "_edges")
+        found = (F.inline_outer if keep_outside else F.inline)(_containing(x, y))
+        return self.candidates(points, x, y).select(*map(as_column, points.columns), found)
+
+    def candidates(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """Each point with the ``_shapes`` that its cell lists."""
 
-    def _list_under_cells(self, shapes: DataFrame) -> DataFrame:
-        size = F.col("_size")
+        def cell(size: Column | float) -> dict[str, Column]:
+            return {"_cell_x": _cell(as_column(x), size), "_cell_y": _cell(as_column(y), size)}
 
-        def cells(axis: str) -> Column:
-            first, last = (_cell(F.col(f"_{end}_{axis}"), size) for end in ("min", "max"))
-            return F.explode(F.sequence(first, last))
+        points = points.withColumn("_depth", F.lit(0))
+        for depth, (divided, small) in enumerate(self._divided):
+            placed = points.withColumns(cell(self._size / _DIVISION**depth))
+            points = lookup_join(placed, divided, _CELL, small=small)
+            points = points.withColumn("_depth", F.coalesce("_deeper", "_depth")).drop("_deeper")
+        placed = points.withColumns(cell(self._size / F.pow(F.lit(_DIVISION), "_depth")))
+        return lookup_join(placed, self._cells, ["_depth", *_CELL], small=self._small)
 
-        def ray_can_meet(edge: Column) -> Column:
-            in_row = F.col("_cell_y").between(_cell(edge["y1"], size), _cell(edge["y2"], size))
-            return in_row & (_cell(F.greatest(edge["x1"], edge["x2"]), size) >= F.col("_cell_x"))
 
+def _containing(x: str, y: str) -> Column:
+    def contains(shape: Column) -> Column:
         return (
-            shapes.withColumn("_size", self._finest * F.pow(F.lit(_COARSENING), "_level"))
-            .withColumn("_cell_y", cells("y"))
-            .withColumn("_cell_x", cells("x"))
-            .withColumn("_edges", F.filter("_edges", ray_can_meet))
-            .drop("_size")
+            as_column(x).between(shape["min_x"], shape["max_x"])
+            & as_column(y).between(shape["min_y"], shape["max_y"])
+            & covers(shape["edges"], x, y)
         )
 
+    return F.coalesce(F.filter("_shapes", contains)["attributes"], F.array())
+
+
+def _list_under_cells(shapes: DataFrame, size: float) -> DataFrame:
+    """A row per shape and cell; for shapes that are under a larger cell already, within that."""
+
+    def cells(axis: str) -> Column:
+        first, last = (_cell(F.col(f"{end}_{axis}"), size) for end in ("min", "max"))
+        if f"_cell_{axis}" in shapes.columns:
+            start = F.col(f"_cell_{axis}") * _DIVISION
+            first, last = F.greatest(first, start), F.least(last, start + _DIVISION - 1)
+        return F.explode(F.sequence(first, last))
+
+    def ray_can_meet(edge: Column) -> Column:
+        in_row = F.col("_cell_y").between(_cell(edge["y1"], size), _cell(edge["y2"], size))
+        return in_row & (_cell(F.greatest(edge["x1"], edge["x2"]), size) >= F.col("_cell_x"))
+
+    return (
+        shapes.withColumn("_cell_y", cells("y"))
+        .withColumn("_cell_x", cells("x"))
+        .withColumn("edges", F.filter("edges", ray_can_meet))
+    )
+
 
 def _cell(coordinate: Column, size: Column | float) -> Column:
     return F.floor(coordinate / size)

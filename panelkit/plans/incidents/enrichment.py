@@ -1,6 +1,6 @@
 """Placing incidents in census block groups, and describing them by who lives there."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.cleaning import negative_to_null
@@ -12,7 +12,7 @@ from panelkit.operators.filters import drop_missing
 from panelkit.operators.quantiles import column_quantiles, estimate_quantiles
 from panelkit.operators.reshape import stacked
 from panelkit.operators.spatial import ShapeIndex
-from panelkit.plans.incidents.feed import REPORT_COLUMNS, add_point, dated, load_reports
+from panelkit.plans.incidents.feed import add_point, dated, load_reports
 from panelkit.session import across_cores
 from panelkit.sources.catalog import load
 from panelkit.sources.outputs import Outputs
@@ -34,6 +34,10 @@ RESIDENT_GROUPS = ("white_alone", "black_alone", "asian_alone", "hispanic_latino
 
 POINT = ("longitude", "latitude")
 
+# The kinds of offense whose surroundings the study describes.
+DESCRIPTION_PATTERNS = ("BATTERY", "HOMICIDE")
+PRIMARY_TYPES = ("SEX OFFENSE", "DECEPTIVE PRACTICE")
+
 
 def outlines(shapes: DataFrame) -> DataFrame:
     """The ``rings`` of each block group under its id ``bgid``."""
@@ -60,7 +64,7 @@ class BlockGroups:
     """Block group shapes with their demographics, indexed once so that incidents join only once."""
 
     def __init__(self, shapes: DataFrame, census: DataFrame):
-        residents = block_group_demographics(census).withColumn("_described", F.lit(True))
+        residents = block_group_demographics(census).withColumn("described", F.lit(True))
         self._index = ShapeIndex(outlines(shapes).join(residents, "bgid", "left"))
 
     @classmethod
@@ -69,36 +73,48 @@ class BlockGroups:
         shapes = load(spark, data_dir, "block_group_shapes")
         return cls(shapes, load(spark, data_dir, "block_group_census"))
 
+    def place(self, reports: DataFrame) -> DataFrame:
+        """Add ``block_groups``, all that contain a report's ``POINT``, with their demographics."""
+        return self._index.match(reports, *POINT, "block_groups")
+
     def enrich(self, reports: DataFrame) -> DataFrame:
-        """Replace each report's ``POINT`` by ``bgid`` and the ``MEASURES`` of its block group.
-
-        A report on a border gives a row for each side, and one that cannot be placed gives none.
-        """
-        located = self._index.locate(reports, *POINT)
-        return located.where("_described").drop(*POINT, "_described")
-
-    def audit(self, reports: DataFrame) -> DataFrame:
-        """Per ``community`` and ``outcome``, the reports that go in and the rows that come out."""
-        place = [F.coalesce("community", F.lit("(none)")).alias("community"), *POINT]
-        places = reports.groupBy(*place).agg(F.count("*").alias("incident_rows"))
-        matches = (
-            self._index.locate(places, *POINT, keep_outside=True)
-            .groupBy(*places.columns)
-            .agg(F.count("bgid").alias("shapes"), F.count("_described").alias("described"))
-        )
-        outcome = (
-            F.when(F.col("longitude").isNull(), "no_point")
-            .when(F.col("shapes") == 0, "no_shape")
-            .when(F.col("described") == 0, "no_demographics")
-            .otherwise("enriched")
-        )
-        output_rows = F.col("incident_rows") * F.col("described")
-        judged = matches.withColumns({"outcome": outcome, "output_rows": output_rows})
-        return group_sum(judged, ["community", "outcome"], ["incident_rows", "output_rows"])
+        """The ``enriched_reports`` of reports that are not placed yet."""
+        return enriched_reports(self.place(reports))
+
+
+def enriched_reports(placed: DataFrame) -> DataFrame:
+    """Replace each placed report's ``POINT`` by ``bgid`` and the ``MEASURES`` of its block group.
+
+    A report on a border gives a row for each side, and one that cannot be placed gives none.
+    """
+    rows = placed.select(*placed.drop(*POINT, "block_groups").columns, F.inline(_described()))
+    return rows.drop("described")
+
+
+def audit_losses(placed: DataFrame) -> DataFrame:
+    """Per ``community`` and ``outcome``, the reports that go in and the rows that come out."""
+    outcome = (
+        F.when(F.col("longitude").isNull(), "no_point")
+        .when(F.size("block_groups") == 0, "no_shape")
+        .when(F.size(_described()) == 0, "no_demographics")
+        .otherwise("enriched")
+    )
+    community = F.coalesce("community", F.lit("(none)"))
+    return placed.groupBy(community.alias("community"), outcome.alias("outcome")).agg(
+        F.count("*").alias("incident_rows"), F.sum(F.size(_described())).alias("output_rows")
+    )
+
+
+def offense_mix(enriched: DataFrame) -> DataFrame:
+    """The share and rank of each offense type among the reports of each block group."""
+    mix = conditional_distribution(enriched, ["bgid"], "primary_type", "incident_rows")
+    return mix.withColumnRenamed("category_rank", "type_rank")
 
 
 def typical_block_groups(
-    enriched: DataFrame, description_patterns: tuple[str, ...], primary_types: tuple[str, ...]
+    enriched: DataFrame,
+    description_patterns: tuple[str, ...] = DESCRIPTION_PATTERNS,
+    primary_types: tuple[str, ...] = PRIMARY_TYPES,
 ) -> DataFrame:
     """The exact yearly median of each measure over the incidents of each ``selection``.
 
@@ -140,22 +156,22 @@ def incident_enrichment(
 
     Writes how many reports were kept, and how many were lost for each reason.
     """
-    block_groups, reports = BlockGroups.load(spark, data_dir), load_reports(spark, data_dir)
-    outcomes = group_sum(block_groups.audit(reports), ["outcome"], ["incident_rows", "output_rows"])
+    placed = materialize(BlockGroups.load(spark, data_dir).place(load_reports(spark, data_dir)))
+    outcomes = group_sum(audit_losses(placed), ["outcome"], ["incident_rows", "output_rows"])
     Outputs(spark, output_dir).write("enrichment_outcomes", outcomes)
-    return block_groups.enrich(reports).select(*REPORT_COLUMNS, "bgid", *MEASURES)
+    return enriched_reports(placed)
 
 
 def enrichment_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that enrichment keeps or loses in each neighbourhood, and why."""
-    return BlockGroups.load(spark, data_dir).audit(load_reports(spark, data_dir))
+    return audit_losses(BlockGroups.load(spark, data_dir).place(load_reports(spark, data_dir)))
 
 
 def offense_demographic_medians(
     spark: SparkSession,
     data_dir: str,
-    description_patterns: tuple[str, ...] = ("BATTERY", "HOMICIDE"),
-    primary_types: tuple[str, ...] = ("SEX OFFENSE", "DECEPTIVE PRACTICE"),
+    description_patterns: tuple[str, ...] = DESCRIPTION_PATTERNS,
+    primary_types: tuple[str, ...] = PRIMARY_TYPES,
 ) -> DataFrame:
     """The typical block group in which chosen kinds of offense are reported, per year."""
     return typical_block_groups(_enriched(spark, data_dir), description_patterns, primary_types)
@@ -163,9 +179,7 @@ def offense_demographic_medians(
 
 def offense_mix_by_block_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each offense type is for a report from a given block group."""
-    enriched = _enriched(spark, data_dir)
-    mix = conditional_distribution(enriched, ["bgid"], "primary_type", "incident_rows")
-    return mix.withColumnRenamed("category_rank", "type_rank")
+    return offense_mix(_enriched(spark, data_dir))
 
 
 def approx_offense_medians(
@@ -183,6 +197,10 @@ def approx_offense_medians(
     )
 
 
+def _described() -> Column:
+    return F.filter("block_groups", lambda block_group: block_group["described"])
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched incidents of the study years, without the join for neighbourhood names."""
     incidents = add_point(dated(load(spark, data_dir, "incidents")))

@@ -3,8 +3,9 @@ from fractions import Fraction
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelkit.operators.spatial import ShapeIndex
+from panelkit.operators.spatial import CROWDED, ShapeIndex
 from tests.support import assert_rows, plan_of
 
 SHAPES = "name string, rings array<array<struct<x: double, y: double>>>"
@@ -70,6 +71,20 @@ def test_shapes_of_wildly_different_sizes(any_size, spark):
     check_against_definition(spark, shapes, points)
 
 
+def test_a_dense_knot_among_large_shapes_gives_each_point_few_candidates(any_size, spark):
+    large = [(f"L{x},{y}", [square(64 * x, 64 * y, 64)]) for x in range(40) for y in range(40)]
+    tiny = [(f"T{x},{y}", [square(x / 8, y / 8, 1 / 8)]) for x in range(50) for y in range(50)]
+    index = ShapeIndex(spark.createDataFrame(large + tiny, SHAPES), cell_size=128)
+    points = spark.range(2500).selectExpr("(id % 50 + 0.5d) / 8 x", "(id div 50 + 0.5d) / 8 y")
+
+    most = index.candidates(points, "x", "y").agg(F.max(F.size("_shapes"))).first()[0]
+    assert most <= CROWDED + 4
+    located = index.locate(points, "x", "y")
+    assert plan_of(located).count("Range (0, 2500") == 1
+    own = [(x, y, f"T{int(8 * x)},{int(8 * y)}") for x, y in points.collect()]
+    assert_rows(located, [*own, *((x, y, "L0,0") for x, y, _ in own)])
+
+
 def test_without_shapes_every_point_is_outside(spark):
     check_against_definition(spark, {}, [(1.0, 2.0)])
 
