@@ -24,10 +24,6 @@ SESSION_SETTINGS = {
     # No group given to Python takes this long, so a silent worker is stuck; its task is retried.
     "spark.python.worker.idleTimeoutSeconds": "900",
     "spark.python.worker.killOnIdleTimeout": "true",
-    # Stream state grows with the feed, so it belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 T = TypeVar("T")

@@ -1,31 +1,48 @@
 """A Parquet table that is updated partition by partition, without ever rewriting a file in use.
 
-Each update writes the partitions that it changes under a folder named by its version. The table is
-the newest finished copy of each partition. An update that dies midway is therefore invisible, and
-one that is repeated is skipped.
+Each update writes a run of rows for each partition that it changes, under a folder named by its
+version. A run takes the place of the partition's runs since some earlier version, by default of
+all. An update that dies midway is therefore invisible, and one that is repeated is skipped.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelkit.storage import current_revision, list_names, materialize, publish
+from panelkit.storage import current_revision, list_names, materialize, publish, size_of
 
 MAX_PARTITIONS = 10_000
 
 _PART = "part"
+_SINCE = "_since_"
+_RUNS_PER_MERGE = 4
 
 
 class VersionedTable:
-    """A stored table with one writer, partitioned by a non-null whole-number expression."""
+    """A stored table with one writer, partitioned by a non-null whole-number expression.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column):
+    An ``incremental`` table appends the changes of an update as new runs. It merges runs only once
+    several of similar size have gathered, so a row is rewritten a logarithmic number of times.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition: Column,
+        incremental: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._partition = partition.cast("int")
-        self._finished: dict[int, dict[int, str]] = {}
+        self._incremental = incremental
+        self._finished: dict[int, list[tuple[int, int, str]]] = {}
 
     def next_version(self) -> int:
         """The number after that of the newest finished update."""
@@ -33,7 +50,7 @@ class VersionedTable:
 
     def partitions(self) -> list[int]:
         """The partitions that hold rows, in ascending order."""
-        return sorted(self._newest(as_of=None))
+        return sorted(self._runs())
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong to; more than ``MAX_PARTITIONS`` raise."""
@@ -44,15 +61,14 @@ class VersionedTable:
 
     def changed_by(self, version: int) -> list[int]:
         """The partitions that a finished update wrote."""
-        return list(self._versions().get(version, {}))
+        return [part for part, _, _ in self._versions().get(version, [])]
 
     def read(
         self, partitions: Collection[int] | None = None, as_of: int | None = None
     ) -> DataFrame:
         """The table, or some of its partitions, as it is now or was after the update ``as_of``."""
-        newest = self._newest(as_of)
-        folders = [newest[part] for part in newest if partitions is None or part in partitions]
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        runs = self._runs(as_of)
+        return self._read([runs[part] for part in (runs if partitions is None else partitions)])
 
     def update(
         self,
@@ -60,18 +76,27 @@ class VersionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(stored rows, changes)``.
+        """Write ``combine(the rows of the runs that are replaced, changes)``.
 
-        ``combine`` must leave each of them at least one row. Nothing happens if ``version`` has
+        ``combine`` must leave each partition at least one row. Nothing happens if ``version`` has
         been applied already.
         """
-        # Even a replayed batch must be computed: that is what commits a stateful stream's state.
-        changes = materialize(changes)
         if version in self._versions():
             return
-        merged = combine(self.read(self.partitions_of(changes)), changes)
+        due = {part: self._due(runs) for part, runs in self._runs().items()}
+        replaced = {}
+        if any(due.values()):
+            changes = materialize(changes)
+            replaced = {part: due[part] for part in self.partitions_of(changes) if due.get(part)}
+        if replaced:
+            changes = combine(self._read(replaced.values()), changes)
+        name = self._partition.cast("string")
+        if self._incremental:
+            firsts = chain(*((part, min(runs)) for part, runs in replaced.items()))
+            since = F.create_map(*map(F.lit, firsts))[self._partition] if replaced else F.lit(None)
+            name = F.concat(name, F.lit(_SINCE), F.coalesce(since, F.lit(version)))
         # Rebalancing gives few files to small partitions and splits large ones over many tasks.
-        laid_out = merged.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        laid_out = changes.withColumn(_PART, name).hint("rebalance", _PART)
         writer = laid_out.write.format("parquet").partitionBy(_PART)
         publish(self.spark, writer, f"{self.path}/{version}")
 
@@ -85,27 +110,44 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the table nor a replay of its last update needs, for clean-up."""
-        needed = {*self._newest(None).values(), *self._newest(self.next_version() - 2).values()}
-        written = {folder for folders in self._versions().values() for folder in folders.values()}
-        return sorted(written - needed)
+        states = self._runs(), self._runs(self.next_version() - 2)
+        needed = {folder for state in states for runs in state.values() for folder in runs.values()}
+        return sorted({run[-1] for runs in self._versions().values() for run in runs} - needed)
+
+    def _read(self, runs: Collection[dict[int, str]]) -> DataFrame:
+        folders = [folder for own in runs for folder in own.values()]
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _versions(self) -> dict[int, dict[int, str]]:
-        """The folder of each partition of each finished update; those never change once found."""
+    def _due(self, runs: dict[int, str]) -> dict[int, str]:
+        """The runs of a partition that its next update replaces."""
+        if not self._incremental:
+            return runs
+        similar, total = {}, 0
+        for version in sorted(runs, reverse=True) if len(runs) >= _RUNS_PER_MERGE else ():
+            size = size_of(self.spark, runs[version])
+            if similar and size > 2 * total:
+                break
+            similar[version], total = runs[version], total + size
+        return similar if len(similar) >= _RUNS_PER_MERGE else {}
+
+    def _versions(self) -> dict[int, list[tuple[int, int, str]]]:
+        """The partition, first replaced version and folder of each run of each finished update."""
         names = filter(str.isdigit, list_names(self.spark, self.path))
         for version in set(map(int, names)) - set(self._finished):
             if folder := current_revision(self.spark, f"{self.path}/{version}"):
-                self._finished[version] = {
-                    int(name.removeprefix(f"{_PART}=")): f"{folder}/{name}"
-                    for name in list_names(self.spark, folder)
-                    if name.startswith(f"{_PART}=")
-                }
+                runs = []
+                for name in list_names(self.spark, folder):
+                    if name.startswith(f"{_PART}="):
+                        part, _, since = name.removeprefix(f"{_PART}=").partition(_SINCE)
+                        runs.append((int(part), int(since or 0), f"{folder}/{name}"))
+                self._finished[version] = runs
         return self._finished
 
-    def _newest(self, as_of: int | None) -> dict[int, str]:
-        """The folder that holds each partition."""
-        return {
-            part: folder
-            for version, folders in sorted(self._versions().items())
-            if as_of is None or version <= as_of
-            for part, folder in folders.items()
-        }
+    def _runs(self, as_of: int | None = None) -> dict[int, dict[int, str]]:
+        """The folders that make up each partition, by version."""
+        runs = defaultdict(dict)
+        for version, written in sorted(self._versions().items()):
+            for part, since, folder in written if as_of is None or version <= as_of else ():
+                runs[part] = {v: kept for v, kept in runs[part].items() if v < since}
+                runs[part][version] = folder
+        return runs

@@ -1,22 +1,25 @@
 """Live tables of the incident feed, which brings revisions, repeats and late rows.
 
-A batch's number is the version that it gives each table, so replaying a batch changes nothing.
+Each batch is first reduced to what is news, and only that is appended and counted. So a batch costs
+what it holds, and a repeated row writes nothing. A batch's number is the version that it gives each
+table, and news is judged against the version before, so replaying a batch changes nothing.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.dates import week_ending
 from panelkit.operators.aggregates import group_count, group_sum
 from panelkit.operators.filters import drop_missing
+from panelkit.operators.joins import is_broadcastable, lookup_join
 from panelkit.operators.ranking import top_rows
+from panelkit.operators.reshape import stacked
 from panelkit.plans.incidents.enrichment import BlockGroups
 from panelkit.plans.incidents.feed import add_community, ingest
 from panelkit.sources.versioned import VersionedTable
-from panelkit.storage import current_revision, list_names, publish_parquet
+from panelkit.storage import current_revision, list_names, materialize, publish_parquet
 from panelkit.streaming.feed import run_stream
 
 # Ids rise with time and revisions concern recent reports, so a batch touches few ranges of ids.
@@ -24,6 +27,9 @@ from panelkit.streaming.feed import run_stream
 IDS_PER_PARTITION = 5_000_000
 _PARTITIONS = 1024
 
+_ID = "incident_id"
+_COUNT = "incident_count"
+
 
 def keep_current_incidents(
     feed: DataFrame,
@@ -32,13 +38,13 @@ def keep_current_incidents(
     ids_per_partition: int = IDS_PER_PARTITION,
 ) -> DataFrame:
     """The latest version of every incident. A late, older version never replaces a newer one."""
-    current = _latest_versions_table(feed, f"{folder}/incidents", ids_per_partition)
+    versions = _Versions(feed, f"{folder}/incidents", ids_per_partition)
 
     def merge(batch: DataFrame, number: int) -> None:
-        current.update(number, batch, _latest_versions)
+        versions.append(number, versions.news(number, batch))
 
     run_stream(feed.writeStream.foreachBatch(merge), folder, every)
-    return current.read()
+    return _latest(versions.table.read()).drop("revises")
 
 
 def keep_enriched_incidents(
@@ -67,25 +73,21 @@ def keep_enriched_incidents(
 
 
 def keep_weekly_counts(feed: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """The number of distinct described incidents per closing Monday and offense type.
-
-    Spark's state store remembers every counted id, so a large feed needs its RocksDB provider,
-    which ``build_session`` selects.
-    """
+    """The number of distinct described incidents per closing Monday and offense type."""
     keys = ["week_ending", "primary_type"]
     described = drop_missing(feed, ["incident_date", "primary_type", "description"])
-    sightings = described.select(
-        week_ending("incident_date").alias("week_ending"), "primary_type", "incident_id"
-    )
-    # Stream deduplication has no partial step, so a flood of copies is thinned before the shuffle.
-    first_sightings = sightings.mapInArrow(_without_copies, sightings.schema).dropDuplicates()
-    changed = group_count(first_sightings, keys, name="incident_count")
-    counts = VersionedTable(feed.sparkSession, f"{folder}/counts", changed.schema, F.year(keys[0]))
-
-    def store(batch: DataFrame, number: int) -> None:
-        counts.upsert(number, batch, keys)
-
-    run_stream(changed.writeStream.outputMode("update").foreachBatch(store), folder, every)
+    sightings = described.select(week_ending("incident_date").alias(keys[0]), keys[1], _ID)
+    seen = _IncidentLog(sightings, f"{folder}/sightings", IDS_PER_PARTITION)
+    schema = f"week_ending date, primary_type string, {_COUNT} long"
+    counts = VersionedTable(feed.sparkSession, f"{folder}/counts", schema, F.year(keys[0]))
+
+    def count_new(batch: DataFrame, number: int) -> None:
+        batch = materialize(batch.distinct())
+        new = materialize(batch.join(seen.before(number, batch), batch.columns, "left_anti"))
+        seen.table.update(number, new, lambda stored, added: stored.unionByName(added))
+        _add_counts(counts, number, group_count(new, keys, name=_COUNT), keys)
+
+    run_stream(sightings.writeStream.foreachBatch(count_new), folder, every)
     return counts.read()
 
 
@@ -98,42 +100,78 @@ def keep_area_yearly_counts(
 ) -> DataFrame:
     """The number of incidents per neighbourhood and year, each counted where its latest version is.
 
-    After each batch, the id ranges that it touched are counted as they are and, negatively, as they
-    were. Adding both to the stored counts moves revised incidents without recounting the rest.
+    A new version adds one where it lies, and takes one from where the version before it lay.
     """
     countable = F.when(F.col("description").isNotNull(), F.year("incident_date"))
-    placements = feed.select(
-        "incident_id", "updated_on", "community_area", countable.alias("incident_year")
-    )
-    current = _latest_versions_table(placements, f"{folder}/placements", ids_per_partition)
-    schema = "community string, incident_year int, incident_count long"
+    placements = feed.select(_ID, "updated_on", "community_area", countable.alias("incident_year"))
+    versions = _Versions(placements, f"{folder}/placements", ids_per_partition)
+    schema = f"community string, incident_year int, {_COUNT} long"
     counts = VersionedTable(feed.sparkSession, f"{folder}/counts", schema, F.col("incident_year"))
-
-    def total(rows: DataFrame) -> DataFrame:
-        return group_sum(rows, ["community", "incident_year"], ["incident_count"])
+    place, keys = ["community_area", "incident_year"], ["community", "incident_year"]
+    moves = [
+        {name: F.col(name) for name in place} | {_COUNT: 1},
+        {name: F.col("previous")[name] for name in place} | {_COUNT: -1},
+    ]
 
     def recount(batch: DataFrame, number: int) -> None:
-        current.update(number, batch, _latest_versions)
-        touched = current.changed_by(number)
-        now = current.read(touched, as_of=number).withColumn("incident_count", F.lit(1))
-        before = current.read(touched, as_of=number - 1).withColumn("incident_count", F.lit(-1))
-        moves = total(add_community(now.unionByName(before), areas))
-        counts.update(number, moves, lambda stored, moved: total(stored.unionByName(moved)))
+        news = materialize(versions.news(number, batch, place))
+        versions.append(number, news)
+        moved = add_community(news.select(stacked(moves)), areas)
+        _add_counts(counts, number, group_sum(moved, keys, [_COUNT]), keys)
 
     run_stream(placements.writeStream.foreachBatch(recount), folder, every)
-    return counts.read().where(F.col("incident_count") > 0)
+    return counts.read().where(F.col(_COUNT) > 0)
+
+
+class _IncidentLog:
+    """A table that only grows, of rows about incidents, partitioned by ranges of their ids."""
+
+    def __init__(self, like: DataFrame, path: str, ids_per_partition: int):
+        self._range = F.expr(f"pmod({_ID} div {ids_per_partition:d}, {_PARTITIONS})")
+        spark = like.sparkSession
+        self.table = VersionedTable(spark, path, like.schema, self._range, incremental=True)
+
+    def before(self, number: int, batch: DataFrame) -> DataFrame:
+        """What was stored about the incidents of a batch before it. Only their ranges are read."""
+        if not self.table.partitions():
+            return self.table.read()
+        ids = batch.select(_ID)
+        ranges, low, high, small = ids.agg(
+            F.collect_set(self._range), F.min(_ID), F.max(_ID), is_broadcastable(ids)
+        ).first()
+        stored = self.table.read(ranges, as_of=number - 1).where(F.col(_ID).between(low, high))
+        return lookup_join(stored, ids, [_ID], "left_semi", small=small)
+
+
+class _Versions(_IncidentLog):
+    """The versions that were news when they came; ``revises`` marks all but the first."""
+
+    def __init__(self, like: DataFrame, path: str, ids_per_partition: int):
+        super().__init__(like.withColumn("revises", F.lit(False)), path, ids_per_partition)
+
+    def news(self, number: int, batch: DataFrame, recalled: Sequence[str] = ()) -> DataFrame:
+        """A batch's rows that are newer than all before, with columns of the ``previous`` one."""
+        delivered = materialize(_newest(batch))
+        stored = _newest(self.before(number, delivered))
+        previous = stored.select(_ID, F.struct("updated_on", *recalled).alias("previous"))
+        newer = F.col("previous").isNull() | (F.col("updated_on") > F.col("previous.updated_on"))
+        return delivered.join(previous, _ID, "left").where(newer)
+
+    def append(self, number: int, news: DataFrame) -> None:
+        rows = news.withColumn("revises", F.col("previous").isNotNull()).drop("previous")
+        self.table.update(number, rows, lambda stored, added: _latest(stored.unionByName(added)))
 
 
-def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+def _newest(versions: DataFrame) -> DataFrame:
+    return top_rows(versions, [F.desc("updated_on")], 1, [_ID]).drop("top_rank")
 
 
-def _latest_versions_table(feed: DataFrame, path: str, ids_per_partition: int) -> VersionedTable:
-    id_range = F.expr(f"pmod(incident_id div {ids_per_partition:d}, {_PARTITIONS})")
-    return VersionedTable(feed.sparkSession, path, feed.schema, id_range)
+def _latest(stored: DataFrame) -> DataFrame:
+    """Stored versions without those that were revised. Only the few revisions are shuffled."""
+    revisions = stored.where("revises").groupBy(_ID).agg(F.max("updated_on").alias("_revised_on"))
+    outdated = F.col("updated_on") < F.col("_revised_on")
+    return lookup_join(stored, revisions, [_ID], "left_anti", condition=outdated)
 
 
-def _latest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    versions = stored.unionByName(delivered)
-    return top_rows(versions, [F.desc("updated_on")], 1, ["incident_id"]).drop("top_rank")
+def _add_counts(counts: VersionedTable, number: int, added: DataFrame, keys: list[str]) -> None:
+    counts.update(number, added, lambda old, new: group_sum(old.unionByName(new), keys, [_COUNT]))

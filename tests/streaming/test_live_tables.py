@@ -1,5 +1,6 @@
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -80,7 +81,23 @@ def test_the_latest_version_wins_whenever_it_arrives(spark, survive):
 
 def test_weekly_counts_ignore_repeats_but_not_late_rows(survive):
     weeks = {date(2018, 7, 2): 4, date(2017, 7, 3): 1, date(2001, 7, 2): 1}
-    assert_rows(survive(incidents.keep_weekly_counts), [(w, "THEFT", n) for w, n in weeks.items()])
+    counts = survive(incidents.keep_weekly_counts, tables=2)
+    assert_rows(counts, [(week, "THEFT", n) for week, n in weeks.items()])
+
+
+def test_a_batch_writes_only_its_news(spark, deliver, tmp_path):
+    def written(batch):
+        files = tmp_path.glob(f"live/incidents/{batch}/*/*/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    history = [version(number, 1, "1") for number in range(30_000)]
+    revisions = [version(7, day, "2") for day in range(2, 7)]
+    for rows in (history, history[:1], *([revision] for revision in revisions)):
+        feed = deliver(rows)
+    current = incidents.keep_current_incidents(feed, f"{tmp_path}/live")
+    assert [written(batch) for batch in range(7)] == [30_000, 0, 1, 1, 1, 1, 1]
+    assert len(current.inputFiles()) == 2 and current.count() == 30_000
+    assert_rows(current.where("incident_id = 7"), source_table(spark, "incidents", revisions[-1:]))
 
 
 def test_a_revision_takes_back_what_its_incident_had_added(spark, survive):
