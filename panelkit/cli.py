@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from panelkit.plans.jobs import JOBS
 from panelkit.session import build_session
+from panelkit.sources.layout import Layout
 from panelkit.storage import publish_parquet
 from panelkit.streaming.feed import read_feed
 from panelkit.streaming.jobs import STREAMS
@@ -93,6 +94,8 @@ def _parameters(job: Callable[..., DataFrame], pairs: Sequence[str], output: str
         if name not in accepted:
             raise argparse.ArgumentTypeError(f"The job takes no {name}; it takes {list(accepted)}")
         chosen[name] = _value(text, accepted[name].annotation)
+    if "layout" in chosen:
+        chosen["layout"] = Layout(**chosen["layout"])
     return chosen
 
 

@@ -28,8 +28,8 @@ FIT_STATISTICS = ("r_squared", "adj_r_squared", "f_statistic", "residual_se", "a
 STAR_LEVELS = (0.1, 0.05, 0.01)
 
 MAX_TERMS = 1000
+SMALLEST_P = 1e-9
 
-_SMALLEST_P = 1e-9
 _COLLINEAR_BELOW = 1e-11
 _PERFECT_BELOW = 1e-12
 
@@ -50,7 +50,7 @@ def fit_ols(
     """
     cells = _cell_moments(rows if by else with_null_row(rows), [response, *predictors], factors, by)
     schema = StructType([cells.schema[name] for name in by]).add("term", "string").add("n", "long")
-    for name in (*TERM_STATISTICS, *FIT_STATISTICS):
+    for name in (*TERM_STATISTICS, *FIT_STATISTICS, "condition_number"):
         schema.add(name, "double")
     arrow_schema = to_arrow_schema(schema)
 
@@ -121,7 +121,11 @@ def _infer(n: int, mean: np.ndarray, scatter: np.ndarray) -> list[dict] | None:
     freedom = n - terms
     variance = residual / freedom
     deviance = n * (math.log(2 * math.pi * residual / n) + 1)
+    # This triangle has the singular values of the matrix of terms, and is exact where X'X is not.
+    triangle = np.pad(np.linalg.cholesky(correlation).T * spread[1:], (1, 0))
+    triangle[0] = math.sqrt(n) * np.r_[1, mean[1:]]
     fit = {
+        "condition_number": np.linalg.cond(triangle),
         "r_squared": 1 - residual / total,
         "adj_r_squared": 1 - variance * (n - 1) / total,
         "f_statistic": (total - residual) / (terms - 1) / variance,
@@ -139,7 +143,7 @@ def _infer(n: int, mean: np.ndarray, scatter: np.ndarray) -> list[dict] | None:
             "coefficient": estimate,
             "std_error": error,
             "t_value": estimate / error,
-            "p_value": p_value if p_value >= _SMALLEST_P else 0.0,
+            "p_value": p_value if p_value >= SMALLEST_P else 0.0,
             "ci_low": estimate - reach * error,
             "ci_high": estimate + reach * error,
         }

@@ -1,7 +1,6 @@
 """The county study: where polling locations opened and closed, and who lives there."""
 
 ELECTIONS = (2008, 2012, 2016)
-COUNTY_CODE_WIDTH = 8
 
 # The spans between elections, by the name that they carry in columns and results.
 PERIODS = {"08_12": (2008, 2012), "12_16": (2012, 2016), "08_16": (2008, 2016)}

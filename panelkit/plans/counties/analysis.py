@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.ratios import positive_log
 from panelkit.functions.text import last_characters
+from panelkit.models.diagnostics import diagnose_ols
 from panelkit.models.regression import TERM_STATISTICS, fit_ols
 from panelkit.operators.aggregates import group_mean, group_sum
 from panelkit.operators.filters import drop_missing
 from panelkit.operators.profile import correlation_matrix
-from panelkit.operators.reshape import melt, stacked, union_all
+from panelkit.operators.reshape import melt, stacked, union_all, with_null_row
 from panelkit.plans.counties import CONSECUTIVE_PERIODS, ELECTIONS, census, survey
 from panelkit.plans.counties.master import county_master, reporting_counties
 from panelkit.plans.counties.panel import load_panel
@@ -79,6 +80,26 @@ def regional_fits(master: DataFrame) -> DataFrame:
     return fits.select("clean_region", *_FULL_REPORT)
 
 
+def diagnose_fits(master: DataFrame) -> DataFrame:
+    """The diagnostics of the ``national_fits`` and the ``regional_fits``, all in the same passes.
+
+    Within one region, the region factor has a single level and so adds no term.
+    """
+    region, change = F.col("clean_region"), "polling_loc_pct_change_{}".format
+    fits = [
+        {"fit_scope": "national", "fit_name": period, "y": F.col(change(period))}
+        for period in CONSECUTIVE_PERIODS
+    ]
+    fits.append({"fit_scope": "regional", "fit_name": region, "y": F.col(change("12_16"))})
+    counties = with_null_row(reporting_counties(master))
+    rows = counties.select("fips", region, *CHANGE_PREDICTORS, stacked(fits))
+    order = [F.ltrim("fips", F.lit("0")), "fips"]
+    by = ["fit_scope", "fit_name"]
+    return diagnose_ols(
+        materialize(drop_missing(rows, by)), "y", CHANGE_PREDICTORS, order, by, ["clean_region"]
+    )
+
+
 def fixed_effects_fits(panel: DataFrame) -> DataFrame:
     """The ``PANEL_MODELS`` of the number of polling locations, with region and year effects."""
     effects = ["clean_region", "election_year"]
@@ -114,6 +135,14 @@ def regional_ols(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return Outputs(spark, output_dir).deliver("regional_ols", fits, ["clean_region"])
 
 
+def regression_diagnostics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Whether the national and regional regressions have the residuals that their tests assume."""
+    diagnostics = diagnose_fits(county_master(spark, data_dir))
+    return Outputs(spark, output_dir).deliver("regression_diagnostics", diagnostics)
+
+
 def panel_fixed_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from panelkit.plans.counties.panel import listed_counties
 from panelkit.plans.counties.shapes import counties_with_shape, load_shapes
 from panelkit.session import across_cores
 from panelkit.sources.catalog import load
+from panelkit.sources.layout import Layout
 from panelkit.sources.outputs import Outputs
 from panelkit.storage import materialize
 
@@ -39,7 +40,7 @@ LAYERS = {
 def classify_layers(
     master: DataFrame,
     county_list: DataFrame,
-    shapes: DataFrame,
+    with_shape: DataFrame,
     layers: Mapping[str, Sequence[float] | None] = LAYERS,
 ) -> tuple[DataFrame, DataFrame]:
     """The class of each listed county on each layer, and the breaks of each layer for its legend.
@@ -48,7 +49,7 @@ def classify_layers(
     """
     values = master.select("fips", *layers)
     counties = complete_entities(listed_counties(county_list), values, ["fips"])
-    counties = across_cores(materialize(counties.join(counties_with_shape(shapes), "fips", "left")))
+    counties = across_cores(materialize(counties.join(with_shape, "fips", "left")))
     breaks = dict(layers)
     by_quintile = [name for name, fixed in layers.items() if fixed is QUINTILES]
     if by_quintile:
@@ -81,7 +82,7 @@ def county_map_layers(
     classes, breaks = classify_layers(
         county_master(spark, data_dir),
         load(spark, data_dir, "county_list"),
-        load_shapes(spark, data_dir),
+        counties_with_shape(load_shapes(spark, data_dir), Layout.of(spark, data_dir)),
     )
     outputs = Outputs(spark, output_dir)
     outputs.write("map_breaks", breaks)

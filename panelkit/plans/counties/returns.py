@@ -10,8 +10,9 @@ from panelkit.functions.text import numeric_code
 from panelkit.operators.aggregates import group_sum, group_winner
 from panelkit.operators.filters import drop_missing, exclude_values, keep_values
 from panelkit.operators.reshape import pivot_mean
-from panelkit.plans.counties import COUNTY_CODE_WIDTH, ELECTIONS
+from panelkit.plans.counties import ELECTIONS
 from panelkit.sources.catalog import load
+from panelkit.sources.layout import DEFAULT_LAYOUT, Layout
 from panelkit.sources.outputs import Outputs
 
 PARTIES = ("democrat", "independent", "republican")
@@ -20,7 +21,9 @@ PARTIES = ("democrat", "independent", "republican")
 NOT_COUNTIES = ("Statewide writein", "Maine UOCAVA", "District 99", "Federal Precinct")
 
 
-def vote_shares(returns: DataFrame, elections: Sequence[int] = ELECTIONS) -> DataFrame:
+def vote_shares(
+    returns: DataFrame, elections: Sequence[int] = ELECTIONS, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Votes and vote share per county, spelling of its name, election and party.
 
     Minor candidates count as independents, and incomplete lines are dropped. Shares are taken per
@@ -29,7 +32,7 @@ def vote_shares(returns: DataFrame, elections: Sequence[int] = ELECTIONS) -> Dat
     lines = keep_values(returns, "election_year", elections).drop("data_version")
     lines = exclude_values(lines, "county_name", NOT_COUNTIES).withColumns(
         {
-            "fips": numeric_code("fips", COUNTY_CODE_WIDTH),
+            "fips": numeric_code("fips", layout.county_code_width),
             "party": F.coalesce("party", F.lit("independent")),
         }
     )
@@ -52,7 +55,7 @@ def share_breakdown(shares: DataFrame) -> DataFrame:
 
 def load_vote_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``vote_shares`` of the returns in a data folder."""
-    return vote_shares(load(spark, data_dir, "county_returns"))
+    return vote_shares(load(spark, data_dir, "county_returns"), layout=Layout.of(spark, data_dir))
 
 
 def returns_vote_shares(

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.plans.counties import COUNTY_CODE_WIDTH
 from panelkit.session import across_cores
 from panelkit.sources.catalog import load
 from panelkit.sources.geojson import parse_features, polygon_rows, read_feature_collections
+from panelkit.sources.layout import Layout
 from panelkit.sources.outputs import Outputs
 from panelkit.storage import exists, materialize
 
@@ -18,22 +18,22 @@ def load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "county_shapes")
 
 
-def county_features(shapes: DataFrame) -> DataFrame:
+def county_features(shapes: DataFrame, layout: Layout) -> DataFrame:
     """Each feature's ``fips``, ``county_name``, ``polygons`` and, if unusable, ``problem``."""
-    county_code = f"[0-9]{{1,{COUNTY_CODE_WIDTH}}}"
+    county_code = f"[0-9]{{1,{layout.county_code_width}}}"
     return parse_features(across_cores(shapes), "feature_json", county_code).select(
         "feature_id",
-        F.lpad("id", COUNTY_CODE_WIDTH, "0").alias("fips"),
+        F.lpad("id", layout.county_code_width, "0").alias("fips"),
         F.col("name").alias("county_name"),
         "polygons",
         "problem",
     )
 
 
-def counties_with_shape(shapes: DataFrame) -> DataFrame:
+def counties_with_shape(shapes: DataFrame, layout: Layout) -> DataFrame:
     """``has_shape`` for each ``fips`` among the features: whether any of them is usable."""
     usable = F.bool_or(F.col("problem").isNull())
-    return county_features(shapes).groupBy("fips").agg(usable.alias("has_shape"))
+    return county_features(shapes, layout).groupBy("fips").agg(usable.alias("has_shape"))
 
 
 def county_polygon_scan(
@@ -43,7 +43,8 @@ def county_polygon_scan(
 
     Features that cannot be used are written aside with the reason.
     """
-    features = materialize(county_features(load_shapes(spark, data_dir)))
+    layout = Layout.of(spark, data_dir)
+    features = materialize(county_features(load_shapes(spark, data_dir), layout))
     unusable = features.where(F.col("problem").isNotNull()).drop("polygons")
     Outputs(spark, output_dir).write("unusable_features", unusable)
     box = ["min_x", "min_y", "max_x", "max_y"]

@@ -167,13 +167,29 @@ FROM (
 ) WHERE source_file[6] IN (section, 'Z')
 """
 
-SURVEY_TOTALS = rf"""
-WITH kept AS (
-    SELECT *, left(if(length(fips_code) = 12, '0' || fips_code, fips_code), 8) AS fips
-    FROM ({_SURVEY_CELLS})
-    WHERE NOT regexp_full_match(fips_code, '[\s\v]*') AND state_abbr IS DISTINCT FROM 'WI'
-        AND (state_abbr IS DISTINCT FROM 'VA' OR contains(jurisdiction, 'COUNTY'))
+_COUNTY_CELLS = rf"""
+SELECT *, left(if(length(fips_code) = 12, '0' || fips_code, fips_code), 8) AS fips
+FROM ({_SURVEY_CELLS})
+WHERE NOT regexp_full_match(fips_code, '[\s\v]*') AND state_abbr IS DISTINCT FROM 'WI'
+    AND (state_abbr IS DISTINCT FROM 'VA' OR contains(jurisdiction, 'COUNTY'))
+"""
+
+STATE_DENSITIES = f"""
+WITH counties AS (
+    SELECT fips, election_year AS held,
+        sum(amount) FILTER (measure = 'num_voters') AS voters,
+        sum(amount) FILTER (measure = 'polling_locations') AS locations
+    FROM ({_COUNTY_CELLS}) GROUP BY ALL HAVING voters > 0 AND locations > 0
 )
+SELECT fips[:2] AS state_fips,
+    {_each("nullif(count(*) FILTER (held = {0}), 0) AS counties_{0}", _YEARS)},
+    {_each("avg(voters / locations) FILTER (held = {0}) AS mean_density_{0}", _YEARS)},
+    {_each("ln(mean_density_{0}) AS log_density_{0}", _YEARS)}
+FROM counties GROUP BY 1
+"""
+
+SURVEY_TOTALS = f"""
+WITH kept AS ({_COUNTY_CELLS})
 SELECT fips, election_year,
     {_each("greatest(coalesce(sum(amount) FILTER (measure = '{0}'), 0), 0) AS {0}", _COUNTS)}
 FROM kept WHERE fips IN (SELECT fips FROM kept GROUP BY 1 HAVING count(DISTINCT source_file) = 11)
@@ -299,6 +315,36 @@ REPORTING_COUNTIES = f"""
 FROM ({COUNTY_MASTER}) WHERE {_each("polling_loc_pct_change_{} <> 0", _PERIODS, " AND ")}
 """
 
+COUNTY_COVERAGE = f"""
+WITH mentions(fips, origin, detail) AS (
+    SELECT fips_code, 'list', '' FROM county_list
+    UNION SELECT fips, 'shape', '' FROM ({COUNTY_POLYGONS})
+    UNION SELECT fips, 'returns', election_year::TEXT FROM ({VOTE_SHARES})
+    UNION SELECT state_fips || county_fips, 'census', vintage::TEXT FROM county_census
+        WHERE vintage IN (2010, 2012, 2016)
+    UNION SELECT fips, 'survey', source_file FROM ({_COUNTY_CELLS})
+), known AS (
+    SELECT fips, bool_or(origin = 'list') AS in_list, bool_or(origin = 'shape') AS has_shape,
+        count_if(origin = 'returns')::INT AS elections,
+        count_if(origin = 'census')::INT AS vintages,
+        count_if(origin = 'survey')::INT AS survey_files
+    FROM mentions GROUP BY fips
+)
+SELECT known.*, CASE
+    WHEN elections = 0 THEN 'no_returns'
+    WHEN survey_files < 11 THEN 'survey_incomplete'
+    WHEN fips IN (
+        SELECT fips FROM ({SURVEY_CHANGES}) WHERE measure = 'polling_locations' AND pct_change = 0
+    ) THEN 'no_change'
+    WHEN vintages < 3 THEN 'census_incomplete'
+    WHEN clean_region IS NULL THEN 'no_region'
+    WHEN elections < 3 THEN 'returns_incomplete'
+    WHEN black_alone_2016 + hispanic_2016 + median_income_2016 + republican_2012 IS NULL
+        THEN 'null_predictor'
+    ELSE 'modelled' END AS outcome
+FROM known LEFT JOIN ({COUNTY_MASTER}) USING (fips)
+"""
+
 _PANEL_MEASURES = _COUNTS + _RATIOS + _CENSUS + _PARTIES
 _TRACKED = [m for m in _PANEL_MEASURES if m not in (*_RATIOS[:2], "male", "female")]
 

@@ -1,88 +1,74 @@
 """The whole county study, from raw sources to Parquet tables, as one restartable job."""
 
-import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelkit.operators.reshape import union_all
 from panelkit.plans.counties import analysis, census, maps, master, panel, regions, returns, survey
-from panelkit.plans.counties.shapes import load_shapes
-from panelkit.session import side_by_side
+from panelkit.plans.counties.shapes import counties_with_shape, load_shapes
+from panelkit.plans.study import Study
 from panelkit.sources.catalog import load
-from panelkit.storage import current_revision, new_folder, publish_parquet
-
-logger = logging.getLogger(__name__)
-
-Stages = dict[str, Callable[[], DataFrame]]
+from panelkit.sources.layout import Layout
+from panelkit.storage import new_folder
 
 
 def county_study_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout | None = None
 ) -> DataFrame:
     """Write the thirteen tables of the study, and return the number of rows in each.
 
-    Later stages read the tables of earlier ones. Run again with the same ``output_dir`` after a
-    failure: finished tables are kept and the others are written afresh.
+    Every source is checked before anything is written, and later stages read the tables of earlier
+    ones. Run again with the same ``output_dir`` after a failure, or when the sources have changed.
     """
-    folder = output_dir or new_folder(spark, "county-study")
-
-    def table(stage: str) -> DataFrame:
-        return spark.read.parquet(current_revision(spark, f"{folder}/{stage}"))
-
-    def run(stage: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if current_revision(spark, f"{folder}/{stage}"):
-            logger.info("Keeping the finished table %s/%s", folder, stage)
-        else:
-            written = publish_parquet(build(), f"{folder}/{stage}")
-            logger.info("Wrote %s", written)
-        return table(stage).agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
-
-    counts = []
-    for independent in _stages(spark, data_dir, table):
-        counts += side_by_side(spark, (partial(run, *stage) for stage in independent.items()))
-    return union_all(counts)
-
-
-def _stages(spark: SparkSession, data_dir: str, table: Callable[[str], DataFrame]) -> list[Stages]:
-    """The stages in dependency order. Every source is opened, and so checked, before any runs."""
+    layout = layout or Layout.of(spark, data_dir)
     raw_census = load(spark, data_dir, "county_census")
     raw_returns = load(spark, data_dir, "county_returns")
     outline = load(spark, data_dir, "region_codes")
     county_list = load(spark, data_dir, "county_list")
     shapes = load_shapes(spark, data_dir)
-    survey_lines = survey.load_lines(spark, data_dir)
+    lines = survey.load_lines(spark, data_dir, layout=layout)
+    sources = raw_census, raw_returns, outline, county_list, shapes, lines
+    study = Study(spark, output_dir or new_folder(spark, "county-study"), sources, layout)
+
+    shares = partial(study.table, "returns_vote_shares")
+    counties = partial(study.table, "county_master")
+
+    def build_master() -> DataFrame:
+        return master.build_master(
+            shares(),
+            study.table("county_winners"),
+            survey.county_totals(lines, layout=layout),
+            study.table("county_demographics"),
+            study.table("state_regions"),
+        )
 
-    shares = partial(table, "returns_vote_shares")
-    counties = partial(table, "county_master")
-    return [
+    def build_layers() -> DataFrame:
+        return maps.classify_layers(counties(), county_list, counties_with_shape(shapes, layout))[0]
+
+    study.run(
         {
             "county_demographics": lambda: census.in_all_vintages(census.demographics(raw_census)),
-            "returns_vote_shares": lambda: returns.vote_shares(raw_returns),
+            "returns_vote_shares": lambda: returns.vote_shares(raw_returns, layout=layout),
             "state_regions": lambda: regions.flatten_outline(outline),
-        },
+        }
+    )
+    study.run(
         {
             "county_winners": lambda: returns.winners(shares()),
             "party_share_breakdown": lambda: returns.share_breakdown(shares()),
-        },
-        {
-            "county_master": lambda: master.build_master(
-                shares(),
-                table("county_winners"),
-                survey.county_totals(survey_lines),
-                table("county_demographics"),
-                table("state_regions"),
-            ),
-        },
+        }
+    )
+    study.run({"county_master": build_master})
+    study.run(
         {
             "county_panel": lambda: panel.build_panel(counties(), county_list),
-            "county_map_layers": lambda: maps.classify_layers(counties(), county_list, shapes)[0],
+            "county_map_layers": build_layers,
             "national_ols": lambda: analysis.national_fits(counties()),
             "regional_ols": lambda: analysis.regional_fits(counties()),
             "regional_density_trend": lambda: analysis.density_trend(counties()),
             "regional_location_change": lambda: analysis.location_change(counties()),
-        },
-        {"panel_fixed_effects": lambda: analysis.fixed_effects_fits(table("county_panel"))},
-    ]
+        }
+    )
+    elections = study.table("county_panel")
+    study.run({"panel_fixed_effects": lambda: analysis.fixed_effects_fits(elections)})
+    return study.summary()

@@ -1,7 +1,7 @@
 """The election administration survey: eleven files, three naming conventions, eight measures."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,16 +16,24 @@ from panelkit.functions.cleaning import (
     parse_number,
     zero_if_null,
 )
-from panelkit.functions.ratios import guarded_difference, guarded_percent_change, guarded_ratio
+from panelkit.functions.ratios import (
+    guarded_difference,
+    guarded_percent_change,
+    guarded_ratio,
+    positive_log,
+)
 from panelkit.functions.text import first_characters, restore_leading_zero
+from panelkit.operators.aggregates import group_mean
 from panelkit.operators.columns import map_columns, named
 from panelkit.operators.filters import exclude_unless_matching, exclude_values, keep_values
+from panelkit.operators.joins import join_many
 from panelkit.operators.reshape import panel_to_wide, stacked, union_all
 from panelkit.operators.running import forward_fill
-from panelkit.plans.counties import COUNTY_CODE_WIDTH, ELECTIONS, PERIODS
+from panelkit.plans.counties import ELECTIONS, PERIODS
 from panelkit.sources.catalog import load
 from panelkit.sources.delimited import CP1252, read_csv
-from panelkit.storage import exists
+from panelkit.sources.layout import DEFAULT_LAYOUT, Layout
+from panelkit.storage import exists, materialize
 
 MEASURES = (
     "registered_voters",
@@ -38,7 +46,6 @@ MEASURES = (
     "num_voters",
 )
 PLACE = ("fips_code", "jurisdiction", "state_abbr")
-JURISDICTION_CODE_WIDTH = 13
 
 
 @dataclass(frozen=True)
@@ -125,42 +132,70 @@ def harmonise(responses: DataFrame, manifest: Sequence[SurveyFile] = MANIFEST) -
     return lines.select("source_file", *PLACE, *(cell(name).alias(name) for name in MEASURES))
 
 
-def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_lines(
+    spark: SparkSession,
+    data_dir: str,
+    manifest: Sequence[SurveyFile] = MANIFEST,
+    layout: Layout | None = None,
+) -> DataFrame:
     """Survey lines from the folder ``survey_files`` if it exists, else from the stacked table."""
-    if exists(spark, f"{data_dir}/survey_files"):
-        return read_survey_files(spark, f"{data_dir}/survey_files")
-    return harmonise(load(spark, data_dir, "survey_responses"))
+    if not exists(spark, f"{data_dir}/survey_files"):
+        return harmonise(load(spark, data_dir, "survey_responses"), manifest)
+    headers = (layout or Layout.of(spark, data_dir)).survey_headers
 
+    def headed(file: SurveyFile) -> SurveyFile:
+        own = headers.get(file.name) or headers.get(str(file.election_year))
+        return replace(file, place=own or file.place)
 
-def county_totals(
-    lines: DataFrame, manifest: Sequence[SurveyFile] = MANIFEST, skip_negative_cells: bool = False
-) -> DataFrame:
-    """Total each measure per county and election, for the counties that every file has.
+    return read_survey_files(spark, f"{data_dir}/survey_files", list(map(headed, manifest)))
 
-    A large negative cell means "not reported". By default it wipes out its county's total, which
-    then reads as 0, since a partial total would look like a real fall. With
-    ``skip_negative_cells`` the other jurisdictions are totalled without it.
-    """
+
+def county_lines(
+    lines: DataFrame, manifest: Sequence[SurveyFile] = MANIFEST, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """The lines that can be traced to a county, with its code as ``fips``."""
     lines = _number_files(lines, manifest).where(blank_to_null("fips_code").isNotNull())
     lines = exclude_values(lines, "state_abbr", EXCLUDED_STATES)
     lines = exclude_unless_matching(
         lines, "state_abbr", STATE_WITH_CITIES, "jurisdiction", "COUNTY"
     )
-    lines = map_columns(lines, MEASURES, parse_number)
+    code = restore_leading_zero("fips_code", layout.jurisdiction_code_width)
+    return lines.withColumn("fips", first_characters(code, layout.county_code_width))
+
+
+def yearly_totals(
+    lines: DataFrame,
+    manifest: Sequence[SurveyFile] = MANIFEST,
+    skip_negative_cells: bool = False,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Total each measure per county and election; ``files`` has a bit for each file with it.
+
+    A large negative cell means "not reported". By default it wipes out its county's total, which
+    then reads as 0, since a partial total would look like a real fall. With
+    ``skip_negative_cells`` the other jurisdictions are totalled without it.
+    """
+    lines = map_columns(county_lines(lines, manifest, layout), MEASURES, parse_number)
     if skip_negative_cells:
         lines = map_columns(lines, MEASURES, negative_to_null)
-
-    code = restore_leading_zero("fips_code", JURISDICTION_CODE_WIDTH)
-    county = first_characters(code, COUNTY_CODE_WIDTH).alias("fips")
     totals = {name: negative_to_zero(zero_if_null(F.sum(name))) for name in MEASURES}
-    # Each file is one bit, so the same aggregate finds the files that a county is in.
-    files_seen = F.bit_count(F.bit_or("_files").over(Window.partitionBy("fips")))
+    files = F.bit_or(F.expr("shiftleft(1L, _file)")).alias("files")
+    return lines.groupBy("fips", _election_year(manifest)).agg(files, *named(totals))
+
+
+def county_totals(
+    lines: DataFrame,
+    manifest: Sequence[SurveyFile] = MANIFEST,
+    skip_negative_cells: bool = False,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """The ``yearly_totals`` of the counties that every file has."""
+    files_seen = F.bit_count(F.bit_or("files").over(Window.partitionBy("fips")))
     return (
-        lines.groupBy(county, _election_year(manifest))
-        .agg(F.bit_or(F.expr("shiftleft(1L, _file)")).alias("_files"), *named(totals))
-        .withColumn("_files", files_seen)
-        .where(F.col("_files") == len(manifest))
-        .drop("_files")
+        yearly_totals(lines, manifest, skip_negative_cells, layout)
+        .withColumn("files", files_seen)
+        .where(F.col("files") == len(manifest))
+        .drop("files")
     )
 
 
@@ -221,9 +256,39 @@ def audit_cells(lines: DataFrame, manifest: Sequence[SurveyFile] = MANIFEST) ->
     )
 
 
-def survey_county_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_county_totals(
+    spark: SparkSession,
+    data_dir: str,
+    manifest: Sequence[SurveyFile] = MANIFEST,
+    layout: Layout | None = None,
+) -> DataFrame:
     """Eight cleaned measures of election administration per county and election."""
-    return county_totals(load_lines(spark, data_dir))
+    layout = layout or Layout.of(spark, data_dir)
+    return county_totals(load_lines(spark, data_dir, manifest, layout), manifest, layout=layout)
+
+
+def state_density_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each election's own summary of voters per polling location, side by side for every state.
+
+    A county counts in each year in which it reports both numbers, whatever other files lack it.
+    A state without such a county in some year has nulls there.
+    """
+    totals = yearly_totals(load_lines(spark, data_dir), layout=Layout.of(spark, data_dir))
+    voters, locations = F.col("num_voters"), F.col("polling_locations")
+    reporting = totals.where((voters > 0) & (locations > 0)).withColumns(
+        {"state_fips": first_characters("fips", 2), "mean_density": voters / locations}
+    )
+    groups = ["state_fips", "election_year"]
+    means = group_mean(reporting, groups, ["mean_density"], size="counties")
+    means = materialize(means.withColumn("log_density", positive_log("mean_density")))
+    names = "counties", "mean_density", "log_density"
+
+    def summary(year: int) -> DataFrame:
+        suffixed = {f"{name}_{year}": F.col(name) for name in names}
+        return keep_values(means, "election_year", [year]).select("state_fips", *named(suffixed))
+
+    aligned = join_many([summary(year) for year in ELECTIONS], ["state_fips"], "full")
+    return aligned.select("state_fips", *(f"{name}_{year}" for name in names for year in ELECTIONS))
 
 
 def survey_changes(spark: SparkSession, data_dir: str) -> DataFrame:

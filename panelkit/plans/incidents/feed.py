@@ -5,13 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.dates import Moment
+from panelkit.functions.dates import Moment, in_range
 from panelkit.functions.geometry import point_coordinates
 from panelkit.operators.filters import keep_time_range
 from panelkit.operators.joins import recode
+from panelkit.operators.reshape import union_all
 from panelkit.plans.incidents import STUDY_YEARS
 from panelkit.sources.catalog import SCHEMAS, load
-from panelkit.sources.json_lines import read_json_lines
+from panelkit.sources.json_lines import (
+    BAD_TIME,
+    MALFORMED,
+    scan_json_lines,
+    sound_records,
+    unreadable_lines,
+)
+from panelkit.sources.outputs import Outputs
+from panelkit.storage import materialize, publish_parquet
 
 STUDY_START = date(STUDY_YEARS[0], 1, 1)
 STUDY_END = date(STUDY_YEARS[-1] + 1, 1, 1)
@@ -19,6 +28,8 @@ STUDY_END = date(STUDY_YEARS[-1] + 1, 1, 1)
 # A few reports from the airport area carry the code 0 in place of its own.
 AREA_CORRECTIONS = {"0": "76"}
 
+OUTCOMES = (MALFORMED, BAD_TIME, "no_date", "out_of_range", "loaded")
+
 REPORT_COLUMNS = (
     "incident_id",
     "incident_date",
@@ -65,11 +76,48 @@ def ingest_json(
     areas: DataFrame,
     start: Moment = STUDY_START,
     end: Moment = STUDY_END,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """``ingest`` a feed that was landed as nested JSON lines."""
-    return ingest(read_json_lines(spark, feed_dir, SCHEMAS["incidents"]), areas, start, end)
+    """``ingest`` a feed of nested JSON lines, and write its ``unreadable_lines`` aside."""
+    lines = _scan_feed(spark, feed_dir, Outputs(spark, output_dir))
+    return ingest(sound_records(lines), areas, start, end)
+
+
+def quarantine_feed(
+    spark: SparkSession,
+    feed_dir: str,
+    start: Moment = STUDY_START,
+    end: Moment = STUDY_END,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Account for every line of a landed feed: the lines and the distinct incidents per outcome.
+
+    Writes the ``unreadable_lines`` as CSV, and the ``loaded_incidents`` as a Parquet table. Nothing
+    in a malformed line is trusted, so their incidents are not counted.
+    """
+    outputs = Outputs(spark, output_dir)
+    lines = _scan_feed(spark, feed_dir, outputs)
+    loaded = keep_time_range(sound_records(lines), "incident_date", start, end, inclusive="left")
+    publish_parquet(loaded, f"{outputs.folder}/loaded_incidents")
+
+    time = F.col("record.incident_date")
+    dating = F.when(time.isNull(), "no_date").when(in_range(time, start, end, "left"), "loaded")
+    outcome = F.coalesce("problem", dating, F.lit("out_of_range"))
+    judged = lines.select(outcome.alias("outcome"), "source_file", "record.incident_id")
+    every = spark.range(1, numPartitions=1).select(F.explode(F.lit([*OUTCOMES])).alias("outcome"))
+    incidents = F.when(F.col("outcome") != MALFORMED, F.count_distinct("incident_id"))
+    counts = F.count("source_file").alias("line_count"), incidents.alias("incident_count")
+    return union_all([judged, every]).groupBy("outcome").agg(*counts)
 
 
 def load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested reports of the study years."""
     return ingest(load(spark, data_dir, "incidents"), load(spark, data_dir, "community_areas"))
+
+
+def _scan_feed(spark: SparkSession, feed_dir: str, outputs: Outputs) -> DataFrame:
+    """The lines of a feed, parsed once. Only the unreadable ones keep their text."""
+    lines = scan_json_lines(spark, feed_dir, SCHEMAS["incidents"])
+    lines = materialize(lines.withColumn("line", F.when(lines.problem.isNotNull(), lines.line)))
+    outputs.write("unreadable_lines", unreadable_lines(lines))
+    return lines

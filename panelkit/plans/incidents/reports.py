@@ -20,6 +20,12 @@ from panelkit.storage import materialize
 
 EARLIER, LATER = (f"count_{year}" for year in STUDY_YEARS)
 
+# What the study reports, unless a job is told otherwise.
+YEARLY_RANKS, LOCAL_RANKS, AREA_RANKS = 15, 5, 40
+WINDOW = ("07-01", "07-26")
+WEEKS_AFTER = "2017-02-01"
+AREAS_A, AREAS_B = ("26", "27"), ("3",)
+
 
 def most_reported(incidents: DataFrame, by: Sequence[str], subject: str, ranks: int) -> DataFrame:
     """The values of ``subject`` with the most described reports in each group; ties by value."""
@@ -28,30 +34,23 @@ def most_reported(incidents: DataFrame, by: Sequence[str], subject: str, ranks:
     return top_rows(counts, order, ranks, by).select(*by, "top_rank", subject, "incident_rows")
 
 
-def top_descriptions_by_year(spark: SparkSession, data_dir: str, ranks: int = 15) -> DataFrame:
-    """The most reported offense descriptions of each year."""
-    incidents = dated(load(spark, data_dir, "incidents"))
+def rank_descriptions(incidents: DataFrame, ranks: int = YEARLY_RANKS) -> DataFrame:
+    """The most reported descriptions of each ``incident_year``."""
     return most_reported(incidents, ["incident_year"], "description", ranks)
 
 
-def top_descriptions_by_area(
-    spark: SparkSession, data_dir: str, ranks: int = 5, communities: Sequence[str] | None = None
-) -> DataFrame:
-    """The most reported descriptions per year of every neighbourhood, or of those listed."""
-    incidents = _named_incidents(spark, data_dir)
-    if communities is not None:
-        incidents = keep_values(incidents, "community", communities)
+def rank_area_descriptions(incidents: DataFrame, ranks: int = LOCAL_RANKS) -> DataFrame:
+    """The most reported descriptions of each ``community`` and ``incident_year``."""
     return most_reported(incidents, ["community", "incident_year"], "description", ranks)
 
 
-def busiest_areas(spark: SparkSession, data_dir: str, ranks: int = 40) -> DataFrame:
-    """The neighbourhoods with the most reports in each year."""
-    return most_reported(_named_incidents(spark, data_dir), ["incident_year"], "community", ranks)
+def rank_areas(incidents: DataFrame, ranks: int = AREA_RANKS) -> DataFrame:
+    """The communities with the most reports in each ``incident_year``."""
+    return most_reported(incidents, ["incident_year"], "community", ranks)
 
 
-def area_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighbourhood's change in reports between the two years, beside the median change."""
-    incidents = _named_incidents(spark, data_dir)
+def compare_years(incidents: DataFrame) -> DataFrame:
+    """Each community's reports in the two study years, their change, and the median change."""
     counts = aggregates.period_counts(
         incidents, ["community"], "incident_year", STUDY_YEARS, "description"
     )
@@ -65,10 +64,10 @@ def area_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def same_window_change(
-    spark: SparkSession, data_dir: str, first_day: str = "07-01", last_day: str = "07-26"
+def compare_windows(
+    incidents: DataFrame, first_day: str = WINDOW[0], last_day: str = WINDOW[1]
 ) -> DataFrame:
-    """Check claims about crime by comparing the same calendar window of the two years.
+    """The reports in the same calendar window of the two study years.
 
     Compares each offense type, aggravated battery alone, and all reports since New Year. The days
     are given as ``MM-DD``, and a window runs from midnight to midnight, both included.
@@ -80,7 +79,7 @@ def same_window_change(
     }
     # One scan counts each kind of report in all windows; the comparisons only add those counts up.
     kind = F.struct("primary_type", "description")
-    incidents = load(spark, data_dir, "incidents").withColumn("kind", kind)
+    incidents = incidents.withColumn("kind", kind)
     counts = aggregates.window_counts(incidents, "incident_date", windows, ["kind"])
     kinds = materialize(counts.select("kind.*", *windows))
     aggravated = keep_matching(
@@ -107,30 +106,84 @@ def same_window_change(
     return union_all(comparisons)
 
 
-def weekly_incident_counts(
-    spark: SparkSession, data_dir: str, after: Moment = "2017-02-01", before: Moment = STUDY_END
+def count_weeks(
+    incidents: DataFrame, after: Moment = WEEKS_AFTER, before: Moment = STUDY_END
 ) -> DataFrame:
-    """The gap-free weekly series of reports, which shows their seasonal cycle."""
-    incidents = load(spark, data_dir, "incidents")
+    """The described reports of every week between two moments, both excluded."""
     incidents = keep_time_range(incidents, "incident_date", after, before, inclusive="neither")
     return aggregates.weekly_counts(incidents, "incident_date", "description", "incident_rows")
 
 
+def compare_area_shares(
+    incidents: DataFrame, areas_a: Sequence[str] = AREAS_A, areas_b: Sequence[str] = AREAS_B
+) -> DataFrame:
+    """The shares of two sets of area codes in each offense type's described reports."""
+    described = drop_missing(incidents, ["description"])
+    return aggregates.share_gap(described, ["primary_type"], "community_area", areas_a, areas_b)
+
+
+def infer_areas(incidents: DataFrame) -> DataFrame:
+    """The probability of each community given the offense type."""
+    return aggregates.bayes_posterior(incidents, "primary_type", "community", "incident_rows")
+
+
+def top_descriptions_by_year(
+    spark: SparkSession, data_dir: str, ranks: int = YEARLY_RANKS
+) -> DataFrame:
+    """The most reported offense descriptions of each year."""
+    return rank_descriptions(dated(load(spark, data_dir, "incidents")), ranks)
+
+
+def top_descriptions_by_area(
+    spark: SparkSession,
+    data_dir: str,
+    ranks: int = LOCAL_RANKS,
+    communities: Sequence[str] | None = None,
+) -> DataFrame:
+    """The most reported descriptions per year of every neighbourhood, or of those listed."""
+    incidents = _named_incidents(spark, data_dir)
+    if communities is not None:
+        incidents = keep_values(incidents, "community", communities)
+    return rank_area_descriptions(incidents, ranks)
+
+
+def busiest_areas(spark: SparkSession, data_dir: str, ranks: int = AREA_RANKS) -> DataFrame:
+    """The neighbourhoods with the most reports in each year."""
+    return rank_areas(_named_incidents(spark, data_dir), ranks)
+
+
+def area_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each neighbourhood's change in reports between the two years, beside the median change."""
+    return compare_years(_named_incidents(spark, data_dir))
+
+
+def same_window_change(
+    spark: SparkSession, data_dir: str, first_day: str = WINDOW[0], last_day: str = WINDOW[1]
+) -> DataFrame:
+    """Check claims about crime by comparing the same calendar window of the two years."""
+    return compare_windows(load(spark, data_dir, "incidents"), first_day, last_day)
+
+
+def weekly_incident_counts(
+    spark: SparkSession, data_dir: str, after: Moment = WEEKS_AFTER, before: Moment = STUDY_END
+) -> DataFrame:
+    """The gap-free weekly series of reports, which shows their seasonal cycle."""
+    return count_weeks(load(spark, data_dir, "incidents"), after, before)
+
+
 def area_share_gap(
     spark: SparkSession,
     data_dir: str,
-    areas_a: Sequence[str] = ("26", "27"),
-    areas_b: Sequence[str] = ("3",),
+    areas_a: Sequence[str] = AREAS_A,
+    areas_b: Sequence[str] = AREAS_B,
 ) -> DataFrame:
     """Per offense type, how much likelier a report is from one set of areas than from another."""
-    described = drop_missing(dated(load(spark, data_dir, "incidents")), ["description"])
-    return aggregates.share_gap(described, ["primary_type"], "community_area", areas_a, areas_b)
+    return compare_area_shares(dated(load(spark, data_dir, "incidents")), areas_a, areas_b)
 
 
 def area_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance, by Bayes' rule, that a report of a given type comes from each neighbourhood."""
-    incidents = _named_incidents(spark, data_dir)
-    return aggregates.bayes_posterior(incidents, "primary_type", "community", "incident_rows")
+    return infer_areas(_named_incidents(spark, data_dir))
 
 
 def _named_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from panelkit.plans.counties import (
     analysis,
     census,
+    coverage,
     maps,
     master,
     panel,
@@ -14,7 +15,9 @@ from panelkit.plans.counties import (
 )
 from panelkit.plans.credit import baselines, explore, workflow
 from panelkit.plans.incidents import enrichment, reports
+from panelkit.plans.incidents.study import incident_study_run
 from panelkit.plans.projects import features, labels, scoring, selection
+from panelkit.plans.projects.study import funding_study_run
 
 JOBS = {
     job.__name__: job
@@ -36,6 +39,7 @@ JOBS = {
         survey.survey_ratios,
         survey.survey_cell_audit,
         survey.survey_state_forward_fill,
+        survey.state_density_alignment,
         shapes.county_polygon_scan,
         master.county_master,
         master.county_regression_sample,
@@ -44,9 +48,11 @@ JOBS = {
         analysis.regional_location_change,
         analysis.national_ols,
         analysis.regional_ols,
+        analysis.regression_diagnostics,
         analysis.panel_fixed_effects,
         analysis.county_correlations,
         maps.county_map_layers,
+        coverage.county_coverage_audit,
         study.county_study_run,
         # Incident study
         enrichment.block_group_profile,
@@ -64,6 +70,7 @@ JOBS = {
         reports.weekly_incident_counts,
         reports.area_share_gap,
         reports.area_posterior,
+        incident_study_run,
         # Credit study
         explore.describe_columns,
         explore.correlation_matrix,
@@ -107,5 +114,6 @@ JOBS = {
         selection.top_k_sweep,
         selection.best_model_refit,
         selection.sweep_summary,
+        funding_study_run,
     )
 }

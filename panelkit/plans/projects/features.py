@@ -56,11 +56,22 @@ def as_vector(features: Mapping[str, Column]) -> Column:
     return F.array(*features.values()).cast("array<double>").alias("features")
 
 
+def placements(projects: DataFrame, folds: Sequence[Fold]) -> DataFrame:
+    """The role of each project in each fold that uses it."""
+    return tag_folds(projects, "date_posted", folds).select(*_PLACEMENT, "date_posted")
+
+
 def fill_splits(projects: DataFrame, folds: Sequence[Fold] = GAPPED_FOLDS) -> DataFrame:
     """The projects of each training and test set, with gaps filled from that set alone."""
     return impute(tag_folds(projects, "date_posted", folds), NUMBERS, CATEGORIES, by=SPLIT)
 
 
+def filled_features(projects: DataFrame, folds: Sequence[Fold] = GAPPED_FOLDS) -> DataFrame:
+    """Just the numbers and categories of ``fill_splits``."""
+    filled = fill_splits(projects.select(KEY, "date_posted", *NUMBERS, *CATEGORIES), folds)
+    return filled.select(*_PLACEMENT, *NUMBERS, *CATEGORIES)
+
+
 def indicator_matrix(
     labelled: DataFrame,
     folds: Sequence[Fold] = GAPPED_FOLDS,
@@ -74,6 +85,16 @@ def indicator_matrix(
     return fill_splits(labelled, folds).select(*_PLACEMENT, TARGET, as_vector(features))
 
 
+def named_matrix(
+    labelled: DataFrame, outputs: Outputs, folds: Sequence[Fold] = GAPPED_FOLDS
+) -> DataFrame:
+    """The ``indicator_matrix``; the names of its features are written as ``feature_names``."""
+    levels = encode.vocabulary(labelled, CATEGORIES)
+    names = F.posexplode(F.lit(list(feature_columns(levels)))).alias("position", "feature")
+    outputs.write("feature_names", outputs.spark.range(1, numPartitions=1).select(names))
+    return indicator_matrix(labelled, folds, levels)
+
+
 def coded_matrix(projects: DataFrame, folds: Sequence[Fold] = EXPANDING_FOLDS) -> DataFrame:
     """Narrower feature rows per fold from raw projects: most categories become a single code."""
     levels = encode.vocabulary(projects, INDICATED_CATEGORIES)
@@ -97,7 +118,8 @@ def expanding_folds(
     window_months: int = WINDOW_MONTHS,
 ) -> DataFrame:
     """Projects tagged for validation over time, with a training range that grows fold by fold."""
-    return _placements(spark, data_dir, time_folds(start, end, window_months))
+    folds = time_folds(start, end, window_months)
+    return placements(load(spark, data_dir, "funding_projects"), folds)
 
 
 def gapped_folds(
@@ -110,27 +132,16 @@ def gapped_folds(
 ) -> DataFrame:
     """Projects tagged for validation over time, with a gap in which training outcomes mature."""
     folds = time_folds(start, end, window_months, gap_days, first_number=1)
-    return _placements(spark, data_dir, folds)
+    return placements(load(spark, data_dir, "funding_projects"), folds)
 
 
 def impute_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projects of the gapped folds, filled with each set's own medians and commonest values."""
-    projects = load(spark, data_dir, "funding_projects")
-    filled = fill_splits(projects.select(KEY, "date_posted", *NUMBERS, *CATEGORIES))
-    return filled.select(*_PLACEMENT, *NUMBERS, *CATEGORIES)
+    return filled_features(load(spark, data_dir, "funding_projects"))
 
 
 def fold_feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Labelled feature rows for every set of the gapped folds; writes the feature names."""
-    labelled = project_labels(spark, data_dir)
-    levels = encode.vocabulary(labelled, CATEGORIES)
-    names = F.posexplode(F.lit(list(feature_columns(levels)))).alias("position", "feature")
-    Outputs(spark, output_dir).write("feature_names", spark.range(1, numPartitions=1).select(names))
-    return indicator_matrix(labelled, levels=levels)
-
-
-def _placements(spark: SparkSession, data_dir: str, folds: Sequence[Fold]) -> DataFrame:
-    projects = load(spark, data_dir, "funding_projects")
-    return tag_folds(projects, "date_posted", folds).select(*_PLACEMENT, "date_posted")
+    return named_matrix(project_labels(spark, data_dir), Outputs(spark, output_dir))

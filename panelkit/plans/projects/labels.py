@@ -1,20 +1,28 @@
 """Labelling the funding requests, and profiling them before any model is fitted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from panelkit.functions.dates import took_longer_than
+from panelkit.functions.dates import parse_timestamp, took_longer_than
 from panelkit.functions.text import flag_from_text
 from panelkit.operators import profile
 from panelkit.operators.columns import map_columns, numeric_columns
 from panelkit.operators.filters import keep_values
+from panelkit.operators.reshape import stacked
 from panelkit.plans.projects import KEY, TARGET
 from panelkit.sources.catalog import load
+from panelkit.sources.delimited import read_csv
+from panelkit.sources.layout import PUBLISHED
 from panelkit.sources.outputs import Outputs
 from panelkit.storage import materialize
 
 SLOW_AFTER_DAYS = 60
 
+DATE_TEXTS = {"date_posted": "posted_text", "datefullyfunded": "funded_text"}
+
 NUMBERS = ("total_price", "students_reached")
 FLAGS = ("school_charter", "school_magnet", "eligible_double_your_impact_match")
 CATEGORIES = (
@@ -30,8 +38,7 @@ CATEGORIES = (
 
 def label_projects(projects: DataFrame) -> DataFrame:
     """Add ``target``, 1 for slow funding, and turn the text ``FLAGS`` into 0 and 1."""
-    slow = took_longer_than("date_posted", "datefullyfunded", SLOW_AFTER_DAYS)
-    return numeric_flags(projects).withColumn(TARGET, slow)
+    return numeric_flags(projects).withColumn(TARGET, _funded_slowly())
 
 
 def numeric_flags(projects: DataFrame) -> DataFrame:
@@ -39,10 +46,39 @@ def numeric_flags(projects: DataFrame) -> DataFrame:
     return map_columns(projects, FLAGS, flag_from_text)
 
 
+def modelling_table(projects: DataFrame) -> DataFrame:
+    """The labelled projects with just the columns that models may use."""
+    labelled = label_projects(projects)
+    return labelled.select(KEY, "date_posted", *CATEGORIES, *NUMBERS, *FLAGS, TARGET)
+
+
+def ingest_dates(
+    spark: SparkSession,
+    path: str,
+    time_formats: Sequence[str] = PUBLISHED.time_formats,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Label the projects of CSV files, with both dates as written and as parsed.
+
+    A cell that is no real time in ISO form or one of ``time_formats`` gives null and sets
+    ``bad_date``. Its row stays, and the table ``unreadable_dates`` lists the cell.
+    """
+    texts = StructType([StructField(name, StringType()) for name in (KEY, *DATE_TEXTS)])
+    cells = read_csv(spark, path, texts).withColumnsRenamed(DATE_TEXTS).fillna({KEY: ""})
+    dates = {name: parse_timestamp(text, *time_formats) for name, text in DATE_TEXTS.items()}
+    projects = materialize(cells.withColumns(dates))
+
+    unread = {name: F.when(F.isnull(name), F.col(text)) for name, text in DATE_TEXTS.items()}
+    listed = stacked({"column_name": name, "text": text} for name, text in unread.items())
+    Outputs(spark, output_dir).write("unreadable_dates", projects.select(KEY, listed).dropna())
+    return projects.withColumns(
+        {"bad_date": F.coalesce(*unread.values()).isNotNull(), TARGET: _funded_slowly()}
+    )
+
+
 def project_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with its label and the columns that models may use."""
-    labelled = label_projects(load(spark, data_dir, "funding_projects"))
-    return labelled.select(KEY, "date_posted", *CATEGORIES, *NUMBERS, *FLAGS, TARGET)
+    return modelling_table(load(spark, data_dir, "funding_projects"))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +94,18 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_profile_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Gaps, spread and correlation with the target of each numeric column of the labelled requests.
+    """Gaps, spread and correlation with the target of each numeric column of the requests."""
+    return profile_projects(project_labels(spark, data_dir), Outputs(spark, output_dir))
+
+
+def profile_projects(projects: DataFrame, outputs: Outputs) -> DataFrame:
+    """A row for each numeric column of the labelled projects.
 
     Writes the null counts of all columns, the full correlation matrix and the histograms.
     """
-    projects = project_labels(spark, data_dir)
     numeric = numeric_columns(projects)
     correlations = materialize(profile.correlation_matrix(projects, numeric))
-    Outputs(spark, output_dir).write_all(
+    outputs.write_all(
         {
             "null_counts": profile.null_counts(projects),
             "correlations": correlations,
@@ -76,3 +116,7 @@ def project_profile_report(
         F.col("column_a").alias("column_name"), F.col("r").alias("target_r")
     )
     return profile.describe(projects, numeric).join(with_target, "column_name")
+
+
+def _funded_slowly() -> Column:
+    return took_longer_than("date_posted", "datefullyfunded", SLOW_AFTER_DAYS)

@@ -26,6 +26,8 @@ STATEMENTS = {
     "survey_ratios": county_sql.SURVEY_RATIOS,
     "survey_cell_audit": county_sql.SURVEY_CELL_AUDIT,
     "survey_state_forward_fill": county_sql.FILLED_STATES,
+    "state_density_alignment": county_sql.STATE_DENSITIES,
+    "county_coverage_audit": county_sql.COUNTY_COVERAGE,
     "county_polygon_scan": county_sql.COUNTY_POLYGONS,
     "county_master": county_sql.COUNTY_MASTER,
     "county_regression_sample": county_sql.REPORTING_COUNTIES,

@@ -1,5 +1,6 @@
 import json
 import os
+from dataclasses import asdict
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from panelkit.plans.counties import analysis, census, panel, regions, returns, s
 from panelkit.plans.counties.shapes import county_polygon_scan
 from panelkit.sources.catalog import SCHEMAS, load
 from panelkit.sources.delimited import CP1252, csv_writer
+from panelkit.sources.layout import PUBLISHED
 from panelkit.storage import current_revision, materialize
 from tests.support import assert_matches_sql, assert_rows, read_report, source_table, sql_records
 
@@ -225,3 +227,45 @@ def test_merging_an_election_equals_building_the_panel_whole(spark, tmp_path):
     assert earlier_files and set(tmp_path.glob("*/*/part=2012/*")) == earlier_files
     with pytest.raises(ValueError, match="stale"):
         stored.merge_election(observed(2012, a=1), 2012)
+
+
+def test_jobs_read_published_headers_and_code_widths(spark, tmp_path):
+    (tmp_path / "layout.json").write_text(json.dumps(asdict(PUBLISHED)))
+    (tmp_path / "survey_files").mkdir()
+    for file in survey.MANIFEST:
+        codes = ["0100100000", "100112345", *["5600100000"] * (file.election_year != 2012)]
+        header = [*file.cells.values(), *PUBLISHED.survey_headers[str(file.election_year)][::-1]]
+        lines = [header, *(["3"] * len(file.cells) + ["AL", "A COUNTY", code] for code in codes)]
+        (tmp_path / f"survey_files/{file.name}.csv").write_text("\n".join(map(",".join, lines)))
+
+    totals = survey.survey_county_totals(spark, str(tmp_path))
+    assert_rows(totals, [("01001", year, *[6.0] * 8) for year in (2008, 2012, 2016)])
+    aligned = survey.state_density_alignment(spark, str(tmp_path))
+    assert_rows(
+        aligned.select("state_fips", "counties_2008", "counties_2012", "log_density_2012"),
+        [("01", 1, 1, 0.0), ("56", 1, None, None)],
+    )
+
+
+def test_diagnostics_equal_those_of_residuals_in_numpy(spark, data_dir):
+    counties = pd.DataFrame(sql_records(sql.REPORTING_COUNTIES, data_dir))
+    terms = [*analysis.CHANGE_PREDICTORS, "clean_region"]
+    counties = counties.dropna(subset=terms).sort_values("fips", key=lambda c: c.str.lstrip("0"))
+    found = analysis.regression_diagnostics(spark, data_dir).collect()
+    assert len(found) == 2 + counties["clean_region"].nunique()
+    for fit in found:
+        national = fit.fit_scope == "national"
+        rows = counties if national else counties[counties["clean_region"] == fit.fit_name]
+        design = pd.get_dummies(rows[terms], drop_first=True).assign(one=1).to_numpy(float)
+        response = rows[f"polling_loc_pct_change_{fit.fit_name if national else '12_16'}"].values
+        e = response - design @ np.linalg.lstsq(design, response)[0]
+        skewness, kurtosis = np.mean(e**3) / e.std() ** 3, np.mean(e**4) / e.std() ** 4
+        expected = {
+            "n": len(e),
+            "skewness": skewness,
+            "kurtosis": kurtosis,
+            "jarque_bera": len(e) / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4),
+            "durbin_watson": np.square(np.diff(e)).sum() / np.square(e).sum(),
+            "condition_number": np.linalg.cond(design),
+        }
+        assert {name: fit[name] for name in expected} == pytest.approx(expected)

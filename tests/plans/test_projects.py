@@ -125,3 +125,14 @@ def test_refit_and_summary_build_on_the_stored_sweep(
     assert_rows(summary, medians.reset_index().values.tolist())
     with pytest.raises(pytest.fail.Exception, match="swept again"):
         run(selection.sweep_summary, tiny_data_dir)
+
+
+@pytest.fixture(scope="module")
+def sweep_results(request, run_selected_jobs, tiny_data_dir):
+    return run_selected_jobs(request, tiny_data_dir)
+
+
+@pytest.mark.parametrize("job, size", [("threshold_sweep", 840), ("top_k_sweep", 1449)])
+def test_no_fit_of_a_default_grid_fails(sweep_results, job, size):
+    _, rows = sweep_results[job].result()
+    assert len(rows) == size and all(row.recall is not None for row in rows)
