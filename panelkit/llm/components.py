@@ -44,7 +44,8 @@ def label_rows(rows: DataFrame, nodes: DataFrame, roots: DataFrame, *carried: st
 
     ``carried`` names columns of ``nodes`` to add too. A row without a fingerprint stands alone.
     """
-    placed = materialize(_with_roots(nodes.select("node", "fingerprint", "first_id", *carried), roots))
+    nodes = nodes.select("node", "fingerprint", "first_id", *carried)
+    placed = materialize(_with_roots(nodes, roots))
     firsts = materialize(placed.groupBy("root").agg(F.min("first_id").alias("component_id")))
     labels = placed.join(firsts, "root").select("fingerprint", "component_id", *carried)
     return (
@@ -115,8 +116,8 @@ def link_within_buckets(
 
     blocks = F.ceil(F.col("size") / block_rows)
     deals = F.slice(F.array(block_of(blocks, 0), block_of(blocks, 1)), 1, F.least(blocks, F.lit(2)))
-    dealt = members.select("*", F.col("node").alias("root"), F.posexplode(deals).alias("low", "high"))
-    roots = connected_components(edges(dealt))
+    dealt = members.select("*", F.posexplode(deals).alias("low", "high"))
+    roots = connected_components(edges(dealt.withColumn("root", F.col("node"))))
     split = members.where(blocks > 1)
     if split.isEmpty():
         return roots

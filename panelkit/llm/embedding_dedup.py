@@ -50,7 +50,8 @@ def near_duplicate_vectors(
     result. A null key counts as larger than all others.
     """
     values = as_column(vector)
-    usable = F.forall(values, lambda x: F.abs(x) < float("inf")) & F.exists(values, lambda x: x != 0)
+    finite = F.forall(values, lambda x: F.abs(x) < float("inf"))
+    usable = finite & F.exists(values, lambda x: x != 0)
     hashes = (F.xxhash64(F.lit(seed), values).alias(f"hash_{seed}") for seed in (1, 2))
     rows = embeddings.select(
         as_column(key).alias("id"),
@@ -129,7 +130,9 @@ def _compare(forest: Forest, threshold: float, tile: Tile) -> tuple:
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _links(matrix: np.ndarray, lower: np.ndarray, upper: np.ndarray, threshold: float) -> np.ndarray:
+def _links(
+    matrix: np.ndarray, lower: np.ndarray, upper: np.ndarray, threshold: float
+) -> np.ndarray:
     """Which vectors of one block are linked with which of the other, as a symmetric matrix."""
     matrix = rescaled(matrix)
     norms = np.linalg.norm(matrix, axis=1)

@@ -2,8 +2,8 @@
 
 A document gets two collections of m half keys, each of a few minhashes. Table (i, j) is keyed by
 left half i together with right half j, so 2m halves make m² tables; see Christiani, "Fast
-locality-sensitive hashing frameworks for approximate near neighbor search" (2019). The m tables that
-have a left half in common also travel together, so a document is shuffled m times and not m² times.
+locality-sensitive hashing frameworks for approximate near neighbor search" (2019). The m tables
+with a left half in common also travel together, so a document is shuffled m times and not m² times.
 
 Documents that share a table key are screened by a small parity sketch, which never rejects a true
 link. What stays connected is confirmed on the full shingle sets, and only those sets are shuffled.
@@ -194,7 +194,8 @@ def _buckets(nodes: DataFrame, block_rows: int) -> DataFrame:
         lambda at: F.xxhash64("bucket", at, F.substring("rights", at, 4)),
     )
     tables = crowded.join(nodes.select("node", "rights"), "node")
-    by_table = components.shared_buckets(tables.select("node", F.explode(table_keys).alias("bucket")))
+    keyed = tables.select("node", F.explode(table_keys).alias("bucket"))
+    by_table = components.shared_buckets(keyed)
     return by_left.where(F.col("size") <= block_rows).unionByName(by_table)
 
 

@@ -49,7 +49,8 @@ def fit_network(
     scaling = Network(inputs.mean(axis=0, dtype=float), inputs.std(axis=0, dtype=float) + 1e-3, [])
     weights = _descend(scaling.standardise(inputs[~aside]), labels[~aside], units, steps, decay)
     network = replace(scaling, weights=weights)
-    return replace(network, temperature=fit_temperature(network.logits(inputs[aside]), labels[aside]))
+    temperature = fit_temperature(network.logits(inputs[aside]), labels[aside])
+    return replace(network, temperature=temperature)
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

@@ -44,7 +44,7 @@ class MergeTable:
         return np.where(self._pairs[at] == pairs, self._ranks[at], _NO_MERGE), self._results[at]
 
     def _rounds(self, words: Ragged) -> Ragged:
-        """In each round, every word merges the leftmost of its best pairs, or leaves if it has none.
+        """In a round, each word merges the leftmost of its best pairs, or leaves if it has none.
 
         ``ranks[i]`` belongs to the pair that starts at symbol i, and ``origins[i]`` is where that
         symbol began in the input.

@@ -31,9 +31,15 @@ class Forest:
 
     @classmethod
     def fit(
-        cls, sample: np.ndarray, rows: int, cosine: float, recall: float, leaf_rows: int, spill: float
+        cls,
+        sample: np.ndarray,
+        rows: int,
+        cosine: float,
+        recall: float,
+        leaf_rows: int,
+        spill: float,
     ) -> "Forest":
-        """Trees deep enough for ``rows`` vectors like the sample, and enough of them for ``recall``.
+        """Trees deep enough for ``rows`` vectors like the sample, and enough for ``recall``.
 
         ``recall`` is the chance that two vectors exactly at ``cosine`` share a leaf. The margin is
         ``spill`` times the typical gap between the projections of two such vectors.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.expressions import NOT_SPACE, SPACE, let, text_of
+from panelkit.operators.columns import named
 
 
 def _words(text: Column) -> Column:
@@ -137,7 +138,7 @@ def plan_cascade(
         outcomes = (_rejects(rule, measure).cast("long") for rule in rules)
         return F.array(_clock(), *(part for outcome in outcomes for part in (outcome, _clock())))
 
-    rows = sample.select(F.struct(*(value.alias(name) for name, value in given.items())).alias("row"))
+    rows = sample.select(F.struct(*named(given)).alias("row"))
     log, places = F.col("log"), range(len(rules))
     # One row per combination of verdicts, so no more rows than the sample has.
     patterns = (

@@ -72,9 +72,9 @@ def scan_secrets(
     """Add an array of spans: ``kind``, and ``start`` and ``end`` in code points, the end excluded.
 
     Spans come by start, and then in the order of the rules; those of different rules may overlap.
-    ``index`` is a stored ``build_index`` of these rows. Without it, just the trigrams that the rules
-    need are indexed. A null or empty text has no spans. Each row is verified on its own text, so
-    null and repeated keys change nothing.
+    ``index`` is a stored ``build_index`` of these rows. Without it, just the trigrams that the
+    rules need are indexed. A null or empty text has no spans. Each row is verified on its own text,
+    so null and repeated keys change nothing.
     """
     queries = {rule: derive_query(rule.pattern) for rule in rules}
     indexed = {rule: query for rule, query in queries.items() if query != EVERYTHING}
@@ -96,7 +96,8 @@ def scan_secrets(
             possible = whole.rlike(rule.pattern)
             if rule in indexed:
                 documents = F.col("candidates")[list(indexed).index(rule)]
-                possible = (F.coalesce(documents.bitwiseAND(F.col("bit")), F.lit(0)) != 0) & possible
+                candidate = F.coalesce(documents.bitwiseAND(F.col("bit")), F.lit(0)) != 0
+                possible = candidate & possible
             found.append(F.when(possible, _spans(whole, rule, place)).otherwise(F.array()))
         return F.transform(
             F.sort_array(F.concat(*found)),
@@ -162,5 +163,7 @@ def _mask(text: Column, spans: Column, mask: str) -> Column:
         piece = F.substring(points, 4 * gap["start"] + 1, 4 * (gap["stop"] - gap["start"]))
         return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), piece), "UTF-32")
 
-    pieces = let(F.encode(text, "UTF-32"), lambda points: F.transform(gaps, lambda g: cut(points, g)))
-    return F.array_join(pieces, mask)
+    def join_gaps(points: Column) -> Column:
+        return F.array_join(F.transform(gaps, lambda gap: cut(points, gap)), mask)
+
+    return let(F.encode(text, "UTF-32"), join_gaps)

@@ -109,7 +109,9 @@ def write_archives(
         _cut(F.when(refers_to.isNull(), F.col("payload")).otherwise(b""), chunk_bytes).alias("cut"),
     )
     chunks = records.select(
-        "*", F.size("cut").alias("n_chunks"), F.posexplode_outer("cut").alias("chunk_number", "data")
+        "*",
+        F.size("cut").alias("n_chunks"),
+        F.posexplode_outer("cut").alias("chunk_number", "data"),
     )
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, folder, stamp, gzip_level)

@@ -36,7 +36,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def prose(seed: int, words: int) -> str:
     """Made-up words, nearly all different."""
     dice = random.Random(seed)
-    return " ".join("".join(dice.choices("etaoinshrdlu", k=dice.randint(3, 8))) for _ in range(words))
+    spelled = (dice.choices("etaoinshrdlu", k=dice.randint(3, 8)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def words_of(text: str | None) -> list[str]:

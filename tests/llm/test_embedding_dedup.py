@@ -78,8 +78,8 @@ def test_odd_vectors_link_with_nothing(spark):
 
 
 def test_a_cosine_equal_to_the_threshold_links(spark):
-    rows = spark.createDataFrame([(0, [1.0, 0, 0, 0]), (1, [9.0, 3, 3, 1])], "vec_id long, v string")
-    vectors = rows.selectExpr("vec_id", "from_json(v, 'array<float>') embedding")
+    rows = [(0, [1.0, 0.0, 0.0, 0.0]), (1, [9.0, 3.0, 3.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert_rows(near_duplicate_vectors(vectors), [(0, 1, 0, True), (1, 1, 0, False)])
 
 
@@ -89,5 +89,6 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_job_equals_comparing_all_pairs(spark, data_dir):
     keys, vectors = zip(*sorted(load(spark, data_dir, "embeddings").collect()))
-    expected = [(keys[at], n, keys[root], kept) for at, n, root, kept in brute_force(np.array(vectors))]
+    by_position = brute_force(np.array(vectors))
+    expected = [(keys[at], links, keys[root], kept) for at, links, root, kept in by_position]
     assert_rows(jobs.vector_near_duplicates(spark, data_dir), expected)

@@ -41,7 +41,8 @@ def largest_deviation(order, weights):
 )
 def test_a_period_is_earliest_deadline_first_and_stays_within_one_block(spark, weights):
     parts = {f"s{place:02d}": weight for place, weight in enumerate(weights)}
-    owners = {slot: row.source for row in period_schedule(spark, parts).collect() for slot in row.slots}
+    schedule = period_schedule(spark, parts).collect()
+    owners = {slot: row.source for row in schedule for slot in row.slots}
     order = [owners[slot] for slot in range(sum(weights))] * 2
     assert order == plain_schedule(parts, len(order))
     assert largest_deviation(order, parts) < 1

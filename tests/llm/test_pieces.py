@@ -49,8 +49,8 @@ def test_windows_are_exact_for_any_scores(dice, word):
     texts = ["a", "b", *dice.sample(longer, 15)]
     scores = {text: dice.randint(0, 5) for text in texts}
     pieces = list(word)
-    while joining := [(-scores[a + b], i) for i, (a, b) in enumerate(pairwise(pieces)) if a + b in scores]:
-        _, at = min(joining)
+    while joining := [at for at, (a, b) in enumerate(pairwise(pieces)) if a + b in scores]:
+        at = max(joining, key=lambda at: scores[pieces[at] + pieces[at + 1]])
         pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
 
     table = MergeTable({text: i for i, text in enumerate(texts)}, list(scores.values()))
@@ -58,7 +58,9 @@ def test_windows_are_exact_for_any_scores(dice, word):
     assert [texts[i] for i in table.merge(symbols, window=2).values] == pieces
 
 
-ANY_ID = st.integers(0, 31_999) | st.sampled_from([0, 1, 2, 35, 259, 28705, 198, 172, 229, 153, 132])
+# Special pieces, spaces, and the bytes of two characters.
+AWKWARD_IDS = [0, 1, 2, 35, 259, 28705, 198, 172, 229, 153, 132]
+ANY_ID = st.integers(0, 31_999) | st.sampled_from(AWKWARD_IDS)
 
 
 @settings(deadline=None, max_examples=500)

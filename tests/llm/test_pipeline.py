@@ -44,7 +44,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     )
     assert all(stage.dtypes == docs.dtypes for stage in (good, distinct, masked, mixed))
 
-    before, after = (dict(d.join(labels, "doc_id").groupBy("quality").count().collect()) for d in (docs, good))
+    labelled = (rows.join(labels, "doc_id") for rows in (docs, good))
+    before, after = (dict(rows.groupBy("quality").count().collect()) for rows in labelled)
     assert after[1] > 0.98 * before[1] and after.get(0, 0) < 0.05 * before[0]
     assert distinct.count() == distinct.select("text").distinct().count()
     assert 0.8 * good.count() < distinct.count() < good.select("text").distinct().count()

@@ -92,4 +92,5 @@ def test_without_both_labels_all_texts_score_alike(spark, marks, score):
 
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
-    assert QualityClassifier.fit(docs, spark.createDataFrame([], LABELS)).score(docs).collect() == []
+    classifier = QualityClassifier.fit(docs, spark.createDataFrame([], LABELS))
+    assert classifier.score(docs).collect() == []

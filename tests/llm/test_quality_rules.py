@@ -38,7 +38,8 @@ def plain_measures(text):
 
 def test_measures_equal_plain_counting(spark):
     dice = random.Random(0)
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "x\nx\r\nx\n \n \n", "spam " * 100_000, prose(1, 100_000)]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "x\nx\r\nx\n \n \n"]
+    texts += ["spam " * 100_000, prose(1, 100_000)]
     texts += ["".join(dice.choices("ab#😀  \n", k=dice.randrange(200))) for _ in range(100)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts * 2]))
     judged = apply_rules(docs, report=jobs.REPORTED_MEASURES, sample_rows=20)

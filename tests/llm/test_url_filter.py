@@ -22,7 +22,7 @@ def test_the_longest_fitting_rule_decides_and_else_the_list(spark):
         ("example.com/en/", "", "", None, "allow"),
         ("file:///en/", "", "/en/", None, "allow"),
         ("http://EXAMPLE.com/en/a?b#c", "example.com", "/en/a", "example.com/en/", "block"),
-        ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com?x=/en/", "example.com", "", None, "allow"),
@@ -32,7 +32,8 @@ def test_the_longest_fitting_rule_decides_and_else_the_list(spark):
         ("http://example.com/listed", "example.com", "/listed", "com/", "allow"),
         *[("http://example.org/listed/#top", "example.org", "/listed/", None, "block")] * 2,
     ]
-    listed = [None, "", "no scheme", "https://example.com/listed", *["ftp://Example.org/listed"] * 2]
+    listed = [None, "", "no scheme", "https://example.com/listed"]
+    listed += ["ftp://Example.org/listed"] * 2
     pages = with_clashing_columns(urls(spark, [case[0] for case in cases]))
     judged = filter_urls(pages, urls(spark, listed), jobs.URL_RULES)
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), cases)
@@ -58,8 +59,10 @@ def test_the_filter_passes_every_member_and_few_others(spark):
 
 def test_the_join_removes_false_positives_of_an_overfull_filter(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        judged = filter_urls(numbered(spark, 0, 3000), numbered(spark, 2000, 5000), max_filter_bytes=64)
-        assert_rows(judged.where(F.col("verdict") == "block").select("url"), numbered(spark, 2000, 3000))
+        pages, listed = numbered(spark, 0, 3000), numbered(spark, 2000, 5000)
+        judged = filter_urls(pages, listed, max_filter_bytes=64)
+        blocked = judged.where(F.col("verdict") == "block")
+        assert_rows(blocked.select("url"), numbered(spark, 2000, 3000))
         assert judged.count() == 3000 and "ShuffledHashJoin" in plan_of(judged)
 
 

@@ -34,7 +34,7 @@ def plain_records(pages, min_revisit_bytes=0):
 
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 4])
-def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path, any_size, min_revisit_bytes):
+def test_odd_pages_become_responses_and_revisits(spark, tmp_path, any_size, min_revisit_bytes):
     # The last text is made up to look like the start of another record.
     texts = [*ODD_TEXTS, "x\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"]
     addresses = [None, "", "http://é.example/a b\r\nWARC-Type: revisit"]
