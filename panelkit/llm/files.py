@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.storage import current_revision, list_names, publish_parquet
+from panelkit.storage import list_names, publish_parquet, qualified, read_table
 
 
-def require_unused(spark: SparkSession, folder: str) -> None:
-    """Refuse to write among files that are already there."""
+def unused_folder(spark: SparkSession, folder: str) -> str:
+    """The full name of a folder, which means the same in every task. It must hold no files."""
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
+    return qualified(spark, folder)
 
 
 @contextmanager
@@ -48,10 +49,7 @@ def write_index(entries: DataFrame, folder: str) -> DataFrame:
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of a folder that was written to its end."""
-    index = current_revision(spark, f"{folder}/index")
-    if index is None:
-        raise FileNotFoundError(f"{folder} has no finished index")
-    return spark.read.parquet(index)
+    return read_table(spark, f"{folder}/index")
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:

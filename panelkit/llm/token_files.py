@@ -29,6 +29,7 @@ from panelkit.llm.batches import Ragged, slices
 from panelkit.llm.expressions import text_of
 from panelkit.llm.tokenizing import TextEncoder
 from panelkit.session import shuffle_partitions
+from panelkit.storage import qualified
 
 MAGIC = b"PKRANS01"
 
@@ -58,7 +59,7 @@ def write_token_files(
     ids fix. An empty table gives an empty index.
     """
     spark = docs.sparkSession
-    files.require_unused(spark, folder)
+    folder = files.unused_folder(spark, folder)
     shards = shards or shuffle_partitions(spark)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     id_limit = max(TextEncoder(definition, by_word).id_limit, end_id + 1)
@@ -100,6 +101,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     ``ids`` is an array, or with ``packed`` the bytes of little-endian unsigned 32-bit integers.
     A damaged block fails the job.
     """
+    folder = qualified(spark, folder)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for coder, first, documents, code in _read_blocks(folder, batches):
@@ -121,6 +123,7 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
 
     Decoding begins at the last checkpoint before ``start``.
     """
+    folder = qualified(spark, folder)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for coder, first, _, code in _read_blocks(folder, batches):

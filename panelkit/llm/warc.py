@@ -36,7 +36,7 @@ from panelkit.llm.warc_format import (
 )
 from panelkit.operators.joins import lookup_join
 from panelkit.session import shuffle_partitions
-from panelkit.storage import materialize
+from panelkit.storage import materialize, qualified
 
 CHUNK_BYTES = 2**16
 CHUNKS = pa.schema(
@@ -82,7 +82,7 @@ def write_archives(
     ``about:blank``, and characters that a URI cannot hold are percent-encoded.
     """
     spark = pages.sparkSession
-    files.require_unused(spark, folder)
+    folder = files.unused_folder(spark, folder)
     rows = pages.select(
         as_column(key).cast("long").alias("page_id"),
         text_of(url).alias("url"),
@@ -122,7 +122,7 @@ def write_archives(
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path``, ``n_records`` and ``n_bytes`` of each archive that ``write_archives`` wrote."""
-    path = F.concat(F.lit(f"{folder}/"), "file").alias("path")
+    path = F.concat(F.lit(f"{qualified(spark, folder)}/"), "file").alias("path")
     return files.read_index(spark, folder).select(path, "n_records", "n_bytes")
 
 
