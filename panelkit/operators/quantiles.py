@@ -42,7 +42,7 @@ def exact_quantiles(
     copies = as_column(weight) if weight else F.lit(1)
     values = rows.select(
         *by,
-        _band(value).alias("_band"),
+        band(value).alias("_band"),
         value.alias("_value"),
         F.when(value.isNull(), 0).otherwise(copies).alias("_copies"),
     )
@@ -116,7 +116,8 @@ def estimate_quantiles(
     return per_column(rows, columns, summarise, by)
 
 
-def _band(value: Column) -> Column:
+def band(value: Column) -> Column:
+    """The number of a value's narrow logarithmic band. It never falls as the value grows."""
     magnitude = F.rint(F.log(F.abs(value)) * _BANDS_PER_LOG_UNIT) + _BAND_OFFSET
     return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
 
