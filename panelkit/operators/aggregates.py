@@ -8,7 +8,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.cleaning import zero_if_null
@@ -54,11 +54,16 @@ def group_winner(
     Scores that agree to ``decimals`` places tie, so the order of an earlier floating-point sum
     cannot pick the winner. A tie goes to the least ``tie_break`` values.
     """
-    standing = F.struct((-F.round(score, decimals)).alias("_deficit"), *tie_break, score)
-    best = grouped(drop_missing(rows, [score]), by).agg(F.min(standing).alias("_best"))
+    winner = F.min(standing(score, tie_break, decimals)).alias("_best")
+    best = grouped(drop_missing(rows, [score]), by).agg(winner)
     return best.select(*by, "_best.*").drop("_deficit")
 
 
+def standing(score: str, tie_break: Sequence[str], decimals: int = 12) -> Column:
+    """A struct of these columns that is least for the row that ``group_winner`` picks."""
+    return F.struct((-F.round(score, decimals)).alias("_deficit"), *tie_break, score)
+
+
 def period_counts(
     rows: DataFrame, by: Sequence[str], period: str, periods: Sequence, counted: str
 ) -> DataFrame:

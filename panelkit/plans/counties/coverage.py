@@ -25,7 +25,6 @@ def county_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     residents = census.demographics(load(spark, data_dir, "county_census"))
     master = build_master(
         shares,
-        returns.winners(shares),
         survey.county_totals(lines, layout=layout),
         census.in_all_vintages(residents),
         regions.load_regions(spark, data_dir),

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.cleaning import zero_if_null
 from panelkit.functions.text import indicator
+from panelkit.operators.aggregates import standing
 from panelkit.operators.columns import column_names, map_columns, named
 from panelkit.operators.filters import exclude_zeros
 from panelkit.operators.joins import join_many, lookup_join
-from panelkit.operators.reshape import panel_to_wide
 from panelkit.plans.counties import ELECTIONS, PERIODS, census, regions, returns, survey
 from panelkit.sources.outputs import Outputs
 
 
 def build_master(
     shares: DataFrame,
-    winners: DataFrame,
     survey_totals: DataFrame,
     demographics: DataFrame,
     states: DataFrame,
@@ -28,14 +27,10 @@ def build_master(
     division that come with them, are null for a county that some census vintage lacks. Vote
     percentages are null for one that some election lacks.
     """
-    parties = panel_to_wide(winners, ["fips"], "election_year", ELECTIONS, ["party"])
-    parties = parties.withColumns(
-        {f"voted_republican_{year}": indicator(f"party_{year}", "republican") for year in ELECTIONS}
-    )
     administration = survey.wide_survey(survey_totals, growth_cap)
     residents = lookup_join(census.wide_demographics(demographics), _places(states), ["state_fips"])
-    tables = [parties, administration, residents, _vote_percentages(shares)]
-    master = join_many(tables, ["fips"], "left")
+    master = join_many([_election_results(shares), administration, residents], ["fips"], "left")
+    master = master.select(*column_names(master, without=["_votes"]), "_votes.*")
     return map_columns(master, column_names(administration, without=["fips"]), zero_if_null)
 
 
@@ -49,10 +44,8 @@ def reporting_counties(master: DataFrame) -> DataFrame:
 
 def county_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winners, election administration, demographics, region and vote shares, a row per county."""
-    shares = returns.load_vote_shares(spark, data_dir)
     return build_master(
-        shares,
-        returns.winners(shares),
+        returns.load_vote_shares(spark, data_dir),
         survey.survey_county_totals(spark, data_dir),
         census.load_demographics(spark, data_dir),
         regions.load_regions(spark, data_dir),
@@ -75,14 +68,17 @@ def _places(states: DataFrame) -> DataFrame:
     return states.groupBy("state_fips").agg(*named(levels))
 
 
-def _vote_percentages(shares: DataFrame) -> DataFrame:
-    """Each party's percentage by election, added over the spellings of the county's name."""
+def _election_results(shares: DataFrame) -> DataFrame:
+    """The winners, and as ``_votes`` each party's percentage over all spellings of the name."""
     held = {year: F.col("election_year") == year for year in ELECTIONS}
+    ranking = standing("vote_share", returns.TIE_BREAK)
 
     def percentage(party: str, year: int) -> Column:
         return 100 * F.sum(F.when(held[year] & (F.col("party") == party), F.col("vote_share")))
 
+    winners = {f"party_{year}": F.min(F.when(held[year], ranking))["party"] for year in ELECTIONS}
     cells = {f"{p}_{year}": percentage(p, year) for year in ELECTIONS for p in returns.PARTIES}
-    in_all_elections = F.least(*map(F.bool_or, held.values())).alias("_complete")
-    counties = shares.groupBy("fips").agg(in_all_elections, *named(cells))
-    return counties.where("_complete").drop("_complete")
+    in_all_elections = F.least(*map(F.bool_or, held.values()))
+    votes = F.when(in_all_elections, F.struct(*named(cells))).alias("_votes")
+    flags = {f"voted_republican_{y}": indicator(f"party_{y}", "republican") for y in ELECTIONS}
+    return shares.groupBy("fips").agg(*named(winners), votes).withColumns(flags)

@@ -16,6 +16,7 @@ from panelkit.sources.layout import DEFAULT_LAYOUT, Layout
 from panelkit.sources.outputs import Outputs
 
 PARTIES = ("democrat", "independent", "republican")
+TIE_BREAK = ("county_name", "party")
 
 # Names under which the returns list votes that belong to no county.
 NOT_COUNTIES = ("Statewide writein", "Maine UOCAVA", "District 99", "Federal Precinct")
@@ -43,7 +44,7 @@ def vote_shares(
 
 def winners(shares: DataFrame) -> DataFrame:
     """The party with the greatest row of ``vote_shares`` in each county and election."""
-    best = group_winner(shares, ["fips", "election_year"], "vote_share", ["county_name", "party"])
+    best = group_winner(shares, ["fips", "election_year"], "vote_share", TIE_BREAK)
     return best.drop("county_name")
 
 

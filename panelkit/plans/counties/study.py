@@ -36,7 +36,6 @@ def county_study_run(
     def build_master() -> DataFrame:
         return master.build_master(
             shares(),
-            study.table("county_winners"),
             survey.county_totals(lines, layout=layout),
             study.table("county_demographics"),
             study.table("state_regions"),
@@ -56,9 +55,9 @@ def county_study_run(
         {
             "county_winners": lambda: returns.winners(shares()),
             "party_share_breakdown": lambda: returns.share_breakdown(shares()),
+            "county_master": build_master,
         }
     )
-    study.run({"county_master": build_master})
     study.run(
         {
             "county_panel": lambda: panel.build_panel(counties(), county_list),

@@ -24,7 +24,7 @@ from panelkit.functions.ratios import (
 )
 from panelkit.functions.text import first_characters, restore_leading_zero
 from panelkit.operators.aggregates import group_mean
-from panelkit.operators.columns import map_columns, named
+from panelkit.operators.columns import map_columns, named, suffix_columns
 from panelkit.operators.filters import exclude_unless_matching, exclude_values, keep_values
 from panelkit.operators.joins import join_many
 from panelkit.operators.reshape import panel_to_wide, stacked, union_all
@@ -284,8 +284,8 @@ def state_density_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     names = "counties", "mean_density", "log_density"
 
     def summary(year: int) -> DataFrame:
-        suffixed = {f"{name}_{year}": F.col(name) for name in names}
-        return keep_values(means, "election_year", [year]).select("state_fips", *named(suffixed))
+        own = keep_values(means, "election_year", [year])
+        return suffix_columns(own, year, without=["state_fips"])
 
     aligned = join_many([summary(year) for year in ELECTIONS], ["state_fips"], "full")
     return aligned.select("state_fips", *(f"{name}_{year}" for name in names for year in ELECTIONS))
