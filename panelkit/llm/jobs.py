@@ -59,12 +59,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = load(spark, data_dir, "documents", "doc_id", "source")
     weights, slots = tempered_mixture(docs, block_size=DOCUMENTS_PER_BLOCK)
-    target = F.when(F.lit(False), 0.0)
-    for source, weight in weights.items():
-        target = target.when(F.col("source").eqNullSafe(source), weight / sum(weights.values()))
-    return mix_sources(docs, weights, DOCUMENTS_PER_BLOCK).withColumns(
-        {"target_weight": target, "in_mix": F.col("slot") < slots}
-    )
+    mixed = mix_sources(docs, weights, DOCUMENTS_PER_BLOCK)
+    return mixed.withColumn("in_mix", F.col("slot") < slots)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

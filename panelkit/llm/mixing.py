@@ -21,7 +21,9 @@ from panelkit.llm.expressions import let, unpack
 from panelkit.operators.joins import equi_join
 from panelkit.session import shuffle_partitions
 
-MAX_SOURCES = 2000
+# The weight under this name goes to all sources without one of their own, taken as one source.
+OTHERS = "*"
+MAX_SOURCES = 1000
 # Weights that are not whole numbers within this total are rounded to parts of it, one at least.
 MAX_PERIOD = 10_000
 
@@ -46,20 +48,20 @@ def mix_sources(
 ) -> DataFrame:
     """Add each row's ``offset`` in its source, its ``block`` there, and that block's ``slot``.
 
-    The mix is the rows in the order of ``slot`` and ``offset``, and any prefix of it has the target
-    weights. A block is ``block_size`` rows, or that much of the column ``size``, such as tokens. A
-    row then lies in the block where it starts; null and negative sizes count as 0.
+    The mix is the rows in the order of ``slot`` and ``offset``, and any prefix of it gives a source
+    its ``target_weight``, which is added too. A block is ``block_size`` rows, or that much of the
+    column ``size``, such as tokens. A row then lies in the block where it starts; null and negative
+    sizes count as 0.
 
     Every row is returned once. When a source runs out, its slots stay empty and the others go on.
     A null source is the source None. Rows of a source without a positive weight have a null slot.
     Ties of deadlines go to the source that sorts first, and rows with equal keys are neighbours.
     """
     spark = docs.sparkSession
-    amount = _amount(size)
     rows = docs.select(
         F.struct("*").alias("row"),
-        as_column(source).cast("string").alias("source"),
-        amount.alias("amount"),
+        _weighed_source(weights, source).alias("source"),
+        _amount(size).alias("amount"),
         F.xxhash64(as_column(key), F.lit(seed)).alias("lot"),
     )
     # Ranges of lots split every source evenly, so that no window holds a whole source.
@@ -83,13 +85,14 @@ def mix_sources(
     parts = whole_parts(weights)
     timetable = F.broadcast(period_schedule(spark, parts))
     block = F.expr(f"offset div {int(block_size)}")
-    per_period = F.size("slots")
+    per_period = F.array_size("slots")
     period = F.call_function("div", block, per_period)
     slot = period * sum(parts.values()) + F.col("slots")[(block % per_period).cast("int")]
+    share = F.try_divide(per_period, F.lit(sum(parts.values())))
     return unpack(
         equi_join(placed, timetable, ["source"], "left", match_nulls=True),
         "row",
-        {"offset": F.col("offset"), "block": block, "slot": slot},
+        {"offset": F.col("offset"), "block": block, "slot": slot, "target_weight": share},
     )
 
 
@@ -103,16 +106,17 @@ def tempered_mixture(
     """Targets that keep large sources from drowning out small ones.
 
     The corpus is shared out by each source's blocks to the power of ``exponent``. A source that
-    has less than its share gives all it has, and nothing is repeated. Over ``MAX_SOURCES`` sources
-    raise an error.
+    has less than its share gives all it has, and nothing is repeated. Where there are
+    ``MAX_SOURCES`` or more, the smallest ones count together as ``OTHERS``.
     """
-    totals = (
-        docs.groupBy(as_column(source).cast("string"))
-        .agg(F.sum(_amount(size)))
-        .limit(MAX_SOURCES + 1)
-        .collect()
-    )
-    blocks = {name: max(-(-total // block_size), 1) for name, total in totals}
+    by_source = docs.groupBy(as_column(source).cast("string").alias("source"))
+    sizes = by_source.agg(F.sum(_amount(size)).alias("total"))
+    totals = dict(sizes.orderBy(F.desc("total"), "source").take(MAX_SOURCES))
+    if len(totals) == MAX_SOURCES:
+        totals.popitem()
+        totals.pop(OTHERS, None)
+        totals[OTHERS] = sizes.agg(F.sum("total")).first()[0] - sum(totals.values())
+    blocks = {name: max(-(-total // block_size), 1) for name, total in totals.items()}
     scale = sum(blocks.values()) / (math.fsum(n**exponent for n in blocks.values()) or 1)
     quotas = {name: min(n, math.ceil(scale * n**exponent)) for name, n in blocks.items()}
     parts = whole_parts(quotas)
@@ -125,7 +129,7 @@ def tempered_mixture(
 def whole_parts(weights: Mapping[Source, float]) -> dict[Source, int]:
     """The positive weights as whole numbers, in the order of the sources' names, None first."""
     if len(weights) > MAX_SOURCES:
-        raise ValueError(f"At most {MAX_SOURCES} sources can be mixed")
+        raise ValueError(f"At most {MAX_SOURCES} sources can have a weight; pool the rest")
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     names = sorted(filter(weights.get, weights), key=lambda name: (name is not None, name))
@@ -164,5 +168,14 @@ def period_schedule(spark: SparkSession, parts: Mapping[Source, int]) -> DataFra
     return spark.range(1, numPartitions=1).select(table)
 
 
+def _weighed_source(weights: Mapping[Source, float], source: str) -> Column:
+    """The name under which a row's source is looked up in ``weights``."""
+    name = as_column(source).cast("string")
+    if OTHERS not in weights:
+        return name
+    named = F.coalesce(name.isin(weights.keys() - {None}), F.lit(None in weights))
+    return F.when(named, name).otherwise(OTHERS)
+
+
 def _amount(size: str | None) -> Column:
     return (F.greatest(as_column(size), F.lit(0)) if size else F.lit(1)).cast("long")

@@ -5,7 +5,7 @@ from itertools import accumulate
 
 import pytest
 
-from panelkit.llm import jobs
+from panelkit.llm import jobs, mixing
 from panelkit.llm.mixing import mix_sources, period_schedule, tempered_mixture, whole_parts
 from tests.llm.support import assert_native, with_clashing_columns
 from tests.support import assert_rows, settings
@@ -90,6 +90,14 @@ def test_tempering_trims_only_the_large_source(spark):
     assert dict(kept.collect()) == {"hot": math.ceil(1001 * 30 / 41), "mid": 100, None: 1}
 
 
+def test_very_many_sources_are_pooled_and_no_row_is_lost(spark):
+    docs = corpus(spark, {"big": 50, None: 1} | {f"site{number}": 2 for number in range(1100)})
+    weights, _ = tempered_mixture(docs)
+    assert len(weights) == mixing.MAX_SOURCES and {"big", mixing.OTHERS} < weights.keys()
+    places = mix_sources(docs, weights).select("slot").dropna().distinct()
+    assert places.count() == docs.count()
+
+
 def test_weights_become_whole_parts():
     assert whole_parts({"b": 0.25, "a": 0.75, "c": 0}) == {"a": 3, "b": 1}
     assert whole_parts({"a": 10**12, "b": 1}) == {"a": 10_000, "b": 1}
