@@ -50,6 +50,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def forget_size(rows: DataFrame) -> DataFrame:
+    """The same rows without Spark's estimate of their size, for loops that join and checkpoint.
+
+    A join multiplies estimates and a checkpoint keeps them. In a loop their digits would double
+    with each pass, until planning does nothing but multiply.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(frame.javaRDD(), frame.schema()), spark)
+
+
 def publish(spark: SparkSession, writer: DataFrameWriter, table: str, stamp: str = "") -> str:
     """Save a configured writer as the next revision of ``table``, and return its folder.
 
