@@ -61,16 +61,22 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return materialize(members.join(materialize(sizes), "bucket"))
 
 
-def block_of(blocks: Column, deal: int = 0) -> Column:
-    """The block of its bucket that a node is dealt into."""
-    return F.pmod(F.xxhash64("bucket", "node", F.lit(deal)), blocks)
-
+def stray_tiles(members: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles in which each node outside its bucket's largest ``root`` group meets the whole bucket.
 
-def pair_blocks(members: DataFrame, own: Column, partners: Column) -> DataFrame:
-    """Copy each member to the tiles where its ``block`` meets the first ``partners`` blocks."""
+    A tile holds the blocks ``low`` and ``high``, and ``block`` tells which of them a node is in.
+    """
+    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("nodes"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("nodes", "root")).alias("main"))
+    strays, is_stray = F.col("size") - F.col("main.nodes"), F.col("root") != F.col("main.root")
+    stray_blocks, main_blocks = (F.ceil(n / block_rows) for n in (strays, F.col("main.nodes")))
+    own = F.when(is_stray, _block_of(stray_blocks)).otherwise(stray_blocks + _block_of(main_blocks))
+    partners = F.when(is_stray, stray_blocks + main_blocks).otherwise(stray_blocks)
     other = F.explode(F.sequence(F.lit(0).cast("long"), partners - 1))
     return (
-        members.select("*", own.alias("block"), other.alias("other"))
+        members.join(materialize(largest), "bucket")
+        .where(strays > 0)
+        .select("bucket", "node", "root", own.alias("block"), other.alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other")
     )
@@ -115,13 +121,14 @@ def link_within_buckets(
         return map_tiles(detailed, lambda tile: _spanning_edges(tile, linker), "node", "root")
 
     blocks = F.ceil(F.col("size") / block_rows)
-    deals = F.slice(F.array(block_of(blocks, 0), block_of(blocks, 1)), 1, F.least(blocks, F.lit(2)))
+    twice = F.array(_block_of(blocks, 0), _block_of(blocks, 1))
+    deals = F.slice(twice, 1, F.least(blocks, F.lit(2)))
     dealt = members.select("*", F.posexplode(deals).alias("low", "high"))
     roots = connected_components(edges(dealt.withColumn("root", F.col("node"))))
     split = members.where(blocks > 1)
     if split.isEmpty():
         return roots
-    rest = materialize(edges(_stray_tiles(materialize(_with_roots(split, roots)), block_rows)))
+    rest = materialize(edges(stray_tiles(materialize(_with_roots(split, roots)), block_rows)))
     return roots if rest.isEmpty() else connected_components(roots.unionByName(rest))
 
 
@@ -184,14 +191,5 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _stray_tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """Tiles in which each node outside its bucket's largest component meets the whole bucket."""
-    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("nodes"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("nodes", "root")).alias("main"))
-    strays, is_stray = F.col("size") - F.col("main.nodes"), F.col("root") != F.col("main.root")
-    stray_blocks, main_blocks = (F.ceil(n / block_rows) for n in (strays, F.col("main.nodes")))
-    return pair_blocks(
-        members.join(materialize(largest), "bucket").where(strays > 0),
-        F.when(is_stray, block_of(stray_blocks)).otherwise(stray_blocks + block_of(main_blocks)),
-        F.when(is_stray, stray_blocks + main_blocks).otherwise(stray_blocks),
-    )
+def _block_of(blocks: Column, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("bucket", "node", F.lit(deal)), blocks)

@@ -4,8 +4,12 @@ Equal vectors collapse into one node. Nodes are compared within the leaves that
 cosine, and the links are united into components. No list of pairs is made: a task reports per node
 how many links it found and one node that it is connected to. A link counts only in the first leaf
 that its two ends share, which the task finds out by routing them again.
+
+Any two vectors within half the threshold's angle of one centre are linked. Where the sample shows a
+crowd, such a clique is counted by arithmetic, so a huge group of near copies takes linear time.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,12 +21,16 @@ from pyspark.sql import functions as F
 from panelkit.functions.names import as_column
 from panelkit.llm import components
 from panelkit.llm.components import Tile
-from panelkit.llm.projection_forest import Forest, rescaled, resized
+from panelkit.llm.projection_forest import Forest, rescaled, resized, unit_rows
 from panelkit.session import shuffle_partitions
 from panelkit.storage import materialize
 
+_FOUND = ("node", "root", "links")
 _NOTHING = np.empty(0, np.int64)
 _ROUTED_AT_ONCE = 4096
+# So many sampled vectors are tried as the centre of a clique, and it needs so many sampled members.
+_TRIED_CENTRES = 1024
+_CROWD = 16
 
 
 def near_duplicate_vectors(
@@ -65,15 +73,20 @@ def near_duplicate_vectors(
     routed = (
         nodes.select("node", "vector")
         .repartition(shuffle_partitions(embeddings.sparkSession))
-        .mapInArrow(partial(_route, forest), "bucket long, node long")
-    )
-    blocks = F.ceil(F.col("size") / block_rows)
-    tiles = components.pair_blocks(
-        components.shared_buckets(materialize(routed)), components.block_of(blocks), blocks
+        .mapInArrow(
+            partial(_route, forest, _clique_centres(sample, threshold), threshold),
+            "bucket long, node long, root long",
+        )
     )
-    tiles = tiles.drop("size").join(nodes.select("node", "copies", "vector"), "node")
-    compare = partial(_compare, forest, threshold)
-    found = materialize(components.map_tiles(tiles, compare, "node", "root", "links"))
+    members = components.shared_buckets(materialize(routed))
+    large, zero = members.where(F.col("size") > block_rows), F.lit(0).cast("long")
+    tiles = members.where(F.col("size") <= block_rows).drop("size")
+    tiles = tiles.withColumns({"block": zero, "low": zero, "high": zero})
+    if not large.isEmpty():
+        tiles = tiles.unionByName(components.stray_tiles(large, block_rows))
+    tiles = tiles.join(nodes.select("node", "copies", "vector"), "node")
+    compared = components.map_tiles(tiles, partial(_compare, forest, threshold), *_FOUND)
+    found = materialize(compared.unionByName(_clique_links(members, nodes)))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = nodes.join(links, "node", "left").withColumn(
@@ -103,13 +116,42 @@ def _by_length(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, np.concatenate(vectors[rows], dtype=np.float64).reshape(-1, length)
 
 
-def _route(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _clique_radius(threshold: float) -> float:
+    """The cosine of half the threshold's angle, with room for rounding."""
+    return math.sqrt((1 + threshold) / 2) + 1e-9
+
+
+def _clique_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean directions of the crowds in the sample, largest first."""
+    units, centres = unit_rows(sample), []
+    near = units[:_TRIED_CENTRES] @ units.T >= _clique_radius(threshold)
+    while (crowd := near[near.sum(axis=1).argmax()]).sum() >= _CROWD:
+        centres.append(units[crowd].mean(axis=0))
+        near = near & ~crowd
+    return unit_rows(np.reshape(centres, (-1, sample.shape[1])))
+
+
+def _clique_links(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    inside = members.where(F.col("root") < 0).select("node", "root").distinct()
+    inside = materialize(inside.join(nodes.select("node", "copies"), "node"))
+    sizes = materialize(inside.groupBy("root").agg(F.sum("copies").alias("rows")))
+    return inside.join(sizes, "root").withColumn("links", F.expr("rows - copies")).select(*_FOUND)
+
+
+def _route(
+    forest: Forest, centres: np.ndarray, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each node's leaves, and as ``root`` the negative number of its clique, or else itself."""
     for batch in batches:
         for start in range(0, len(batch), _ROUTED_AT_ONCE):
             some = batch.slice(start, _ROUTED_AT_ONCE)
             for rows, matrix in _by_length(some["vector"].to_numpy(zero_copy_only=False)):
-                places, leaves = forest.route(matrix)
-                yield pa.record_batch({"bucket": leaves, "node": some["node"].take(rows[places])})
+                nodes = roots = some["node"].to_numpy()[rows]
+                if len(centres) and matrix.shape[1] == centres.shape[1]:
+                    near = unit_rows(matrix) @ centres.T >= _clique_radius(threshold)
+                    roots = np.where(near.any(axis=1), -1 - near.argmax(axis=1), nodes)
+                at, leaves = forest.route(matrix)
+                yield pa.record_batch({"bucket": leaves, "node": nodes[at], "root": roots[at]})
 
 
 def _compare(forest: Forest, threshold: float, tile: Tile) -> tuple:
@@ -117,7 +159,7 @@ def _compare(forest: Forest, threshold: float, tile: Tile) -> tuple:
     for rows, matrix in _by_length(tile["vector"]):
         lower = tile["block"][rows] == tile["low"][0]
         upper = tile["block"][rows] == tile["high"][0]
-        linked = _links(matrix, lower, upper, threshold)
+        linked = _links(matrix, tile["root"][rows], lower, upper, threshold)
         involved = np.flatnonzero(linked.any(axis=1))
         if not len(involved):
             continue
@@ -131,17 +173,18 @@ def _compare(forest: Forest, threshold: float, tile: Tile) -> tuple:
 
 
 def _links(
-    matrix: np.ndarray, lower: np.ndarray, upper: np.ndarray, threshold: float
+    matrix: np.ndarray, cliques: np.ndarray, lower: np.ndarray, upper: np.ndarray, threshold: float
 ) -> np.ndarray:
-    """Which vectors of one block are linked with which of the other, as a symmetric matrix."""
+    """The links from one block to the other that no clique holds, as a symmetric matrix."""
     matrix = rescaled(matrix)
     norms = np.linalg.norm(matrix, axis=1)
     cosines = matrix[lower] @ matrix[upper].T
     cosines /= np.outer(norms[lower], norms[upper])
-    ones, others = np.divmod(np.flatnonzero(cosines >= threshold), max(upper.sum(), 1))
+    close = (cosines >= threshold) & (cliques[lower, None] != cliques[upper])
+    ones, others = np.divmod(np.flatnonzero(close), max(upper.sum(), 1))
     ones, others = np.flatnonzero(lower)[ones], np.flatnonzero(upper)[others]
     linked = np.zeros((len(matrix),) * 2, bool)
-    linked[ones, others] = linked[others, ones] = ones != others
+    linked[ones, others] = linked[others, ones] = True
     return linked
 
 

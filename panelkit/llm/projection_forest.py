@@ -17,6 +17,7 @@ import numpy as np
 _FITTED_LEVELS = 6
 _MAX_DEPTH = 40
 _MIN_TREES, _MAX_TREES = 8, 512
+_PROBES = 2000
 # Cuts are tried at these quantiles of a node's sample.
 _QUANTILES = np.linspace(0.02, 0.98, 49)
 
@@ -41,8 +42,10 @@ class Forest:
     ) -> "Forest":
         """Trees deep enough for ``rows`` vectors like the sample, and enough for ``recall``.
 
-        ``recall`` is the chance that two vectors exactly at ``cosine`` share a leaf. The margin is
-        ``spill`` times the typical gap between the projections of two such vectors.
+        ``recall`` is the chance that two vectors exactly at ``cosine`` share a leaf. A formula
+        gives it for evenly spread vectors. Others are cut more densely, so trees are added until
+        probes beside the sampled vectors reach it too. The margin is ``spill`` times the typical
+        gap between the projections of two such vectors.
         """
         dimension, gap = sample.shape[1], math.sqrt(2 - 2 * cosine)
         normal = NormalDist()
@@ -51,17 +54,23 @@ class Forest:
         # A pair is parted if it straddles the cut and the gap exceeds both margins.
         beyond = normal.pdf(2 * spill) - 2 * spill * normal.cdf(-2 * spill)
         together = (1 - math.acos(cosine) / math.pi * beyond / normal.pdf(0)) ** depth
-        trees = 1
+        least = 1
         if together < 1:
-            trees = max(math.ceil(math.log1p(-recall) / math.log1p(-together)), _MIN_TREES)
-        if trees > _MAX_TREES:
-            raise ValueError(f"That recall needs {trees} trees; raise the leaf size or the spill")
-
-        random = np.random.RandomState(0)
-        directions = np.stack([_directions(random, dimension, depth) for _ in range(trees)])
-        margin, units = spill * gap / math.sqrt(dimension), _on_grid(unit_rows(sample))
-        cuts = np.stack([_fit_cuts(units @ tree, margin) for tree in directions])
-        return cls(directions, cuts, margin)
+            least = max(math.ceil(math.log1p(-recall) / math.log1p(-together)), _MIN_TREES)
+
+        random, units = np.random.RandomState(0), _on_grid(unit_rows(sample))
+        repeats = _repeats(units, cosine)
+        probes = units[:_PROBES], _turned(units[:_PROBES], cosine, random)
+        margin, trees, met = spill * gap / math.sqrt(dimension), [], np.zeros(len(probes[0]), bool)
+        while len(trees) < least or met.mean() < recall:
+            if len(trees) == _MAX_TREES:
+                raise ValueError("That recall needs too many trees; raise the leaf size or spill")
+            directions = _directions(random, dimension, depth)
+            trees.append((directions, _fit_cuts(units @ directions, repeats, margin)))
+            tree = cls(*(part[None] for part in trees[-1]), margin)
+            ones, others = (leaves * len(met) + at for at, leaves in map(tree.route, probes))
+            met[np.intersect1d(ones, others, assume_unique=True) % len(met)] = True
+        return cls(*map(np.stack, zip(*trees)), margin)
 
     def route(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a row and a leaf that it lands in. Leaves are numbered across the forest."""
@@ -92,6 +101,22 @@ def resized(vectors: np.ndarray, dimension: int) -> np.ndarray:
     return np.pad(vectors[:, :dimension], [(0, 0), (0, max(dimension - vectors.shape[1], 0))])
 
 
+def _repeats(units: np.ndarray, cosine: float) -> np.ndarray:
+    """Which vectors are close to an earlier one."""
+    firsts = [
+        (units[start : start + 1024] @ units.T >= cosine - 1e-4).argmax(axis=1)
+        for start in range(0, len(units), 1024)
+    ]
+    return np.concatenate(firsts) != np.arange(len(units))
+
+
+def _turned(units: np.ndarray, cosine: float, random: np.random.RandomState) -> np.ndarray:
+    """Each unit vector turned by the angle of ``cosine``, in a random direction."""
+    aside = random.normal(size=units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    return cosine * units + math.sqrt(1 - cosine**2) * unit_rows(aside)
+
+
 def _on_grid(values: np.ndarray) -> np.ndarray:
     # Products of such numbers add up exactly, so a vector takes the same paths in any batch.
     return np.rint(values * 2**20) / 2**20
@@ -116,21 +141,26 @@ def _descend(rows: np.ndarray, paths: np.ndarray, offsets: np.ndarray, margin: f
     )
 
 
-def _fit_cuts(heights: np.ndarray, margin: float) -> np.ndarray:
+def _fit_cuts(heights: np.ndarray, repeats: np.ndarray, margin: float) -> np.ndarray:
     cuts = np.zeros((heights.shape[1], 2**_FITTED_LEVELS))
     rows, nodes = np.arange(len(heights)), np.zeros(len(heights), np.int64)
     for level, level_cuts in enumerate(cuts):
-        for node in np.flatnonzero(np.bincount(nodes)):
-            level_cuts[node] = _best_cut(np.sort(heights[rows[nodes == node], level]), margin)
+        for node in np.flatnonzero(np.bincount(nodes[~repeats[rows]])):
+            own = rows[nodes == node]
+            kinds = (np.sort(heights[own[kind], level]) for kind in (~repeats[own], repeats[own]))
+            level_cuts[node] = _best_cut(*kinds, margin)
         if level < _FITTED_LEVELS:
             rows, nodes = _descend(rows, nodes, heights[rows, level] - level_cuts[nodes], margin)
     return cuts
 
 
-def _best_cut(heights: np.ndarray, margin: float) -> float:
-    """The cut that leaves the fewest pairs in the children: the median, unless that is crowded."""
-    tried = heights[(_QUANTILES * len(heights)).astype(int)]
+def _best_cut(distinct: np.ndarray, repeats: np.ndarray, margin: float) -> float:
+    """The cut that leaves the fewest pairs of distinct vectors in the children, so the median.
+
+    It steps aside where it would spill a crowd of repeats, but a crowd does not draw it near.
+    """
+    tried = distinct[(_QUANTILES * len(distinct)).astype(int)]
     tried = np.concatenate([tried, tried - 2 * margin, tried + 2 * margin])
-    left = np.searchsorted(heights, tried + margin, "right")
-    right = len(heights) - np.searchsorted(heights, tried - margin, "right")
-    return tried[np.argmin(left**2 + right**2)]
+    below, left = np.searchsorted(distinct, [tried - margin, tried + margin], "right")
+    spilled = np.ptp(np.searchsorted(repeats, [tried - margin, tried + margin], "right"), axis=0)
+    return tried[np.argmin(left**2 + (len(distinct) - below) ** 2 + spilled * len(distinct))]

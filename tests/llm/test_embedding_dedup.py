@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from panelkit.llm import jobs
+from panelkit.llm import components, jobs
 from panelkit.llm.embedding_dedup import near_duplicate_vectors
 from panelkit.llm.projection_forest import Forest, unit_rows
 from panelkit.llm.tables import load
@@ -52,6 +52,8 @@ def test_a_tight_cluster_is_not_spilled_at_every_level():
     sample = np.vstack([cluster, random.normal(size=(4000, 64))])
     forest = Forest.fit(sample, 10**7, cosine=0.9, recall=0.99, leaf_rows=256, spill=0.3)
     assert len(forest.route(cluster)[0]) < 2 * len(forest.cuts) * len(cluster)
+    beside = leaves_by_row(forest, at_cosine(unit_rows(cluster), 0.9, random))
+    assert np.mean([bool(a & b) for a, b in zip(leaves_by_row(forest, cluster), beside)]) > 0.97
 
 
 def test_each_link_counts_once_across_trees_spills_and_blocks(spark):
@@ -67,6 +69,31 @@ def test_each_link_counts_once_across_trees_spills_and_blocks(spark):
     assert_rows(near_duplicate_vectors(rows, leaf_rows=32, block_rows=100), brute_force(matrix))
 
 
+def test_a_loose_crowd_around_a_clique_reaches_the_recall(spark):
+    random = np.random.default_rng(3)
+    units = unit_rows(random.normal(size=(700, 32)))
+    crowd = (at_cosine(units[[0] * 200], cosine, random) for cosine in (0.995, 0.955))
+    matrix = np.vstack([units, *crowd])
+    rows = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    found = np.array(sorted(near_duplicate_vectors(rows, leaf_rows=32, block_rows=100).collect()))
+    expected = np.array(brute_force(matrix))
+    assert (found[:, 1] <= expected[:, 1]).all() and (found[:, 2] == expected[:, 2]).all()
+    assert found[:, 1].sum() >= 0.999 * expected[:, 1].sum()
+
+
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_it(spark, monkeypatch):
+    real_map, tile_rows = components.map_tiles, []
+
+    def counting(tiles, *rest):
+        tile_rows.append(tiles.count())
+        return real_map(tiles, *rest)
+
+    monkeypatch.setattr(components, "map_tiles", counting)
+    rows = spark.range(20_000).selectExpr("id vec_id", "array(99, id / 1e4, sin(id)) embedding")
+    result = near_duplicate_vectors(rows).groupBy("n_links", "component_id").count()
+    assert result.collect() == [(19_999, 0, 20_000)] and tile_rows == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     linked = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300]), (21, [1e-300, 1e-300])]
