@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.batches import groups
 from panelkit.session import shuffle_partitions
-from panelkit.storage import materialize
+from panelkit.storage import forget_size, materialize
 
 Tile = dict[str, np.ndarray]
 # Given a tile, a function that picks from other rows of it those that are linked with one row.
@@ -143,7 +143,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def stored(one: Column, other: Column, moved: Column, rows: DataFrame) -> DataFrame:
         ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-        return materialize(rows.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved")))
+        distinct = rows.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved"))
+        return forget_size(materialize(distinct))
 
     node, root, parent, above = map(F.col, ("node", "root", "parent", "above"))
     edges = stored(node, root, F.lit(True), edges)

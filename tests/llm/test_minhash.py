@@ -54,6 +54,12 @@ def test_components_of_paths_stars_and_random_edges(spark):
     assert_rows(found, [(node, root) for node, root in enumerate(roots) if node != root])
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    edges = spark.range(30_000).selectExpr("xxhash64(id) node", "xxhash64(id + 1) root")
+    sizes = connected_components(edges).groupBy("root").count()
+    assert sizes.select("count").collect() == [(30_000,)]
+
+
 def test_halves_grow_as_the_threshold_falls():
     assert [halves_needed(threshold, 4, 1e-6) for threshold in (1, 0.85, 0.8)] == [1, 20, 28]
 
