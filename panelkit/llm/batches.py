@@ -28,6 +28,12 @@ class Ragged(NamedTuple):
     def of_lengths(cls, values: np.ndarray, lengths: Sequence[int] | np.ndarray) -> "Ragged":
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def stacked(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The rows of all parts, in order."""
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls.of_lengths(np.concatenate([part.values for part in parts]), lengths)
+
     @classmethod
     def of_strings(cls, texts: pa.Array) -> "Ragged":
         """The UTF-8 bytes of each text."""
@@ -44,8 +50,12 @@ class Ragged(NamedTuple):
         return (self.values[start:stop] for start, stop in pairwise(self.offsets.tolist()))
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        taken = pa.LargeListArray.from_arrays(self.offsets, self.values).take(rows)
-        return Ragged(taken.values.to_numpy(), taken.offsets.to_numpy())
+        # Arrow copies strings much faster than lists.
+        parts = self.offsets * self.values.itemsize, np.ascontiguousarray(self.values)
+        buffers = [None, *map(pa.py_buffer, parts)]
+        strings = pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
+        values, offsets = Ragged.of_strings(strings.take(rows))
+        return Ragged(values.view(self.values.dtype), offsets // self.values.itemsize)
 
     def joined(self, bounds: np.ndarray) -> "Ragged":
         """One row for each run of rows between two ``bounds``."""
@@ -55,11 +65,7 @@ class Ragged(NamedTuple):
         """The rows of ``others`` where ``places`` is true, and these rows in between."""
         if not places.any():
             return self
-        both = Ragged.of_lengths(
-            np.concatenate([self.values, others.values]),
-            np.concatenate([self.lengths, others.lengths]),
-        )
-        return both.take(np.argsort(np.argsort(places, kind="stable")))
+        return Ragged.stacked([self, others]).take(np.argsort(np.argsort(places, kind="stable")))
 
     def ending_in(self, value: int) -> "Ragged":
         return Ragged.of_lengths(np.insert(self.values, self.offsets[1:], value), self.lengths + 1)
@@ -94,11 +100,14 @@ def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Colu
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words between ASCII white space, and each text as positions in that list."""
     split = pc.ascii_split_whitespace(texts)
-    pieces = split.flatten()
-    filled = pc.greater(pc.binary_length(pieces), 0)
-    coded = pieces.filter(filled).dictionary_encode()
-    before = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
-    return coded.dictionary, Ragged(coded.indices.to_numpy(), before[split.offsets.to_numpy()])
+    coded, offsets = split.flatten().dictionary_encode(), split.offsets.to_numpy().astype(np.int64)
+    words, codes = coded.dictionary, coded.indices.to_numpy()
+    # White space at either end of a text leaves an empty piece.
+    if (empty := words.index("").as_py()) < 0:
+        return words, Ragged(codes, offsets)
+    offsets -= np.searchsorted(np.flatnonzero(codes == empty), offsets)
+    words = pa.concat_arrays([words[:empty], words[empty + 1 :]])
+    return words, Ragged((codes - (codes > empty))[codes != empty], offsets)
 
 
 def hash_words(words: pa.Array) -> np.ndarray:

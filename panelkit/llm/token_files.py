@@ -27,7 +27,7 @@ from panelkit.functions.names import as_column
 from panelkit.llm import files, rans
 from panelkit.llm.batches import Ragged, slices
 from panelkit.llm.expressions import text_of
-from panelkit.llm.tokenizing import TextEncoder
+from panelkit.llm.tokenizing import TextEncoder, WordEncoder
 from panelkit.session import shuffle_partitions
 from panelkit.storage import qualified
 
@@ -53,7 +53,7 @@ def write_token_files(
 ) -> DataFrame:
     """Tokenize every text, append ``end_id``, write the ids to an unused folder, return its index.
 
-    ``shards`` defaults to the number of shuffle partitions; ``by_word`` is as in ``TextEncoder``.
+    ``shards`` defaults to the number of shuffle partitions; ``by_word`` picks ``WordEncoder``.
     A null or empty text is the end id alone. A text longer than ``block_tokens`` makes its block
     longer. Null keys come first, and rows with equal keys are all written, in an order that their
     ids fix. An empty table gives an empty index.
@@ -62,19 +62,24 @@ def write_token_files(
     folder = files.unused_folder(spark, folder)
     shards = shards or shuffle_partitions(spark)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    id_limit = max(TextEncoder(definition, by_word).id_limit, end_id + 1)
+    new_encoder = WordEncoder if by_word else TextEncoder
+    id_limit = max(new_encoder(definition).id_limit, end_id + 1)
     id_type = np.min_scalar_type(id_limit - 1)
+    # A Python worker keeps a broadcast value from task to task, and with it the words it has seen.
+    per_worker = spark.sparkContext.broadcast({"definition": definition})
 
     texts = docs.select(as_column(key).cast("long").alias("id"), text_of(text).alias("text"))
     # A range shuffle would tokenize everything twice, once only to sample its bounds.
     bounds = texts.approxQuantile("id", [n / shards for n in range(shards)], 0.05 / shards)[1:]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition, by_word)
+        kept = per_worker.value
+        encoder = kept["encoder"] = kept.get("encoder") or new_encoder(kept["definition"])
         for batch in batches:
-            for rows in slices(batch, pc.binary_length(batch["text"])):
-                ids = encoder.encode(rows["text"]).ending_in(end_id)
-                packed = Ragged(ids.values.astype(id_type), ids.offsets).to_binary()
+            parts = list(slices(batch, pc.binary_length(batch["text"])))
+            for rows, ids in zip(parts, encoder.encode([rows["text"] for rows in parts])):
+                narrow = Ragged(ids.values.astype(id_type), ids.offsets)
+                packed = narrow.ending_in(end_id).to_binary()
                 place = rows["id"].cast(pa.float64(), safe=False).fill_null(-np.inf)
                 shard = np.searchsorted(bounds, place).astype(np.int32)
                 yield pa.record_batch({"shard": shard, "id": rows["id"], "ids": packed})

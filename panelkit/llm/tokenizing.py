@@ -1,86 +1,103 @@
 """Turning texts into token ids with a file of the ``tokenizers`` library."""
 
 import string
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from panelkit.llm.batches import Ragged, split_words
 
-# Frequent words turn up early, so a full cache simply takes no more. It then holds about 100 MB.
-_CACHED_WORDS = 600_000
+# Frequent words turn up early, so a full cache simply takes no more. It then holds about 70 MB.
+_CACHED_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
 _PROBE = " It's  1\t2\n.\v,\fA\rb " + " ".join(f"aB{mark}{mark}s" for mark in string.punctuation)
 
 
 class TextEncoder:
-    """Encodes slices of texts, without special tokens, padding or truncation.
+    """Encodes texts, without special tokens, padding or truncation."""
 
-    Some tokenizers lower the case, drop white space, part letters from punctuation and mark the
-    ends of words. With ``by_word``, the library sees each distinct word of such a tokenizer once
-    instead of at each occurrence. The ids are the same and come several times faster.
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.id_limit = max(self.tokenizer.get_vocab().values()) + 1
+
+    def encode(self, slices: Sequence[pa.Array]) -> Iterator[Ragged]:
+        """The ids of the texts of each slice."""
+        return (_encode(self.tokenizer, texts.to_pylist()) for texts in slices)
+
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids several times faster, by showing the library each distinct word once.
+
+    The tokenizer must lower the case, drop white space, part letters from punctuation and mark the
+    ends of words. Any other is refused.
     """
 
-    def __init__(self, definition: str, by_word: bool = False):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        vocabulary = tokenizer.get_vocab()
-        self.id_limit = max(vocabulary.values()) + 1
-        self._by_word = by_word
-        if by_word:
-            suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ()
-            self._ends_word = np.zeros(self.id_limit, bool)
-            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-            self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-            self._known: dict[str, bytes] = {}
-            alike = self._word_by_word(pa.array([_PROBE])).values, self._whole([_PROBE]).values
-            if not suffix or not np.array_equal(*alike):
-                raise ValueError("This tokenizer cannot work word by word")
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        plain = texts.to_pylist()
-        if not self._by_word:
-            return self._whole(plain)
-        # The string of an added token must reach the library as it is.
-        marked = np.array([any(token in text for token in self._added) for text in plain])
-        ids = self._word_by_word(texts.filter(~marked))
-        return ids.interleaved(self._whole(texts.filter(marked).to_pylist()), marked)
-
-    def _whole(self, texts: list[str]) -> Ragged:
-        # One text per call keeps the library on the task's own core.
-        calls = (self._tokenizer.encode_batch_fast([t], add_special_tokens=False) for t in texts)
-        rows = [encoded.ids for (encoded,) in calls]
-        ids = np.fromiter(chain.from_iterable(rows), np.uint32)
-        return Ragged.of_lengths(ids, [len(row) for row in rows])
-
-    def _word_by_word(self, texts: pa.Array) -> Ragged:
-        vocabulary, words = split_words(_part_punctuation(pc.ascii_lower(texts)))
-        spelled = vocabulary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, spelled), object, len(spelled))
-        unknown = np.flatnonzero(np.equal(packed, None))
-        letters = pc.utf8_is_alpha(vocabulary.take(unknown)).to_numpy(zero_copy_only=False)
-        for kind in (unknown[letters], unknown[~letters]):
-            for some in np.array_split(kind, len(kind) // _WORDS_PER_CALL + 1):
-                ids = self._spell(spelled[some].tolist())
-                packed[some] = ids.to_binary().to_numpy(zero_copy_only=False)
-        if len(self._known) < _CACHED_WORDS:
-            self._known.update(zip(spelled[unknown], packed[unknown]))
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = Ragged.of_lengths(np.frombuffer(b"".join(packed), np.uint32), lengths)
-        return ids.take(words.values).joined(words.offsets)
-
-    def _spell(self, words: list[str]) -> Ragged:
-        """Encode words in one call where the marks of their ends tell them apart."""
-        if all(map(str.isalpha, words)):
-            ids = self._whole([" ".join(words)]).values
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-            if len(ends) == len(words):
-                return Ragged(ids, np.concatenate([[0], ends]))
-        return self._whole(words)
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ()
+        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]
+        self._ends_word = np.isin(np.arange(self.id_limit), ends)
+        self._added = list(map(str, self.tokenizer.get_added_tokens_decoder().values()))
+        # Words of the letters a to z need none of the steps before the model.
+        self._bare = Tokenizer(self.tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        self._words, self._ids = pa.array([], pa.string()), _encode(self._bare, [])
+
+        probe = [f"{_PROBE} {string.ascii_letters}"]
+        ours, theirs = next(self.encode([pa.array(probe)])), _encode(self.tokenizer, probe)
+        if not ends or not np.array_equal(ours.values, theirs.values):
+            raise ValueError("This tokenizer cannot work word by word")
+
+    def encode(self, slices: Sequence[pa.Array]) -> Iterator[Ragged]:
+        # A text with the string of an added token must reach the library as it is.
+        marks = [np.array(list(map(self._has_added_token, texts.to_pylist()))) for texts in slices]
+        plain = (pc.ascii_lower(texts.filter(~marked)) for texts, marked in zip(slices, marks))
+        split = [split_words(_part_punctuation(texts)) for texts in plain]
+
+        # The known words come first, and so keep their numbers.
+        lists = [self._words, *(vocabulary for vocabulary, _ in split)]
+        coded = pa.concat_arrays(lists).dictionary_encode()
+        ids = Ragged.stacked([self._ids, self._spell(coded.dictionary[len(self._words) :])])
+        if len(self._words) < _CACHED_WORDS:
+            self._words, self._ids = coded.dictionary, ids
+        numbers = np.split(coded.indices.to_numpy(), np.cumsum(list(map(len, lists))))[1:]
+        for texts, marked, (_, words), own in zip(slices, marks, split, numbers):
+            whole = _encode(self.tokenizer, texts.filter(marked).to_pylist())
+            yield ids.take(own).take(words.values).joined(words.offsets).interleaved(whole, marked)
+
+    def _has_added_token(self, text: str) -> bool:
+        return any(token in text for token in self._added)
+
+    def _spell(self, words: pa.Array) -> Ragged:
+        other = ~pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        rest = words.filter(other)
+        mixed = ~pc.utf8_is_alpha(rest).to_numpy(zero_copy_only=False)
+        letters = self._spell_together(self.tokenizer, rest.filter(~mixed))
+        others = letters.interleaved(_encode(self.tokenizer, rest.filter(mixed).to_pylist()), mixed)
+        return self._spell_together(self._bare, words.filter(~other)).interleaved(others, other)
+
+    def _spell_together(self, tokenizer: Tokenizer, words: pa.Array) -> Ragged:
+        """Many words of letters per call, where the marks of their ends tell them apart."""
+        words, parts = words.to_numpy(zero_copy_only=False), []
+        for some in np.array_split(words, len(words) // _WORDS_PER_CALL + 1):
+            ids = _encode(tokenizer, [" ".join(some)]).values
+            bounds = np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1])
+            one_end_each = len(bounds) == len(some) + 1
+            parts.append(Ragged(ids, bounds) if one_end_each else _encode(tokenizer, some))
+        return Ragged.stacked(parts)
+
+
+def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> Ragged:
+    # One text per call keeps the library on the task's own core.
+    rows = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return Ragged.of_lengths(np.fromiter(chain(*rows), np.uint32), [len(row) for row in rows])
 
 
 def _part_punctuation(texts: pa.Array) -> pa.Array:

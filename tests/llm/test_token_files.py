@@ -12,12 +12,12 @@ from tokenizers import Tokenizer
 from panelkit.llm import jobs, rans
 from panelkit.llm.tables import load, tokenizer_file
 from panelkit.llm.token_files import read_token_files, read_token_range, write_token_files
-from panelkit.llm.tokenizing import TextEncoder
+from panelkit.llm.tokenizing import WordEncoder
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 
 WORDS, BYTES = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
 LIBRARY = {path: Tokenizer.from_file(path) for path in (WORDS, BYTES)}
-BY_WORD = TextEncoder(Path(WORDS).read_text(), by_word=True)
+BY_WORD = WordEncoder(Path(WORDS).read_text())
 
 
 def library_ids(text, path=WORDS):
@@ -56,13 +56,13 @@ def test_a_symbol_without_a_frequency_is_refused():
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.text("aAsStİ'.=<1 \n\u00a0\u0301\u0338é"), min_size=1, max_size=5))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
-    rows = BY_WORD.encode(pa.array(texts)).rows()
+    rows = next(BY_WORD.encode([pa.array(texts)])).rows()
     assert [row.tolist() for row in rows] == [library_ids(text) for text in texts]
 
 
 def test_a_tokenizer_that_keeps_spaces_cannot_work_word_by_word():
     with pytest.raises(ValueError, match="word by word"):
-        TextEncoder(Path(BYTES).read_text(), by_word=True)
+        WordEncoder(Path(BYTES).read_text())
 
 
 @pytest.mark.parametrize("path", [WORDS, BYTES], ids=["by_word", "whole"])
