@@ -106,7 +106,11 @@ def map_tiles(tiles: DataFrame, function: Callable[[Tile], tuple], *names: str)
 
 
 def link_within_buckets(
-    members: DataFrame, details: DataFrame, linker: Linker, block_rows: int
+    members: DataFrame,
+    details: DataFrame,
+    linker: Linker,
+    block_rows: int,
+    subdivide: Callable[[DataFrame], DataFrame] = lambda members: members,
 ) -> DataFrame:
     """``connected_components`` of all links between nodes that share a bucket.
 
@@ -114,6 +118,7 @@ def link_within_buckets(
     A bucket of over ``block_rows`` nodes is dealt into blocks twice, in different ways. That joins
     a group of similar nodes in linear time. The nodes left outside the bucket's largest component
     then meet every block, so no link is lost, and ``block_rows`` never changes the result.
+    Before that, ``subdivide`` may deal members, with their ``root`` so far, into finer buckets.
     """
 
     def edges(tiles: DataFrame) -> DataFrame:
@@ -128,7 +133,8 @@ def link_within_buckets(
     split = members.where(blocks > 1)
     if split.isEmpty():
         return roots
-    rest = materialize(edges(stray_tiles(materialize(_with_roots(split, roots)), block_rows)))
+    unsettled = subdivide(materialize(_with_roots(split, roots)))
+    rest = materialize(edges(stray_tiles(unsettled, block_rows)))
     return roots if rest.isEmpty() else connected_components(roots.unionByName(rest))
 
 

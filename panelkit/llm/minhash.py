@@ -59,7 +59,8 @@ def near_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and not above 1")
     similarity = Fraction(threshold).limit_denominator(10**6)
-    sign = partial(_sign, shingle_words, halves_needed(threshold, half_rows, miss_rate), half_rows)
+    halves = halves_needed(threshold, half_rows, miss_rate)
+    sign = partial(_sign, shingle_words, halves, half_rows)
     texts = docs.select(
         as_column(key).alias("id"), as_column(text).alias("text"), _row_hash(key, text)
     )
@@ -69,10 +70,12 @@ def near_duplicates(
     )
 
     screened = components.link_within_buckets(
-        _buckets(nodes, block_rows),
+        components.shared_buckets(nodes.select("node", F.explode("lefts").alias("bucket"))),
         nodes.select("node", "n_shingles", "rights", "sketch"),
         partial(_screen_candidates, similarity),
         block_rows,
+        # Beyond that many, pairing blocks would copy a row more often than its table keys do.
+        partial(_by_table_key, nodes, halves * block_rows),
     )
     suspects = components.shared_buckets(
         screened.select(F.col("root").alias("bucket"), "node").union(
@@ -183,20 +186,26 @@ def _parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(hits.astype(np.uint8) & 1).tobytes()
 
 
-def _buckets(nodes: DataFrame, block_rows: int) -> DataFrame:
-    """Bring nodes together by left half, and where that is crowded by whole table key."""
-    by_left = components.shared_buckets(nodes.select("node", F.explode("lefts").alias("bucket")))
-    crowded = by_left.where(F.col("size") > block_rows)
+def _by_table_key(nodes: DataFrame, limit: int, members: DataFrame) -> DataFrame:
+    """Divide by whole table keys each bucket that still has over ``limit`` separate groups.
+
+    That is a left half which many unrelated documents share, as when it comes from boilerplate.
+    """
+    groups = members.groupBy("bucket").agg(F.count_distinct("root").alias("groups"))
+    crowded = materialize(groups.where(F.col("groups") > limit))
     if crowded.isEmpty():
-        return by_left
+        return members
     table_keys = F.transform(
         F.sequence(F.lit(1), F.length("rights"), F.lit(4)),
         lambda at: F.xxhash64("bucket", at, F.substring("rights", at, 4)),
     )
-    tables = crowded.join(nodes.select("node", "rights"), "node")
-    keyed = tables.select("node", F.explode(table_keys).alias("bucket"))
-    by_table = components.shared_buckets(keyed)
-    return by_left.where(F.col("size") <= block_rows).unionByName(by_table)
+    keyed = (
+        members.join(crowded, "bucket", "left_semi")
+        .join(nodes.select("node", "rights"), "node")
+        .select("node", "root", F.explode(table_keys).alias("bucket"))
+    )
+    finer = components.shared_buckets(materialize(keyed))
+    return members.join(crowded, "bucket", "left_anti").unionByName(finer)
 
 
 def _with_full_sets(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:

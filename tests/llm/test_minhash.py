@@ -89,6 +89,14 @@ def test_a_large_loose_group_loses_no_link(spark, block_rows):
     assert_rows(result.drop("row_hash"), expected)
 
 
+def test_a_crowd_that_shares_boilerplate_is_divided_by_table_keys(spark):
+    passage = prose(0, 150)
+    texts = [f"{passage} {prose(seed, 30)}" for seed in range(1, 400)]
+    texts += [f"{text} more" for text in texts[::10]]
+    result = near_duplicates(documents(spark, enumerate(texts)), 0.95, block_rows=16)
+    assert_rows(result.drop("row_hash"), brute_force(texts, 95))
+
+
 def test_dropping_keeps_one_row_of_each_group(spark, any_size):
     first, second, third = (prose(seed, 100) for seed in range(3))
     staying = [(1, first), (2, second), (None, third), (3, None), (4, None), (5, "")]
