@@ -62,11 +62,11 @@ def mix_sources(
         F.struct("*").alias("row"),
         _weighed_source(weights, source).alias("source"),
         _amount(size).alias("amount"),
-        F.xxhash64(as_column(key), F.lit(seed)).alias("lot"),
+        F.shiftrightunsigned(F.xxhash64(as_column(key), F.lit(seed)), 1).alias("lot"),
     )
     # Ranges of lots split every source evenly, so that no window holds a whole source.
-    range_bits = (4 * shuffle_partitions(spark)).bit_length()
-    rows = rows.withColumn("range", F.shiftright("lot", 64 - range_bits))
+    tasks = shuffle_partitions(spark)
+    rows = rows.withColumn("range", F.shiftright(F.shiftright("lot", 31) * tasks, 32).cast("int"))
     ranges = rows.groupBy("source", "range").agg(F.sum("amount").alias("amount"))
     earlier = Window.partitionBy("source").orderBy("range")
     openings = ranges.withColumn("amount", F.sum("amount").over(earlier) - F.col("amount"))
@@ -77,7 +77,7 @@ def mix_sources(
     )
     placed = (
         rows.unionByName(openings, allowMissingColumns=True)
-        .repartition("range")
+        .repartitionById(tasks, F.col("range"))
         .withColumn("offset", F.sum("amount").over(so_far) - F.col("amount"))
         .where(F.col("lot").isNotNull())
     )
