@@ -152,8 +152,9 @@ def describe_records(chunks: DataFrame) -> DataFrame:
         .agg(F.min(own).alias("original"))
     )
     revisit = F.col("record_type").eqNullSafe(REVISIT)
+    # Spark sizes both sides by the short list of archives, and without the hint would broadcast.
     # Adaptive execution splits the revisits of a payload that is repeated very often.
-    resolved = records.where(revisit).join(responses, "refers_to", "left")
+    resolved = records.where(revisit).join(responses.hint("merge"), "refers_to", "left")
     payload = F.when(revisit, F.col("original")).otherwise(own)
     return resolved.unionByName(records.where(~revisit), allowMissingColumns=True).select(
         "record_id",
