@@ -6,6 +6,7 @@ than open country. A point lies in one undivided cell, and one join gives it all
 """
 
 import math
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from panelkit.functions.names import as_column
 from panelkit.operators.columns import named
 from panelkit.operators.joins import fits_broadcast, lookup_join
 from panelkit.operators.reshape import union_all
+from panelkit.session import side_by_side
 from panelkit.storage import materialize
 
 # A cell with more shapes than this that are smaller than itself is divided.
@@ -61,9 +63,10 @@ class ShapeIndex:
             undivided.append(lookup_join(listed, crowded, _CELL, "left_anti", small=small))
             listed = lookup_join(listed, crowded, _CELL, "left_semi", small=small)
 
-        cells = union_all([*undivided, listed]).groupBy("_depth", *_CELL)
-        self._cells = materialize(cells.agg(F.collect_list(F.struct(*details)).alias("_shapes")))
-        self._small = fits_broadcast(self._cells)
+        listed, gathered = union_all([*undivided, listed]), F.collect_list(F.struct(*details))
+        cells = listed.groupBy("_depth", *_CELL).agg(gathered.alias("_shapes"))
+        steps = partial(materialize, cells), partial(fits_broadcast, listed)
+        self._cells, self._small = side_by_side(shapes.sparkSession, steps)
 
     def match(self, points: DataFrame, x: str, y: str, output: str) -> DataFrame:
         """Add an array with the attributes of each shape that contains or touches the point."""

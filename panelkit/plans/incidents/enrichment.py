@@ -75,7 +75,7 @@ class BlockGroups:
 
     def place(self, reports: DataFrame) -> DataFrame:
         """Add ``block_groups``, all that contain a report's ``POINT``, with their demographics."""
-        return self._index.match(reports, *POINT, "block_groups")
+        return self._index.match(across_cores(reports), *POINT, "block_groups")
 
     def enrich(self, reports: DataFrame) -> DataFrame:
         """The ``enriched_reports`` of reports that are not placed yet."""
@@ -146,7 +146,7 @@ def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     located = drop_missing(add_point(load(spark, data_dir, "incidents")), ["longitude"])
     index = ShapeIndex(outlines(load(spark, data_dir, "block_group_shapes")))
     points = located.select("incident_id", "updated_on", *POINT)
-    return index.locate(points, *POINT, keep_outside=True)
+    return index.locate(across_cores(points), *POINT, keep_outside=True)
 
 
 def incident_enrichment(
