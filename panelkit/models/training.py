@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -112,11 +112,11 @@ class TrainingSet:
     def cached(self, prepare: Callable[[Block], tuple]) -> Iterator["CachedBlocks"]:
         """Keep the ``prepared`` blocks on the executors for repeated passes."""
         blocks = self.prepared(prepare)
-        blocks.packed.persist()
+        blocks.keep()
         try:
             yield blocks
         finally:
-            blocks.packed.unpersist()
+            blocks.release()
 
     def _lay_out(self, rows: DataFrame, partitions: int) -> DataFrame:
         """Partitions are ranges of a hash, so a row has one position for any number of them."""
@@ -132,27 +132,31 @@ class CachedBlocks:
     """
 
     def __init__(self, packed: DataFrame, partitions: int):
-        self.packed = packed
         self._partitions = partitions
+        self._hold(packed)
+
+    def keep(self) -> None:
+        """Cache the blocks, in the form that a pass first asks for."""
+        self._packed.persist()
+        self._pickles.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Drop the cached blocks. A later pass prepares them again."""
+        self._packed.unpersist()
+        self._pickles.unpersist()
 
     def sum(self, measure: Callable, *given, add: Callable = operator.add):
         """The sum over all blocks of an array, or of any value of bounded size under ``add``."""
 
-        def adding(term: Callable) -> Callable:
-            def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                terms, origin = map(term, _unpack(batches)), TaskContext.get().partitionId()
-                for first in terms:
-                    total = pickle.dumps(reduce(add, terms, first))
-                    yield pa.record_batch({"block": [total], "origin": [origin]})
+        def add_up(origin: int, terms: Iterator) -> list[tuple]:
+            return [(origin, reduce(add, terms, first)) for first in terms]
 
-            return run
-
-        schema = "block binary, origin long"
-        sums = self.packed.mapInArrow(adding(lambda block: measure(*given, *block)), schema)
+        terms = self._pickles.map(lambda block: measure(*given, *pickle.loads(block)))
+        sums = terms.mapPartitionsWithIndex(add_up)
         if self._partitions > _GATHERED_SUMS:
-            gathered = sums.repartition(_GATHERED_SUMS, "origin").sortWithinPartitions("origin")
-            sums = gathered.mapInArrow(adding(lambda total: total), schema)
-        return reduce(add, (pickle.loads(row["block"]) for row in sums.collect()))
+            gathered = sums.repartitionAndSortWithinPartitions(_GATHERED_SUMS)
+            sums = gathered.values().mapPartitionsWithIndex(add_up)
+        return reduce(add, (total for _, total in sums.collect()))
 
     def update(self, change: Callable[..., tuple], *given) -> None:
         """Replace each block. The checkpoint keeps a long row of updates from building up."""
@@ -160,8 +164,10 @@ class CachedBlocks:
         def pack(*block) -> Iterator[dict]:
             yield {"block": [pickle.dumps(change(*given, *block))]}
 
-        previous, self.packed = self.packed, materialize(self.emit(pack, "block binary")).persist()
-        previous.unpersist()
+        changed = materialize(self.emit(pack, "block binary"))
+        self.release()
+        self._hold(changed)
+        self.keep()
 
     def emit(self, produce: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
         """A table of the columns, by name, that ``produce`` yields for each block."""
@@ -170,7 +176,11 @@ class CachedBlocks:
             for block in _unpack(batches):
                 yield from map(pa.record_batch, produce(*block))
 
-        return self.packed.mapInArrow(run, schema)
+        return self._packed.mapInArrow(run, schema)
+
+    def _hold(self, packed: DataFrame) -> None:
+        # A fit may take a thousand sums. As an RDD, the blocks are not planned anew for each.
+        self._packed, self._pickles = packed, packed.rdd.map(lambda row: bytes(row.block))
 
 
 def map_features(rows: DataFrame, compute: Callable[[np.ndarray], dict], added: str) -> DataFrame:

@@ -85,9 +85,9 @@ def test_a_fit_is_unchanged_when_its_cached_blocks_are_lost(spark, monkeypatch):
     ), training.CachedBlocks.sum
     undisturbed = model.fit(train).stumps
 
-    def sum_and_lose_the_cache(*arguments, **named):
-        total = real_sum(*arguments, **named)
-        spark.catalog.clearCache()
+    def sum_and_lose_the_cache(blocks, *arguments, **named):
+        total = real_sum(blocks, *arguments, **named)
+        blocks.release()
         return total
 
     monkeypatch.setattr(training.CachedBlocks, "sum", sum_and_lose_the_cache)
