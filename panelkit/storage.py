@@ -12,8 +12,10 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, NullType
 
 from panelkit import __version__
+from panelkit.functions.names import as_column
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -127,8 +129,13 @@ def digest(*described: object) -> str:
 
 def fingerprint(rows: DataFrame) -> str:
     """A ``digest`` of the library's version and a table's content, in any order or files."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"), _WHOLE_TIMES)).cast("decimal(38, 0)")
-    return digest(__version__, *rows.agg(F.count("*"), F.sum(row_hash)).first())
+    # The hash skips nulls, so each cell says whether it is one, and nested ones are spelled out.
+    cells = []
+    for field in rows.schema:
+        cell, flat = as_column(field.name), isinstance(field.dataType, AtomicType | NullType)
+        cells += cell.isNull(), cell if flat else F.to_json(cell, _WHOLE_TIMES)
+    total = F.sum(F.xxhash64(*cells).cast("decimal(38, 0)"))
+    return digest(__version__, rows.dtypes, *rows.agg(F.count("*"), total).first())
 
 
 def _revisions(spark: SparkSession, table: str) -> list[re.Match]:
