@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators.columns import require_columns
-from panelkit.session import across_cores
+from panelkit.storage import size_of
 
 COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
@@ -14,13 +14,21 @@ COLUMNS = {
     "embeddings": ("vec_id", "embedding"),
 }
 
+# By default Spark cuts a file into no smaller splits than this.
+_SPLIT_BYTES = 4 * 2**20
+
 
 def load(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
-    """Read the given columns of ``TABLE.parquet``, or else all its usual ones."""
+    """Read the given columns of ``TABLE.parquet``, or else all its usual ones.
+
+    A table so small that its scan would leave half the cores idle is spread over all of them.
+    """
     path = f"{data_dir}/{table}.parquet"
     rows, columns = spark.read.parquet(path), columns or COLUMNS[table]
     require_columns(rows, columns, path)
-    return across_cores(rows.select(*columns))
+    rows, cores = rows.select(*columns), spark.sparkContext.defaultParallelism
+    small = 2 * size_of(spark, path) <= cores * _SPLIT_BYTES and 2 * len(rows.inputFiles()) <= cores
+    return rows.repartition(cores) if small else rows
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
