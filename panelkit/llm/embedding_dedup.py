@@ -22,6 +22,7 @@ from panelkit.functions.names import as_column
 from panelkit.llm import components
 from panelkit.llm.components import Tile
 from panelkit.llm.projection_forest import Forest, rescaled, resized, unit_rows
+from panelkit.llm.sampling import smallest_hashes
 from panelkit.session import shuffle_partitions
 from panelkit.storage import materialize
 
@@ -67,8 +68,9 @@ def near_duplicate_vectors(
         F.when(usable, F.struct(*hashes)).alias("fingerprint"),
     )
     nodes = components.collapse_copies(rows, ["vector"])
-    sample = _sample(nodes, sample_rows)
-    forest = Forest.fit(sample, nodes.count(), threshold, recall, leaf_rows, spill)
+    total = nodes.count()
+    sample = _sample(nodes, sample_rows, total)
+    forest = Forest.fit(sample, total, threshold, recall, leaf_rows, spill)
 
     routed = (
         nodes.select("node", "vector")
@@ -101,10 +103,11 @@ def near_duplicate_vectors(
     )
 
 
-def _sample(nodes: DataFrame, size: int) -> np.ndarray:
+def _sample(nodes: DataFrame, size: int, total: int) -> np.ndarray:
     """The vectors with the smallest hashes, at the length that most of them have."""
-    chosen = nodes.orderBy("fingerprint").limit(size).select("vector").toArrow()
-    parts = [matrix for _, matrix in _by_length(chosen["vector"].to_numpy())] or [np.ones((1, 1))]
+    chosen = smallest_hashes(nodes, F.col("fingerprint.hash_1"), size, total)
+    vectors = chosen.select("vector").toArrow()["vector"].to_numpy()
+    parts = [matrix for _, matrix in _by_length(vectors)] or [np.ones((1, 1))]
     return np.vstack([resized(matrix, max(parts, key=len).shape[1]) for matrix in parts])
 
 

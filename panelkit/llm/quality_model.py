@@ -11,7 +11,9 @@ from panelkit.functions.names import as_column
 from panelkit.llm.batches import map_texts
 from panelkit.llm.expressions import spare_name
 from panelkit.llm.network import Network, fit_network
+from panelkit.llm.sampling import smallest_hashes
 from panelkit.llm.word_vectors import POOLED_SIZE, WordVectors
+from panelkit.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -43,16 +45,15 @@ class QualityClassifier:
         """
         texts = docs.select(as_column(key).alias("id"), as_column(text).alias("text"))
         vectors = WordVectors.fit(texts)
-        chosen = (
+        labelled = materialize(
             labels.select(as_column(key).alias("id"), as_column(label).cast("int").alias("label"))
             .where(F.col("label").isin(0, 1))
             .groupBy("id")
             .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
             .where(F.col("label") == F.col("highest"))
             .join(texts, "id", "left_semi")
-            .orderBy(F.xxhash64("id"), "id")
-            .limit(max_examples)
         )
+        chosen = smallest_hashes(labelled, F.xxhash64("id"), max_examples, labelled.count())
 
         def pool(some: pa.Array) -> pa.Array:
             return pa.array([row.tobytes() for row in vectors.pool(some)], pa.binary())
