@@ -38,6 +38,8 @@ _OPENING = "<QI"
 _OPENING_BYTES = struct.calcsize(_OPENING)
 _DOCUMENT = np.dtype([("id", "<i8"), ("has_id", "?"), ("length", "<u4")])
 _INDEX = "file string, offset long, n_bytes long, start long, n_tokens long, n_documents long"
+# With so many sampled keys for each, shards differ by about 7% in their number of documents.
+_KEYS_PER_SHARD = 200
 
 
 def write_token_files(
@@ -70,7 +72,7 @@ def write_token_files(
 
     texts = docs.select(as_column(key).cast("long").alias("id"), text_of(text).alias("text"))
     # A range shuffle would tokenize everything twice, once only to sample its bounds.
-    bounds = texts.approxQuantile("id", [n / shards for n in range(shards)], 0.05 / shards)[1:]
+    bounds = _shard_bounds(texts.select("id"), shards)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = per_worker.value
@@ -80,7 +82,7 @@ def write_token_files(
             for rows, ids in zip(parts, encoder.encode([rows["text"] for rows in parts])):
                 narrow = Ragged(ids.values.astype(id_type), ids.offsets)
                 packed = narrow.ending_in(end_id).to_binary()
-                place = rows["id"].cast(pa.float64(), safe=False).fill_null(-np.inf)
+                place = rows["id"].fill_null(np.iinfo(np.int64).min)
                 shard = np.searchsorted(bounds, place).astype(np.int32)
                 yield pa.record_batch({"shard": shard, "id": rows["id"], "ids": packed})
 
@@ -140,6 +142,13 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     return _spread(touched).mapInArrow(decode, "start long, ids array<int>")
 
 
+def _shard_bounds(keys: DataFrame, shards: int) -> np.ndarray:
+    """The last key of each shard but the last. Their sample grows with the shards, not the rows."""
+    share = min(1.0, _KEYS_PER_SHARD * shards / max(keys.count(), 1))
+    sample = np.sort(keys.dropna().sample(share, seed=0).toArrow().column(0).to_numpy())
+    return sample[(np.arange(1, shards) * len(sample) - 1) // shards] if len(sample) else sample
+
+
 def _blocks(id_type: np.dtype, block_tokens: int, rows: Iterable[Row]) -> Iterator[tuple]:
     """Runs of whole documents, as their entries and their ids."""
     entries, ids = [], bytearray()
