@@ -8,6 +8,8 @@ of one stage. Every stage accepts nulls, repeated rows, further columns and an e
 """
 
 import argparse
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,9 @@ from panelkit.llm.mixing import mix_sources, tempered_mixture
 from panelkit.llm.pieces import encode_texts
 from panelkit.llm.secret_scan import redact_secrets
 from panelkit.llm.tables import COLUMNS, load, tokenizer_file
+from panelkit.plans.study import Study
 from panelkit.session import build_session
-from panelkit.storage import new_folder, publish_parquet
+from panelkit.storage import new_folder
 
 DOCUMENT = COLUMNS["documents"]
 
@@ -78,12 +81,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents of a data folder, and return the last one's table.
 
-    Each stage's table is written under ``output_dir``, by default under the shared folder.
+    Each stage's table is written under ``output_dir``, by default under the shared folder. Run
+    again with the same ``output_dir`` after a failure: the finished stages are kept, unless the
+    documents, the labels or the vocabulary have changed.
     """
-    folder = output_dir or new_folder(spark, "corpus")
     docs = load(spark, sf_dir, "documents")
+    # A new folder holds nothing to keep, so it needs no pass to fingerprint the sources.
+    sources = [docs, load(spark, sf_dir, "labels")] if output_dir else []
+    settings = [name for name, _ in STAGES], Path(tokenizer_file(jobs.PIECE_MODEL)).read_bytes()
+    tables = Study(spark, output_dir or new_folder(spark, "corpus"), sources, settings)
     for name, stage in STAGES:
-        docs = spark.read.parquet(publish_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}"))
+        tables.write(name, partial(stage, spark, docs, sf_dir))
+        docs = tables.table(name)
     return docs
 
 

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -87,3 +89,23 @@ def test_every_row_is_encoded(odd_stage):
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table_stays_empty(spark, tiny_data_dir, name):
     assert STAGES[name](spark, spark.createDataFrame([], SCHEMA), tiny_data_dir).collect() == []
+
+
+def test_a_restart_keeps_finished_stages_until_the_input_changes(
+    spark, data_dir, tiny_data_dir, tmp_path, monkeypatch
+):
+    calls = []
+
+    def stage(name, spark, docs, sf_dir):
+        calls.append(name)
+        if len(calls) == 2:
+            raise OSError("storage is away")
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "ab"])
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, tiny_data_dir, str(tmp_path))
+    for folder, so_far in [(tiny_data_dir, "abb"), (tiny_data_dir, "abb"), (data_dir, "abbab")]:
+        result = corpus_pipeline.run(spark, folder, str(tmp_path))
+        assert_rows(result, load(spark, folder, "documents"))
+        assert calls == list(so_far)
