@@ -30,3 +30,70 @@ SELECT doc_id,
         AND word_chars BETWEEN 2 * n_words AND 20 * n_words AS kept
 FROM texts LEFT JOIN repeats USING (doc_id)
 """
+
+TEXT_NEAR_DUPLICATES = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+        generate_subscripts(words, 1) AS place
+    FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))
+), paths(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, other FROM paths JOIN links ON reached = one
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
+FROM paths JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+VECTOR_NEAR_DUPLICATES = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        AND len([x FOR x IN embedding IF x <> 0]) > 0
+), links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
+    WHERE if(len(a.vector) = len(b.vector), list_cosine_similarity(a.vector, b.vector), 0) >= 0.9
+), paths(vec_id, reached) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT vec_id, other FROM paths JOIN links ON reached = one
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+    min(reached) AS component_id, min(reached) = vec_id AS kept
+FROM paths GROUP BY vec_id
+"""
+
+PAGE_RECORDS = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+        min(page_id) OVER (PARTITION BY payload) AS original
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', ('0b' || substr(bits, place, 5))::INT + 1, 1)
+        FOR place IN range(1, 160, 5)
+    ], '') AS payload_digest,
+    if(original = page_id, 'response', 'revisit') AS record_type,
+    nullif(original, page_id) AS refers_to
+FROM payloads
+"""
