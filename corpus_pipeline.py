@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm import jobs
 from panelkit.llm.minhash import drop_near_duplicates
-from panelkit.llm.mixing import mix_sources, tempered_mixture
+from panelkit.llm.mixing import mix_sources, take_slots, tempered_mixture
 from panelkit.llm.pieces import encode_texts
 from panelkit.llm.secret_scan import redact_secrets
 from panelkit.llm.tables import COLUMNS, load, tokenizer_file
@@ -59,7 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     docs = docs.select(*DOCUMENT)
     weights, slots = tempered_mixture(docs, block_size=jobs.DOCUMENTS_PER_BLOCK)
     mixed = mix_sources(docs, weights, jobs.DOCUMENTS_PER_BLOCK)
-    return mixed.where(F.col("slot") < slots).orderBy("slot", "offset").select(*DOCUMENT)
+    return take_slots(mixed, slots).select(*DOCUMENT)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -96,6 +96,18 @@ def mix_sources(
     )
 
 
+def take_slots(mixed: DataFrame, slots: int) -> DataFrame:
+    """The rows of ``mix_sources`` in the first ``slots`` slots, in the order of the mix.
+
+    Each partition is an equally long stretch of the schedule. A sort would find such bounds by a
+    sample, and for that place every row a second time.
+    """
+    tasks = shuffle_partitions(mixed.sparkSession)
+    stretch = F.expr(f"slot div {-(-int(slots) // tasks) or 1}").cast("int")
+    taken = mixed.where(F.col("slot") < slots).repartitionById(tasks, stretch)
+    return taken.sortWithinPartitions("slot", "offset")
+
+
 def tempered_mixture(
     docs: DataFrame,
     exponent: float = 0.5,

@@ -116,3 +116,11 @@ def test_the_job_keeps_every_prefix_within_one_block(spark, data_dir):
     owners = {row.slot: row.source for row in rows if row.in_mix}
     order = [owners[slot] for slot in range(len(owners))]
     assert largest_deviation(order, {row.source: row.target_weight for row in rows}) < 1
+
+
+@pytest.mark.parametrize("slots", [0, 5, 101, 10_000])
+def test_taking_slots_equals_filtering_and_sorting(spark, slots):
+    mixed = mix_sources(corpus(spark, {"a": 200, "b": 100, "off": 5}), {"a": 3, "b": 1}, 2)
+    taken = mixing.take_slots(mixed, slots)
+    assert taken.collect() == mixed.where(f"slot < {slots}").orderBy("slot", "offset").collect()
+    assert_native(taken)
