@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from panelkit.functions.names import as_column
 from panelkit.llm.expressions import let, unpack
 from panelkit.operators.joins import equi_join
+from panelkit.operators.running import running_totals
 from panelkit.session import shuffle_partitions
+from panelkit.storage import materialize
 
+# These three apply to weights given as a mapping. A table of weights is taken as it is.
 # The weight under this name goes to all sources without one of their own, taken as one source.
 OTHERS = "*"
 MAX_SOURCES = 1000
@@ -31,15 +34,15 @@ Source = str | None
 
 
 class Mixture(NamedTuple):
-    """A weight for each source, and the number of blocks that the mix should have."""
+    """A table of each ``source`` with its quota of blocks as ``weight``, and the quotas' total."""
 
-    weights: Mapping[Source, float]
+    weights: DataFrame
     slots: int
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[Source, float],
+    weights: Mapping[Source, float] | DataFrame,
     block_size: int = 1,
     size: str | None = None,
     seed: int = 0,
@@ -56,6 +59,10 @@ def mix_sources(
     Every row is returned once. When a source runs out, its slots stay empty and the others go on.
     A null source is the source None. Rows of a source without a positive weight have a null slot.
     Ties of deadlines go to the source that sorts first, and rows with equal keys are neighbours.
+
+    A mapping of ``weights`` goes through ``whole_parts``. A table has one row for each ``source``,
+    however many, with a whole ``weight`` that is used exactly; the work grows with their total. In
+    ties, its sources of equal weight follow the first of them.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -70,27 +77,36 @@ def mix_sources(
     ranges = rows.groupBy("source", "range").agg(F.sum("amount").alias("amount"))
     earlier = Window.partitionBy("source").orderBy("range")
     openings = ranges.withColumn("amount", F.sum("amount").over(earlier) - F.col("amount"))
+    # Seats reach the rows through the openings, as a join by source would crowd a large source.
+    seats, parts, members = _lanes(spark, weights)
+    openings = equi_join(openings, seats, ["source"], "left", match_nulls=True)
     so_far = (
         Window.partitionBy("source", "range")
         .orderBy(F.asc_nulls_first("lot"), F.col("row")[key], "amount")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
+    offset = F.sum("amount").over(so_far) - F.col("amount")
     placed = (
         rows.unionByName(openings, allowMissingColumns=True)
         .repartitionById(tasks, F.col("range"))
-        .withColumn("offset", F.sum("amount").over(so_far) - F.col("amount"))
+        .withColumns({"offset": offset, "seat": F.first("seat").over(so_far)})
         .where(F.col("lot").isNotNull())
     )
 
-    parts = whole_parts(weights)
-    timetable = F.broadcast(period_schedule(spark, parts))
+    period, seat = sum(parts.values()), F.col("seat")
+    timetable = (
+        period_schedule(spark, parts, members)
+        .select(F.col("source").alias("lane"), F.posexplode("slots").alias("turn", "slot"))
+        .hint("broadcast" if period <= MAX_PERIOD + MAX_SOURCES else "shuffle_hash")
+    )
     block = F.expr(f"offset div {int(block_size)}")
-    per_period = F.array_size("slots")
-    period = F.call_function("div", block, per_period)
-    slot = period * sum(parts.values()) + F.col("slots")[(block % per_period).cast("int")]
-    share = F.try_divide(per_period, F.lit(sum(parts.values())))
+    # Rows without a seat get turns that match nothing and spread over the tasks.
+    turn = F.coalesce(block % seat["weight"] * seat["members"] + seat["member"], -1 - block)
+    placed = placed.withColumns({"lane": seat["lane"], "turn": turn})
+    slot = _floor_div(block, seat["weight"]) * period + F.col("slot")
+    share = F.try_divide(seat["weight"], F.lit(period))
     return unpack(
-        equi_join(placed, timetable, ["source"], "left", match_nulls=True),
+        equi_join(placed, timetable, ["lane", "turn"], "left", match_nulls=True),
         "row",
         {"offset": F.col("offset"), "block": block, "slot": slot, "target_weight": share},
     )
@@ -118,30 +134,25 @@ def tempered_mixture(
     """Targets that keep large sources from drowning out small ones.
 
     The corpus is shared out by each source's blocks to the power of ``exponent``. A source that
-    has less than its share gives all it has, and nothing is repeated. Where there are
-    ``MAX_SOURCES`` or more, the smallest ones count together as ``OTHERS``.
+    has less than its share gives all it has, and nothing is repeated. The quotas fill one period
+    of the schedule, so a block's slot is below ``slots`` just if it is within its source's quota.
     """
     by_source = docs.groupBy(as_column(source).cast("string").alias("source"))
-    sizes = by_source.agg(F.sum(_amount(size)).alias("total"))
-    totals = dict(sizes.orderBy(F.desc("total"), "source").take(MAX_SOURCES))
-    if len(totals) == MAX_SOURCES:
-        totals.popitem()
-        totals.pop(OTHERS, None)
-        totals[OTHERS] = sizes.agg(F.sum("total")).first()[0] - sum(totals.values())
-    blocks = {name: max(-(-total // block_size), 1) for name, total in totals.items()}
-    scale = sum(blocks.values()) / (math.fsum(n**exponent for n in blocks.values()) or 1)
-    quotas = {name: min(n, math.ceil(scale * n**exponent)) for name, n in blocks.items()}
-    parts = whole_parts(quotas)
-    # Rounded weights must not cut short a source that is meant to give all it has.
-    whole = [name for name in blocks if quotas[name] == blocks[name]]
-    deadlines = (-(-blocks[name] * sum(parts.values()) // parts[name]) for name in whole)
-    return Mixture(parts, max([sum(quotas.values()), *deadlines]))
+    blocks = F.greatest(_ceil_div(F.sum(_amount(size)), F.lit(int(block_size))), F.lit(1))
+    sizes = materialize(by_source.agg(blocks.alias("blocks")))
+    # Sources with n blocks in all have fewer than sqrt(2n) different sizes.
+    counts = sizes.groupBy("blocks").count().collect()
+    tempered = math.fsum(count * n**exponent for n, count in counts)
+    scale = sum(count * n for n, count in counts) / (tempered or 1)
+    quota = F.least("blocks", F.ceil(F.pow("blocks", float(exponent)) * scale))
+    quotas = sizes.select("source", quota.alias("weight"))
+    return Mixture(quotas, quotas.agg(F.sum("weight")).first()[0] or 0)
 
 
 def whole_parts(weights: Mapping[Source, float]) -> dict[Source, int]:
     """The positive weights as whole numbers, in the order of the sources' names, None first."""
     if len(weights) > MAX_SOURCES:
-        raise ValueError(f"At most {MAX_SOURCES} sources can have a weight; pool the rest")
+        raise ValueError(f"At most {MAX_SOURCES} sources fit in a mapping; pass a table")
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     names = sorted(filter(weights.get, weights), key=lambda name: (name is not None, name))
@@ -153,17 +164,25 @@ def whole_parts(weights: Mapping[Source, float]) -> dict[Source, int]:
     return {name: part // divisor for name, part in zip(names, parts)}
 
 
-def period_schedule(spark: SparkSession, parts: Mapping[Source, int]) -> DataFrame:
-    """For each ``source``, the ``slots`` that earliest-deadline-first gives it in one period."""
-    period = sum(parts.values())
+def period_schedule(
+    spark: SparkSession, parts: Mapping[Source, int], members: Mapping[Source, int] | None = None
+) -> DataFrame:
+    """For each ``source``, the ``slots`` that earliest-deadline-first gives it in one period.
+
+    A name in ``members`` is a lane of so many sources, which share its part equally and take its
+    slots in turn.
+    """
+    period = F.lit(sum(parts.values())).cast("long")
+    counts = [(members or {}).get(name, 1) for name in parts]
     names = F.lit(list(parts)).cast("array<string>")
-    weights = F.lit(list(parts.values())).cast("array<int>")
+    sizes = F.lit(counts).cast("array<long>")
+    weights = F.lit([part // n for part, n in zip(parts.values(), counts)]).cast("array<long>")
 
     def take_slot(given: Column, slot: Column) -> Column:
         def bid(own: Column, place: Column) -> Column:
-            # The source's next block has the number size(own).
-            release = F.floor(F.size(own) * period / weights[place])
-            deadline = F.ceil((F.size(own) + 1) * period / weights[place])
+            block = _floor_div(F.size(own), sizes[place])
+            release = _floor_div(block * period, weights[place])
+            deadline = _ceil_div((block + 1) * period, weights[place])
             return F.when(release <= slot, F.struct(deadline, place.alias("place")))
 
         def grant(winner: Column) -> Column:
@@ -174,16 +193,50 @@ def period_schedule(spark: SparkSession, parts: Mapping[Source, int]) -> DataFra
         return let(F.array_min(F.transform(given, bid))["place"], grant)
 
     nothing = F.array_repeat(F.array(), len(parts)).cast("array<array<int>>")
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
+    slots = F.slice(F.sequence(F.lit(0), period.cast("int")), 1, period.cast("int"))
     schedule = F.aggregate(slots, nothing, take_slot)
     table = F.inline(F.arrays_zip(names.alias("source"), schedule.alias("slots")))
     return spark.range(1, numPartitions=1).select(table)
 
 
-def _weighed_source(weights: Mapping[Source, float], source: str) -> Column:
+def _lanes(
+    spark: SparkSession, weights: Mapping[Source, float] | DataFrame
+) -> tuple[DataFrame, dict[Source, int], dict[Source, int]]:
+    """Each ``source`` with its ``seat`` in a lane, and each lane's part and number of members.
+
+    Sources of equal weight have the same releases and deadlines, so those of a table share a lane.
+    Weights that total n then make fewer than sqrt(2n) lanes, however many sources there are.
+    """
+    if isinstance(weights, DataFrame):
+        table = weights.select(F.col("source").cast("string"), "weight").where("weight != 0")
+        by_weight = table.groupBy("weight").agg(F.count("*"), F.min(F.struct("source")).alias("by"))
+        found = by_weight.coalesce(1).sortWithinPartitions("by").drop("by").collect()
+        if not all(weight > 0 and weight % 1 == 0 for weight, _ in found):
+            raise ValueError("Weights in a table must be whole and not negative")
+        parts = {str(int(weight)): int(weight) * count for weight, count in found}
+        members = {str(int(weight)): count for weight, count in found}
+        largest = max(members.values(), default=0)
+        table = running_totals(table, ["source"], {"number": F.lit(1)}, ["weight"], largest)
+        lane = F.col("weight").cast("long").cast("string")
+    else:
+        parts, members, lane = whole_parts(weights), {}, F.col("source")
+        names = F.lit(list(parts)).cast("array<string>").alias("source")
+        shares = F.lit(list(parts.values())).cast("array<long>").alias("weight")
+        table = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(names, shares)))
+        table = table.withColumns({"number": F.lit(1), "number_total": F.lit(1)})
+    seat = F.struct(
+        lane.alias("lane"),
+        F.col("weight").cast("long").alias("weight"),
+        (F.col("number") - 1).alias("member"),
+        F.col("number_total").alias("members"),
+    )
+    return table.select("source", seat.alias("seat")), parts, members
+
+
+def _weighed_source(weights: Mapping[Source, float] | DataFrame, source: str) -> Column:
     """The name under which a row's source is looked up in ``weights``."""
     name = as_column(source).cast("string")
-    if OTHERS not in weights:
+    if isinstance(weights, DataFrame) or OTHERS not in weights:
         return name
     named = F.coalesce(name.isin(weights.keys() - {None}), F.lit(None in weights))
     return F.when(named, name).otherwise(OTHERS)
@@ -191,3 +244,11 @@ def _weighed_source(weights: Mapping[Source, float], source: str) -> Column:
 
 def _amount(size: str | None) -> Column:
     return (F.greatest(as_column(size), F.lit(0)) if size else F.lit(1)).cast("long")
+
+
+def _floor_div(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
+
+
+def _ceil_div(dividend: Column, divisor: Column) -> Column:
+    return _floor_div(dividend + divisor - 1, divisor)

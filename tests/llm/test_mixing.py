@@ -90,14 +90,32 @@ def test_tempering_trims_only_the_large_source(spark):
     assert dict(kept.collect()) == {"hot": math.ceil(1001 * 30 / 41), "mid": 100, None: 1}
 
 
-def test_very_many_sources_are_pooled_and_no_row_is_lost(spark):
+def test_very_many_sources_each_have_a_weight_and_no_row_is_lost(spark):
     docs = corpus(spark, {"big": 50, None: 1} | {f"site{number}": 2 for number in range(1100)})
     weights, _ = tempered_mixture(docs)
-    assert len(weights) == mixing.MAX_SOURCES and {"big", mixing.OTHERS} < weights.keys()
+    assert_rows(weights.select("source"), docs.select("source").distinct())
     places = mix_sources(docs, weights).select("slot").dropna().distinct()
     assert places.count() == docs.count()
 
 
+def test_small_sources_stay_whole_however_many_there_are(spark, any_size):
+    small = {None: 1, mixing.OTHERS: 3} | {f"site{number}": 2 for number in range(3000)}
+    docs = corpus(spark, {"hot": 5000} | small)
+    weights, slots = tempered_mixture(docs)
+    kept = mix_sources(docs, weights).where(f"slot < {slots}").collect()
+    roots = sum(map(math.sqrt, [5000, *small.values()]))
+    hot = math.ceil(11_004 * math.sqrt(5000) / roots)
+    assert Counter(row.source for row in kept) == {"hot": hot} | small
+    assert sorted(row.slot for row in kept) == list(range(slots))
+
+
+@pytest.mark.parametrize("weight", [-1.0, 0.5, math.inf, math.nan])
+def test_weights_in_a_table_must_be_whole(spark, weight):
+    weights = spark.createDataFrame([("a", weight)], "source string, weight double")
+    with pytest.raises(ValueError):
+        mix_sources(corpus(spark, {"a": 1}), weights)
+
+
 def test_weights_become_whole_parts():
     assert whole_parts({"b": 0.25, "a": 0.75, "c": 0}) == {"a": 3, "b": 1}
     assert whole_parts({"a": 10**12, "b": 1}) == {"a": 10_000, "b": 1}
@@ -107,7 +125,9 @@ def test_weights_become_whole_parts():
 
 def test_an_empty_table_stays_empty(spark):
     docs = corpus(spark, {})
-    assert tempered_mixture(docs) == ({}, 0)
+    weights, slots = tempered_mixture(docs)
+    assert (weights.collect(), slots) == ([], 0)
+    assert mix_sources(docs, weights).collect() == []
     assert mix_sources(docs, {}).collect() == []
 
 
