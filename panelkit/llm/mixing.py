@@ -6,7 +6,8 @@ the earliest deadline. After any number t of slots, every source has then had w
 take less than one; see Baruah et al., "Proportionate progress" (1996).
 
 With whole-number weights the schedule repeats after as many slots as they total. So one period is
-scheduled, and each block finds its slot by arithmetic, however large the corpus is.
+scheduled, and each block looks its slot up there. The period is cut into stretches, which are
+scheduled side by side: what each source has had before a stretch follows from the weights alone.
 """
 
 import math
@@ -30,6 +31,10 @@ MAX_SOURCES = 1000
 # Weights that are not whole numbers within this total are rounded to parts of it, one at least.
 MAX_PERIOD = 10_000
 
+# These two only arrange the work, and have no effect on the result.
+_STRETCH_SLOTS = 1024
+_BROADCAST_SLOTS = MAX_PERIOD + MAX_SOURCES
+
 Source = str | None
 
 
@@ -76,37 +81,56 @@ def mix_sources(
     rows = rows.withColumn("range", F.shiftright(F.shiftright("lot", 31) * tasks, 32).cast("int"))
     ranges = rows.groupBy("source", "range").agg(F.sum("amount").alias("amount"))
     earlier = Window.partitionBy("source").orderBy("range")
-    openings = ranges.withColumn("amount", F.sum("amount").over(earlier) - F.col("amount"))
+    end = F.sum("amount").over(earlier)
+    openings = ranges.withColumns({"amount": end - F.col("amount"), "end": end})
     # Seats reach the rows through the openings, as a join by source would crowd a large source.
     seats, parts, members = _lanes(spark, weights)
     openings = equi_join(openings, seats, ["source"], "left", match_nulls=True)
+    rows = rows.unionByName(openings.drop("end"), allowMissingColumns=True)
+
+    period, seat = sum(parts.values()), F.col("seat")
+    timetable = (
+        period_schedule(spark, parts, members)
+        .select("source", "had", F.posexplode("slots").alias("since", "slot"))
+        .selectExpr("source AS lane", "had + since AS turn", "slot")
+    )
     so_far = (
         Window.partitionBy("source", "range")
         .orderBy(F.asc_nulls_first("lot"), F.col("row")[key], "amount")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    offset = F.sum("amount").over(so_far) - F.col("amount")
-    placed = (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .repartitionById(tasks, F.col("range"))
-        .withColumns({"offset": offset, "seat": F.first("seat").over(so_far)})
-        .where(F.col("lot").isNotNull())
-    )
 
-    period, seat = sum(parts.values()), F.col("seat")
-    timetable = (
-        period_schedule(spark, parts, members)
-        .select(F.col("source").alias("lane"), F.posexplode("slots").alias("turn", "slot"))
-        .hint("broadcast" if period <= MAX_PERIOD + MAX_SOURCES else "shuffle_hash")
-    )
-    block = F.expr(f"offset div {int(block_size)}")
-    # Rows without a seat get turns that match nothing and spread over the tasks.
-    turn = F.coalesce(block % seat["weight"] * seat["members"] + seat["member"], -1 - block)
-    placed = placed.withColumns({"lane": seat["lane"], "turn": turn})
+    def block_at(offset: str) -> Column:
+        return _floor_div(F.col(offset), F.lit(int(block_size)))
+
+    def with_offsets(rows: DataFrame) -> DataFrame:
+        offset = F.sum("amount").over(so_far) - F.col("amount")
+        opened = {"offset": offset, "seat": F.first(seat, ignorenulls=True).over(so_far)}
+        return rows.repartitionById(tasks, F.col("range")).withColumns(opened)
+
+    def with_slots(blocks: DataFrame, join: str) -> DataFrame:
+        turn = F.col("block") % seat["weight"] * seat["members"] + seat["member"]
+        blocks = blocks.withColumns({"lane": seat["lane"], "turn": turn})
+        return equi_join(blocks, timetable.hint(join), ["lane", "turn"], "left", match_nulls=True)
+
+    if period <= _BROADCAST_SLOTS:
+        placed = with_slots(with_offsets(rows).withColumn("block", block_at("offset")), "broadcast")
+    else:
+        # Each range is sent the slots of its blocks, so the rows need no second shuffle.
+        spanned = F.explode(F.sequence(block_at("amount"), block_at("end")))
+        blocks = openings.where(seat.isNotNull()).withColumn("block", spanned)
+        slots = with_slots(blocks, "shuffle_hash").select("source", "range", "block", "slot")
+        placed = (
+            with_offsets(rows.unionByName(slots, allowMissingColumns=True))
+            .withColumn("block", F.coalesce("block", block_at("offset")))
+            .withColumn("slot", F.max("slot").over(Window.partitionBy("source", "range", "block")))
+        )
+
+    block = F.col("block")
     slot = _floor_div(block, seat["weight"]) * period + F.col("slot")
     share = F.try_divide(seat["weight"], F.lit(period))
     return unpack(
-        equi_join(placed, timetable, ["lane", "turn"], "left", match_nulls=True),
+        placed.where(F.col("lot").isNotNull()),
         "row",
         {"offset": F.col("offset"), "block": block, "slot": slot, "target_weight": share},
     )
@@ -169,34 +193,101 @@ def period_schedule(
 ) -> DataFrame:
     """For each ``source``, the ``slots`` that earliest-deadline-first gives it in one period.
 
-    A name in ``members`` is a lane of so many sources, which share its part equally and take its
-    slots in turn.
+    A source has a row for each stretch, with the number of slots that it ``had`` before. A name in
+    ``members`` is a lane of so many sources, which share its part equally and take turns.
     """
-    period = F.lit(sum(parts.values())).cast("long")
+    total, length = sum(parts.values()), max(_STRETCH_SLOTS, len(parts))
+    # Products reach the square of the period.
+    whole = "long" if total < 2**31 else "decimal(19, 0)"
+    period = F.lit(total).cast(whole)
     counts = [(members or {}).get(name, 1) for name in parts]
+    weights = [part // count for part, count in zip(parts.values(), counts)]
     names = F.lit(list(parts)).cast("array<string>")
-    sizes = F.lit(counts).cast("array<long>")
-    weights = F.lit([part // n for part, n in zip(parts.values(), counts)]).cast("array<long>")
+    lanes = F.arrays_zip(
+        F.lit(weights).cast(f"array<{whole}>").alias("weight"),
+        F.lit(counts).cast("array<long>").alias("members"),
+    )
 
-    def take_slot(given: Column, slot: Column) -> Column:
-        def bid(own: Column, place: Column) -> Column:
-            block = _floor_div(F.size(own), sizes[place])
-            release = _floor_div(block * period, weights[place])
-            deadline = _ceil_div((block + 1) * period, weights[place])
-            return F.when(release <= slot, F.struct(deadline, place.alias("place")))
+    def schedule(had: Column) -> Column:
+        def take_slot(given: Column, slot: Column) -> Column:
+            def bid(lane: Column, place: Column) -> Column:
+                block = _floor_div(had[place] + F.size(given[place]), lane["members"])
+                release = _floor_div(block * period, lane["weight"])
+                deadline = _ceil_div((block + 1) * period, lane["weight"])
+                return F.when(release <= slot, F.struct(deadline, place.alias("place")))
+
+            def grant(winner: Column) -> Column:
+                return F.transform(
+                    given,
+                    lambda own, i: F.when(i == winner, F.array_append(own, slot)).otherwise(own),
+                )
+
+            return let(F.array_min(F.transform(lanes, bid))["place"], grant)
+
+        nothing = F.array_repeat(F.array(), len(parts)).cast("array<array<long>>")
+        stretch = F.sequence("start", F.least(F.col("start") + length, F.lit(total)) - 1)
+        slots = F.aggregate(stretch, nothing, take_slot)
+        return F.arrays_zip(names, had, slots)
+
+    starts = spark.range(0, total, length, shuffle_partitions(spark)).toDF("start")
+    table = F.inline(let(F.col("had"), schedule)).alias("source", "had", "slots")
+    return _slots_before(starts, length, lanes, period).select(table)
+
+
+def _slots_before(starts: DataFrame, length: int, lanes: Column, period: Column) -> DataFrame:
+    """For each ``start``, the number of slots that each lane ``had`` before it.
+
+    Only a source's last released block can still be waiting. No slot is idle, so the backlog at any
+    time is the blocks released less the slots gone. The least backlog since a block's release is
+    the ``room`` for blocks that have waited so long, and the latest deadlines are those left in it.
+    """
+    start = F.col("start")
+
+    def released(lane: Column, slot: Column) -> Column:
+        return _ceil_div(slot * lane["weight"], period)
+
+    def backlog(slot: Column) -> Column:
+        return F.aggregate(lanes, -slot, lambda n, lane: n + lane["members"] * released(lane, slot))
+
+    def last_blocks(backlogs: Column) -> Column:
+        def last_block(lane: Column, place: Column) -> Column:
+            blocks = released(lane, start)
+            age = start - _floor_div((blocks - 1) * period, lane["weight"])
+            room = F.array_min(F.slice(backlogs, 1, F.least(age, F.lit(length)).cast("int")))
+            return F.struct(_ceil_div(blocks * period, lane["weight"]), place, blocks, room)
+
+        return F.transform(lanes, last_block)
+
+    def let_wait(queue: Column, own: Column) -> Column:
+        def leave(waiting: Column) -> Column:
+            def less(other: Column, field: str, affected: Column) -> Column:
+                return other[field] - F.when(affected, waiting).otherwise(0)
 
-        def grant(winner: Column) -> Column:
             return F.transform(
-                given, lambda own, i: F.when(i == winner, F.array_append(own, slot)).otherwise(own)
+                queue,
+                lambda other: other.withField(
+                    "free", less(other, "free", other["room"] >= own["room"])
+                ).withField("had", less(other, "had", other["place"] == own["place"])),
             )
 
-        return let(F.array_min(F.transform(given, bid))["place"], grant)
-
-    nothing = F.array_repeat(F.array(), len(parts)).cast("array<array<int>>")
-    slots = F.slice(F.sequence(F.lit(0), period.cast("int")), 1, period.cast("int"))
-    schedule = F.aggregate(slots, nothing, take_slot)
-    table = F.inline(F.arrays_zip(names.alias("source"), schedule.alias("slots")))
-    return spark.range(1, numPartitions=1).select(table)
+        free = F.array_min(F.filter(queue, lambda other: other["room"] >= own["room"])["free"])
+        return let(F.least(free, lanes[own["place"]]["members"]), leave)
+
+    backwards = F.sequence(start, F.greatest(start - length + 1, F.lit(0)), F.lit(-1))
+    last = F.inline(let(F.transform(backwards, backlog), last_blocks))
+    # A block of a light source waits through many stretches.
+    since_release = Window.partitionBy("place", "blocks").orderBy("start")
+    had = F.col("blocks") * lanes[F.col("place")]["members"]
+    state = F.struct("place", "room", F.col("room").alias("free"), had.alias("had"))
+    latest_first = F.sort_array(F.collect_list(F.struct("deadline", "place", "room")), asc=False)
+    return (
+        starts.select("start", last.alias("deadline", "place", "blocks", "room"))
+        .withColumn("room", F.min("room").over(since_release))
+        .repartition(shuffle_partitions(starts.sparkSession), "start")
+        .groupBy("start")
+        .agg(latest_first.alias("order"), F.sort_array(F.collect_list(state)).alias("queue"))
+        .select("start", F.aggregate("order", "queue", let_wait)["had"].alias("had"))
+    )
 
 
 def _lanes(

@@ -48,6 +48,18 @@ def test_a_period_is_earliest_deadline_first_and_stays_within_one_block(spark, w
     assert largest_deviation(order, parts) < 1
 
 
+@pytest.mark.parametrize("length", [1, 37, 1024])
+def test_stretches_and_lanes_do_not_change_the_schedule(spark, monkeypatch, length):
+    monkeypatch.setattr(mixing, "_STRETCH_SLOTS", length)
+    weights = [2, 2, 2, 811, *[1] * 30, 13, 13, 399, 5, *[47] * 4, 3, 1009]
+    parts = {f"s{place:02d}": weight for place, weight in enumerate(weights)}
+    table = spark.createDataFrame(list(parts.items()), "source string, weight long")
+    mixed = mix_sources(corpus(spark, parts), table)
+    expected = list(enumerate(plain_schedule(parts, sum(weights))))
+    assert sorted(mixed.select("slot", "source").collect()) == expected
+    assert_native(mixed)
+
+
 def test_blocks_follow_the_schedule_until_their_source_runs_out(spark):
     sizes = {None: 30, "hot": 900, "web": 100, "off": 5, "unnamed": 5}
     weights = {"web": 0.3, "hot": 0.5, None: 0.2, "off": 0}
@@ -83,6 +95,18 @@ def test_blocks_by_size_with_null_and_repeated_rows(spark):
     assert all(row.slot == 2 * (row.offset // 10) for row in sized)
 
 
+def test_a_schedule_too_long_to_broadcast_places_rows_alike(spark, monkeypatch):
+    sources, tokens = ["a", "b", None, "off"], [0, 7, None, 45, 3, -1, 10]
+    rows = [(key // 2, sources[key % 4], tokens[key % 7]) for key in range(300)]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, source string, tokens int")
+    arguments = docs, {"a": 3, "b": 1, None: 2}, 10, "tokens"
+    usual = mix_sources(*arguments).collect()
+    monkeypatch.setattr(mixing, "_BROADCAST_SLOTS", 0)
+    mixed = mix_sources(*arguments)
+    assert_rows(mixed, usual)
+    assert_native(mixed)
+
+
 def test_tempering_trims_only_the_large_source(spark):
     docs = corpus(spark, {"hot": 900, "mid": 100, None: 1})
     weights, slots = tempered_mixture(docs)
@@ -138,6 +162,22 @@ def test_the_job_keeps_every_prefix_within_one_block(spark, data_dir):
     assert largest_deviation(order, {row.source: row.target_weight for row in rows}) < 1
 
 
+def test_a_long_mix_keeps_its_quotas_and_every_prefix_within_one_block(spark, tmp_path):
+    blocks = {"hot": 60_000, "web": 9001, "books": 4999, "code": 4999, "wiki": 37, None: 1}
+    docs = corpus(spark, {name: n * jobs.DOCUMENTS_PER_BLOCK for name, n in blocks.items()})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    scale = sum(blocks.values()) / sum(map(math.sqrt, blocks.values()))
+    quotas = blocks | {"hot": math.ceil(scale * math.sqrt(blocks["hot"]))}
+
+    rows = jobs.source_mix(spark, str(tmp_path)).drop("doc_id", "offset").distinct().collect()
+    kept = sorted((row for row in rows if row.in_mix), key=lambda row: row.slot)
+    assert Counter(row.source for row in kept) == quotas
+    assert all(row.in_mix == (row.block < quotas[row.source]) for row in rows)
+    assert all(row.target_weight == quotas[row.source] / len(kept) for row in rows)
+    assert [row.slot for row in kept] == list(range(len(kept)))
+    assert largest_deviation([row.source for row in kept], quotas) < 1
+
+
 @pytest.mark.parametrize("slots", [0, 5, 101, 10_000])
 def test_taking_slots_equals_filtering_and_sorting(spark, slots):
     mixed = mix_sources(corpus(spark, {"a": 200, "b": 100, "off": 5}), {"a": 3, "b": 1}, 2)
