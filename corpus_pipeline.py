@@ -63,10 +63,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids and an end id; a null text by that id alone."""
-    encoded = encode_texts(docs.select(*DOCUMENT), tokenizer_file(jobs.PIECE_MODEL))
+    """Replace each text by its SentencePiece ids and an end id; a null text by that id alone.
+
+    The ids are decoded again, and ``decoded_sha256`` is the digest of the text that they give back.
+    """
+    model = tokenizer_file(jobs.PIECE_MODEL)
+    encoded = encode_texts(docs.select(*DOCUMENT), model, with_decoded=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "ids")
+    decoded = F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "ids", decoded)
 
 
 STAGES = [

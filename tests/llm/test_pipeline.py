@@ -1,4 +1,5 @@
 from functools import partial
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,12 @@ def test_every_row_is_encoded(odd_stage):
     assert [row.ids for row in odd_stage("sentencepiece")] == expected
 
 
+def test_every_row_is_decoded_again(odd_stage):
+    texts = [LIBRARY.decode(LIBRARY.encode(text or "")) for _, text, *_ in ODD_ROWS]
+    expected = [sha256(text.encode()).hexdigest() for text in texts]
+    assert [row.decoded_sha256 for row in odd_stage("sentencepiece")] == expected
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table_stays_empty(spark, tiny_data_dir, name):
     assert STAGES[name](spark, spark.createDataFrame([], SCHEMA), tiny_data_dir).collect() == []
