@@ -1,26 +1,16 @@
-"""Classifiers that MLlib fits: random forests, and any estimator of your own."""
+"""Any estimator of MLlib as a classifier that a sweep can fit."""
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
-import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.models.classifier import SCORES, Classifier
-from panelkit.models.training import FEATURES, TrainingSet, map_features, to_arrays
-from panelkit.models.tree import MAX_NODES, Trees
-from panelkit.session import side_by_side
-from panelkit.storage import new_folder
-
-# A forest is grown in groves that have these sizes and their own seeds; the last size repeats.
-# Groves are fitted side by side, and a small forest is the start of every larger one.
-_GROVE_SIZES = (10, 30, 30, 30, 100)
+from panelkit.models.training import FEATURES, TrainingSet
 
 
 @dataclass(frozen=True, repr=False)
@@ -48,93 +38,6 @@ class MLlibClassifier(Classifier):
         return scored.select(*test.drop(FEATURES).columns, scores.alias(SCORES))
 
 
-@dataclass(frozen=True)
-class RandomForest(Classifier):
-    """Gini trees on bootstrap samples; a row scores the mean share of positives in its leaves.
-
-    Each split chooses among ``sqrt`` or ``log2`` of the features, drawn afresh.
-    """
-
-    trees: int = 100
-    depth: int = 10
-    min_split: int = 2
-    features: str = "sqrt"
-    seed: int = 0
-
-    def shared_fit(self) -> Hashable:
-        return self.features, self.seed
-
-    def passes(self) -> int:
-        return self.depth * len(_grove_sizes(self.trees))
-
-    @classmethod
-    def fit_and_score(
-        cls, models: Sequence[Self], train: TrainingSet, test: DataFrame
-    ) -> DataFrame:
-        counts = np.array([model.trees for model in models])
-        deepest = max(models, key=lambda model: model.depth)
-        sizes = _grove_sizes(counts.max())
-        fits = (partial(deepest._grow_grove, train, *grove) for grove in enumerate(sizes))
-        groves = side_by_side(test.sparkSession, fits, limit=4)
-        if sum(len(grove.value) for grove in groves) > 2 * MAX_NODES:
-            raise ValueError("The forest is too large to send to every task; see Bagging")
-        shapes = [(model.depth, model.min_split) for model in models]
-
-        def vote(matrix: np.ndarray) -> dict:
-            totals, voted = np.zeros((len(matrix), len(counts))), 0
-            for grove in groves:
-                cut = {shape: grove.cut_back(*shape) for shape in set(shapes)}
-                values = np.column_stack([cut[shape] for shape in shapes])
-                for root in grove.roots:
-                    totals += values[grove.descend(matrix, root)] * (voted < counts)
-                    voted += 1
-            return {SCORES: to_arrays(totals / counts)}
-
-        return map_features(test, vote, f"{SCORES} array<double>")
-
-    def _grow_grove(self, train: TrainingSet, number: int, size: int) -> Trees:
-        # On a 0/1 label, variance is half the Gini impurity, so the regressor splits alike.
-        # Unlike the classifier, it keeps sibling leaves that have the same majority class.
-        fitted = RandomForestRegressor(
-            numTrees=size,
-            maxDepth=self.depth,
-            featureSubsetStrategy=self.features,
-            maxMemoryInMB=1024,
-            cacheNodeIds=True,
-            seed=int(np.random.default_rng([self.seed, number]).integers(2**62)),
-        ).fit(_labelled_vectors(train))
-        if fitted.totalNumNodes > MAX_NODES:
-            raise ValueError("The forest is too large to send to every task; see Bagging")
-
-        # Python sees the nodes of a model only in its saved form.
-        spark = train.rows.sparkSession
-        folder = new_folder(spark, "grove")
-        fitted.save(folder)
-        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        nodes = nodes.selectExpr(
-            "treeID",
-            "id",
-            "split.featureIndex",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
-            "leftChild",
-            "rightChild",
-            "rawCount",
-            "prediction",
-        )
-        table = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-        _, position, feature, threshold, left, right, weight, value = map(np.asarray, table.columns)
-        root = np.arange(len(position)) - position
-        children = np.c_[root + left, root + right]
-        return Trees(np.flatnonzero(position == 0), feature, threshold, children, weight, value)
-
-
-def _grove_sizes(trees: int) -> list[int]:
-    sizes = []
-    while sum(sizes) < trees:
-        sizes.append(_GROVE_SIZES[min(len(sizes), len(_GROVE_SIZES) - 1)])
-    return sizes
-
-
 def _labelled_vectors(train: TrainingSet) -> DataFrame:
     label = F.col(train.label).cast("double").alias("label")
     return train.steady_rows.select(label, array_to_vector(FEATURES).alias(FEATURES))

@@ -9,6 +9,9 @@ import numpy as np
 from panelkit.models.sketch import Points
 from panelkit.models.training import Block, TrainingSet
 
+# The most thresholds per feature for which ``Candidates.codes`` fit a byte.
+MAX_CODED_BINS = 255
+
 _SKETCH_CELLS = 2048
 
 
@@ -37,6 +40,23 @@ class Candidates(NamedTuple):
             slots.append(first + passed[rows[-1]] - 1)
         return np.concatenate(rows, dtype=np.int32), np.concatenate(slots, dtype=np.int32)
 
+    def first_slots(self, width: int) -> np.ndarray:
+        """Where the slots of each of ``width`` features begin, and where the last ones end."""
+        return np.searchsorted(self.feature, np.arange(width + 1))
+
+    def codes(self, matrix: np.ndarray) -> np.ndarray:
+        """Each value as a byte: the number of its feature's thresholds that it exceeds."""
+        codes, bounds = np.zeros(matrix.shape, np.uint8), self.first_slots(matrix.shape[1])
+        for feature in np.flatnonzero(np.diff(bounds)):
+            own = self.threshold[bounds[feature] : bounds[feature + 1]]
+            codes[:, feature] = np.searchsorted(own, matrix[:, feature])
+        return codes
+
+    def on_codes(self) -> "Candidates":
+        """The same splits, as they read for ``codes``."""
+        ranks = np.arange(len(self.feature)) - np.searchsorted(self.feature, self.feature)
+        return Candidates(self.feature, ranks.astype(float))
+
 
 def quantile_candidates(train: TrainingSet, bins: int) -> Candidates:
     """Up to ``bins`` thresholds per feature, at its quantiles by a sketch of all rows.

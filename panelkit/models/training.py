@@ -3,7 +3,7 @@
 import math
 import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property, reduce
 from itertools import accumulate
@@ -22,6 +22,9 @@ FEATURES = "features"
 
 # Partial sums from more partitions than this are added up on the executors first.
 _GATHERED_SUMS = 64
+# A task adds this many sums of one item. More partitions take further stages.
+_MERGED_SUMS = 256
+_ITEM_SUMS = "item long, origin long, block binary"
 
 
 class Block(NamedTuple):
@@ -37,16 +40,16 @@ class TrainingSet:
 
     The rows are checkpointed in an order that depends on their keys alone. A seeded fit therefore
     gives the same model whatever the layout of the input or the size of the cluster, and after the
-    loss of an executor.
+    loss of an executor. The number of ``partitions`` defaults to what suits their size.
     """
 
-    def __init__(self, rows: DataFrame, key: str, label: str):
+    def __init__(self, rows: DataFrame, key: str, label: str, partitions: int | None = None):
         self.key, self.label = key, label
         self.size = rows.count()
         # Small sets get few partitions, since a fit makes many passes and each task has a price.
         self._least_partitions = max(2, math.isqrt(self.size // 1000), -(-self.size // 250_000))
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.partitions = max(self._least_partitions, min(cores, self.size // 4000))
+        self.partitions = max(self._least_partitions, partitions or min(cores, self.size // 4000))
         self.rows = self._lay_out(rows.select(key, label, FEATURES), self.partitions)
 
         width = F.coalesce(F.array_size(FEATURES), F.lit(-1))
@@ -158,6 +161,43 @@ class CachedBlocks:
             sums = gathered.values().mapPartitionsWithIndex(add_up)
         return reduce(add, (total for _, total in sums.collect()))
 
+    def sum_each(self, items: Sequence, measure: Callable, finish: Callable) -> list:
+        """``finish(item, total)`` of each item, where the total sums ``measure(item, blocks)``.
+
+        A task measures its blocks for one item after another. The arrays are added and finished
+        on the executors, so together they may be far larger than any one machine could hold.
+        """
+        shared = self._packed.sparkSession.sparkContext.broadcast(items)
+
+        def row(item: int, origin: int, value: object) -> pa.RecordBatch:
+            cells = {"item": item, "origin": origin, "block": pickle.dumps(value)}
+            return pa.RecordBatch.from_pylist([cells])
+
+        def measure_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if blocks := list(_unpack(batches)):
+                for number, item in enumerate(shared.value):
+                    yield row(number, TaskContext.get().partitionId(), measure(item, blocks))
+
+        def adding(last: bool) -> Callable:
+            def add(
+                key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+            ) -> Iterator[pa.RecordBatch]:
+                number, origin = (part.as_py() for part in key)
+                total = reduce(operator.add, _unpack(batches))
+                yield row(number, origin, finish(shared.value[number], total) if last else total)
+
+            return add
+
+        sums, origins = self._packed.mapInArrow(measure_all, _ITEM_SUMS), self._partitions
+        while origins > 1:
+            origins = -(-origins // _MERGED_SUMS)
+            merged = sums.withColumn("origin", F.floor(F.col("origin") / _MERGED_SUMS))
+            sums = merged.groupBy("item", "origin").applyInArrow(adding(origins == 1), _ITEM_SUMS)
+        try:
+            return list(_unpack(sums.toArrow().sort_by("item").to_batches()))
+        finally:
+            shared.destroy()
+
     def update(self, change: Callable[..., tuple], *given) -> None:
         """Replace each block. The checkpoint keeps a long row of updates from building up."""
 

@@ -77,6 +77,36 @@ class Trees(NamedTuple):
         return value
 
 
+class Router(NamedTuple):
+    """Trees over byte codes, in the form that is cheapest to send and to descend.
+
+    Siblings are neighbours and a leaf leads to itself, so all rows take the same number of steps.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    depth: int
+
+    @classmethod
+    def of(cls, trees: Trees, depth: int) -> "Router":
+        """From trees of at most ``depth`` levels whose thresholds are codes."""
+        inner = trees.feature >= 0
+        left = np.where(inner, trees.children[:, 0], np.arange(len(inner))).astype(np.int32)
+        threshold = np.where(inner, trees.threshold, 255).astype(np.uint8)
+        return cls(trees.feature.clip(0).astype(np.int32), threshold, left, depth)
+
+
+def descend(router: tuple, codes: np.ndarray, rows: np.ndarray, root: int = 0) -> np.ndarray:
+    """The leaves that some ``rows`` of a matrix of codes reach, by the fields of a ``Router``."""
+    feature, threshold, left, depth = router
+    nodes, starts = np.full(len(rows), root), rows * codes.shape[1]
+    for _ in range(depth):
+        values = codes.take(starts + feature.take(nodes))
+        nodes = left.take(nodes) + (values > threshold.take(nodes))
+    return nodes
+
+
 def grow(
     find_splits: Callable[[Trees, np.ndarray], dict], count: int, depth: int, min_split: int
 ) -> Trees:
@@ -84,27 +114,32 @@ def grow(
     trees = Trees.unsplit(count)
     is_open = np.ones(count, bool)
     for _ in range(depth):
-        found = find_splits(trees, is_open)
-        trees.weight[found["node"]] = found["weight"]
-        trees.value[found["node"]] = found["positive"] / found["weight"]
-        chosen = (found["feature"] >= 0) & _splittable(trees, min_split)[found["node"]]
-        split = {name: column[chosen] for name, column in found.items()}
-
-        grown = len(trees.value)
-        trees.feature[split["node"]] = split["feature"]
-        trees.threshold[split["node"]] = split["threshold"]
-        trees.children[split["node"]] = grown + np.arange(2 * chosen.sum()).reshape(-1, 2)
-        weight, positive = (
-            np.c_[split[name] - split[f"right_{name}"], split[f"right_{name}"]].ravel()
-            for name in ("weight", "positive")
-        )
-        trees = trees.with_leaves(weight, positive / weight)
-        is_open = _splittable(trees, min_split) & (np.arange(len(trees.value)) >= grown)
+        trees, is_open = add_level(trees, find_splits(trees, is_open), min_split)
         if not is_open.any():
             break
     return trees
 
 
+def add_level(trees: Trees, found: dict, min_split: int) -> tuple[Trees, np.ndarray]:
+    """The trees after the ``SPLITS`` that were found, and which of their nodes are now open."""
+    trees = Trees(*map(np.copy, trees))
+    trees.weight[found["node"]] = found["weight"]
+    trees.value[found["node"]] = found["positive"] / found["weight"]
+    chosen = (found["feature"] >= 0) & _splittable(trees, min_split)[found["node"]]
+    split = {name: column[chosen] for name, column in found.items()}
+
+    grown = len(trees.value)
+    trees.feature[split["node"]] = split["feature"]
+    trees.threshold[split["node"]] = split["threshold"]
+    trees.children[split["node"]] = grown + np.arange(2 * chosen.sum()).reshape(-1, 2)
+    weight, positive = (
+        np.c_[split[name] - split[f"right_{name}"], split[f"right_{name}"]].ravel()
+        for name in ("weight", "positive")
+    )
+    trees = trees.with_leaves(weight, positive / weight)
+    return trees, _splittable(trees, min_split) & (np.arange(len(trees.value)) >= grown)
+
+
 def _grow_across_cluster(
     train: TrainingSet, depth: int, min_split: int, criterion: str, bins: int
 ) -> Trees:
@@ -153,7 +188,7 @@ class DecisionTree(Classifier):
     bins: int = 64
 
     def shared_fit(self) -> Hashable:
-        return self.criterion
+        return self.criterion, self.bins
 
     def fit(self, train: TrainingSet) -> Trees:
         """The fitted tree, with its root at node 0."""

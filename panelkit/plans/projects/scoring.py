@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from panelkit.models.bagging import Bagging
 from panelkit.models.boosting import AdaBoost
 from panelkit.models.classifier import SCORES, Classifier, score
+from panelkit.models.forest import RandomForest
 from panelkit.models.gradient import GradientBoosting
 from panelkit.models.kdtree import Neighborhood
 from panelkit.models.linear import LinearSvm, LogisticRegression
-from panelkit.models.mllib import RandomForest
 from panelkit.models.neighbors import NearestNeighbors, nearest_neighbors
 from panelkit.models.sweep import fold_sets
 from panelkit.models.training import TrainingSet, map_features

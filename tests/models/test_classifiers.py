@@ -9,9 +9,10 @@ from panelkit.models import training
 from panelkit.models.bagging import Bagging
 from panelkit.models.boosting import AdaBoost
 from panelkit.models.classifier import score
+from panelkit.models.forest import RandomForest
 from panelkit.models.gradient import GradientBoosting
 from panelkit.models.linear import LinearSvm, LogisticRegression
-from panelkit.models.mllib import MLlibClassifier, RandomForest
+from panelkit.models.mllib import MLlibClassifier
 from panelkit.models.neighbors import NearestNeighbors
 from panelkit.models.training import TrainingSet
 from panelkit.models.tree import DecisionTree

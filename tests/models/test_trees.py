@@ -6,8 +6,8 @@ from hypothesis import strategies as st
 from panelkit.models import bagging, gradient
 from panelkit.models.bagging import Bagging
 from panelkit.models.boosting import ALGORITHMS, AdaBoost
+from panelkit.models.forest import RandomForest
 from panelkit.models.gradient import GradientBoosting
-from panelkit.models.mllib import RandomForest
 from panelkit.models.sketch import Points
 from panelkit.models.splitting import quantile_candidates
 from panelkit.models.tree import DecisionTree
