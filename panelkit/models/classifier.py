@@ -40,6 +40,23 @@ class Classifier(ABC):
         """As ``score``, for a training set that has both classes."""
 
 
+class AcrossFolds(Classifier):
+    """A family whose fits make so many passes that a sweep lets all its folds share them."""
+
+    @classmethod
+    @abstractmethod
+    def fit_and_score_folds(
+        cls, models: Sequence[Self], folds: Sequence[tuple[TrainingSet, DataFrame]]
+    ) -> list[DataFrame]:
+        """``fit_and_score`` for each pair of a training set and its test rows."""
+
+    @classmethod
+    def fit_and_score(
+        cls, models: Sequence[Self], train: TrainingSet, test: DataFrame
+    ) -> DataFrame:
+        return cls.fit_and_score_folds(models, [(train, test)])[0]
+
+
 def score(models: Sequence[Classifier], train: TrainingSet, test: DataFrame) -> DataFrame:
     """Fit classifiers that share a fit, and replace the test rows' ``features`` by ``scores``.
 

@@ -1,7 +1,8 @@
 """Fitting a grid of classifiers on every fold, restartably, and judging all runs at once.
 
-A run is one setting on one fold. Settings that can share a fit are fitted together, and each fit
-writes its test scores to a table of its own. A restart skips the tables that are finished.
+A run is one setting on one fold. Settings that can share a fit are fitted together, on all folds at
+once if their family is ``AcrossFolds``. Each fit writes the test scores of each fold to a table of
+its own. A restart skips the tables that are finished.
 
 A setting that does not suit the data is a failed fit, and the sweep goes on. Any other error, such
 as one of storage, a lost cluster or a cancelled job, stops the sweep, so that a restart redoes it.
@@ -20,7 +21,7 @@ from pyspark.errors import IllegalArgumentException, PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.models.classifier import SCORES, Classifier, score
+from panelkit.models.classifier import SCORES, AcrossFolds, Classifier, score
 from panelkit.models.training import FEATURES, TrainingSet
 from panelkit.operators import metrics
 from panelkit.operators.columns import named
@@ -122,12 +123,34 @@ def run_sweep(
     sets = dict(zip(folds, side_by_side(spark, prepare)))
     errors: dict[int, str] = {}
 
+    def table_of(together: list[Setting], fold: int) -> str:
+        return f"{folder}/scores/{fold}-{together[0].model_type}-{digest(together)}"
+
+    def store(together: list[Setting], fold: int, scored: DataFrame) -> str:
+        return publish_parquet(_by_run(fold, together, scored), table_of(together, fold))
+
+    def fit_across_folds(together: list[Setting]) -> list[str]:
+        """Fit the missing folds in the same passes. ``fit`` sees to whatever that leaves undone."""
+        models = [setting.classifier for setting in together]
+        missing = [fold for fold in folds if not current_revision(spark, table_of(together, fold))]
+        if shared := {fold: sets[fold] for fold in missing if sets[fold][0].has_both_classes}:
+            try:
+                scored = zip(shared, models[0].fit_and_score_folds(models, list(shared.values())))
+                side_by_side(spark, (partial(store, together, *own) for own in scored))
+            except Exception as error:
+                if not _is_failed_fit(error):
+                    raise
+        return [table for fold in folds for table in fit(together, fold)]
+
     def fit(together: list[Setting], fold: int) -> list[str]:
         """The score tables of settings that share a fit. If that fails, each is tried alone."""
-        table = f"{folder}/scores/{fold}-{together[0].model_type}-{digest(together)}"
+        if stored := current_revision(spark, table_of(together, fold)):
+            return [stored]
         try:
-            stored = current_revision(spark, table)
-            return [stored or publish_parquet(_score_runs(fold, together, *sets[fold]), table)]
+            if not sets[fold][0].size:
+                raise ValueError(f"Fold {fold} has no training rows")
+            models = [setting.classifier for setting in together]
+            return [store(together, fold, score(models, *sets[fold]))]
         except Exception as error:
             if not _is_failed_fit(error):
                 raise
@@ -137,7 +160,12 @@ def run_sweep(
             errors[_run_number(fold, together[0])] = f"{type(error).__name__}: {error}"
             return []
 
-    fits = (partial(fit, *pair) for pair in product(_shared_fits(settings), folds))
+    fits = []
+    for together in _shared_fits(settings):
+        if isinstance(together[0].classifier, AcrossFolds):
+            fits.append(partial(fit_across_folds, together))
+        else:
+            fits += (partial(fit, together, fold) for fold in folds)
     tables = chain(*side_by_side(spark, fits, concurrency))
     schema = matrix.select(key, label).schema.add("run", "long").add("score", "double")
     tested = dict(matrix.where(F.col("split_role") == TEST).groupBy("fold").count().collect())
@@ -178,15 +206,11 @@ def _shared_fits(settings: Sequence[Setting]) -> list[list[Setting]]:
     return sorted(groups.values(), key=lambda group: -max(s.classifier.passes() for s in group))
 
 
-def _score_runs(
-    fold: int, settings: list[Setting], train: TrainingSet, test: DataFrame
-) -> DataFrame:
-    if not train.size:
-        raise ValueError(f"Fold {fold} has no training rows")
-    scored = score([setting.classifier for setting in settings], train, test)
+def _by_run(fold: int, settings: list[Setting], scored: DataFrame) -> DataFrame:
+    """One row per test row and ``run``, with its ``score``."""
     numbers = F.lit([_run_number(fold, setting) for setting in settings]).cast("array<long>")
-    long = scored.select("*", F.posexplode(SCORES).alias("position", "score"))
-    return long.select(train.key, train.label, numbers[F.col("position")].alias("run"), "score")
+    runs = F.inline(F.arrays_zip(numbers.alias("run"), F.col(SCORES).alias("score")))
+    return scored.select(*scored.drop(SCORES).columns, runs)
 
 
 def _describe_runs(

@@ -4,8 +4,8 @@ import math
 import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import cached_property, reduce
+from contextlib import AbstractContextManager, contextmanager
+from functools import cached_property, partial, reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -92,16 +92,19 @@ class TrainingSet:
 
     def emit(self, produce: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
         """A table of the columns, by name, that ``produce`` yields for the fields of each block."""
-        starts, label = self._starts, self.label
+        starts = self._starts
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            start = starts.get(TaskContext.get().partitionId(), 0)
-            for batch in batches:
-                block = Block(start, to_matrix(batch[FEATURES]), batch[label].to_numpy() == 1)
+            passed = 0
+            for partition, labels, features in (batch.columns for batch in batches):
+                start = starts[partition[0].as_py()] + passed
+                block = Block(start, to_matrix(features), labels.to_numpy() == 1)
                 yield from map(pa.record_batch, produce(*block))
-                start += batch.num_rows
+                passed += len(labels)
 
-        return self.rows.select(label, FEATURES).mapInArrow(run, schema)
+        # In a union of sets, the number of a task is not that of its partition in the set.
+        numbered = self.rows.select(F.spark_partition_id().alias("_part"), self.label, FEATURES)
+        return numbered.mapInArrow(run, schema)
 
     def prepared(self, prepare: Callable[[Block], tuple]) -> "CachedBlocks":
         """``prepare`` of every block, a plain tuple, for a single pass."""
@@ -111,15 +114,9 @@ class TrainingSet:
 
         return CachedBlocks(self.emit(pack, "block binary"), self.partitions)
 
-    @contextmanager
-    def cached(self, prepare: Callable[[Block], tuple]) -> Iterator["CachedBlocks"]:
+    def cached(self, prepare: Callable[[Block], tuple]) -> AbstractContextManager["CachedBlocks"]:
         """Keep the ``prepared`` blocks on the executors for repeated passes."""
-        blocks = self.prepared(prepare)
-        blocks.keep()
-        try:
-            yield blocks
-        finally:
-            blocks.release()
+        return self.prepared(prepare).kept()
 
     def _lay_out(self, rows: DataFrame, partitions: int) -> DataFrame:
         """Partitions are ranges of a hash, so a row has one position for any number of them."""
@@ -135,18 +132,29 @@ class CachedBlocks:
     """
 
     def __init__(self, packed: DataFrame, partitions: int):
-        self._partitions = partitions
-        self._hold(packed)
+        self._packed, self._partitions = packed, partitions
+        # A fit may take a thousand sums. As an RDD, the blocks are not planned anew for each.
+        self._prepared = packed.rdd.map(lambda row: pickle.loads(row.block))
+        self._blocks = self._prepared
+
+    def union(self, other: "CachedBlocks") -> "CachedBlocks":
+        """These blocks and those of another training set."""
+        return CachedBlocks(self._packed.union(other._packed), self._partitions + other._partitions)
 
-    def keep(self) -> None:
-        """Cache the blocks, in the form that a pass first asks for."""
+    @contextmanager
+    def kept(self) -> Iterator["CachedBlocks"]:
+        """Cache the blocks for a while, in the form that a pass first asks for."""
         self._packed.persist()
-        self._pickles.persist(StorageLevel.MEMORY_AND_DISK)
+        self._prepared.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield self
+        finally:
+            self.release()
 
     def release(self) -> None:
         """Drop the cached blocks. A later pass prepares them again."""
-        self._packed.unpersist()
-        self._pickles.unpersist()
+        for cached in (self._packed, self._prepared, self._blocks):
+            cached.unpersist()
 
     def sum(self, measure: Callable, *given, add: Callable = operator.add):
         """The sum over all blocks of an array, or of any value of bounded size under ``add``."""
@@ -154,7 +162,7 @@ class CachedBlocks:
         def add_up(origin: int, terms: Iterator) -> list[tuple]:
             return [(origin, reduce(add, terms, first)) for first in terms]
 
-        terms = self._pickles.map(lambda block: measure(*given, *pickle.loads(block)))
+        terms = self._blocks.map(lambda block: measure(*given, *block))
         sums = terms.mapPartitionsWithIndex(add_up)
         if self._partitions > _GATHERED_SUMS:
             gathered = sums.repartitionAndSortWithinPartitions(_GATHERED_SUMS)
@@ -198,16 +206,20 @@ class CachedBlocks:
         finally:
             shared.destroy()
 
-    def update(self, change: Callable[..., tuple], *given) -> None:
-        """Replace each block. The checkpoint keeps a long row of updates from building up."""
-
-        def pack(*block) -> Iterator[dict]:
-            yield {"block": [pickle.dumps(change(*given, *block))]}
+    def carry(self, change: Callable, *given) -> None:
+        """For all later sums, replace the last field of each block by what ``change`` makes.
 
-        changed = materialize(self.emit(pack, "block binary"))
-        self.release()
-        self._hold(changed)
-        self.keep()
+        Only that field is checkpointed. After the loss of an executor the other fields are
+        prepared again and put beside it, so no long row of changes is ever replayed.
+        """
+        carried = self._blocks.map(lambda block: change(*given, *block))
+        carried.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        blocks = self._prepared.zip(carried).map(lambda pair: (*pair[0][:-1], pair[1]))
+        blocks.persist(StorageLevel.MEMORY_AND_DISK).count()
+        carried.unpersist()
+        if self._blocks is not self._prepared:
+            self._blocks.unpersist()
+        self._blocks = blocks
 
     def emit(self, produce: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
         """A table of the columns, by name, that ``produce`` yields for each block."""
@@ -218,10 +230,6 @@ class CachedBlocks:
 
         return self._packed.mapInArrow(run, schema)
 
-    def _hold(self, packed: DataFrame) -> None:
-        # A fit may take a thousand sums. As an RDD, the blocks are not planned anew for each.
-        self._packed, self._pickles = packed, packed.rdd.map(lambda row: bytes(row.block))
-
 
 def map_features(rows: DataFrame, compute: Callable[[np.ndarray], dict], added: str) -> DataFrame:
     """Replace ``features`` by what ``compute`` makes of them: the columns of the DDL ``added``."""

@@ -3,13 +3,19 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from panelkit.models import sweep as sweeps
+from panelkit.models.gradient import GradientBoosting
 from panelkit.models.linear import LogisticRegression
 from panelkit.models.sweep import best_runs, expand_grid, run_sweep, summarise_families
+from panelkit.models.training import CachedBlocks
 from panelkit.models.tree import DecisionTree
 from tests.models.examples import planted
 from tests.support import assert_rows, pairwise_auc
 
-CLASSIFIERS = {"LR": LogisticRegression(), "DT": DecisionTree(min_split=10)}
+CLASSIFIERS = {
+    "LR": LogisticRegression(),
+    "DT": DecisionTree(min_split=10),
+    "GB": GradientBoosting(rounds=4),
+}
 
 
 @pytest.fixture
@@ -17,8 +23,8 @@ def run(spark, tmp_path):
     rows = planted(400, seed=0).rows(spark).withColumn("fold", F.explode(F.lit([1, 2])))
     role = F.when(F.col("key") < 150 * F.col("fold"), "train").otherwise("test")
     matrix = rows.withColumn("split_role", role)
-    return lambda grid: run_sweep(
-        matrix, "key", "label", [1, 2], expand_grid(CLASSIFIERS, grid), str(tmp_path)
+    return lambda grid, folds=(1, 2), folder="sweep": run_sweep(
+        matrix, "key", "label", folds, expand_grid(CLASSIFIERS, grid), f"{tmp_path}/{folder}"
     )
 
 
@@ -83,6 +89,32 @@ def test_a_storage_error_stops_the_sweep_and_a_restart_completes_it(run, monkeyp
     assert sweep.runs.dropna(subset="error").isEmpty() and sweep.scores.count() == 3 * (250 + 100)
 
 
+def test_folds_share_the_passes_of_boosting_and_score_as_alone(run, monkeypatch):
+    grid, passes, real_sum = {"GB": {"depth": [2, 3]}}, [], CachedBlocks.sum
+
+    def recorded(blocks, *arguments, **named):
+        total = real_sum(blocks, *arguments, **named)
+        if isinstance(total, dict):
+            passes.append({fold for fold, _ in total})
+        return total
+
+    monkeypatch.setattr(CachedBlocks, "sum", recorded)
+    together = run(grid)
+    assert passes == [{0, 1}] * 4 * 3
+
+    passes.clear()
+    run(grid, folds=[2], folder="apart")
+    assert_rows(run(grid, folder="apart").scores, together.scores, tolerance=0)
+    assert passes == [{0}] * 2 * 4 * 3
+
+
+def test_a_failed_boosting_setting_spoils_no_other_on_any_fold(run):
+    sweep = run({"GB": {"depth": [1, 99]}})
+    failed = sweep.runs.dropna(subset="error").select("fold", "parameters")
+    assert_rows(failed, [(1, "depth=99"), (2, "depth=99")])
+    assert sweep.scores.count() == 250 + 100
+
+
 @pytest.mark.parametrize("error", [ValueError, OSError])
 def test_errors_in_tasks_are_told_apart(spark, error):
     def fail(batches):

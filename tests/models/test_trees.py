@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -10,8 +12,10 @@ from panelkit.models.forest import RandomForest
 from panelkit.models.gradient import GradientBoosting
 from panelkit.models.sketch import Points
 from panelkit.models.splitting import quantile_candidates
+from panelkit.models.training import CachedBlocks
 from panelkit.models.tree import DecisionTree
 from panelkit.session import BROADCAST_BYTES, TASK_ROWS
+from panelkit.storage import shared_folder
 from tests.models.examples import Examples, planted, score_matrix
 from tests.support import pairwise_auc, settings
 
@@ -213,3 +217,35 @@ def test_subsamples_do_not_depend_on_batch_sizes(spark):
     with settings(spark, {ARROW_ROWS: "70"}):
         np.testing.assert_array_equal(score_matrix(models, train, test), usual)
     assert not np.array_equal(*usual.T)
+
+
+def test_boosting_sums_only_the_smaller_sibling(spark, monkeypatch):
+    rows_by_pass, real_sum = [], CachedBlocks.sum
+
+    def recorded(blocks, *arguments, **named):
+        total = real_sum(blocks, *arguments, **named)
+        if isinstance(total, dict):
+            rows_by_pass.append(total[0, 0][0, :, 0])
+        return total
+
+    monkeypatch.setattr(CachedBlocks, "sum", recorded)
+    score_matrix([GradientBoosting(1, 3, subsample=1)], DATA.training_set(spark), DATA.rows(spark))
+    assert list(map(len, rows_by_pass)) == [1, 1, 2]
+    assert rows_by_pass[0].sum() == 800 and max(map(sum, rows_by_pass[1:])) <= 400
+
+
+def test_boosting_checkpoints_only_margins_and_survives_losing_its_cache(spark, monkeypatch):
+    wide = Examples(np.tile(DATA.features, 30), DATA.labels)
+    train, test, models = wide.training_set(spark), wide.rows(spark), [GradientBoosting(5, 2)]
+    undisturbed, real_sum = score_matrix(models, train, test), CachedBlocks.sum
+
+    def sum_and_lose_the_cache(blocks, *arguments, **named):
+        blocks.release()
+        return real_sum(blocks, *arguments, **named)
+
+    monkeypatch.setattr(gradient, "_PENDING_LEVELS", 3)
+    monkeypatch.setattr(CachedBlocks, "sum", sum_and_lose_the_cache)
+    before = set(Path(shared_folder(spark)).rglob("part-*"))
+    np.testing.assert_array_equal(score_matrix(models, train, test), undisturbed)
+    written = set(Path(shared_folder(spark)).rglob("part-*")) - before
+    assert 0 < sum(path.stat().st_size for path in written) < 2 * 800 * 12
