@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelkit.operators.reshape import union_all
 from panelkit.storage import materialize
 
 FEATURES = "features"
@@ -137,9 +138,11 @@ class CachedBlocks:
         self._prepared = packed.rdd.map(lambda row: pickle.loads(row.block))
         self._blocks = self._prepared
 
-    def union(self, other: "CachedBlocks") -> "CachedBlocks":
-        """These blocks and those of another training set."""
-        return CachedBlocks(self._packed.union(other._packed), self._partitions + other._partitions)
+    @classmethod
+    def together(cls, parts: Sequence["CachedBlocks"], partitions: int) -> "CachedBlocks":
+        """The blocks of several training sets, in no more than ``partitions`` partitions."""
+        partitions = min(partitions, sum(part._partitions for part in parts))
+        return cls(union_all([part._packed for part in parts]).coalesce(partitions), partitions)
 
     @contextmanager
     def kept(self) -> Iterator["CachedBlocks"]:
@@ -191,7 +194,7 @@ class CachedBlocks:
                 key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
             ) -> Iterator[pa.RecordBatch]:
                 number, origin = (part.as_py() for part in key)
-                total = reduce(operator.add, _unpack(batches))
+                total = sum(_unpack(batches), 0.0)
                 yield row(number, origin, finish(shared.value[number], total) if last else total)
 
             return add
