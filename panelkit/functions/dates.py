@@ -9,6 +9,9 @@ from panelkit.functions.names import ColumnOrName, as_column
 
 Moment = str | date | datetime
 
+# Spark's cast would complete a bare year or month, so it sees only text that starts with a day.
+_ISO_DAY = r"\A\s*(\d{4}|[+-]\d{4,6})-\d\d?-\d\d?([T\s]|\z)"
+
 
 def moment(value: Moment) -> Column:
     """A zone-less timestamp literal; a date means its midnight."""
@@ -18,7 +21,8 @@ def moment(value: Moment) -> Column:
 def parse_timestamp(text: ColumnOrName, *patterns: str) -> Column:
     """A zone-less timestamp from the first of ``patterns`` that fits the text, or from ISO text.
 
-    Null if it is no real calendar time in any of them. Two-digit years lie in 1969 to 2068.
+    Null if it is no real calendar time in any of them, and so for a bare number or a date without
+    its day. Two-digit years lie in 1969 to 2068.
     """
     text = as_column(text)
 
@@ -30,7 +34,8 @@ def parse_timestamp(text: ColumnOrName, *patterns: str) -> Column:
             return time
         return F.when(F.year(time) > 2068, time - F.expr("INTERVAL 100 YEARS")).otherwise(time)
 
-    return F.coalesce(*map(parse, patterns), text.try_cast("timestamp_ntz"))
+    iso = F.when(text.rlike(_ISO_DAY), text.try_cast("timestamp_ntz"))
+    return F.coalesce(*map(parse, patterns), iso)
 
 
 def in_range(time: ColumnOrName, start: Moment, end: Moment, inclusive: str = "both") -> Column:

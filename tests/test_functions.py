@@ -102,6 +102,12 @@ def test_times_are_parsed_without_a_zone(evaluate):
     ]
 
 
+def test_partial_dates_and_bare_numbers_are_no_times(evaluate):
+    partial = ["2013", "2013-04", "41378", "20130414", "41378-1-1", "T09:05", "9:05", "now", ""]
+    parsed = evaluate(dates.parse_timestamp("a", "M/d/yy"), "string", *partial, " 2013-4-14 ")
+    assert parsed == [None] * len(partial) + [datetime(2013, 4, 14)]
+
+
 def test_all_of_monday_closes_its_week(evaluate):
     times = [datetime(2018, 7, 2, 23, 59), datetime(2018, 7, 3)]
     assert evaluate(dates.week_ending("a"), "timestamp_ntz", *times) == [
