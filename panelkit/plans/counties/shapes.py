@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.operators.reshape import union_all
 from panelkit.session import across_cores
 from panelkit.sources.catalog import load
-from panelkit.sources.geojson import parse_features, polygon_rows, read_feature_collections
-from panelkit.sources.layout import Layout
+from panelkit.sources.geojson import (
+    INCOMPLETE,
+    parse_features,
+    polygon_rows,
+    read_feature_collections,
+    rings_of_points,
+    scan_collections,
+)
+from panelkit.sources.layout import DEFAULT_LAYOUT, Layout
 from panelkit.sources.outputs import Outputs
 from panelkit.storage import exists, materialize
 
+_NO_OBJECT = "not an object"
+
 
 def load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """County features from ``county_shapes.geojson`` if it exists, else from the table."""
@@ -20,14 +30,8 @@ def load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_features(shapes: DataFrame, layout: Layout) -> DataFrame:
     """Each feature's ``fips``, ``county_name``, ``polygons`` and, if unusable, ``problem``."""
-    county_code = f"[0-9]{{1,{layout.county_code_width}}}"
-    return parse_features(across_cores(shapes), "feature_json", county_code).select(
-        "feature_id",
-        F.lpad("id", layout.county_code_width, "0").alias("fips"),
-        F.col("name").alias("county_name"),
-        "polygons",
-        "problem",
-    )
+    features = _parse_counties(across_cores(shapes), layout)
+    return features.select("feature_id", "fips", "county_name", "polygons", "problem")
 
 
 def counties_with_shape(shapes: DataFrame, layout: Layout) -> DataFrame:
@@ -50,3 +54,44 @@ def county_polygon_scan(
     box = ["min_x", "min_y", "max_x", "max_y"]
     polygons = polygon_rows(features)
     return polygons.select("feature_id", "polygon_no", "fips", "county_name", "rings", *box)
+
+
+def load_collection(
+    spark: SparkSession, path: str, layout: Layout = DEFAULT_LAYOUT, output_dir: str | None = None
+) -> DataFrame:
+    """Account for every element of a county FeatureCollection of any size, in file order.
+
+    The ``outcome`` is ``malformed`` for anything but a complete object, ``unusable`` for a feature
+    without a county code or sound polygons, and else ``loaded``. Only then has the row a ``fips``,
+    a ``county_name`` and ``polygons``. The others are written to ``rejected_features`` with their
+    place, their text and the reason, and so is a file that is cut off or no collection.
+    """
+    elements, broken = scan_collections(spark, path)
+    text, problem = F.col("text"), F.col("problem")
+    parsed = _parse_counties(elements.withColumn("text", F.col("feature_json")), layout)
+    parsed = parsed.withColumn("problem", F.when(text.like("{%"), problem).otherwise(_NO_OBJECT))
+    failure = F.when(problem.isin(_NO_OBJECT, INCOMPLETE), "malformed").otherwise("unusable")
+    content = {
+        "fips": F.col("fips"),
+        "county_name": F.col("county_name"),
+        "polygons": F.transform("polygons", rings_of_points),
+    }
+    judged = materialize(
+        parsed.select(
+            "source_file",
+            "feature_no",
+            F.when(problem.isNull(), "loaded").otherwise(failure).alias("outcome"),
+            *(F.when(problem.isNull(), value).alias(name) for name, value in content.items()),
+            F.when(problem.isNotNull(), text).alias("text"),
+            problem,
+        )
+    )
+    rejected = judged.where(problem.isNotNull()).drop(*content)
+    Outputs(spark, output_dir).write("rejected_features", union_all([rejected, broken]))
+    return judged.drop("text", "problem")
+
+
+def _parse_counties(rows: DataFrame, layout: Layout) -> DataFrame:
+    width = layout.county_code_width
+    features = parse_features(rows, "feature_json", f"[0-9]{{1,{width}}}")
+    return features.withColumns({"fips": F.lpad("id", width, "0"), "county_name": F.col("name")})

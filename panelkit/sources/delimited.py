@@ -1,14 +1,23 @@
-"""Headed CSV that survives a round trip: padding, quotes, line breaks and leading zeros."""
+"""Headed CSV that survives a round trip: padding, quotes, line breaks and leading zeros.
 
-from collections.abc import Sequence
+Spark gives a whole file to one task if its cells may hold line breaks. Files larger than a split
+are therefore first cut into records, in parallel, and then parsed by the same parser.
+"""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
 
 from panelkit.functions.dates import parse_timestamp
 from panelkit.functions.names import as_column
 from panelkit.operators.columns import column_names, map_columns, require_columns
+from panelkit.session import split_bytes
+from panelkit.sources.quoting import CsvRecords
+from panelkit.sources.records import read_records
 
 UTF8 = "UTF-8"
 CP1252 = "cp1252"
@@ -21,6 +30,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# What a plain Spark reader must be told about the files of ``csv_writer``.
+READ_OPTIONS = _DIALECT | {"multiLine": True, "timestampNTZFormat": ISO_TIMESTAMP}
 
 # Spark reads cp1252 only under a legacy setting. It differs from Latin-1 in just the bytes 0x80 to
 # 0x9F, so the files are handled as Latin-1 and those characters are swapped.
@@ -28,6 +39,10 @@ _LATIN1 = "ISO-8859-1"
 _CP1252_EXTRAS = bytes(range(0x80, 0xA0)).decode(CP1252, errors="ignore")
 _EXTRAS_AS_LATIN1 = _CP1252_EXTRAS.encode(CP1252).decode(_LATIN1)
 _OUTSIDE_CP1252 = rf"[^\x00-\x7F\xA0-\xFF{_CP1252_EXTRAS}]"
+# In these encodings, a byte that looks like a quote, a comma or a line feed is one.
+_CUTTABLE = (UTF8, CP1252, _LATIN1, "US-ASCII")
+# ``from_csv`` ends a record at U+FFFF, so that character passes it in disguise.
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 
 
 def read_csv(
@@ -44,11 +59,14 @@ def read_csv(
     Empty cells are null, and so is ``NA`` outside text columns. Any other cell that is not of its
     column's type fails the job, or with ``lenient`` becomes null; times must be ISO text or in one
     of ``time_formats``. A missing column raises, and so does a file whose header differs from the
-    others'. Turn ``line_breaks`` off if no cell holds one; Spark can then split a large file.
+    others'. Many tasks read a large file; turning ``line_breaks`` off, if no cell holds one, saves
+    them two passes.
     """
     cells = _reader(spark, encoding, line_breaks).csv(path)
     schema = schema or cells.schema
     require_columns(cells, schema.names, path)
+    if line_breaks and _needs_cutting(spark, path, encoding):
+        cells = _body(spark, path, encoding, cells.columns).select(_cells(cells.schema))
 
     def typed(field: StructField) -> Column:
         text = F.nullif(as_column(field.name).cast("string"), F.lit(""))
@@ -76,19 +94,41 @@ def read_csv_inferred(
     ``text_columns`` are codes that only look like numbers. Empty and ``missing`` cells are null.
     """
     reader = _reader(spark, UTF8, line_breaks).option("nullValue", missing)
-    inferred = reader.csv(path, inferSchema=True)
-    keys = [key] if key else []
-    require_columns(inferred, [*keys, *text_columns], path)
-    fields = [
-        StructField(field.name, StringType()) if field.name in text_columns else field
-        for field in inferred.schema
-    ]
-    rows = reader.csv(path, schema=StructType(fields))
+    headed, keys = reader.csv(path), [key] if key else []
+    require_columns(headed, [*keys, *text_columns], path)
+
+    def declared(inferred: StructType) -> StructType:
+        kinds = {name: field.dataType for name, field in zip(headed.columns, inferred)}
+        kinds |= dict.fromkeys(text_columns, StringType())
+        return StructType([StructField(*field) for field in kinds.items()])
+
+    if line_breaks and _needs_cutting(spark, path, UTF8):
+        body = _body(spark, path, UTF8, headed.columns)
+        schema = declared(_infer(reader, body, len(headed.columns)))
+        rows = body.select(_cells(schema, nullValue=missing))
+    else:
+        rows = reader.csv(path, schema=declared(reader.csv(path, inferSchema=True).schema))
     texts = column_names(rows, of_type=StringType)
     rows = map_columns(rows, texts, lambda text: F.when(text != "", text))
     return rows.select(*map(as_column, [*keys, *column_names(rows, without=keys)]))
 
 
+def scan_csv(spark: SparkSession, path: str, encoding: str = UTF8) -> DataFrame:
+    """Every record with its ``record_file`` and its ``record_no`` there, from 0 and without gaps.
+
+    The further columns are those of the header, as text; empty cells are null. Many tasks share a
+    large file, and none of them holds more than a batch of it.
+    """
+    if encoding not in _CUTTABLE:
+        raise ValueError(f"Only files in {', '.join(_CUTTABLE)} can be cut into records")
+    schema = _reader(spark, encoding, True).csv(path, recursiveFileLookup=True).schema
+    body = _body(spark, path, encoding, schema.names)
+    rows = body.select(F.col("source_file").alias("record_file"), "record_no", _cells(schema))
+    if encoding == CP1252:
+        rows = map_columns(rows, schema.names, _from_cp1252)
+    return map_columns(rows, schema.names, lambda text: F.nullif(text, F.lit("")))
+
+
 def csv_writer(rows: DataFrame, encoding: str = UTF8) -> DataFrameWriter:
     """A writer of headed CSV, ready for ``save``. Characters that cp1252 lacks become ``?``."""
     if encoding == CP1252:
@@ -104,6 +144,67 @@ def _reader(spark: SparkSession, encoding: str, line_breaks: bool) -> DataFrameR
     )
 
 
+def _needs_cutting(spark: SparkSession, path: str, encoding: str) -> bool:
+    """Whether a file exceeds a split. Folders with partition columns are left to Spark's reader."""
+    files = spark.read.format("binaryFile").load(path)
+    if encoding not in _CUTTABLE or files.columns[-1] != "content":
+        return False
+    return not files.where(F.col("length") > split_bytes(spark)).select("length").isEmpty()
+
+
+def _body(spark: SparkSession, path: str, encoding: str, names: Sequence[str]) -> DataFrame:
+    """The records after the header, as text. A header without these names fails the job."""
+    text = F.make_valid_utf8(F.col("record").cast("string"))
+    if encoding != UTF8:
+        text = F.decode("record", _LATIN1)
+    records = read_records(spark, path, CsvRecords()).rows.withColumn("record", text)
+    # Where records end in CR LF, Spark's reader takes that pair for a line feed within cells too.
+    unix = F.when(records.record.endswith("\r"), F.regexp_replace("record", r"\r(?=\n|\z)", ""))
+    records = records.withColumn("record", unix.otherwise(records.record))
+
+    header = _parse(F.lower("record"), [StringType()] * len(names))
+    expected = F.struct(*(F.lower(F.lit(name)).alias(f"_{i}") for i, name in enumerate(names)))
+    complaint = F.concat("source_file", F.lit(f" lacks the header {','.join(names)}"))
+    no_header = F.when(header == expected, False).otherwise(F.raise_error(complaint))
+    body = records.where(F.when(F.col("record_no") > 0, True).otherwise(no_header))
+    return body.withColumn("record_no", F.col("record_no") - 1)
+
+
+def _cells(schema: StructType, **options: str) -> Column:
+    """The columns of ``record``. Filters do not pass a generator, so it is parsed only once."""
+    record, kinds = F.col("record"), [field.dataType for field in schema]
+
+    def swapped(text: Column, pairs: Iterable[Iterable[str]]) -> Column:
+        return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), pairs, text)
+
+    def restored(cells: Column) -> Column:
+        def cell(place: int, kind: DataType) -> Column:
+            undone = map(reversed, _ESCAPES[::-1]) if kind == StringType() else ()
+            return swapped(cells[f"_{place}"], undone).alias(f"_{place}")
+
+        return F.struct(*starmap(cell, enumerate(kinds)))
+
+    escaped = F.transform(F.array(_parse(swapped(record, _ESCAPES), kinds, **options)), restored)
+    plain = F.array(_parse(record, kinds, **options))
+    parsed = F.when(record.contains("\uffff"), escaped).otherwise(plain)
+    return F.inline(parsed).alias(*schema.names)
+
+
+def _parse(record: Column, kinds: Sequence[DataType], **options: str) -> Column:
+    fields = ", ".join(f"_{place} {kind.simpleString()}" for place, kind in enumerate(kinds))
+    settings = {name: str(value) for name, value in (_DIALECT | options).items()}
+    return F.from_csv(record, fields, settings)
+
+
+def _infer(reader: DataFrameReader, body: DataFrame, width: int) -> StructType:
+    """Spark's own inference, which only its Java interface offers for a table of records."""
+    spark = body.sparkSession
+    header = F.lit(",".join(f"_{place}" for place in range(width)))
+    lines = spark.range(1, numPartitions=1).select(header).union(body.select("record"))
+    strings = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(reader.option("inferSchema", True)._jreader.csv(strings), spark).schema
+
+
 def _spark_encoding(encoding: str) -> str:
     return _LATIN1 if encoding == CP1252 else encoding
 

@@ -1,29 +1,52 @@
 """GeoJSON features, one per row as text, parsed with Spark's JSON functions."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.geometry import bounding_box
 from panelkit.functions.text import extract
+from panelkit.operators.joins import lookup_join
 from panelkit.sources.json_lines import STRICT_JSON, is_complete_json
+from panelkit.sources.quoting import JsonElements
+from panelkit.sources.records import read_records
 
+INCOMPLETE = "not complete JSON"
+
+_ELEMENT = ("source_file", "feature_no", "feature_json")
 _BROKEN_FILE = "no readable feature collection in "
 _HEADER = "id string, properties struct<name: string>, geometry struct<type: string>"
 _POLYGON = "array<array<array<double>>>"
 
 
+def scan_collections(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The elements of FeatureCollection files, and the files that are cut off or no collection.
+
+    An element has its ``source_file``, its ``feature_no`` there, from 0, and its ``feature_json``.
+    Many tasks share a large file, which needs no line breaks. A file that is cut off gives the
+    elements that it has. Each broken file comes with its ``problem``.
+    """
+    grammar = JsonElements("features")
+    rows, endings = read_records(spark, path, grammar)
+    text = F.btrim(F.make_valid_utf8(F.col("record").cast("string")), F.lit(" \t\n\r"))
+    elements = rows.select("source_file", "record_no", text).toDF(*_ELEMENT)
+
+    files = [file for file, ending in endings.items() if not grammar.is_whole(ending)]
+    broken = spark.createDataFrame(pa.table({"source_file": pa.array(files, pa.string())}))
+    return elements, broken.withColumn("problem", F.concat(F.lit(_BROKEN_FILE), _file_name()))
+
+
 def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``feature_json`` per feature of FeatureCollection files, each read by one task.
+    """One row of ``feature_json`` per feature of FeatureCollection files of any size.
 
     ``feature_id`` is a hash of the file's name and the feature's place in it. A file that is cut
     off, or no collection, gives one row that ``parse_features`` reports with the file's name.
     """
-    schema = "features array<string>, _corrupt_record string"
-    collections = spark.read.json(path, schema, multiLine=True).select("*", "_metadata.file_name")
-    whole = F.when(F.col("_corrupt_record").isNull(), F.col("features"))
-    found = F.coalesce(whole, F.array(F.concat(F.lit(_BROKEN_FILE), "file_name")))
-    features = collections.select("file_name", F.posexplode(found).alias("place", "feature_json"))
-    return features.select(F.xxhash64("file_name", "place").alias("feature_id"), "feature_json")
+    elements, broken = scan_collections(spark, path)
+    whole = lookup_join(elements, broken, ["source_file"], "left_anti")
+    features = whole.union(broken.select("source_file", F.lit(0), "problem"))
+    feature_id = F.xxhash64(_file_name(), "feature_no")
+    return features.select(feature_id.alias("feature_id"), "feature_json")
 
 
 def parse_features(rows: DataFrame, text: str, id_pattern: str) -> DataFrame:
@@ -42,7 +65,7 @@ def parse_features(rows: DataFrame, text: str, id_pattern: str) -> DataFrame:
         kind == "MultiPolygon", coordinates(f"array<{_POLYGON}>")
     )
     checks = {
-        "not complete JSON": is_complete_json(feature),
+        INCOMPLETE: is_complete_json(feature),
         "missing or invalid id": F.col("id").isNotNull(),
         "not a Polygon or MultiPolygon": kind.isin("Polygon", "MultiPolygon"),
         "malformed coordinates": _well_formed(F.col("polygons")),
@@ -65,19 +88,28 @@ def parse_features(rows: DataFrame, text: str, id_pattern: str) -> DataFrame:
 
 def polygon_rows(features: DataFrame) -> DataFrame:
     """One row per polygon of the sound ``parse_features`` rows, with its rings and bounding box."""
-
-    def point(pair: Column) -> Column:
-        return F.struct(pair[0].alias("x"), pair[1].alias("y"))
-
     sound = F.when(F.col("problem").isNull(), F.col("polygons"))
     return (
         features.select("*", F.posexplode(sound).alias("polygon_no", "rings"))
-        .withColumn("rings", F.transform("rings", lambda ring: F.transform(ring, point)))
+        .withColumn("rings", rings_of_points(F.col("rings")))
         .withColumns(bounding_box("rings"))
         .drop("polygons", "problem")
     )
 
 
+def rings_of_points(polygon: Column) -> Column:
+    """The rings of one of a feature's ``polygons``, with each pair as a point ``x``, ``y``."""
+
+    def point(pair: Column) -> Column:
+        return F.struct(pair[0].alias("x"), pair[1].alias("y"))
+
+    return F.transform(polygon, lambda ring: F.transform(ring, point))
+
+
+def _file_name() -> Column:
+    return F.substring_index("source_file", "/", -1)
+
+
 def _well_formed(polygons: Column) -> Column:
     def all_of(items: Column, check) -> Column:
         return (F.array_size(items) > 0) & F.forall(items, check)
