@@ -1,22 +1,27 @@
 """Loading the incident feed. Every delivered row counts, repeats and earlier versions included."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.cleaning import zero_if_null
 from panelkit.functions.dates import Moment, in_range
 from panelkit.functions.geometry import point_coordinates
 from panelkit.operators.filters import keep_time_range
-from panelkit.operators.joins import recode
+from panelkit.operators.joins import lookup_join, recode
 from panelkit.operators.reshape import union_all
 from panelkit.plans.incidents import STUDY_YEARS
 from panelkit.sources.catalog import SCHEMAS, load
+from panelkit.sources.drift import MISSING, count_fields, require_fields, with_delivery
 from panelkit.sources.json_lines import (
     BAD_TIME,
     MALFORMED,
+    parse_once,
     scan_json_lines,
     sound_records,
+    text_lines,
     unreadable_lines,
 )
 from panelkit.sources.outputs import Outputs
@@ -28,6 +33,10 @@ STUDY_END = date(STUDY_YEARS[-1] + 1, 1, 1)
 # A few reports from the airport area carry the code 0 in place of its own.
 AREA_CORRECTIONS = {"0": "76"}
 
+FEED_FIELDS = tuple(SCHEMAS["incidents"].names)
+# Without these, no report of a feed could be identified or dated.
+ESSENTIAL_FIELDS = ("incident_id", "incident_date")
+
 OUTCOMES = (MALFORMED, BAD_TIME, "no_date", "out_of_range", "loaded")
 
 REPORT_COLUMNS = (
@@ -63,11 +72,15 @@ def add_point(incidents: DataFrame) -> DataFrame:
 
 
 def ingest(
-    incidents: DataFrame, areas: DataFrame, start: Moment = STUDY_START, end: Moment = STUDY_END
+    incidents: DataFrame,
+    areas: DataFrame,
+    start: Moment = STUDY_START,
+    end: Moment = STUDY_END,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Flat reports for a date range, with their neighbourhood's name and their coordinates."""
     reports = add_community(add_point(dated(incidents, start, end)), areas)
-    return reports.select(*REPORT_COLUMNS, "longitude", "latitude")
+    return reports.select(*REPORT_COLUMNS, "longitude", "latitude", *keep)
 
 
 def ingest_json(
@@ -77,12 +90,55 @@ def ingest_json(
     start: Moment = STUDY_START,
     end: Moment = STUDY_END,
     output_dir: str | None = None,
+    required: Sequence[str] = ESSENTIAL_FIELDS,
 ) -> DataFrame:
-    """``ingest`` a feed of nested JSON lines, and write its ``unreadable_lines`` aside."""
+    """``ingest`` a feed of nested JSON lines, and write its ``unreadable_lines`` aside.
+
+    A feed with lines, none of which has some ``required`` field, is refused before any write.
+    """
+    require_fields(spark, feed_dir, required)
     lines = _scan_feed(spark, feed_dir, Outputs(spark, output_dir))
     return ingest(sound_records(lines), areas, start, end)
 
 
+def load_deliveries(
+    spark: SparkSession,
+    feed_dir: str,
+    areas: DataFrame,
+    required: Sequence[str] = FEED_FIELDS,
+    start: Moment = STUDY_START,
+    end: Moment = STUDY_END,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Ingest the deliveries of a feed that have every ``required`` field, and report on all.
+
+    Each folder or file in ``feed_dir`` is a delivery, judged by its own lines alone. A publisher
+    who renames a field thus gets a refusal, where a plain read would store nulls. The result is
+    ``count_fields`` by ``delivery``, with whether it was ``refused`` and its ``loaded_rows``.
+
+    Writes ``refused_deliveries`` with their missing fields, before any row is stored. Of the other
+    deliveries it writes the ``unreadable_lines``, and their reports as ``incident_reports``.
+    """
+    outputs, key = Outputs(spark, output_dir), ["delivery"]
+    fields = count_fields(with_delivery(text_lines(spark, feed_dir), feed_dir), required, key)
+    names = F.array_join(F.array_sort(F.collect_list("field_name")), ",").alias("missing_fields")
+    lacking = fields.where(F.col("field_status") == MISSING).groupBy(key).agg(names)
+    refused = outputs.deliver("refused_deliveries", lacking)
+
+    lines = with_delivery(scan_json_lines(spark, feed_dir, SCHEMAS["incidents"]), feed_dir)
+    accepted = parse_once(lookup_join(lines, refused, key, "left_anti"))
+    outputs.write("unreadable_lines", unreadable_lines(accepted))
+    reports = ingest(sound_records(accepted, keep=key), areas, start, end, keep=key)
+    stored = spark.read.parquet(publish_parquet(reports, f"{outputs.folder}/incident_reports"))
+
+    fates = materialize(refused.join(stored.groupBy(key).count(), key, "full"))
+    return lookup_join(fields, fates, key).select(
+        *fields.columns,
+        F.isnotnull("missing_fields").alias("refused"),
+        zero_if_null("count").alias("loaded_rows"),
+    )
+
+
 def quarantine_feed(
     spark: SparkSession,
     feed_dir: str,
@@ -116,8 +172,6 @@ def load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan_feed(spark: SparkSession, feed_dir: str, outputs: Outputs) -> DataFrame:
-    """The lines of a feed, parsed once. Only the unreadable ones keep their text."""
-    lines = scan_json_lines(spark, feed_dir, SCHEMAS["incidents"])
-    lines = materialize(lines.withColumn("line", F.when(lines.problem.isNotNull(), lines.line)))
+    lines = parse_once(scan_json_lines(spark, feed_dir, SCHEMAS["incidents"]))
     outputs.write("unreadable_lines", unreadable_lines(lines))
     return lines

@@ -18,7 +18,9 @@ from pyspark.sql.types import (
 from panelkit.operators.columns import require_columns
 from panelkit.sources.coded import cell_codes
 from panelkit.sources.delimited import read_csv
+from panelkit.sources.drift import require_fields
 from panelkit.sources.json_lines import (
+    parse_once,
     read_json_lines,
     scan_json_lines,
     sound_records,
@@ -109,9 +111,10 @@ def load(
 ) -> DataFrame:
     """Read ``TABLE.parquet``, ``TABLE.csv`` or ``TABLE.json``, a file or a folder, in that order.
 
-    The result has the declared schema, so codes stay text. A Parquet or CSV source that lacks a
-    declared column raises at once; JSON leaves null fields out, so there it reads as null. A cell
-    or line that cannot be read fails the job. ``time_formats`` default to the folder's ``Layout``.
+    The result has the declared schema, so codes stay text. A source that lacks a declared column
+    raises at once. JSON leaves null fields out, so it lacks one only if none of its lines has it,
+    and the folder's ``Layout`` may allow that. A cell or line that cannot be read fails the job.
+    ``time_formats`` default to those of the layout.
     """
     schema, stem = SCHEMAS[table], f"{data_dir}/{table}"
     if exists(spark, f"{stem}.parquet"):
@@ -120,12 +123,13 @@ def load(
         rows = rows.select(*schema.names) if rows.columns != schema.names else rows
         # Reconciling rebuilds every nested array row by row, so it is done only where needed.
         return rows if rows.schema == schema else rows.to(schema)
-    if time_formats is None:
-        time_formats = Layout.of(spark, data_dir).time_formats
-    if exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", schema, time_formats=time_formats)
-    if exists(spark, f"{stem}.json"):
-        return read_json_lines(spark, f"{stem}.json", schema, time_formats)
+    layout = Layout.of(spark, data_dir)
+    formats = layout.time_formats if time_formats is None else time_formats
+    if exists(spark, path := f"{stem}.csv"):
+        return read_csv(spark, path, schema, line_breaks=layout.line_breaks, time_formats=formats)
+    if exists(spark, path := f"{stem}.json"):
+        require_fields(spark, path, _required(schema, layout))
+        return read_json_lines(spark, path, schema, formats)
     raise FileNotFoundError(f"{data_dir} has no {table}.parquet, {table}.csv or {table}.json")
 
 
@@ -138,6 +142,11 @@ def load_with_rejects(
     if kinds != ["json"]:
         none = spark.range(0).selectExpr("'' source_file", "'' line", "'' problem")
         return load(spark, data_dir, table), none
-    formats = Layout.of(spark, data_dir).time_formats
-    lines = scan_json_lines(spark, f"{stem}.json", SCHEMAS[table], formats)
+    layout, schema = Layout.of(spark, data_dir), SCHEMAS[table]
+    require_fields(spark, f"{stem}.json", _required(schema, layout))
+    lines = parse_once(scan_json_lines(spark, f"{stem}.json", schema, layout.time_formats))
     return sound_records(lines), unreadable_lines(lines)
+
+
+def _required(schema: StructType, layout: Layout) -> list[str]:
+    return [name for name in schema.names if name not in layout.optional_fields]

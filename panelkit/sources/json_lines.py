@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from panelkit.functions.dates import parse_timestamp
 from panelkit.sources.delimited import ISO_TIMESTAMP
+from panelkit.storage import materialize
 
 MALFORMED, BAD_TIME = "malformed", "bad_time"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -20,6 +21,12 @@ def is_complete_json(text: Column) -> Column:
     return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
 
 
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` that is not blank and its ``source_file``, from a file or a tree of folders."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
+    return lines.select("_metadata.file_path", "value").toDF("source_file", "line")
+
+
 def scan_json_lines(
     spark: SparkSession, path: str, schema: StructType, time_formats: Sequence[str] = ()
 ) -> DataFrame:
@@ -32,7 +39,7 @@ def scan_json_lines(
     times = [field.name for field in schema if isinstance(field.dataType, TimestampNTZType)]
     landed = [StructField(f.name, StringType()) if f.name in times else f for f in schema]
     options = STRICT_JSON | {"columnNameOfCorruptRecord": _CORRUPT}
-    line, raw = F.col("value"), F.col("raw")
+    line, raw = F.col("line"), F.col("raw")
     parsed = F.from_json(line, StructType(landed).add(_CORRUPT, "string"), options)
 
     def typed(name: str) -> Column:
@@ -45,16 +52,19 @@ def scan_json_lines(
         F.struct(*(typed(name).alias(name) for name in schema.names)).alias("record"),
         problem.alias("problem"),
     )
-    lines = spark.read.text(path).where(F.trim(line) != "")
     # Filters do not pass a generator, so none of them can cause a line to be parsed again.
-    return lines.select(line, "_metadata.file_path", parsed.alias("raw")).select(
-        F.col("file_path").alias("source_file"), line.alias("line"), F.inline(F.array(outcome))
-    )
+    lines = text_lines(spark, path).withColumn("raw", parsed)
+    return lines.select("source_file", "line", F.inline(F.array(outcome)))
+
+
+def parse_once(lines: DataFrame) -> DataFrame:
+    """Store the result of ``scan_json_lines``. Only the unreadable lines keep their text."""
+    return materialize(lines.withColumn("line", F.when(lines.problem.isNotNull(), lines.line)))
 
 
-def sound_records(lines: DataFrame) -> DataFrame:
-    """The records of the lines of ``scan_json_lines`` that have no problem."""
-    return lines.where(F.col("problem").isNull()).select("record.*")
+def sound_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The records of the lines of ``scan_json_lines`` that have no problem, and further columns."""
+    return lines.where(F.col("problem").isNull()).select("record.*", *keep)
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
@@ -71,6 +81,7 @@ def read_json_lines(
     return scan_json_lines(spark, path, schema, time_formats).where(sound).select("record.*")
 
 
-def write_json_lines(rows: DataFrame, path: str) -> None:
+def write_json_lines(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write one record per line to a new folder, leaving null fields out."""
-    rows.write.option("timestampNTZFormat", ISO_TIMESTAMP).json(path, ignoreNullFields=True)
+    writer = rows.write.option("timestampNTZFormat", ISO_TIMESTAMP).partitionBy(*partition_by)
+    writer.json(path, ignoreNullFields=True)

@@ -13,17 +13,20 @@ LAYOUT_FILE = "layout.json"
 
 @dataclass(frozen=True)
 class Layout:
-    """The widths of codes, the accepted forms of times, and the headers of survey files.
+    """The widths of codes, the accepted forms of times, and what files hold.
 
     ``time_formats`` are Spark datetime patterns such as ``M/d/yy``, accepted besides ISO text.
     ``survey_headers`` maps an election year, or the name of one file, to the headers of its code,
-    jurisdiction and state.
+    jurisdiction and state. ``line_breaks`` tells whether a CSV cell may hold one. A JSON source may
+    lack the ``optional_fields`` in every line; they then read as null.
     """
 
     county_code_width: int = 8
     jurisdiction_code_width: int = 13
     time_formats: Sequence[str] = ()
     survey_headers: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    line_breaks: bool = True
+    optional_fields: Sequence[str] = ()
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Layout":

@@ -1,3 +1,4 @@
+import json
 from datetime import datetime
 
 import pytest
@@ -122,6 +123,8 @@ def test_every_json_line_is_read_or_has_a_problem(spark, tmp_path):
     (tmp_path / "incidents.json").write_text("\n\n".join(problems))
     lines = scan_json_lines(spark, f"{tmp_path}/incidents.json", SCHEMAS["incidents"])
     assert dict(lines.select("line", "problem").collect()) == problems
+    layout = {"optional_fields": SCHEMAS["incidents"].names[3:]}
+    (tmp_path / "layout.json").write_text(json.dumps(layout))
     with pytest.raises(Exception, match="incidents.json holds a line that is malformed"):
         load(spark, str(tmp_path), "incidents").where("incident_id = 1").collect()
 
