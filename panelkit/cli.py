@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from panelkit.plans.jobs import JOBS
 from panelkit.session import build_session
 from panelkit.sources.layout import Layout
-from panelkit.storage import publish_parquet
+from panelkit.storage import DATABASE, point_view, publish_parquet
 from panelkit.streaming.feed import read_feed
 from panelkit.streaming.jobs import STREAMS
 
@@ -39,9 +39,13 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     parameters = _parameters(job, options.set, options.output)
-    result = job(build_session(options.job, options.master), options.data, **parameters)
+    settings = {DATABASE: options.database} if options.database else {}
+    spark = build_session(options.job, options.master, settings)
+    result = job(spark, options.data, **parameters)
     if options.output:
-        print(publish_parquet(result, f"{options.output}/{options.job}.parquet"))
+        revision = publish_parquet(result, f"{options.output}/{options.job}.parquet")
+        point_view(spark, options.job, revision)
+        print(revision)
     else:
         result.show(options.rows)
 
@@ -67,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(carry_out=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--output", help="store the result and the job's reports in this folder")
+    run.add_argument("--database", help="keep a view of each stored table in this database")
     run.add_argument(
         "--set",
         action="append",

@@ -11,4 +11,9 @@ def as_column(column: ColumnOrName) -> Column:
     if isinstance(column, Column):
         return column
     # Wide tables build thousands of these, and ``expr`` makes far fewer JVM calls than ``col``.
-    return F.expr("`" + column.replace("`", "``") + "`")
+    return F.expr(quoted(column))
+
+
+def quoted(name: str) -> str:
+    """A name as SQL must spell it to take it literally."""
+    return "`" + name.replace("`", "``") + "`"

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.reshape import union_all
 from panelkit.session import side_by_side
-from panelkit.storage import current_revision, digest, fingerprint, publish_parquet, read_table
+from panelkit.storage import (
+    current_revision,
+    digest,
+    fingerprint,
+    point_view,
+    publish_parquet,
+    read_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -41,10 +48,12 @@ class Study:
     def write(self, name: str, build: Callable[[], DataFrame]) -> None:
         """Write one table unless it is there already."""
         table = f"{self.folder}/{name}"
-        if (current_revision(self.spark, table) or "").endswith(self.stamp):
+        if (revision := current_revision(self.spark, table) or "").endswith(self.stamp):
             logger.info("Keeping the finished table %s", table)
         else:
-            logger.info("Wrote %s", publish_parquet(build(), table, self.stamp))
+            revision = publish_parquet(build(), table, self.stamp)
+            logger.info("Wrote %s", revision)
+        point_view(self.spark, name, revision)
 
     def summary(self, **totals: str) -> DataFrame:
         """Each ``stage`` with the ``row_count`` of its table, and the sums of named columns.

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelkit.session import side_by_side
-from panelkit.sources.delimited import csv_writer, read_csv
-from panelkit.storage import materialize, new_folder, publish, require_revision
+from panelkit.sources.delimited import READ_OPTIONS, csv_writer, read_csv
+from panelkit.storage import materialize, new_folder, point_view, publish, require_revision
 
 logger = logging.getLogger(__name__)
 
 
 class Outputs:
-    """A folder of named CSV tables. Writing a table again gives it a new revision."""
+    """A folder of named CSV tables. Writing a table again gives it a new revision.
+
+    In a session that sets ``spark.panelkit.database``, each table is also a view of its name there.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         """Use ``folder``, or a new one under the cluster's shared folder."""
@@ -39,6 +42,7 @@ class Outputs:
         lone_column = len(rows.columns) - len(partition_by) == 1
         writer = csv_writer(rows).option("quoteAll", lone_column).partitionBy(*partition_by)
         written = publish(self.spark, writer, f"{self.folder}/{name}")
+        point_view(self.spark, name, written, rows.schema, "csv", **READ_OPTIONS)
         logger.info("Wrote %s", written)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:

@@ -2,7 +2,8 @@
 
 Nothing is ever overwritten or deleted. A table is a folder of numbered revisions, and the newest
 finished one is the table. Writing it again therefore replaces it in one step for its readers, and a
-write that dies midway leaves it as it was.
+write that dies midway leaves it as it was. Where ``spark.panelkit.database`` is set, a view in that
+database follows each delivered table, so that plain SQL finds its current rows by a stable name.
 """
 
 import hashlib
@@ -12,12 +13,13 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, NullType
+from pyspark.sql.types import AtomicType, NullType, StructType
 
 from panelkit import __version__
-from panelkit.functions.names import as_column
+from panelkit.functions.names import as_column, quoted
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+DATABASE = "spark.panelkit.database"
 
 _REVISION = re.compile(r"rev-(\d{6})-[0-9a-f]{8}(-[0-9a-f]+)?")
 _WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -78,6 +80,32 @@ def publish_parquet(rows: DataFrame, table: str, stamp: str = "") -> str:
     return publish(rows.sparkSession, rows.write.format("parquet"), table, stamp)
 
 
+def point_view(
+    spark: SparkSession,
+    name: str,
+    revision: str,
+    schema: StructType | None = None,
+    source: str = "parquet",
+    **options: object,
+) -> None:
+    """Make ``name`` a view of the files of one revision, if the session names a ``DATABASE``.
+
+    The revision becomes an external table of its own, and the view is replaced in one step. So
+    readers see the old rows or the new ones, columns may change, and no table is ever dropped.
+    """
+    if not (database := spark.conf.get(DATABASE, None)):
+        return
+    number = re.search(r"rev-(\d+)-(\w+)[^/]*$", revision).expand(r"\1_\2")
+    view = ".".join(map(quoted, [*database.split("."), re.sub(r"\W", "_", name)]))
+    table = f"{view[:-1]}__{number}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.rpartition('.')[0]}")
+    if not spark.catalog.tableExists(table):
+        settings = {option: str(value) for option, value in options.items()}
+        spark.catalog.createTable(table, qualified(spark, revision), source, schema, **settings)
+    columns = ", ".join(map(quoted, schema.names)) if schema else "*"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table}")
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of a published Parquet table: one copy, however often it was written."""
     return spark.read.parquet(require_revision(spark, table))
