@@ -44,6 +44,8 @@ class TrainingSet:
     loss of an executor. The number of ``partitions`` defaults to what suits their size.
     """
 
+    inputs = (FEATURES,)
+
     def __init__(self, rows: DataFrame, key: str, label: str, partitions: int | None = None):
         self.key, self.label = key, label
         self.size = rows.count()
@@ -51,7 +53,7 @@ class TrainingSet:
         self._least_partitions = max(2, math.isqrt(self.size // 1000), -(-self.size // 250_000))
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self.partitions = max(self._least_partitions, partitions or min(cores, self.size // 4000))
-        self.rows = self._lay_out(rows.select(key, label, FEATURES), self.partitions)
+        self.rows = self._lay_out(rows.select(key, label, *self.inputs), self.partitions)
 
         width = F.coalesce(F.array_size(FEATURES), F.lit(-1))
         parts = sorted(

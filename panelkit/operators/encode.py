@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from panelkit.functions.names import ColumnOrName, as_column
 from panelkit.functions.ratios import row_total
 from panelkit.functions.text import indicator
+from panelkit.operators.columns import map_columns
 from panelkit.operators.filters import drop_missing
-from panelkit.operators.joins import fits_broadcast, lookup_join
+from panelkit.operators.joins import fits_broadcast, is_broadcastable, lookup_join
 from panelkit.operators.quantiles import quantile_breaks
 from panelkit.operators.reshape import melt
 from panelkit.operators.running import row_numbers
@@ -42,7 +43,7 @@ def vocabulary(
 ) -> dict[str, list]:
     """The sorted non-null values of each column, to be turned into indicators.
 
-    Every value becomes a column, so more than ``limit`` of them raise; use ``category_codes``.
+    Every value becomes a column, so more than ``limit`` of them raise; use ``SparseIndicators``.
     """
     levels = _levels(rows, columns).take(limit + 1)
     if len(levels) > limit:
@@ -67,6 +68,41 @@ def indicators(levels: Mapping[str, Sequence]) -> dict[str, Column]:
     return columns
 
 
+class SparseIndicators:
+    """One indicator for every non-null value of some columns, however many there are.
+
+    The indicators are numbered from ``first``, by column as given and then by value in code point
+    order. ``levels`` is the table of their ``position``, ``column_name`` and ``value``; it never
+    leaves the cluster. A row stores only the positions of its ones.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str], first: int = 0):
+        self.columns = list(columns)
+        order = [F.array_position(F.lit(self.columns), F.col("column_name")), "value"]
+        numbered = row_numbers(_levels(self._as_text(rows), columns), order, "_number")
+        position = (F.col("_number") + (first - 1)).alias("position")
+        self.levels = materialize(numbered.select(position, "column_name", "value"))
+        measured = self.levels.agg(F.count("*"), is_broadcastable(self.levels))
+        self.size, self._small = measured.first()
+
+    def encode(self, rows: DataFrame, output: str) -> DataFrame:
+        """Replace the columns by ``output``, the ascending positions of a row's indicators.
+
+        A null or unknown value has none.
+        """
+        rows = self._as_text(rows)
+        for name in self.columns:
+            own = self.levels.where(F.col("column_name") == name).select("value", "position")
+            rows, own = rows.withColumn("_value", as_column(name)), own.toDF("_value", "_position")
+            rows = lookup_join(rows, own, ["_value"], small=self._small).drop("_value")
+            rows = rows.withColumn(name, F.col("_position")).drop("_position")
+        positions = F.array_compact(F.array(*map(as_column, self.columns)))
+        return rows.withColumn(output, positions).drop(*self.columns)
+
+    def _as_text(self, rows: DataFrame) -> DataFrame:
+        return map_columns(rows, self.columns, lambda value: value.cast("string"))
+
+
 def quantile_bins(rows: DataFrame, column: str, bins: int) -> DataFrame:
     """Add ``bin``, ``bin_low`` and ``bin_high``: equally full bins that are closed on the right.
 
