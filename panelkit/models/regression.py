@@ -30,8 +30,8 @@ STAR_LEVELS = (0.1, 0.05, 0.01)
 MAX_TERMS = 1000
 SMALLEST_P = 1e-9
 
-_COLLINEAR_BELOW = 1e-11
-_PERFECT_BELOW = 1e-12
+COLLINEAR_BELOW = 1e-11
+PERFECT_BELOW = 1e-12
 
 
 def fit_ols(
@@ -44,7 +44,7 @@ def fit_ols(
     """Regress ``response`` on an intercept, ``predictors`` and ``factors`` within each group.
 
     Only complete rows are used; ``n`` counts them. A factor adds a term ``FACTOR=LEVEL`` for each
-    level but its least, so it suits regions and years, not one level per entity. The result has
+    level but its least, so it suits regions and years; see ``fit_absorbed``. The result has
     one row per group and ``term``, with 95% intervals and the statistics of the fit. If there are
     too few rows, terms are collinear or the fit is perfect, all numbers but ``n`` are null.
     """
@@ -108,13 +108,13 @@ def _infer(n: int, mean: np.ndarray, scatter: np.ndarray) -> list[dict] | None:
         return None
     scale = np.outer(spread[1:], spread[1:])
     correlation = scatter[1:, 1:] / scale
-    if np.linalg.eigvalsh(correlation)[0] < _COLLINEAR_BELOW:
+    if np.linalg.eigvalsh(correlation)[0] < COLLINEAR_BELOW:
         return None
     inverse = np.linalg.inv(correlation) / scale
     slopes = inverse @ scatter[1:, 0]
     total = scatter[0, 0]
     residual = total - slopes @ scatter[1:, 0]
-    if residual <= _PERFECT_BELOW * total:
+    if residual <= PERFECT_BELOW * total:
         return None
 
     terms = len(mean)

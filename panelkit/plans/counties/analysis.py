@@ -1,10 +1,13 @@
 """Regional summaries, correlations and regressions on the county tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.ratios import positive_log
 from panelkit.functions.text import last_characters
+from panelkit.models.absorbed import fit_absorbed
 from panelkit.models.diagnostics import diagnose_ols
 from panelkit.models.regression import TERM_STATISTICS, fit_ols
 from panelkit.operators.aggregates import group_mean, group_sum
@@ -151,6 +154,28 @@ def panel_fixed_effects(
     return Outputs(spark, output_dir).deliver("panel_fixed_effects", fits)
 
 
+def county_within_effects(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    outcome: str = "polling_locations",
+    predictors: Sequence[str] = PANEL_MODELS["with_population"],
+    factors: Sequence[str] = ("election_year",),
+    also_absorb: Sequence[str] = (),
+) -> DataFrame:
+    """An outcome explained by what changes within counties, with an intercept for each county.
+
+    ``factors`` get a reported term per level. Those in ``also_absorb`` get none, and may have as
+    many levels as there are counties. Writes the terms, and the ``county_intercepts``.
+    """
+    elections = drop_missing(load_panel(spark, data_dir), ["party", "clean_region"])
+    fit = fit_absorbed(elections, outcome, predictors, ["fips", *also_absorb], factors)
+    outputs = Outputs(spark, output_dir)
+    outputs.write("county_intercepts", fit.effects)
+    terms = fit.terms.withColumnRenamed("entities", "counties")
+    return outputs.deliver("county_within_effects", terms)
+
+
 def county_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How election administration correlates with demographics and vote share across counties."""
     return correlation_matrix(reporting_counties(county_master(spark, data_dir)), CORRELATED)

@@ -16,7 +16,7 @@ from panelkit.plans.counties import (
 from panelkit.plans.credit import baselines, explore, workflow
 from panelkit.plans.incidents import enrichment, reports
 from panelkit.plans.incidents.study import incident_study_run
-from panelkit.plans.projects import features, labels, scoring, selection
+from panelkit.plans.projects import entities, features, labels, scoring, selection
 from panelkit.plans.projects.study import funding_study_run
 
 JOBS = {
@@ -50,6 +50,7 @@ JOBS = {
         analysis.regional_ols,
         analysis.regression_diagnostics,
         analysis.panel_fixed_effects,
+        analysis.county_within_effects,
         analysis.county_correlations,
         maps.county_map_layers,
         coverage.county_coverage_audit,
@@ -101,6 +102,7 @@ JOBS = {
         features.impute_per_split,
         features.fold_feature_matrix,
         scoring.logistic_scores,
+        entities.high_cardinality_scores,
         scoring.logistic_penalty_path,
         scoring.decision_tree_scores,
         scoring.random_forest_scores,

@@ -23,6 +23,8 @@ EXPECTED_ROWS = {
     "decision_tree_scores": 0,
     "linear_svm_scores": 0,
     "knn_scores": 0,
+    "high_cardinality_scores": 0,
+    "county_within_effects": 6,
 }
 
 
