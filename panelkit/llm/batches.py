@@ -1,5 +1,6 @@
 """Working on Arrow batches inside tasks, in pieces of bounded size."""
 
+import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -8,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelkit.functions.names import ColumnOrName
 from panelkit.llm.expressions import text_of
@@ -42,6 +44,16 @@ class Ragged(NamedTuple):
         utf8 = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         return cls(utf8[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def of_lists(cls, lists: pa.ListArray) -> "Ragged":
+        """The numbers of each list; a null list is empty."""
+        return cls.of_lengths(lists.flatten().to_numpy(), lists.value_lengths().fill_null(0))
+
+    @property
+    def owners(self) -> np.ndarray:
+        """The row of each value."""
+        return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -70,6 +82,11 @@ class Ragged(NamedTuple):
     def ending_in(self, value: int) -> "Ragged":
         return Ragged.of_lengths(np.insert(self.values, self.offsets[1:], value), self.lengths + 1)
 
+    def translated(self, table: bytes) -> pa.Array:
+        """Each row as a text whose bytes went through a table that keeps them valid UTF-8."""
+        values = np.frombuffer(self.values.tobytes().translate(table), np.uint8)
+        return Ragged(values, self.offsets).to_binary().view(pa.string())
+
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
@@ -97,6 +114,28 @@ def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Colu
     return F.arrow_udf(apply, returns)(text_of(text))
 
 
+def map_slices(
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Iterable[dict]],
+    schema: str | StructType,
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """The columns, by name, that ``function`` yields for slices of rows that have a ``text``."""
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices(batch, pc.binary_length(batch["text"]), limit):
+                yield from map(pa.record_batch, function(some))
+
+    return rows.mapInArrow(apply, schema)
+
+
+def lowering_table(separators: bytes) -> bytes:
+    """A table of bytes that lowers A to Z and turns the ASCII ``separators`` into spaces."""
+    upper, lower = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
+    return bytes.maketrans(upper + separators, lower + b" " * len(separators))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words between ASCII white space, and each text as positions in that list."""
     split = pc.ascii_split_whitespace(texts)

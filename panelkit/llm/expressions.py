@@ -1,6 +1,8 @@
 """Column expressions that several corpus operators share."""
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,15 @@ def text_of(column: ColumnOrName) -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(column).cast("string"), F.lit("")))
 
 
+def floor_ratio(above: Sequence[Column], below: Sequence[Column]) -> Column:
+    """The product of some positive integers over that of others, floored; exact to 38 digits."""
+
+    def product(factors: Sequence[Column]) -> Column:
+        return reduce(operator.mul, (factor.cast("decimal(19, 0)") for factor in factors))
+
+    return F.call_function("div", product(above), product(below))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row.
 
