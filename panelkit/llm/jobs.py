@@ -1,18 +1,22 @@
 """Each corpus operator applied to its whole table, with the settings used in production.
 
-A job takes a session and a data folder and returns one row for each row of that table. Where an
-operator makes texts, ids or files, the job reports their sizes and digests.
+A job takes a session and a data folder. It returns one row for each row of that table, or a report
+on all of them. Where an operator makes texts, ids or files, the job gives their sizes and digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import quality_rules, secret_scan, warc
+from panelkit.llm.divergence import audit_sources
 from panelkit.llm.embedding_dedup import near_duplicate_vectors
+from panelkit.llm.expressions import SPACE
 from panelkit.llm.minhash import near_duplicates
 from panelkit.llm.mixing import mix_sources, tempered_mixture
+from panelkit.llm.phrases import mine_collocations
 from panelkit.llm.pieces import encode_texts
 from panelkit.llm.quality_model import QualityClassifier
+from panelkit.llm.substring_dedup import remove_repeats
 from panelkit.llm.tables import load, tokenizer_file
 from panelkit.llm.token_files import read_token_files, write_token_files
 from panelkit.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
@@ -151,5 +155,24 @@ def piece_round_trip(
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 strongest collocations among phrases that occur 100 times."""
+    docs = load(spark, data_dir, "documents", "lang", "text")
+    return mine_collocations(docs, min_count=100, max_words=5, top=2000)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated passages of 35 words or more, with a digest of the words that stay."""
+    left = remove_repeats(load(spark, data_dir, "documents", "doc_id", "text"), window=35)
+    spaced = F.trim(F.regexp_replace("text", rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of each language, the other sources and its own 50 telling terms."""
+    docs = load(spark, data_dir, "documents", "lang", "source", "text")
+    return audit_sources(docs, min_documents=30, smoothing=5, top_terms=50)
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

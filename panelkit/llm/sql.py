@@ -1,5 +1,7 @@
 """What the corpus jobs return, stated in DuckDB's SQL where SQL can state it."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 RULE_VERDICTS = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body,
@@ -97,3 +99,86 @@ SELECT page_id, strlen(payload) AS payload_bytes,
     nullif(original, page_id) AS refers_to
 FROM payloads
 """
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, words[place:place + size - 1] AS words, count(*) AS f
+    FROM pieces, range(1, 6) AS sizes(size), unnest(range(1, len(words) - size + 2)) AS p(place)
+    GROUP BY ALL HAVING f >= 100
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), covered AS (
+    SELECT part.lang, part.words
+    FROM counts AS whole, range(1, 6) AS firsts(first), range(1, 6) AS lasts(last), counts AS part
+    WHERE part.lang = whole.lang AND part.words = whole.words[first:last]
+        AND len(part.words) < len(whole.words) AND whole.f >= part.f
+), scored AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l,
+        tail.f AS r, n, (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (FROM counts ANTI JOIN covered USING (lang, words) JOIN totals USING (lang)) AS whole,
+        range(1, 5) AS cuts(k), counts AS head, counts AS tail
+    WHERE head.lang = whole.lang AND head.words = whole.words[:k]
+        AND tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+REPEATED_PASSAGES = r"""
+WITH placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS passage
+    FROM placed
+), judged AS (
+    SELECT *, place + 34 <= size AND count(*) OVER (PARTITION BY passage) > 1 AS repeated
+    FROM windows
+), words AS (
+    SELECT doc_id, place, word,
+        bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN words USING (doc_id) GROUP BY doc_id
+"""
+
+SOURCE_DIVERGENCE = rf"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), found AS (
+    SELECT doc_id, lang, source, unnest(terms) AS term FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS overall FROM found
+    GROUP BY ALL HAVING count(DISTINCT doc_id) >= 30
+), counted AS (
+    SELECT lang, source, term, overall, count(doc_id) AS own
+    FROM (SELECT DISTINCT lang, source FROM texts)
+    LEFT JOIN kept USING (lang) LEFT JOIN found USING (lang, source, term) GROUP BY ALL
+), priced AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (own + 5) // sum(own + 5) OVER whole AS p,
+        1 + 1000000000::HUGEINT * (overall + 5) // sum(overall + 5) OVER whole AS q
+    FROM counted WINDOW whole AS (PARTITION BY lang, source)
+), valued AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM priced a JOIN priced b
+        ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, p - q FROM priced WHERE own > 0 AND p > q
+)
+SELECT * REPLACE (value::BIGINT AS value),
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM valued QUALIFY part = 'pair' OR rank <= 50
+"""
