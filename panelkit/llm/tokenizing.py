@@ -36,7 +36,9 @@ class WordEncoder(TextEncoder):
     """Gives the same ids several times faster, by showing the library each distinct word once.
 
     The tokenizer must lower the case, drop white space, part letters from punctuation and mark the
-    ends of words. Any other is refused.
+    ends of words, and find its added tokens before all that. Any other is refused. Only words of
+    ASCII letters are lowered here. In others, the case can decide what the library makes of a
+    combining mark or an added token, so they reach it as they are.
     """
 
     def __init__(self, definition: str):
@@ -44,7 +46,8 @@ class WordEncoder(TextEncoder):
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ()
         ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]
         self._ends_word = np.isin(np.arange(self.id_limit), ends)
-        self._added = list(map(str, self.tokenizer.get_added_tokens_decoder().values()))
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self._added = list(map(str, added))
         # Words of the letters a to z need none of the steps before the model.
         self._bare = Tokenizer(self.tokenizer.model)
         self._bare.pre_tokenizer = WhitespaceSplit()
@@ -52,17 +55,18 @@ class WordEncoder(TextEncoder):
 
         probe = [f"{_PROBE} {string.ascii_letters}"]
         ours, theirs = next(self.encode([pa.array(probe)])), _encode(self.tokenizer, probe)
-        if not ends or not np.array_equal(ours.values, theirs.values):
+        literal = not any(token.normalized or " " in token.content for token in added)
+        if not ends or not literal or not np.array_equal(ours.values, theirs.values):
             raise ValueError("This tokenizer cannot work word by word")
 
     def encode(self, slices: Sequence[pa.Array]) -> Iterator[Ragged]:
         # A text with the string of an added token must reach the library as it is.
         marks = [np.array(list(map(self._has_added_token, texts.to_pylist()))) for texts in slices]
-        plain = (pc.ascii_lower(texts.filter(~marked)) for texts, marked in zip(slices, marks))
+        plain = (texts.filter(~marked) for texts, marked in zip(slices, marks))
         split = [split_words(_part_punctuation(texts)) for texts in plain]
 
         # The known words come first, and so keep their numbers.
-        lists = [self._words, *(vocabulary for vocabulary, _ in split)]
+        lists = [self._words, *(_lower_plain(vocabulary) for vocabulary, _ in split)]
         coded = pa.concat_arrays(lists).dictionary_encode()
         ids = Ragged.stacked([self._ids, self._spell(coded.dictionary[len(self._words) :])])
         if len(self._words) < _CACHED_WORDS:
@@ -100,6 +104,10 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> Ragged:
     return Ragged.of_lengths(np.fromiter(chain(*rows), np.uint32), [len(row) for row in rows])
 
 
+def _lower_plain(words: pa.Array) -> pa.Array:
+    return pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
+
+
 def _part_punctuation(texts: pa.Array) -> pa.Array:
     """Put a space between each letter from a to z and a mark from ! to / or : to ? after it."""
     utf8 = Ragged.of_strings(texts)

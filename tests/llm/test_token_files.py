@@ -1,6 +1,8 @@
+import unicodedata
 import zlib
 from itertools import accumulate, chain
 from pathlib import Path
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +62,14 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     assert [row.tolist() for row in rows] == [library_ids(text) for text in texts]
 
 
+def test_capitals_keep_their_meaning_in_added_tokens_and_before_combining_marks():
+    marks = [chr(point) for point in range(0x110000) if unicodedata.combining(chr(point))]
+    texts = ["a <|ENDOFTEXT|> b", "<|StartOfText|>", "IT'S Dog.", "Kİ ΟΔΟΣ"]
+    texts += [f"{form}{mark}" for form in [*ascii_uppercase, "aT", "1J"] for mark in marks]
+    [found] = BY_WORD.encode([pa.array(texts)])
+    assert [ids.tolist() for ids in found.rows()] == list(map(library_ids, texts))
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_work_word_by_word():
     with pytest.raises(ValueError, match="word by word"):
         WordEncoder(Path(BYTES).read_text())
