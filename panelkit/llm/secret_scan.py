@@ -43,14 +43,22 @@ BASE_RULES = (
     SecretRule("access", "AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", "[0-9a-f]{16,}"),
 )
+
+# A private key runs to its END line, whatever escapes, quotes or headers lie between. Without one,
+# it takes the headers and the base64 that follow: long runs, and short ones that end their line.
+_KEY_LABEL = "[A-Z0-9 ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----"
+_KEY_TO_ITS_END = f"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_KEY_GAP = r"""(?:[\s"'>#]|\\++[nrt])*+"""
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\++(?:/|u00[23][bBdDfF]))"
+_KEY_CUT_OFF = (
+    rf"(?:{_KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+)*+"
+    rf"""(?:{_KEY_GAP}(?:{_BASE64}{{16,}}+|{_BASE64}++(?![^\r\n\\"'])))*+"""
+)
+
 # The published forms of some common credentials.
 RULES = (
     *BASE_RULES,
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_KEY_TO_ITS_END}|{_KEY_CUT_OFF})"),
     SecretRule("github_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe_key", r"[rs]k_live_[A-Za-z0-9]{24,}"),
