@@ -12,28 +12,29 @@ scheduled side by side: what each source has had before a stretch follows from t
 
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.names import as_column
 from panelkit.llm.expressions import let, unpack
-from panelkit.operators.joins import equi_join
+from panelkit.operators.joins import equi_join, lookup_join
 from panelkit.operators.running import running_totals
 from panelkit.session import shuffle_partitions
 from panelkit.storage import materialize
 
-# These three apply to weights given as a mapping. A table of weights is taken as it is.
-# The weight under this name goes to all sources without one of their own, taken as one source.
+# In a mapping, the weight under this name goes to all sources without one, taken as one source.
 OTHERS = "*"
-MAX_SOURCES = 1000
-# Weights that are not whole numbers within this total are rounded to parts of it, one at least.
-MAX_PERIOD = 10_000
 
+# A period must fit a long. Parts of this one are far finer than a double can state a weight.
+_LONGEST_PERIOD = 2**62
 # These two only arrange the work, and have no effect on the result.
 _STRETCH_SLOTS = 1024
-_BROADCAST_SLOTS = MAX_PERIOD + MAX_SOURCES
+_BROADCAST_SLOTS = 11_000
 
 Source = str | None
 
@@ -65,9 +66,10 @@ def mix_sources(
     A null source is the source None. Rows of a source without a positive weight have a null slot.
     Ties of deadlines go to the source that sorts first, and rows with equal keys are neighbours.
 
-    A mapping of ``weights`` goes through ``whole_parts``. A table has one row for each ``source``,
-    however many, with a whole ``weight`` that is used exactly; the work grows with their total. In
-    ties, its sources of equal weight follow the first of them.
+    A table of ``weights`` has one row for each ``source``, however many, with a whole ``weight``.
+    A mapping becomes such a table by ``whole_parts``. Weights are used exactly. In ties, sources
+    of equal weight follow the first of them. The work grows with the total of a table, and for a
+    mapping at most with the last slot that a row takes.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -84,13 +86,19 @@ def mix_sources(
     end = F.sum("amount").over(earlier)
     openings = ranges.withColumns({"amount": end - F.col("amount"), "end": end})
     # Seats reach the rows through the openings, as a join by source would crowd a large source.
-    seats, parts, members = _lanes(spark, weights)
+    table = weights if isinstance(weights, DataFrame) else _as_table(spark, whole_parts(weights))
+    seats, parts, members = _lanes(table)
     openings = equi_join(openings, seats, ["source"], "left", match_nulls=True)
     rows = rows.unionByName(openings.drop("end"), allowMissingColumns=True)
 
     period, seat = sum(parts.values()), F.col("seat")
+    needed = period
+    if table is not weights and period > _BROADCAST_SLOTS:
+        # Unrelated fractions have a period far beyond any corpus.
+        reach = (F.col("end") / int(block_size) + 2) / seat["weight"] * period
+        needed = math.ceil(openings.agg(F.max(reach)).first()[0] or 0)
     timetable = (
-        period_schedule(spark, parts, members)
+        period_schedule(spark, parts, members, needed)
         .select("source", "had", F.posexplode("slots").alias("since", "slot"))
         .selectExpr("source AS lane", "had + since AS turn", "slot")
     )
@@ -148,6 +156,25 @@ def take_slots(mixed: DataFrame, slots: int) -> DataFrame:
     return taken.sortWithinPartitions("slot", "offset")
 
 
+def with_positions(ordered: DataFrame) -> DataFrame:
+    """Add each row's ``position``, from 0, in the result of ``take_slots`` or a scan of its files.
+
+    Spark reads files in any order, but their names and rows keep the order that they were written
+    in. Only the length of each file is gathered, and the rows do not move.
+    """
+    try:
+        origin = ordered.metadataColumn("_metadata")
+        name, index = origin["file_name"], origin["row_index"]
+        part = F.concat(F.format_string("%04d", F.length(name)), name)
+    except AnalysisException:
+        part, index = F.spark_partition_id(), F.monotonically_increasing_id() % 2**33
+    rows = ordered.select(F.struct("*"), part, index).toDF("row", "part", "index")
+    sizes = materialize(rows.groupBy("part").agg((F.max("index") + 1).alias("size")))
+    ends = materialize(running_totals(sizes, ["part"], {"end": F.col("size")}))
+    position = F.col("end") - F.col("size") + F.col("index")
+    return unpack(lookup_join(rows, ends, ["part"]), "row", {"position": position})
+
+
 def tempered_mixture(
     docs: DataFrame,
     exponent: float = 0.5,
@@ -173,28 +200,30 @@ def tempered_mixture(
     return Mixture(quotas, quotas.agg(F.sum("weight")).first()[0] or 0)
 
 
-def whole_parts(weights: Mapping[Source, float]) -> dict[Source, int]:
-    """The positive weights as whole numbers, in the order of the sources' names, None first."""
-    if len(weights) > MAX_SOURCES:
-        raise ValueError(f"At most {MAX_SOURCES} sources fit in a mapping; pass a table")
+def whole_parts(weights: Mapping[Source, float | Fraction]) -> dict[Source, int]:
+    """The positive weights as whole numbers in the same ratios.
+
+    A float stands for a simple fraction that rounds to it, so 1 / 3 is exactly a third.
+    """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
-    names = sorted(filter(weights.get, weights), key=lambda name: (name is not None, name))
-    total = math.fsum(weights.values())
-    exact = total <= MAX_PERIOD + MAX_SOURCES and all(w == int(w) for w in weights.values())
-    scale = 1 if exact else MAX_PERIOD / total
-    parts = [math.ceil(round(weights[name] * scale, 6)) or 1 for name in names]
-    divisor = math.gcd(*parts)
-    return {name: part // divisor for name, part in zip(names, parts)}
+    exact = {name: _as_fraction(weight) for name, weight in weights.items() if weight}
+    total = sum(exact.values())
+    period = min(math.lcm(*((own / total).denominator for own in exact.values())), _LONGEST_PERIOD)
+    return {name: math.ceil(period * own / total) for name, own in exact.items()}
 
 
 def period_schedule(
-    spark: SparkSession, parts: Mapping[Source, int], members: Mapping[Source, int] | None = None
+    spark: SparkSession,
+    parts: Mapping[Source, int],
+    members: Mapping[Source, int] | None = None,
+    needed: float = math.inf,
 ) -> DataFrame:
     """For each ``source``, the ``slots`` that earliest-deadline-first gives it in one period.
 
     A source has a row for each stretch, with the number of slots that it ``had`` before. A name in
-    ``members`` is a lane of so many sources, which share its part equally and take turns.
+    ``members`` is a lane of so many sources, which share its part equally and take turns. Only the
+    stretches with the first ``needed`` slots are scheduled.
     """
     total, length = sum(parts.values()), max(_STRETCH_SLOTS, len(parts))
     # Products reach the square of the period.
@@ -229,7 +258,7 @@ def period_schedule(
         slots = F.aggregate(stretch, nothing, take_slot)
         return F.arrays_zip(names, had, slots)
 
-    starts = spark.range(0, total, length, shuffle_partitions(spark)).toDF("start")
+    starts = spark.range(0, min(total, needed), length, shuffle_partitions(spark)).toDF("start")
     table = F.inline(let(F.col("had"), schedule)).alias("source", "had", "slots")
     return _slots_before(starts, length, lanes, period).select(table)
 
@@ -290,33 +319,34 @@ def _slots_before(starts: DataFrame, length: int, lanes: Column, period: Column)
     )
 
 
-def _lanes(
-    spark: SparkSession, weights: Mapping[Source, float] | DataFrame
-) -> tuple[DataFrame, dict[Source, int], dict[Source, int]]:
+def _as_fraction(weight: float | Fraction) -> Fraction:
+    exact = Fraction(weight)
+    simple = (exact.limit_denominator(10**digits) for digits in range(18))
+    return next((own for own in simple if float(own) == weight), exact)
+
+
+def _as_table(spark: SparkSession, parts: Mapping[Source, int]) -> DataFrame:
+    columns = pa.array([*parts], pa.string()), pa.array([*parts.values()], pa.int64())
+    return spark.createDataFrame(pa.table(columns, ["source", "weight"]))
+
+
+def _lanes(weights: DataFrame) -> tuple[DataFrame, dict[Source, int], dict[Source, int]]:
     """Each ``source`` with its ``seat`` in a lane, and each lane's part and number of members.
 
-    Sources of equal weight have the same releases and deadlines, so those of a table share a lane.
-    Weights that total n then make fewer than sqrt(2n) lanes, however many sources there are.
+    Sources of equal weight have the same releases and deadlines, so they share a lane. Weights that
+    total n then make fewer than sqrt(2n) lanes, however many sources there are.
     """
-    if isinstance(weights, DataFrame):
-        table = weights.select(F.col("source").cast("string"), "weight").where("weight != 0")
-        by_weight = table.groupBy("weight").agg(F.count("*"), F.min(F.struct("source")).alias("by"))
-        found = by_weight.coalesce(1).sortWithinPartitions("by").drop("by").collect()
-        if not all(weight > 0 and weight % 1 == 0 for weight, _ in found):
-            raise ValueError("Weights in a table must be whole and not negative")
-        parts = {str(int(weight)): int(weight) * count for weight, count in found}
-        members = {str(int(weight)): count for weight, count in found}
-        largest = max(members.values(), default=0)
-        table = running_totals(table, ["source"], {"number": F.lit(1)}, ["weight"], largest)
-        lane = F.col("weight").cast("long").cast("string")
-    else:
-        parts, members, lane = whole_parts(weights), {}, F.col("source")
-        names = F.lit(list(parts)).cast("array<string>").alias("source")
-        shares = F.lit(list(parts.values())).cast("array<long>").alias("weight")
-        table = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(names, shares)))
-        table = table.withColumns({"number": F.lit(1), "number_total": F.lit(1)})
+    table = weights.select(F.col("source").cast("string"), "weight").where("weight != 0")
+    by_weight = table.groupBy("weight").agg(F.count("*"), F.min(F.struct("source")).alias("by"))
+    found = by_weight.coalesce(1).sortWithinPartitions("by").drop("by").collect()
+    if not all(weight > 0 and weight % 1 == 0 for weight, _ in found):
+        raise ValueError("Weights in a table must be whole and not negative")
+    parts = {str(int(weight)): int(weight) * count for weight, count in found}
+    members = {str(int(weight)): count for weight, count in found}
+    largest = max(members.values(), default=0)
+    table = running_totals(table, ["source"], {"number": F.lit(1)}, ["weight"], largest)
     seat = F.struct(
-        lane.alias("lane"),
+        F.col("weight").cast("long").cast("string").alias("lane"),
         F.col("weight").cast("long").alias("weight"),
         (F.col("number") - 1).alias("member"),
         F.col("number_total").alias("members"),

@@ -3,6 +3,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
 import pytest
 
 from panelkit.llm import jobs, mixing
@@ -142,11 +143,40 @@ def test_weights_in_a_table_must_be_whole(spark, weight):
 
 def test_weights_become_whole_parts():
     assert whole_parts({"b": 0.25, "a": 0.75, "c": 0}) == {"a": 3, "b": 1}
-    assert whole_parts({"a": 10**12, "b": 1}) == {"a": 10_000, "b": 1}
+    assert whole_parts({"a": 10**12, "b": 1}) == {"a": 10**12, "b": 1}
+    assert whole_parts({"a": 1 / 3, None: Fraction(1, 7), "c": 0.1}) == {"a": 70, None: 30, "c": 21}
     with pytest.raises(ValueError):
         whole_parts({"a": -1})
 
 
+@pytest.mark.parametrize(
+    "weights, sizes",
+    [
+        ({"a": 1 / 3, "b": 2 / 3}, {"a": 100_000, "b": 200_000}),
+        ({"a": 1, "b": 50_000}, {"a": 2, "b": 100_000}),
+        ({"a": math.pi, "b": math.e, "c": math.sqrt(2)}, dict.fromkeys("abc", 10_000)),
+    ],
+    ids=["thirds", "lopsided", "unrelated"],
+)
+def test_weights_in_a_mapping_are_kept_exactly_over_a_long_mix(spark, weights, sizes):
+    mixed = mix_sources(corpus(spark, sizes), weights).toPandas().sort_values("slot")
+    assert mixed["slot"].notna().all() and mixed["slot"].is_unique
+    order = mixed["source"][mixed["slot"] == np.arange(len(mixed))]
+    assert len(order) > 0.7 * len(mixed)
+    for source, weight in weights.items():
+        due = np.arange(1, len(order) + 1) * weight / sum(weights.values())
+        assert np.abs(np.cumsum(order == source) - due).max() < 1
+
+
+def test_positions_follow_the_mix_before_and_after_it_is_written(spark, tmp_path):
+    docs = with_clashing_columns(corpus(spark, {"a": 200, "b": 100}))
+    taken = mixing.take_slots(mix_sources(docs, {"a": 2, "b": 1}, block_size=2), 150)
+    taken.write.parquet(f"{tmp_path}/mix")
+    for rows in (taken, spark.read.parquet(f"{tmp_path}/mix")):
+        found = sorted(mixing.with_positions(rows).select("slot", "offset", "position").collect())
+        assert [row.position for row in found] == list(range(300))
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = corpus(spark, {})
     weights, slots = tempered_mixture(docs)
