@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm import jobs
 from panelkit.llm.minhash import drop_near_duplicates
-from panelkit.llm.mixing import mix_sources, take_slots, tempered_mixture
+from panelkit.llm.mixing import mix_sources, take_slots, tempered_mixture, with_positions
 from panelkit.llm.pieces import encode_texts
 from panelkit.llm.secret_scan import redact_secrets
 from panelkit.llm.tables import COLUMNS, load, tokenizer_file
@@ -66,12 +66,14 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Replace each text by its SentencePiece ids and an end id; a null text by that id alone.
 
     The ids are decoded again, and ``decoded_sha256`` is the digest of the text that they give back.
+    ``position`` is a document's place in the mix, from 0; train in that order.
     """
     model = tokenizer_file(jobs.PIECE_MODEL)
-    encoded = encode_texts(docs.select(*DOCUMENT), model, with_decoded=True)
+    docs = with_positions(docs).select("position", *DOCUMENT)
+    encoded = encode_texts(docs, model, with_decoded=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     decoded = F.sha2("decoded", 256).alias("decoded_sha256")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "ids", decoded)
+    return encoded.select("doc_id", "lang", "source", "position", n_tokens, "ids", decoded)
 
 
 STAGES = [
