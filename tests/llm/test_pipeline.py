@@ -1,3 +1,4 @@
+from collections import Counter
 from functools import partial
 from hashlib import sha256
 
@@ -6,10 +7,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from panelkit.llm.jobs import DOCUMENTS_PER_BLOCK
 from panelkit.llm.secret_scan import scan_secrets
 from panelkit.llm.tables import load, tokenizer_file
 from panelkit.storage import current_revision
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns, words_of
+from tests.llm.test_mixing import largest_deviation
 from tests.support import assert_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -63,6 +66,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     expected = {row.doc_id: LIBRARY.encode(row.text, add_eos=True) for row in mixed.collect()}
     assert dict(tokens.select("doc_id", "ids").collect()) == expected
 
+    in_order = tokens.select("position", "source").toPandas().sort_values("position")
+    assert in_order["position"].tolist() == list(range(len(expected)))
+    opens_block = in_order.groupby("source").cumcount() % DOCUMENTS_PER_BLOCK == 0
+    blocks = in_order["source"][opens_block].tolist()
+    assert largest_deviation(blocks, Counter(blocks)) < 1
+
 
 def test_the_classifier_drops_texts_without_words(odd_stage):
     assert all(row in ODD_ROWS and words_of(row.text) for row in odd_stage("quality_classifier"))
