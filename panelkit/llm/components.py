@@ -61,21 +61,26 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return materialize(members.join(materialize(sizes), "bucket"))
 
 
-def stray_tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """Tiles in which each node outside its bucket's largest ``root`` group meets the whole bucket.
+def with_strays(members: DataFrame, group: str = "root") -> DataFrame:
+    """The buckets with ``strays``, nodes outside their largest ``group``, which is ``main``."""
+    parts = members.groupBy("bucket", F.col(group).alias("name")).agg(F.count("*").alias("nodes"))
+    strays = (F.sum("nodes") - F.max("nodes")).alias("strays")
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("nodes", "name")).alias("main"), strays)
+    return largest.where(F.col("strays") > 0)
+
+
+def stray_tiles(members: DataFrame, block_rows: int, group: str = "root") -> DataFrame:
+    """Tiles in which each node outside its bucket's largest ``group`` meets the whole bucket.
 
     A tile holds the blocks ``low`` and ``high``, and ``block`` tells which of them a node is in.
     """
-    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("nodes"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("nodes", "root")).alias("main"))
-    strays, is_stray = F.col("size") - F.col("main.nodes"), F.col("root") != F.col("main.root")
+    strays, is_stray = F.col("strays"), F.col(group) != F.col("main.name")
     stray_blocks, main_blocks = (F.ceil(n / block_rows) for n in (strays, F.col("main.nodes")))
     own = F.when(is_stray, _block_of(stray_blocks)).otherwise(stray_blocks + _block_of(main_blocks))
     partners = F.when(is_stray, stray_blocks + main_blocks).otherwise(stray_blocks)
     other = F.explode(F.sequence(F.lit(0).cast("long"), partners - 1))
     return (
-        members.join(materialize(largest), "bucket")
-        .where(strays > 0)
+        members.join(materialize(with_strays(members, group)), "bucket")
         .select("bucket", "node", "root", own.alias("block"), other.alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other")
@@ -119,6 +124,7 @@ def link_within_buckets(
     a group of similar nodes in linear time. The nodes left outside the bucket's largest component
     then meet every block, so no link is lost, and ``block_rows`` never changes the result.
     Before that, ``subdivide`` may deal members, with their ``root`` so far, into finer buckets.
+    It may also widen a ``group``, the members of a bucket that need not meet each other.
     """
 
     def edges(tiles: DataFrame) -> DataFrame:
@@ -133,8 +139,9 @@ def link_within_buckets(
     split = members.where(blocks > 1)
     if split.isEmpty():
         return roots
-    unsettled = subdivide(materialize(_with_roots(split, roots)))
-    rest = materialize(edges(stray_tiles(unsettled, block_rows)))
+    rooted = materialize(_with_roots(split.drop("size"), roots))
+    unsettled = subdivide(rooted.withColumn("group", F.col("root")))
+    rest = materialize(edges(stray_tiles(unsettled, block_rows, "group")))
     return roots if rest.isEmpty() else connected_components(roots.unionByName(rest))
 
 

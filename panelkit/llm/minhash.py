@@ -7,6 +7,9 @@ with a left half in common also travel together, so a document is shuffled m tim
 
 Documents that share a table key are screened by a small parity sketch, which never rejects a true
 link. What stays connected is confirmed on the full shingle sets, and only those sets are shuffled.
+
+Documents made from one template share many keys without being linked. Where they crowd a bucket,
+they meet by their rarest shingles instead, which loses no link and keeps the work linear.
 """
 
 import math
@@ -69,13 +72,13 @@ def near_duplicates(
         rows, ["row_hash", "n_shingles", "lefts", "rights", "sketch"]
     )
 
+    full_sets = partial(_with_full_sets, texts, shingle_words)
     screened = components.link_within_buckets(
         components.shared_buckets(nodes.select("node", F.explode("lefts").alias("bucket"))),
         nodes.select("node", "n_shingles", "rights", "sketch"),
         partial(_screen_candidates, similarity),
         block_rows,
-        # Beyond that many, pairing blocks would copy a row more often than its table keys do.
-        partial(_by_table_key, nodes, halves * block_rows),
+        partial(_by_rare_shingles, nodes, full_sets, similarity, block_rows),
     )
     suspects = components.shared_buckets(
         screened.select(F.col("root").alias("bucket"), "node").union(
@@ -84,7 +87,7 @@ def near_duplicates(
     )
     confirmed = components.link_within_buckets(
         suspects,
-        _with_full_sets(nodes.join(suspects, "node", "left_semi"), texts, shingle_words),
+        full_sets(nodes.join(suspects, "node", "left_semi")),
         partial(_confirm, similarity),
         block_rows,
     )
@@ -186,35 +189,53 @@ def _parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(hits.astype(np.uint8) & 1).tobytes()
 
 
-def _by_table_key(nodes: DataFrame, limit: int, members: DataFrame) -> DataFrame:
-    """Divide by whole table keys each bucket that still has over ``limit`` separate groups.
+def _by_rare_shingles(
+    nodes: DataFrame,
+    full_sets: Callable[[DataFrame], DataFrame],
+    similarity: Fraction,
+    limit: int,
+    members: DataFrame,
+) -> DataFrame:
+    """Replace the buckets with over ``limit`` strays by those of an exact prefix filter.
 
-    That is a left half which many unrelated documents share, as when it comes from boilerplate.
+    Order the shingles of their documents from rare to common. Linked sets have so much in common
+    that their first shared shingle lies early in both, and earlier still in the smaller one; see
+    Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (2008).
     """
-    groups = members.groupBy("bucket").agg(F.count_distinct("root").alias("groups"))
-    crowded = materialize(groups.where(F.col("groups") > limit))
+    crowded = materialize(components.with_strays(members).where(F.col("strays") > limit))
     if crowded.isEmpty():
         return members
-    table_keys = F.transform(
-        F.sequence(F.lit(1), F.length("rights"), F.lit(4)),
-        lambda at: F.xxhash64("bucket", at, F.substring("rights", at, 4)),
-    )
-    keyed = (
-        members.join(crowded, "bucket", "left_semi")
-        .join(nodes.select("node", "rights"), "node")
-        .select("node", "root", F.explode(table_keys).alias("bucket"))
+    crowd = members.join(crowded, "bucket", "left_semi").select("node", "root").distinct()
+    crowd = materialize(crowd.join(nodes.select("node", "row_hash", "n_shingles"), "node"))
+    held = materialize(full_sets(crowd)).select("node", F.explode("shingles").alias("bucket"))
+    counts = materialize(held.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = lookup_join(held, counts, ["bucket"], "inner").groupBy("node")
+    ranked = shared.agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("ranked"))
+
+    # A shingle that is followed by fewer than two sets must share cannot be their first.
+    (part, whole), size = similarity.as_integer_ratio(), F.col("n_shingles")
+    remaining = F.col("shared") - F.col("pos")
+    as_smaller = (whole + part) * remaining >= 2 * part * size
+    prefixes = (
+        ranked.join(crowd, "node")
+        .withColumn("shared", F.size("ranked").cast("long"))
+        .select("node", "root", "n_shingles", "shared", F.posexplode("ranked.bucket"))
+        .where(whole * remaining >= part * size)
+        .select("col", "node", "root", F.when(as_smaller, F.col("root")).otherwise(-1))
     )
-    finer = components.shared_buckets(materialize(keyed))
+    finer = materialize(prefixes.toDF("bucket", "node", "root", "group"))
+    finer = finer.join(materialize(components.with_strays(finer)), "bucket", "left_semi")
     return members.join(crowded, "bucket", "left_anti").unionByName(finer)
 
 
-def _with_full_sets(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+def _with_full_sets(texts: DataFrame, shingle_words: int, nodes: DataFrame) -> DataFrame:
     def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in shingle_sets(texts, shingle_words)], pa.binary())
+        sets = [row.view(np.int64) for row in shingle_sets(texts, shingle_words)]
+        return pa.array(sets, pa.list_(pa.int64()))
 
     wanted = materialize(nodes.select("row_hash", "node"))
     found = lookup_join(texts.drop("id"), wanted, ["row_hash"], "inner").dropDuplicates(["node"])
-    return found.select("node", map_texts(pack, "binary", "text").alias("shingles"))
+    return found.select("node", map_texts(pack, "array<long>", "text").alias("shingles"))
 
 
 def _bound_by_sketches(similarity: Fraction, sizes: np.ndarray, sketches) -> Callable:
@@ -254,7 +275,7 @@ def _screen_candidates(similarity: Fraction, tile: Tile) -> Callable:
 
 def _confirm(similarity: Fraction, tile: Tile) -> Callable:
     part, whole = similarity.as_integer_ratio()
-    sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"]]
+    sets = [shingles.view(np.uint64) for shingles in tile["shingles"]]
     sizes = np.array([len(shingles) for shingles in sets])
     possible = _bound_by_sketches(similarity, sizes, map(_parity_sketch, sets))
 

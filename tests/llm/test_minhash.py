@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from panelkit.llm import jobs
+from panelkit.llm import components, jobs
 from panelkit.llm.components import connected_components
 from panelkit.llm.minhash import drop_near_duplicates, halves_needed, near_duplicates
 from panelkit.llm.tables import load
@@ -89,7 +89,7 @@ def test_a_large_loose_group_loses_no_link(spark, block_rows):
     assert_rows(result.drop("row_hash"), expected)
 
 
-def test_a_crowd_that_shares_boilerplate_is_divided_by_table_keys(spark):
+def test_a_crowd_that_shares_boilerplate_loses_no_link(spark):
     passage = prose(0, 150)
     texts = [f"{passage} {prose(seed, 30)}" for seed in range(1, 400)]
     texts += [f"{text} more" for text in texts[::10]]
@@ -97,6 +97,22 @@ def test_a_crowd_that_shares_boilerplate_is_divided_by_table_keys(spark):
     assert_rows(result.drop("row_hash"), brute_force(texts, 95))
 
 
+def test_documents_from_one_template_take_work_in_proportion(spark, monkeypatch):
+    real_map, tile_rows = components.map_tiles, Counter()
+
+    def counting(tiles, *rest):
+        tile_rows[size] += tiles.count()
+        return real_map(tiles, *rest)
+
+    monkeypatch.setattr(components, "map_tiles", counting)
+    for size in (400, 1600):
+        texts = [f"{prose(0, 160)} {prose(seed, 40)}" for seed in range(1, size)]
+        docs = documents(spark, enumerate([*texts, f"{texts[7]} more"]))
+        dropped = near_duplicates(docs, 0.85, block_rows=32).where("NOT kept")
+        assert_rows(dropped.select("doc_id", "component_id"), [(size - 1, 7)])
+    assert tile_rows[1600] < 4.4 * tile_rows[400]
+
+
 def test_dropping_keeps_one_row_of_each_group(spark, any_size):
     first, second, third = (prose(seed, 100) for seed in range(3))
     staying = [(1, first), (2, second), (None, third), (3, None), (4, None), (5, "")]
