@@ -5,13 +5,18 @@ cosine, and the links are united into components. No list of pairs is made: a ta
 how many links it found and one node that it is connected to. A link counts only in the first leaf
 that its two ends share, which the task finds out by routing them again.
 
+A vector is shuffled once for each subtree that it reaches, and the task finds the leaves there.
+Only an overfull subtree is shuffled by its leaves. A few families of trees are searched at a time,
+so the shuffle that must be kept stays a few times the input for any number of trees.
+
 Any two vectors within half the threshold's angle of one centre are linked. Where the sample shows a
 crowd, such a clique is counted by arithmetic, so a huge group of near copies takes linear time.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +26,18 @@ from pyspark.sql import functions as F
 from panelkit.functions.names import as_column
 from panelkit.llm import components
 from panelkit.llm.components import Tile
-from panelkit.llm.projection_forest import Forest, rescaled, resized, unit_rows
+from panelkit.llm.projection_forest import Forest, padded, rescaled, unit_rows
 from panelkit.llm.sampling import smallest_hashes
+from panelkit.operators.reshape import union_all
 from panelkit.session import shuffle_partitions
 from panelkit.storage import materialize
 
 _FOUND = ("node", "root", "links")
 _NOTHING = np.empty(0, np.int64)
 _ROUTED_AT_ONCE = 4096
+_FAMILIES_AT_ONCE = 12
+# A task takes a subtree of up to this many times the usual size.
+_SUBTREE_SLACK = 3
 # So many sampled vectors are tried as the centre of a clique, and it needs so many sampled members.
 _TRIED_CENTRES = 1024
 _CROWD = 16
@@ -50,9 +59,10 @@ def near_duplicate_vectors(
     Returns a row per input row: ``key``, ``n_links`` (the other rows linked with it directly),
     ``component_id`` (the smallest key that it reaches) and ``kept`` (whether that is its own).
 
-    The cuts are fitted on at most ``sample_rows`` vectors, and every vector is routed. The trees
-    grow until leaves have about ``leaf_rows``; ``recall`` and ``spill`` are as in ``Forest.fit``.
-    A leaf that stays larger than ``block_rows`` is compared block against block, in many tasks.
+    Vectors whose lengths are within the same power of two share a forest. Its cuts are fitted on at
+    most ``sample_rows`` of them, and every vector is routed by all its components. The trees grow
+    until leaves have about ``leaf_rows``; ``recall`` and ``spill`` are as in ``Forest.fit``. A leaf
+    that stays larger than ``block_rows`` is compared block against block.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor do vectors of different lengths link. Repeated rows link with each other and get the same
@@ -68,27 +78,16 @@ def near_duplicate_vectors(
         F.when(usable, F.struct(*hashes)).alias("fingerprint"),
     )
     nodes = components.collapse_copies(rows, ["vector"])
-    total = nodes.count()
-    sample = _sample(nodes, sample_rows, total)
-    forest = Forest.fit(sample, total, threshold, recall, leaf_rows, spill)
-
-    routed = (
-        nodes.select("node", "vector")
-        .repartition(shuffle_partitions(embeddings.sparkSession))
-        .mapInArrow(
-            partial(_route, forest, _clique_centres(sample, threshold), threshold),
-            "bucket long, node long, root long",
-        )
-    )
-    members = components.shared_buckets(materialize(routed))
-    large, zero = members.where(F.col("size") > block_rows), F.lit(0).cast("long")
-    tiles = members.where(F.col("size") <= block_rows).drop("size")
-    tiles = tiles.withColumns({"block": zero, "low": zero, "high": zero})
-    if not large.isEmpty():
-        tiles = tiles.unionByName(components.stray_tiles(large, block_rows))
-    tiles = tiles.join(nodes.select("node", "copies", "vector"), "node")
-    compared = components.map_tiles(tiles, partial(_compare, forest, threshold), *_FOUND)
-    found = materialize(compared.unionByName(_clique_links(members, nodes)))
+    span = F.ceil(F.log2(F.size("vector")))
+    found = [nodes.select("node", "node", "copies").toDF(*_FOUND).limit(0)]
+    spans = nodes.groupBy(span).agg(F.count("*"), F.max(F.size("vector")))
+    for power, total, longest in spans.collect():
+        alike = nodes.where(span == power).select("node", "copies", "vector", "fingerprint")
+        sample = _sample(alike, sample_rows, total, longest)
+        forest = Forest.fit(sample, total, threshold, recall, leaf_rows, spill)
+        route = partial(_route, forest, _clique_centres(sample, threshold), threshold)
+        found += _search(alike.drop("fingerprint"), forest, route, threshold, block_rows)
+    found = union_all(found)
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = nodes.join(links, "node", "left").withColumn(
@@ -103,12 +102,49 @@ def near_duplicate_vectors(
     )
 
 
-def _sample(nodes: DataFrame, size: int, total: int) -> np.ndarray:
-    """The vectors with the smallest hashes, at the length that most of them have."""
+def _search(
+    nodes: DataFrame, forest: Forest, route: Callable, threshold: float, block_rows: int
+) -> Iterator[DataFrame]:
+    """Stored tables of the ``links`` that each ``node`` has, and of a ``root`` that it reaches."""
+
+    def routed(some: DataFrame, to_leaves: bool) -> DataFrame:
+        spread = some.select("node", "vector").repartition(shuffle_partitions(nodes.sparkSession))
+        schema = "subtree long, bucket long, node long, root long"
+        return spread.mapInArrow(partial(route, to_leaves), schema)
+
+    def whole_tiles(members: DataFrame) -> DataFrame:
+        zeros = (F.lit(0).cast("long").alias(name) for name in ("block", "low", "high"))
+        return members.select("bucket", "node", "root", *zeros)
+
+    def compared(tiles: DataFrame, compare: Callable) -> DataFrame:
+        return materialize(components.map_tiles(tiles.join(nodes, "node"), compare, *_FOUND))
+
+    members = materialize(routed(nodes, to_leaves=False))
+    yield materialize(_clique_links(members, nodes))
+    fits = F.count("*") <= _SUBTREE_SLACK * forest.subtree_rows
+    mixed = F.min("root") < F.max("root")
+    subtrees = materialize(members.groupBy("subtree").agg(F.when(mixed, fits).alias("fits")))
+
+    usual = members.join(subtrees.where("fits"), "subtree", "left_semi")
+    turn = F.floor(F.col("subtree") % forest.families / _FAMILIES_AT_ONCE)
+    for (number,) in subtrees.where("fits").select(turn).distinct().collect():
+        tiles = whole_tiles(usual.where(turn == number))
+        yield compared(tiles, partial(_compare_subtree, forest, threshold, block_rows))
+
+    if not (overfull := subtrees.where("NOT fits")).isEmpty():
+        inside = nodes.join(members.join(overfull, "subtree", "left_semi"), "node", "left_semi")
+        leaves = routed(inside, to_leaves=True).join(overfull, "subtree", "left_semi")
+        leaves, small = components.shared_buckets(materialize(leaves)), F.col("size") <= block_rows
+        blocks = components.stray_tiles(leaves.where(~small), block_rows)
+        tiles = whole_tiles(leaves.where(small)).unionByName(blocks)
+        yield compared(tiles, partial(_compare, forest, threshold))
+
+
+def _sample(nodes: DataFrame, size: int, total: int, length: int) -> np.ndarray:
+    """The vectors with the smallest hashes, padded to one length."""
     chosen = smallest_hashes(nodes, F.col("fingerprint.hash_1"), size, total)
     vectors = chosen.select("vector").toArrow()["vector"].to_numpy()
-    parts = [matrix for _, matrix in _by_length(vectors)] or [np.ones((1, 1))]
-    return np.vstack([resized(matrix, max(parts, key=len).shape[1]) for matrix in parts])
+    return np.vstack([padded(matrix, length) for _, matrix in _by_length(vectors)])
 
 
 def _by_length(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -142,19 +178,48 @@ def _clique_links(members: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _route(
-    forest: Forest, centres: np.ndarray, threshold: float, batches: Iterator[pa.RecordBatch]
+    forest: Forest,
+    centres: np.ndarray,
+    threshold: float,
+    to_leaves: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Each node's leaves, and as ``root`` the negative number of its clique, or else itself."""
+    """Each node's subtrees or leaves as ``bucket``, and as ``root`` itself or its clique's number.
+
+    The numbers of cliques are negative, and differ for vectors of different lengths.
+    """
     for batch in batches:
         for start in range(0, len(batch), _ROUTED_AT_ONCE):
             some = batch.slice(start, _ROUTED_AT_ONCE)
             for rows, matrix in _by_length(some["vector"].to_numpy(zero_copy_only=False)):
                 nodes = roots = some["node"].to_numpy()[rows]
-                if len(centres) and matrix.shape[1] == centres.shape[1]:
-                    near = unit_rows(matrix) @ centres.T >= _clique_radius(threshold)
-                    roots = np.where(near.any(axis=1), -1 - near.argmax(axis=1), nodes)
-                at, leaves = forest.route(matrix)
-                yield pa.record_batch({"bucket": leaves, "node": nodes[at], "root": roots[at]})
+                if len(centres):
+                    length = matrix.shape[1]
+                    near = unit_rows(matrix) @ centres[:, :length].T >= _clique_radius(threshold)
+                    roots = np.where(near.any(axis=1), -(length << 32 | near.argmax(axis=1)), nodes)
+                at, buckets = (forest.route if to_leaves else forest.route_to_subtrees)(matrix)
+                subtrees = forest.subtrees_of(buckets) if to_leaves else buckets
+                columns = [subtrees, buckets, nodes[at], roots[at]]
+                yield pa.record_batch(columns, ["subtree", "bucket", "node", "root"])
+
+
+def _compare_subtree(forest: Forest, threshold: float, block_rows: int, subtree: Tile) -> tuple:
+    """Find the leaves of a subtree, and ``_compare`` each as one tile, or as pairs of blocks."""
+    found = [(_NOTHING,) * 3]
+    for rows, matrix in _by_length(subtree["vector"]):
+        at, leaves = forest.route_within(matrix, subtree["bucket"][0])
+        for leaf in np.unique(leaves):
+            # In this order the members of a clique fill whole blocks, which need not meet.
+            own = rows[at[leaves == leaf]]
+            own = own[np.argsort(subtree["root"][own])]
+            blocks = np.arange(len(own)) // block_rows
+            for low, high in combinations_with_replacement(range(blocks[-1] + 1), 2):
+                both = (blocks == low) | (blocks == high)
+                tile = {name: column[own[both]] for name, column in subtree.items()}
+                if tile["root"][0] != tile["root"][-1]:
+                    place = {"bucket": [leaf], "low": [low], "high": [high], "block": blocks[both]}
+                    found.append(_compare(forest, threshold, tile | place))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _compare(forest: Forest, threshold: float, tile: Tile) -> tuple:

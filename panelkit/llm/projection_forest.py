@@ -4,9 +4,14 @@ A tree has one random direction per level. A node cuts along it, and a vector wi
 cut spills into both children; see Dasgupta and Sinha, "Randomized partition trees for exact nearest
 neighbor search" (2013). The margin is a distance and not a share of the rows, so a tight cluster is
 never torn apart, however many rows it has.
+
+Trees come in families that share their upper levels, the trunk. A subtree below the trunk fits one
+task, which finishes all the family's trees there. Only the trunk's spill and the number of families
+cost shuffles, so the trunk has a narrower margin.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -16,7 +21,11 @@ import numpy as np
 # so that the forest keeps its size for any number of rows.
 _FITTED_LEVELS = 6
 _MAX_DEPTH = 40
-_MIN_TREES, _MAX_TREES = 8, 512
+_FAMILY_TREES = 2
+_MIN_FAMILIES, _MAX_FAMILIES = 4, 512
+_TRUNK_MARGIN_SHARE = 1 / 3
+# A subtree has at most this many levels, and usually no more than this many numbers.
+_SUBTREE_LEVELS, _SUBTREE_VALUES = 7, 2**23
 _PROBES = 2000
 # Cuts are tried at these quantiles of a node's sample.
 _QUANTILES = np.linspace(0.02, 0.98, 49)
@@ -24,11 +33,16 @@ _QUANTILES = np.linspace(0.02, 0.98, 49)
 
 @dataclass(frozen=True)
 class Forest:
-    """``directions`` by tree, dimension and level; ``cuts`` by tree, level and fitted node."""
+    """``directions`` by tree, dimension and level; ``cuts`` by tree, level and fitted node.
+
+    The first ``trunk`` levels lead to subtrees of about ``subtree_rows`` vectors.
+    """
 
     directions: np.ndarray
     cuts: np.ndarray
-    margin: float
+    margins: np.ndarray
+    trunk: int
+    subtree_rows: int
 
     @classmethod
     def fit(
@@ -48,42 +62,69 @@ class Forest:
         gap between the projections of two such vectors.
         """
         dimension, gap = sample.shape[1], math.sqrt(2 - 2 * cosine)
-        normal = NormalDist()
-        shrinkage = 1 / normal.cdf(spill * gap)
-        depth = min(math.ceil(math.log(max(rows / leaf_rows, 1), shrinkage)), _MAX_DEPTH)
-        # A pair is parted if it straddles the cut and the gap exceeds both margins.
-        beyond = normal.pdf(2 * spill) - 2 * spill * normal.cdf(-2 * spill)
-        together = (1 - math.acos(cosine) / math.pi * beyond / normal.pdf(0)) ** depth
+        spills = spill * _TRUNK_MARGIN_SHARE, spill
+        upper, lower = (1 / NormalDist().cdf(own * gap) for own in spills)
+        room = min(math.sqrt(rows / leaf_rows), _SUBTREE_VALUES / dimension / leaf_rows)
+        branch = min(math.ceil(math.log(max(room, 1), lower)), _SUBTREE_LEVELS)
+        subtree_rows = round(leaf_rows * lower**branch)
+        trunk = min(math.ceil(math.log(max(rows / subtree_rows, 1), upper)), _MAX_DEPTH - branch)
+
+        in_trunk, in_branch = (_stay_together(cosine, own) for own in spills)
+        together = in_trunk**trunk * (1 - (1 - in_branch**branch) ** _FAMILY_TREES)
         least = 1
         if together < 1:
-            least = max(math.ceil(math.log1p(-recall) / math.log1p(-together)), _MIN_TREES)
+            least = max(math.ceil(math.log1p(-recall) / math.log1p(-together)), _MIN_FAMILIES)
 
         random, units = np.random.RandomState(0), _on_grid(unit_rows(sample))
         repeats = _repeats(units, cosine)
         probes = units[:_PROBES], _turned(units[:_PROBES], cosine, random)
-        margin, trees, met = spill * gap / math.sqrt(dimension), [], np.zeros(len(probes[0]), bool)
-        while len(trees) < least or met.mean() < recall:
-            if len(trees) == _MAX_TREES:
+        margins = np.repeat(spills, [trunk, branch]) * gap / math.sqrt(dimension)
+        families, met = [], np.zeros(len(probes[0]), bool)
+        while len(families) < least or met.mean() < recall:
+            if len(families) == _MAX_FAMILIES:
                 raise ValueError("That recall needs too many trees; raise the leaf size or spill")
-            directions = _directions(random, dimension, depth)
-            trees.append((directions, _fit_cuts(units @ directions, repeats, margin)))
-            tree = cls(*(part[None] for part in trees[-1]), margin)
-            ones, others = (leaves * len(met) + at for at, leaves in map(tree.route, probes))
+            families.append(_fit_family(random, units, repeats, margins, trunk))
+            family = cls(*families[-1], margins, trunk, subtree_rows)
+            ones, others = (leaves * len(met) + at for at, leaves in map(family.route, probes))
             met[np.intersect1d(ones, others, assume_unique=True) % len(met)] = True
-        return cls(*map(np.stack, zip(*trees)), margin)
+        return cls(*map(np.concatenate, zip(*families)), margins, trunk, subtree_rows)
+
+    @property
+    def families(self) -> int:
+        return len(self.cuts) // _FAMILY_TREES
 
     def route(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a row and a leaf that it lands in. Leaves are numbered across the forest."""
-        units = _on_grid(unit_rows(resized(vectors, self.directions.shape[1])))
-        found = []
-        for tree, (directions, cuts) in enumerate(zip(self.directions, self.cuts)):
-            heights = units @ directions
-            rows, paths = np.arange(len(units)), np.zeros(len(units), np.int64)
-            for level, level_cuts in enumerate(cuts):
-                offsets = heights[rows, level] - level_cuts[_fitted_node(paths, level)]
-                rows, paths = _descend(rows, paths, offsets, self.margin)
-            found.append((rows, tree << _MAX_DEPTH | paths))
-        return tuple(map(np.concatenate, zip(*found)))
+        rows, trees, paths = self._walk(vectors, np.arange(len(self.cuts)), slice(None))
+        return rows, trees << _MAX_DEPTH | paths
+
+    def route_to_subtrees(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row and a subtree, whose number divided by ``families`` leaves its family."""
+        firsts = _FAMILY_TREES * np.arange(self.families)
+        rows, trees, paths = self._walk(vectors, firsts, slice(self.trunk))
+        return rows, paths * self.families + trees // _FAMILY_TREES
+
+    def route_within(self, vectors: np.ndarray, subtree: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of ``route`` that lie in one subtree, for vectors that reach it."""
+        path, family = divmod(subtree, self.families)
+        own = _FAMILY_TREES * family + np.arange(_FAMILY_TREES)
+        rows, trees, paths = self._walk(vectors, own, slice(self.trunk, None), path)
+        return rows, trees << _MAX_DEPTH | paths
+
+    def subtrees_of(self, leaves: np.ndarray) -> np.ndarray:
+        trees, paths = np.divmod(leaves, 2**_MAX_DEPTH)
+        return (paths >> len(self.margins) - self.trunk) * self.families + trees // _FAMILY_TREES
+
+    def _walk(self, vectors: np.ndarray, trees: np.ndarray, levels: slice, path: int = 0) -> tuple:
+        """The row, the tree and the path of each arrival after some levels of some trees."""
+        units = _on_grid(unit_rows(padded(vectors, self.directions.shape[1])))
+        places = np.arange(len(trees) * len(units))
+        paths = np.full(len(places), path)
+        for level in range(len(self.margins))[levels]:
+            heights = (self.directions[trees, :, level] @ units.T).take(places)
+            cuts = self.cuts[trees, level][places // len(units), _fitted_node(paths, level)]
+            places, paths = _descend(places, paths, heights - cuts, self.margins[level])
+        return places % len(units), trees[places // len(units)], paths
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -96,9 +137,16 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 0.25)
 
 
-def resized(vectors: np.ndarray, dimension: int) -> np.ndarray:
-    """Rows cut or padded with zeros to one length."""
-    return np.pad(vectors[:, :dimension], [(0, 0), (0, max(dimension - vectors.shape[1], 0))])
+def padded(vectors: np.ndarray, dimension: int) -> np.ndarray:
+    """Rows brought to one length by zeros, which changes no cosine."""
+    return np.pad(vectors, [(0, 0), (0, dimension - vectors.shape[1])])
+
+
+def _stay_together(cosine: float, spill: float) -> float:
+    """The chance that a pair does not straddle the cut of one level and both its margins."""
+    normal = NormalDist()
+    beyond = normal.pdf(2 * spill) - 2 * spill * normal.cdf(-2 * spill)
+    return 1 - math.acos(cosine) / math.pi * beyond / normal.pdf(0)
 
 
 def _repeats(units: np.ndarray, cosine: float) -> np.ndarray:
@@ -122,11 +170,27 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
     return np.rint(values * 2**20) / 2**20
 
 
-def _directions(random: np.random.RandomState, dimension: int, depth: int) -> np.ndarray:
-    """Random unit directions, at right angles to each other as far as there is room."""
-    shape = dimension, min(dimension, depth)
-    frames = [np.linalg.qr(random.normal(size=shape))[0] for _ in range(depth // dimension + 1)]
-    return _on_grid(np.hstack(frames)[:, :depth])
+def _at_right_angles(draws: np.ndarray) -> np.ndarray:
+    """Unit directions from random columns, at right angles as far as there is room."""
+    frames = np.split(draws, range(len(draws), draws.shape[1], len(draws)), axis=1)
+    return _on_grid(np.hstack([np.linalg.qr(frame)[0] for frame in frames]))
+
+
+def _fit_family(
+    random: np.random.RandomState,
+    units: np.ndarray,
+    repeats: np.ndarray,
+    margins: np.ndarray,
+    trunk: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The directions and the cuts of trees that share their first ``trunk`` levels."""
+    draws = random.normal(size=(_FAMILY_TREES, units.shape[1], len(margins)))
+    draws[:, :, :trunk] = draws[0, :, :trunk]
+    directions = np.stack(list(map(_at_right_angles, draws)))
+    directions[:, :, :trunk] = directions[0, :, :trunk]
+    first = _fit_cuts(units @ directions[0], repeats, margins)
+    others = (_fit_cuts(units @ own, repeats, margins, first[:trunk]) for own in directions[1:])
+    return directions, np.stack([first, *others])
 
 
 def _fitted_node(paths: np.ndarray, level: int) -> np.ndarray:
@@ -141,14 +205,20 @@ def _descend(rows: np.ndarray, paths: np.ndarray, offsets: np.ndarray, margin: f
     )
 
 
-def _fit_cuts(heights: np.ndarray, repeats: np.ndarray, margin: float) -> np.ndarray:
-    cuts = np.zeros((heights.shape[1], 2**_FITTED_LEVELS))
+def _fit_cuts(
+    heights: np.ndarray, repeats: np.ndarray, margins: np.ndarray, known: Sequence = ()
+) -> np.ndarray:
+    """The cuts by level and fitted node, after those of the levels that are ``known``."""
+    cuts = np.zeros((len(margins), 2**_FITTED_LEVELS))
     rows, nodes = np.arange(len(heights)), np.zeros(len(heights), np.int64)
-    for level, level_cuts in enumerate(cuts):
-        for node in np.flatnonzero(np.bincount(nodes[~repeats[rows]])):
-            own = rows[nodes == node]
-            kinds = (np.sort(heights[own[kind], level]) for kind in (~repeats[own], repeats[own]))
-            level_cuts[node] = _best_cut(*kinds, margin)
+    for level, (level_cuts, margin) in enumerate(zip(cuts, margins)):
+        if level < len(known):
+            level_cuts[:] = known[level]
+        else:
+            for node in np.flatnonzero(np.bincount(nodes[~repeats[rows]])):
+                own = rows[nodes == node]
+                kinds = (own[~repeats[own]], own[repeats[own]])
+                level_cuts[node] = _best_cut(*(np.sort(heights[k, level]) for k in kinds), margin)
         if level < _FITTED_LEVELS:
             rows, nodes = _descend(rows, nodes, heights[rows, level] - level_cuts[nodes], margin)
     return cuts

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelkit.llm import components, jobs
@@ -91,7 +92,28 @@ def test_a_huge_group_of_near_copies_is_counted_without_comparing_it(spark, monk
     monkeypatch.setattr(components, "map_tiles", counting)
     rows = spark.range(20_000).selectExpr("id vec_id", "array(99, id / 1e4, sin(id)) embedding")
     result = near_duplicate_vectors(rows).groupBy("n_links", "component_id").count()
-    assert result.collect() == [(19_999, 0, 20_000)] and tile_rows == [0]
+    assert result.collect() == [(19_999, 0, 20_000)] and sum(tile_rows) == 0
+
+
+def test_long_vectors_among_many_short_ones_are_routed_by_all_components(spark):
+    random = np.random.default_rng(4)
+    short, long = (unit_rows(random.normal(size=shape)) for shape in [(6000, 32), (700, 768)])
+    # The first components of the long pairs point in opposite directions.
+    vectors = [*short, *at_cosine(short[:100], 0.92, random)]
+    vectors += [*long, *(long[:100] * np.where(np.arange(768) < 8, -1, 1))]
+    rows = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": vectors}))
+    found = np.array(sorted(near_duplicate_vectors(rows, leaf_rows=64).collect()))[:, 1]
+    assert found[6000:6100].sum() >= 99 and found[-100:].sum() >= 99 and found.sum() <= 400
+
+
+def test_subtrees_hold_all_leaves_and_take_far_fewer_copies():
+    units = unit_rows(np.random.default_rng(5).normal(size=(3000, 64)))
+    forest = Forest.fit(units, 5 * 10**6, cosine=0.9, recall=0.999, leaf_rows=512, spill=0.3)
+    assert len(forest.route_to_subtrees(units)[0]) < 30 * len(units)
+    _, subtrees = forest.route_to_subtrees(units[:1])
+    below = [forest.route_within(units[:1], subtree)[1] for subtree in subtrees]
+    assert sorted(np.concatenate(below)) == sorted(forest.route(units[:1])[1])
+    assert [set(forest.subtrees_of(leaves)) for leaves in below] == [{own} for own in subtrees]
 
 
 def test_odd_vectors_link_with_nothing(spark):
