@@ -27,6 +27,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.3
 DOCUMENTS_PER_BLOCK = 4
 REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+INSULTS = r"\b(idiot|moron|loser|worthless)\b"
 URL_RULES = (
     UrlRule(ALLOW, "com"),
     UrlRule(BLOCK, "example.com", "/en/"),
@@ -117,8 +118,14 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, listed: DataFrame) -> DataFrame:
-    """Allow or block every page, by ``URL_RULES`` and else by the ``url`` column of a list."""
+def url_verdicts(spark: SparkSession, data_dir: str, listed: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page, by ``URL_RULES`` and else by the ``url`` column of a block list.
+
+    Without a list, the URLs of the pages with ``INSULTS`` are listed. That also blocks every other
+    capture of such a page, under any spelling of its URL.
+    """
+    if listed is None:
+        listed = load(spark, data_dir, "pages").where(F.col("html").rlike(INSULTS))
     pages = load(spark, data_dir, "pages", "page_id", "url")
     judged = filter_urls(pages, listed, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")

@@ -1,9 +1,11 @@
+from itertools import chain, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.llm import jobs
+from panelkit.llm import jobs, word_vectors
 from panelkit.llm.network import fit_network, fit_temperature
 from panelkit.llm.quality_model import QualityClassifier
 from panelkit.llm.tables import load
@@ -94,3 +96,31 @@ def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     classifier = QualityClassifier.fit(docs, spark.createDataFrame([], LABELS))
     assert classifier.score(docs).collect() == []
+
+
+def test_contexts_pooling_and_scores_equal_plain_loops(spark):
+    texts = [f"{prose(n % 7, 5)} The END! {prose(n, n)}{' $$ $$' * (n % 2)}" for n in range(1, 41)]
+    docs = documents(spark, enumerate(texts)).repartition(3)
+    model = QualityClassifier.fit(docs, spark.createDataFrame(enumerate([0, 1] * 20), LABELS))
+
+    places, signs = word_vectors._index_vectors()
+    index, sums = np.zeros((2, len(places), DIMENSION))
+    np.put_along_axis(index, places, signs, axis=1)
+    tables = [word_vectors._table_rows(pa.array(words_of(text))) for text in texts]
+    for rows in chain(*tables):
+        for left, right in pairwise(rows):
+            sums[left] += index[right]
+            sums[right] += index[left]
+    np.testing.assert_array_equal(model.vectors.contexts, WordVectors(sums).contexts)
+
+    vectors, network, expected = model.vectors.contexts + index / 2, model.network, []
+    inner, inner_bias, outer, outer_bias = network.weights
+    for words, table in zip(map(words_of, texts), tables):
+        of_words, of_shapes = (sum(vectors[row] for row in rows) / len(words) for rows in table)
+        counts = len(set(words)), sum(one == other for one, other in pairwise(words))
+        rest = np.log(len(words)), *(n / len(words) for n in counts), np.linalg.norm(of_words)
+        inputs = np.clip((np.r_[of_words, of_shapes, rest] - network.mean) / network.spread, -6, 6)
+        units = [max(inputs @ weights + bias, 0) for weights, bias in zip(inner.T, inner_bias)]
+        expected.append(1 / (1 + np.exp(-(units @ outer + outer_bias) / network.temperature)))
+    found = [row.score for row in sorted(model.score(docs).collect())]
+    np.testing.assert_allclose(found, np.ravel(expected), atol=1e-5)

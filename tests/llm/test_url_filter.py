@@ -1,6 +1,9 @@
+import re
+
 from pyspark.sql import functions as F
 
 from panelkit.llm import jobs
+from panelkit.llm.tables import load
 from panelkit.llm.url_filter import BlockedBloomFilter, canonical_url, filter_urls
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, plan_of, settings
@@ -70,3 +73,20 @@ def test_empty_lists_and_tables(spark):
     some, none = numbered(spark, 0, 3), urls(spark, [])
     assert [row.verdict for row in filter_urls(some, none).collect()] == ["allow"] * 3
     assert filter_urls(none, some).collect() == []
+
+
+def test_the_job_equals_plain_string_handling(spark, data_dir):
+    pages = load(spark, data_dir, "pages").collect()
+    listed = {page.url for page in pages if re.search(jobs.INSULTS, page.html)}
+    expected = []
+    for page in pages:
+        host, path = re.search(r"://([^/?#]*)([^?#]*)", page.url).groups()
+        host, verdicts = host.encode().lower().decode(), {}
+        for verdict, own_host, own_path in jobs.URL_RULES:
+            if f".{host}".endswith(f".{own_host}") and path.startswith(own_path):
+                verdicts[own_host + own_path] = verdict
+        rule = max(verdicts, key=len, default=None)
+        verdict = verdicts.get(rule, "block" if page.url in listed else "allow")
+        expected.append((page.page_id, host, path, rule, verdict, page.url in listed))
+    assert_rows(jobs.url_verdicts(spark, data_dir), expected)
+    assert any(row[3:] == (None, "block", True) for row in expected)
