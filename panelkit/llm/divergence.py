@@ -24,13 +24,15 @@ from panelkit.llm.sparse_merge import Pricing, Side, distances
 from panelkit.operators.joins import lookup_join
 from panelkit.operators.ranking import top_rows
 from panelkit.operators.reshape import stacked, union_all
+from panelkit.session import shuffle_partitions
 from panelkit.storage import materialize
 
 _GROUP = ["lang", "source"]
 _LETTERS_ONLY = lowering_table(bytes(byte for byte in range(128) if not chr(byte).isalpha()))
 # The more text is counted at once, the fewer rows there are per word.
 _BLOCK_BYTES = 8 * 2**20
-_SEGMENT_TERMS = 16_384
+# A vocabulary has a segment for each task, as far as these sizes allow.
+_LEAST_SEGMENT_TERMS, _SEGMENT_TERMS = 64, 16_384
 _TILE_SOURCES = 16
 _MERGED_TERMS = 500_000
 
@@ -121,10 +123,12 @@ def _describe_groups(texts: DataFrame, kept: DataFrame, smoothing: int) -> DataF
     # The result has a row for each pair of a language's sources, so a list of them is small.
     whole = Window.partitionBy("lang")
     terms, sources = F.sum("v").over(whole), F.count("*").over(whole)
+    tasks = F.lit(shuffle_partitions(texts.sparkSession))
+    spread = F.least(tasks, F.ceil(terms / _LEAST_SEGMENT_TERMS))
     described = {
         "mass": F.col("n") + smoothing * terms,
         "lang_mass": F.sum("n").over(whole) + smoothing * terms,
-        "segments": F.ceil(terms / _SEGMENT_TERMS),
+        "segments": F.greatest(spread, F.ceil(terms / _SEGMENT_TERMS)),
         "tiles": F.ceil(sources / _TILE_SOURCES),
     }
     columns = (F.greatest(value, F.lit(1)).alias(name) for name, value in described.items())
