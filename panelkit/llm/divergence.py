@@ -29,8 +29,8 @@ from panelkit.storage import materialize
 
 _GROUP = ["lang", "source"]
 _LETTERS_ONLY = lowering_table(bytes(byte for byte in range(128) if not chr(byte).isalpha()))
-# The more text is counted at once, the fewer rows there are per word.
-_BLOCK_BYTES = 8 * 2**20
+# Larger blocks give fewer rows per word, but counting takes some twenty bytes per byte of text.
+_BLOCK_BYTES = 3 * 2**20
 # A vocabulary has a segment for each task, as far as these sizes allow.
 _LEAST_SEGMENT_TERMS, _SEGMENT_TERMS = 64, 16_384
 _TILE_SOURCES = 16
