@@ -8,7 +8,8 @@ Skiadopoulos and Kalnis, 2011). The tree here is the sparse one of ``suffix_tree
 2. A sample of the leaves tells which prefixes have too many of them. Each leaf takes its shortest
    prefix that has not, so every group fits in memory.
 3. Each group's subtree is built from the words themselves, and its deep nodes give the repeats.
-4. The repeats are merged into spans for each text, and go back to the texts.
+4. The repeats are merged into spans for each text, and go back to where that text lies. No whole
+   text is shuffled for this, and no table of spans is broadcast.
 
 Nothing is capped. Equal leaves of one slice of texts travel once, so a passage in a third of all
 documents adds one leaf per slice to its group. If a whole stem is still too common, each of its
@@ -24,20 +25,16 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelkit.functions.hashing import scramble
-from panelkit.functions.names import as_column
 from panelkit.llm.batches import Ragged, map_slices, slices
-from panelkit.llm.expressions import let, text_of, unpack
+from panelkit.llm.expressions import let, unpack
+from panelkit.llm.pinned import ADDRESS, PinnedTexts
 from panelkit.llm.suffix_tree import Leaves, Passages, copies, find_repeats
-from panelkit.operators.joins import lookup_join
 from panelkit.session import shuffle_partitions
 from panelkit.storage import materialize
 
-# Rows with equal ids and texts have equal repeats, so they can share one key.
-_KEY = ["id", "text_hash"]
-_RUNS = "start int, end int"
+_RUNS = f"{ADDRESS} long, start int, end int"
 _LEAST_GROUP_LEAVES = 1000
 _SAMPLED_LEAVES_PER_GROUP = 64
 # Any prefix beyond so many has but a few millionths of all leaves, and keeps them in one group.
@@ -45,11 +42,7 @@ _MAX_CROWDED_PREFIXES = 2_000_000
 
 
 def remove_repeats(
-    docs: DataFrame,
-    window: int = 35,
-    group_leaves: int = 50_000,
-    key: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, window: int = 35, group_leaves: int = 50_000, text: str = "text"
 ) -> DataFrame:
     """Remove each word that is in ``window`` consecutive words which also start somewhere else.
 
@@ -67,7 +60,7 @@ def remove_repeats(
             both = pa.record_batch({"text": texts, "spans": spans})
             yield from map(_cut_spans, slices(both, pc.binary_length(texts)))
 
-    marked = _with_spans(docs, window, group_leaves, key, text)
+    marked = _with_spans(docs, window, group_leaves, text)
     cutter = F.arrow_udf(cut, "text string, n_words long, n_removed long")
     marked, left = marked.withColumn("left", cutter("text", "spans")), F.col("left")
     counts = {name: left[name] for name in ("n_words", "n_removed")}
@@ -75,41 +68,35 @@ def remove_repeats(
 
 
 def repeated_spans(
-    docs: DataFrame,
-    window: int = 35,
-    group_leaves: int = 50_000,
-    key: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, window: int = 35, group_leaves: int = 50_000, text: str = "text"
 ) -> DataFrame:
     """Add ``spans``: the ``start`` and ``end``, in words, of what ``remove_repeats`` would remove.
 
     The spans of a text ascend and do not touch. ``group_leaves`` is about the most suffixes that a
     subtree may have; it changes the plan and never the result.
     """
-    marked = _with_spans(docs, window, group_leaves, key, text)
+    marked = _with_spans(docs, window, group_leaves, text)
     return unpack(marked, "row", {"spans": F.col("spans")})
 
 
-def _with_spans(docs: DataFrame, window: int, group_leaves: int, key: str, text: str) -> DataFrame:
+def _with_spans(docs: DataFrame, window: int, group_leaves: int, text: str) -> DataFrame:
     if min(window, group_leaves) < 1:
         raise ValueError("window and group_leaves must be positive")
-    rows = docs.select(F.struct("*"), as_column(key), text_of(text)).toDF("row", "id", "text")
-    rows = rows.withColumn("text_hash", F.hash("text"))
-    stretches = _suspect_stretches(rows.drop("row"), window)
+    texts = PinnedTexts(docs, text)
+    stretches = _suspect_stretches(texts, window)
 
     crowded = _crowded_prefixes(stretches, window, group_leaves)
-    schema = _keyed(rows, f"{_RUNS}, prefix long, suffix string, context string")
+    schema = f"{_RUNS}, prefix long, suffix string, context string"
     leaves = map_slices(stretches, partial(_route_leaves, window, crowded), schema)
     groups = leaves.repartition(shuffle_partitions(docs.sparkSession), "prefix")
     search = partial(_search_subtrees, window)
-    repeats = groups.sortWithinPartitions("prefix").mapInArrow(search, _keyed(rows, _RUNS))
+    repeats = groups.sortWithinPartitions("prefix").mapInArrow(search, _RUNS)
 
     spans = materialize(_merged(repeats.withColumn("end", F.col("end") + window - 1)))
-    marked = lookup_join(rows, spans, _KEY, match_nulls=True)
-    return marked.withColumn("spans", F.coalesce("spans", F.array()))
+    return texts.beside(spans).withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
+def _suspect_stretches(texts: PinnedTexts, window: int) -> DataFrame:
     """The ``text`` and the ``start`` of each run of windows whose stems occur more than once."""
 
     def stems(rows: pa.RecordBatch) -> Iterator[dict]:
@@ -126,15 +113,15 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
         owners, starts, ends = _flat_spans(rows["spans"])
         cuts = bounds.values[bounds.offsets[owners, None] + np.c_[starts, ends + window - 1]]
         found = [utf8[start:end].tobytes() for start, end in cuts.tolist()]
-        keys = {name: rows[name].take(owners) for name in _KEY}
-        yield keys | {"start": starts, "text": pa.array(found, pa.string())}
+        addresses = rows[ADDRESS].take(owners)
+        yield {ADDRESS: addresses, "start": starts, "text": pa.array(found, pa.string())}
 
-    schema = _keyed(texts, f"{_RUNS}, lot long, repeated boolean")
-    anchors = map_slices(texts.withColumn("start", F.lit(0)), stems, schema)
+    whole = texts.rows.select(ADDRESS, "text", F.lit(0).alias("start"))
+    anchors = map_slices(whole, stems, f"{_RUNS}, lot long, repeated boolean")
     met = anchors.withColumn("met", F.count("*").over(Window.partitionBy("lot")) > 1)
     suspects = materialize(_merged(met.where(F.col("met") | F.col("repeated"))))
-    marked = lookup_join(texts, suspects, _KEY, "inner", match_nulls=True)
-    return materialize(map_slices(marked, cut_out, _keyed(texts, "start int, text string")))
+    marked = texts.beside(suspects).where(F.col("spans").isNotNull()).drop("row")
+    return materialize(map_slices(marked, cut_out, f"{ADDRESS} long, start int, text string"))
 
 
 def _crowded_prefixes(stretches: DataFrame, window: int, group_leaves: int) -> Broadcast:
@@ -198,13 +185,13 @@ def _route_leaves(window: int, crowded: Broadcast, rows: pa.RecordBatch) -> Iter
 
 def _search_subtrees(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of repeated windows among leaves that come in the order of their prefixes."""
-    names, waiting = [*_KEY, "start", "end"], []
+    names, waiting = [ADDRESS, "start", "end"], []
 
     def search(leaves: pa.RecordBatch) -> pa.RecordBatch:
         found, starts, ends = find_repeats(leaves["suffix"], leaves["context"], window)
         first = leaves["start"].to_numpy()[found]
         bounds = (np.add(first, own, dtype=np.int32) for own in (starts, ends))
-        return pa.record_batch([*leaves.select(_KEY).take(found).columns, *bounds], names)
+        return pa.record_batch([leaves[ADDRESS].take(found), *bounds], names)
 
     for batch in batches:
         yield pa.record_batch(batch.select(names).filter(batch["suffix"].is_null()).columns, names)
@@ -223,12 +210,12 @@ def _search_subtrees(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _runs(rows: pa.RecordBatch, passages: Passages, leaves: Leaves) -> dict:
-    """The key of each leaf's text, and where in it the leaf's windows ``start`` and ``end``."""
+    """The address of each leaf's text, and where in it the leaf's windows ``start`` and ``end``."""
     owners = np.searchsorted(passages.offsets, leaves.first, "right") - 1
     shift = (rows["start"].to_numpy() - passages.offsets[:-1])[owners]
     bounds = {"start": leaves.first + shift, "end": leaves.stop + shift}
-    keys = {name: rows[name].take(owners) for name in _KEY}
-    return keys | {name: places.astype(np.int32) for name, places in bounds.items()}
+    addresses = {ADDRESS: rows[ADDRESS].take(owners)}
+    return addresses | {name: places.astype(np.int32) for name, places in bounds.items()}
 
 
 def _scattered(hashes: np.ndarray) -> np.ndarray:
@@ -237,7 +224,7 @@ def _scattered(hashes: np.ndarray) -> np.ndarray:
 
 
 def _merged(runs: DataFrame) -> DataFrame:
-    """The runs of each key as ``spans`` that do not touch.
+    """The runs of each text as ``spans`` that do not touch.
 
     With starts and ends sorted apart, a span closes wherever the next start lies beyond an end.
     """
@@ -250,11 +237,7 @@ def _merged(runs: DataFrame) -> DataFrame:
 
     found = F.collect_set(F.struct("start", "end"))
     apart = F.struct(*(F.sort_array(found[name]).alias(f"{name}s") for name in ("start", "end")))
-    return runs.groupBy(_KEY).agg(let(apart, spans).alias("spans"))
-
-
-def _keyed(rows: DataFrame, further: str) -> StructType:
-    return StructType([*rows.select(_KEY).schema, *StructType.fromDDL(further)])
+    return runs.groupBy(ADDRESS).agg(let(apart, spans).alias("spans"))
 
 
 def _word_bounds(texts: pa.Array) -> tuple[np.ndarray, Ragged]:

@@ -99,7 +99,7 @@ def test_prefixes_grow_until_groups_fit_even_around_a_common_passage(spark):
     texts = [f"{prose(n, 30)} {prose(0, 60)} {prose(n + 9999, 30)}" for n in range(1, 3000)]
     texts += [" ".join(random.Random(seed).choices("abcd", k=300)) for seed in range(300)]
     zeros = np.zeros(len(texts), np.int32)
-    rows = pa.table({"id": range(len(texts)), "text_hash": zeros, "start": zeros, "text": texts})
+    rows = pa.table({"address": range(len(texts)), "start": zeros, "text": texts})
 
     def largest_group(crowded):
         parts = substring_dedup._route_leaves(35, crowded, rows.to_batches()[0])
