@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,6 +93,13 @@ class TrainingSet:
             return self.rows
         return self._lay_out(self.rows, self._least_partitions)
 
+    def position(self) -> Column:
+        """The position of each of ``rows`` in the whole set, as a ``Block`` counts it."""
+        starts = F.lit(np.array([self._starts.get(part, 0) for part in range(self.partitions)]))
+        # Spark's increasing id has the place within the partition in its lowest 33 bits.
+        place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+        return starts[F.spark_partition_id()] + place
+
     def emit(self, produce: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
         """A table of the columns, by name, that ``produce`` yields for the fields of each block."""
         starts = self._starts

@@ -16,7 +16,7 @@ from panelkit.plans.counties import (
 from panelkit.plans.credit import baselines, explore, workflow
 from panelkit.plans.incidents import enrichment, reports
 from panelkit.plans.incidents.study import incident_study_run
-from panelkit.plans.projects import entities, features, labels, scoring, selection
+from panelkit.plans.projects import entities, features, forests, labels, scoring, selection
 from panelkit.plans.projects.study import funding_study_run
 
 JOBS = {
@@ -106,6 +106,8 @@ JOBS = {
         scoring.logistic_penalty_path,
         scoring.decision_tree_scores,
         scoring.random_forest_scores,
+        forests.forest_size_curve,
+        forests.forest_feature_importance,
         scoring.gradient_boosting_scores,
         scoring.adaboost_scores,
         scoring.bagging_scores,

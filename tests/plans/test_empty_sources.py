@@ -21,6 +21,8 @@ EXPECTED_ROWS = {
     "category_codes": 0,
     "logistic_penalty_path": 3,
     "decision_tree_scores": 0,
+    "forest_size_curve": 0,
+    "forest_feature_importance": 5,
     "linear_svm_scores": 0,
     "knn_scores": 0,
     "high_cardinality_scores": 0,
