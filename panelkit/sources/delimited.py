@@ -4,6 +4,7 @@ Spark gives a whole file to one task if its cells may hold line breaks. Files la
 are therefore first cut into records, in parallel, and then parsed by the same parser.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import starmap
@@ -15,9 +16,11 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType, Tim
 from panelkit.functions.dates import parse_timestamp
 from panelkit.functions.names import as_column
 from panelkit.operators.columns import column_names, map_columns, require_columns
+from panelkit.operators.joins import lookup_join
 from panelkit.session import split_bytes
 from panelkit.sources.quoting import CsvRecords
 from panelkit.sources.records import read_records
+from panelkit.storage import first_bytes
 
 UTF8 = "UTF-8"
 CP1252 = "cp1252"
@@ -43,6 +46,9 @@ _OUTSIDE_CP1252 = rf"[^\x00-\x7F\xA0-\xFF{_CP1252_EXTRAS}]"
 _CUTTABLE = (UTF8, CP1252, _LATIN1, "US-ASCII")
 # ``from_csv`` ends a record at U+FFFF, so that character passes it in disguise.
 _ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
+# The columns of a listing of files, before those that their folders add.
+_LISTED = ("path", "modificationTime", "length", "content")
+_HEADER_BYTES = 2**20
 
 
 def read_csv(
@@ -60,16 +66,18 @@ def read_csv(
     column's type fails the job, or with ``lenient`` becomes null; times must be ISO text or in one
     of ``time_formats``. A missing column raises, and so does a file whose header differs from the
     others'. Many tasks read a large file; turning ``line_breaks`` off, if no cell holds one, saves
-    them two passes.
+    them two passes. Folders such as ``state=01`` add a column, which is read like any other.
     """
-    cells = _reader(spark, encoding, line_breaks).csv(path)
+    reader = _reader(spark, encoding, line_breaks)
+    cells = reader.csv(path, schema=_as_text(reader.csv(path).columns))
     schema = schema or cells.schema
     require_columns(cells, schema.names, path)
     if line_breaks and _needs_cutting(spark, path, encoding):
-        cells = _body(spark, path, encoding, cells.columns).select(_cells(cells.schema))
+        header, body = _cut(spark, path, encoding)
+        cells = _with_folders(body, _cells(header), path, cells.schema)
 
     def typed(field: StructField) -> Column:
-        text = F.nullif(as_column(field.name).cast("string"), F.lit(""))
+        text = F.nullif(as_column(field.name), F.lit(""))
         if isinstance(field.dataType, StringType):
             return _from_cp1252(text) if encoding == CP1252 else text
         complaint = F.concat(F.lit(f"{field.name} in {path} holds the unreadable cell "), text)
@@ -98,14 +106,15 @@ def read_csv_inferred(
     require_columns(headed, [*keys, *text_columns], path)
 
     def declared(inferred: StructType) -> StructType:
-        kinds = {name: field.dataType for name, field in zip(headed.columns, inferred)}
+        kinds = {field.name: field.dataType for field in headed.schema}
+        kinds |= {name: field.dataType for name, field in zip(headed.columns, inferred)}
         kinds |= dict.fromkeys(text_columns, StringType())
         return StructType([StructField(*field) for field in kinds.items()])
 
     if line_breaks and _needs_cutting(spark, path, UTF8):
-        body = _body(spark, path, UTF8, headed.columns)
-        schema = declared(_infer(reader, body, len(headed.columns)))
-        rows = body.select(_cells(schema, nullValue=missing))
+        header, body = _cut(spark, path, UTF8)
+        schema = declared(_infer(reader, body, len(header)))
+        rows = _with_folders(body, _cells(schema[: len(header)], nullValue=missing), path, schema)
     else:
         rows = reader.csv(path, schema=declared(reader.csv(path, inferSchema=True).schema))
     texts = column_names(rows, of_type=StringType)
@@ -121,8 +130,7 @@ def scan_csv(spark: SparkSession, path: str, encoding: str = UTF8) -> DataFrame:
     """
     if encoding not in _CUTTABLE:
         raise ValueError(f"Only files in {', '.join(_CUTTABLE)} can be cut into records")
-    schema = _reader(spark, encoding, True).csv(path, recursiveFileLookup=True).schema
-    body = _body(spark, path, encoding, schema.names)
+    schema, body = _cut(spark, path, encoding)
     rows = body.select(F.col("source_file").alias("record_file"), "record_no", _cells(schema))
     if encoding == CP1252:
         rows = map_columns(rows, schema.names, _from_cp1252)
@@ -144,21 +152,53 @@ def _reader(spark: SparkSession, encoding: str, line_breaks: bool) -> DataFrameR
     )
 
 
-def _needs_cutting(spark: SparkSession, path: str, encoding: str) -> bool:
-    """Whether a file exceeds a split. Folders with partition columns are left to Spark's reader."""
-    files = spark.read.format("binaryFile").load(path)
-    if encoding not in _CUTTABLE or files.columns[-1] != "content":
-        return False
-    return not files.where(F.col("length") > split_bytes(spark)).select("length").isEmpty()
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
 
+def _listing(spark: SparkSession, path: str, **settings: object) -> DataFrame:
+    """A row per file. No file is opened as long as ``content`` is not asked for."""
+    return spark.read.load(path, "binaryFile", **settings)
 
-def _body(spark: SparkSession, path: str, encoding: str, names: Sequence[str]) -> DataFrame:
-    """The records after the header, as text. A header without these names fails the job."""
+
+def _needs_cutting(spark: SparkSession, path: str, encoding: str) -> bool:
+    """Whether a file exceeds a split."""
+    sizes = _listing(spark, path, recursiveFileLookup=True).select("length")
+    return encoding in _CUTTABLE and not sizes.where(sizes.length > split_bytes(spark)).isEmpty()
+
+
+def _record_end(spark: SparkSession, path: str) -> str:
+    """As for Spark's reader, the first line break of a file tells; here that of the largest."""
+    files = _listing(spark, path, recursiveFileLookup=True)
+    [largest] = files.agg(F.max_by("path", "length")).first()
+    start = first_bytes(spark, largest, _HEADER_BYTES)
+    return "\r" if re.match(rb"[^\r\n]*+\r(?!\n)", start) else "\n"
+
+
+def _with_folders(body: DataFrame, cells: Column, path: str, schema: StructType) -> DataFrame:
+    """The cells of each record, and the columns of ``schema`` that its file's folders name."""
+    listed = _listing(body.sparkSession, path).schema
+    if not (names := listed.names[len(_LISTED) :]):
+        return body.select(cells)
+    typed = StructType([*listed[: len(_LISTED)], *(schema[name] for name in names)])
+    files = _listing(body.sparkSession, path, schema=typed)
+    files = files.select("_metadata.file_path", F.struct(*map(as_column, names)))
+    rows = lookup_join(body, files.toDF("source_file", "_folders"), ["source_file"])
+    named = {name: F.col("_folders")[name] for name in names}
+    return rows.select(cells, "_folders").withColumns(named).drop("_folders")
+
+
+def _cut(spark: SparkSession, path: str, encoding: str) -> tuple[StructType, DataFrame]:
+    """The header, and the records after it as text. A file with another header fails the job."""
+    schema = _reader(spark, encoding, True).csv(path, recursiveFileLookup=True).schema
+    names, ending = schema.names, _record_end(spark, path)
     text = F.make_valid_utf8(F.col("record").cast("string"))
     if encoding != UTF8:
         text = F.decode("record", _LATIN1)
-    records = read_records(spark, path, CsvRecords()).rows.withColumn("record", text)
-    # Where records end in CR LF, Spark's reader takes that pair for a line feed within cells too.
+    # Where records end in CR or CR LF, Spark's reader takes that for a line feed within cells too.
+    if ending == "\r":
+        text = F.replace(text, F.lit("\r"), F.lit("\n"))
+    records = read_records(spark, path, CsvRecords(ending)).rows.withColumn("record", text)
     unix = F.when(records.record.endswith("\r"), F.regexp_replace("record", r"\r(?=\n|\z)", ""))
     records = records.withColumn("record", unix.otherwise(records.record))
 
@@ -167,7 +207,7 @@ def _body(spark: SparkSession, path: str, encoding: str, names: Sequence[str]) -
     complaint = F.concat("source_file", F.lit(f" lacks the header {','.join(names)}"))
     no_header = F.when(header == expected, False).otherwise(F.raise_error(complaint))
     body = records.where(F.when(F.col("record_no") > 0, True).otherwise(no_header))
-    return body.withColumn("record_no", F.col("record_no") - 1)
+    return schema, body.withColumn("record_no", F.col("record_no") - 1)
 
 
 def _cells(schema: StructType, **options: str) -> Column:

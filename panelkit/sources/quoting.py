@@ -11,24 +11,26 @@ import numpy as np
 
 from panelkit.sources.records import Cuts
 
-_QUOTE, _COMMA, _BACKSLASH, _LINE_FEED, _RETURN = b'",\\\n\r'
+_QUOTE, _COMMA, _BACKSLASH, _RETURN = b'",\\\r'
 
 
 class CsvRecords:
-    """A record ends at a line feed outside quotes. The state is whether a quoted cell is open.
+    """A record ends at a ``separator`` outside quotes. The state is whether a quoted cell is open.
 
     An even run of quotes changes nothing. An odd run closes an open cell, and opens one only at the
     start of a cell; so a stray quote, as in ``5" pipe``, is an ordinary character. Empty lines are
-    no records. A carriage return before the line feed stays at the end of its record.
+    no records. A carriage return before a line feed stays at the end of its record.
     """
 
-    separator = "\n"
     guesses = (False, True)
 
+    def __init__(self, separator: str = "\n"):
+        self.separator = separator
+
     def cut(self, text: np.ndarray, state: bool) -> Cuts:
         places, toggles = self._odd_runs(text)
         quoted = self._quoted(toggles, state)
-        ends = np.flatnonzero(text == _LINE_FEED)
+        ends = np.flatnonzero(text == ord(self.separator))
         ends = ends[~quoted[np.searchsorted(places, ends)]]
         starts, rest = np.r_[0, ends + 1][:-1], ends.max(initial=-1) + 1
         kept = ends - (text[ends - 1] == _RETURN) > starts
@@ -45,8 +47,8 @@ class CsvRecords:
         """Where the odd runs of quotes start, and whether a cell could start there too."""
         starts, lengths = _runs(text, _QUOTE)
         starts = starts[lengths % 2 == 1]
-        # Before the first byte comes the last, which is a line feed like the one that it follows.
-        return starts, np.isin(text[starts - 1], (_COMMA, _LINE_FEED))
+        # Before the first byte comes the last, which is a separator like the one that it follows.
+        return starts, np.isin(text[starts - 1], (_COMMA, ord(self.separator)))
 
     def _quoted(self, toggles: np.ndarray, state: bool) -> np.ndarray:
         """The state at the start and after each odd run: the parity since the last sure close."""

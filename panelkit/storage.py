@@ -10,6 +10,7 @@ import hashlib
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -150,6 +151,15 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the start of a file, decompressed if its name calls for that."""
+    file_system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stored = codecs.getCodec(location), file_system.open(location)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def digest(*described: object) -> str:
     """A short name that changes whenever the description of its arguments does."""
     return hashlib.sha256(repr(described).encode()).hexdigest()[:15]

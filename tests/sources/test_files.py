@@ -147,4 +147,6 @@ def test_a_table_that_was_written_twice_is_read_once(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     for rows in ([("01", 2008), ("02", 2012)], [("03", 2012), (None, 2016)]):
         outputs.write("codes", spark.createDataFrame(rows, "code string, year int"), ["year"])
-    assert_rows(Outputs(spark, str(tmp_path)).read("codes"), rows)
+    outputs = Outputs(spark, str(tmp_path))
+    assert_rows(outputs.read("codes", StructType.fromDDL("code string, year int")), rows)
+    assert_rows(outputs.read("codes"), [("03", "2012"), (None, "2016")])

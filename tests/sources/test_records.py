@@ -91,7 +91,7 @@ def test_one_file_is_numbered_in_order_by_many_tasks(spark, tmp_path, split_byte
     assert (len({row[0] for row in found}) > 4) == (split_bytes < 1000)
 
 
-@pytest.mark.parametrize("ending, encoding", [("\n", "UTF-8"), ("\r\n", CP1252)])
+@pytest.mark.parametrize("ending, encoding", [("\n", "UTF-8"), ("\r\n", CP1252), ("\r", CP1252)])
 def test_a_large_file_gives_the_rows_of_a_small_one(spark, tmp_path, ending, encoding):
     rows = [(text, number, text) for number, text in enumerate(AWKWARD * 3, 1)]
     path = write_csv(tmp_path / "t.csv", [("a", "id", "z"), *rows], ending, encoding)
@@ -116,6 +116,30 @@ def test_types_are_inferred_from_all_splits(spark, tmp_path):
     assert_rows(split, whole)
 
 
+def test_large_files_in_named_folders_are_split_and_keep_their_codes(spark, tmp_path):
+    rows = [(number, f"line {number}\nof two") for number in range(1, 30)]
+    places = {"01": "01", "02": "02", "__HIVE_DEFAULT_PARTITION__": None}
+    for state in places:
+        (folder := tmp_path / f"state={state}" / "year=2016" / "kind=a b%2Fc").mkdir(parents=True)
+        write_csv(folder / "t.csv", [("id", "note"), *rows])
+    expected = [(*row, state, 2016, "a b/c") for row in rows for state in places.values()]
+    schema = StructType.fromDDL("id int, note string, state string, year int, kind string")
+    assert_rows(read_csv(spark, str(tmp_path), schema), expected)
+    with settings(spark, {SPLIT_BYTES: "300"}):
+        split = read_csv(spark, str(tmp_path), schema)
+        inferred = read_csv_inferred(spark, str(tmp_path), text_columns=["state"])
+    assert "MapInArrow" in plan_of(split) and inferred.dtypes == split.dtypes
+    assert_rows(split, expected)
+    assert_rows(inferred, expected)
+
+
+@pytest.mark.parametrize("text", [b'a,b\r"1\r",2\r\r3,4', b'a,b\r\n"1\r\n",2\r\n3,4\r\n'])
+def test_the_end_of_the_header_tells_how_records_end(spark, tmp_path, text):
+    (tmp_path / "old export.csv.gz").write_bytes(gzip.compress(text))
+    scanned = scan_csv(spark, str(tmp_path)).drop("record_file")
+    assert_rows(scanned, [(0, "1\n", "2"), (1, "3", "4")])
+
+
 def test_each_file_has_its_own_header_and_numbers(spark, tmp_path):
     (tmp_path / "1.csv").write_text("\ufeffa,b\n1,2\n3,4")
     (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b'a,B\n"5\n",6\n'))
