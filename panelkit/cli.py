@@ -1,4 +1,4 @@
-"""The command line: ``list`` the jobs, ``run`` a batch job, or ``stream`` a feed into a table."""
+"""The command line: ``list`` jobs, ``run`` one, ``admit`` a JSON feed, or ``stream`` a feed."""
 
 import argparse
 import inspect
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 
 from panelkit.plans.jobs import JOBS
 from panelkit.session import build_session
+from panelkit.sources.catalog import SCHEMAS
 from panelkit.sources.layout import Layout
 from panelkit.storage import DATABASE, point_view, publish_parquet
 from panelkit.streaming.feed import read_feed
+from panelkit.streaming.intake import Intake
 from panelkit.streaming.jobs import STREAMS
 
 
@@ -50,10 +52,19 @@ def _run(options: argparse.Namespace) -> None:
         result.show(options.rows)
 
 
+def _admit(options: argparse.Namespace) -> None:
+    spark = build_session(f"admit-{options.table}", options.master)
+    gate = Intake(spark, options.table, options.output)
+    gate.admit(options.feed, Layout.of(spark, options.data), options.files_per_batch, options.every)
+    worst_first = gate.read("files").sort("missing_fields", "unreadable_lines", ascending=False)
+    worst_first.show(options.rows, truncate=False)
+
+
 def _stream(options: argparse.Namespace) -> None:
     job, table = STREAMS[options.job]
     spark = build_session(options.job, options.master)
-    feed = read_feed(spark, table, options.feed, options.files_per_batch, options.format)
+    times = Layout.of(spark, options.data).time_formats
+    feed = read_feed(spark, table, options.feed, options.files_per_batch, options.format, times)
     job(feed, options.data, f"{options.output}/{options.job}", options.every).show(options.rows)
 
 
@@ -63,6 +74,12 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     shared.add_argument("--master", help="the Spark master, if spark-submit does not set it")
 
+    live = argparse.ArgumentParser(add_help=False, parents=[shared])
+    live.add_argument("--feed", required=True, help="the folder where new files arrive")
+    live.add_argument("--output", required=True, help="the folder of the tables and their progress")
+    live.add_argument("--files-per-batch", type=int, default=1000)
+    live.add_argument("--every", help="keep running at an interval such as '1 minute'")
+
     parser = argparse.ArgumentParser(prog="panelkit", description="Run an analysis on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(carry_out=_list)
@@ -80,14 +97,14 @@ def _parser() -> argparse.ArgumentParser:
         help="a parameter of the job; the value is JSON, an ISO date or plain text",
     )
 
-    stream = commands.add_parser("stream", parents=[shared], help="bring a live table up to date")
+    admit = commands.add_parser("admit", parents=[live], help="check the files of a JSON feed")
+    admit.set_defaults(carry_out=_admit)
+    admit.add_argument("table", choices=SCHEMAS, metavar="TABLE")
+
+    stream = commands.add_parser("stream", parents=[live], help="bring a live table up to date")
     stream.set_defaults(carry_out=_stream)
     stream.add_argument("job", choices=STREAMS, metavar="JOB")
-    stream.add_argument("--feed", required=True, help="the folder where new files arrive")
-    stream.add_argument("--output", required=True, help="the folder of the table and its progress")
     stream.add_argument("--format", choices=("parquet", "json"), default="parquet")
-    stream.add_argument("--files-per-batch", type=int, default=1000)
-    stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
     return parser
 
 

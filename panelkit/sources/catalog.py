@@ -128,7 +128,7 @@ def load(
     if exists(spark, path := f"{stem}.csv"):
         return read_csv(spark, path, schema, line_breaks=layout.line_breaks, time_formats=formats)
     if exists(spark, path := f"{stem}.json"):
-        require_fields(spark, path, _required(schema, layout))
+        require_fields(spark, path, layout.required(schema.names))
         return read_json_lines(spark, path, schema, formats)
     raise FileNotFoundError(f"{data_dir} has no {table}.parquet, {table}.csv or {table}.json")
 
@@ -143,10 +143,6 @@ def load_with_rejects(
         none = spark.range(0).selectExpr("'' source_file", "'' line", "'' problem")
         return load(spark, data_dir, table), none
     layout, schema = Layout.of(spark, data_dir), SCHEMAS[table]
-    require_fields(spark, f"{stem}.json", _required(schema, layout))
+    require_fields(spark, f"{stem}.json", layout.required(schema.names))
     lines = parse_once(scan_json_lines(spark, f"{stem}.json", schema, layout.time_formats))
     return sound_records(lines), unreadable_lines(lines)
-
-
-def _required(schema: StructType, layout: Layout) -> list[str]:
-    return [name for name in schema.names if name not in layout.optional_fields]

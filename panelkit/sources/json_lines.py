@@ -23,14 +23,26 @@ def is_complete_json(text: Column) -> Column:
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` that is not blank and its ``source_file``, from a file or a tree of folders."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
+    return named_lines(spark.read.text(path, recursiveFileLookup=True))
+
+
+def named_lines(text: DataFrame) -> DataFrame:
+    """The ``text_lines`` of any scan of text files, which may be a stream."""
+    lines = text.where(F.trim("value") != "")
     return lines.select("_metadata.file_path", "value").toDF("source_file", "line")
 
 
 def scan_json_lines(
     spark: SparkSession, path: str, schema: StructType, time_formats: Sequence[str] = ()
 ) -> DataFrame:
-    """Every line that is not blank, as ``source_file``, ``line``, ``record`` and ``problem``.
+    """``parse_lines`` of every line under ``path`` that is not blank."""
+    return parse_lines(text_lines(spark, path), schema, time_formats)
+
+
+def parse_lines(
+    lines: DataFrame, schema: StructType, time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Each of some ``text_lines`` as ``source_file``, ``line``, ``record`` and ``problem``.
 
     The problem is ``malformed`` for anything but a complete object whose fields have their types,
     ``bad_time`` for a time that is neither ISO text nor in one of ``time_formats``, and else null.
@@ -53,7 +65,7 @@ def scan_json_lines(
         problem.alias("problem"),
     )
     # Filters do not pass a generator, so none of them can cause a line to be parsed again.
-    lines = text_lines(spark, path).withColumn("raw", parsed)
+    lines = lines.withColumn("raw", parsed)
     return lines.select("source_file", "line", F.inline(F.array(outcome)))
 
 
@@ -76,9 +88,14 @@ def read_json_lines(
     spark: SparkSession, path: str, schema: StructType, time_formats: Sequence[str] = ()
 ) -> DataFrame:
     """Read records of a declared schema. A line with a problem fails the job."""
+    return strict_records(scan_json_lines(spark, path, schema, time_formats))
+
+
+def strict_records(lines: DataFrame) -> DataFrame:
+    """The records of ``parse_lines``, or an error that shows the first line with a problem."""
     complaint = F.format_string("%s holds a line that is %s: %s", "source_file", "problem", "line")
     sound = F.assert_true(F.col("problem").isNull(), complaint).isNull()
-    return scan_json_lines(spark, path, schema, time_formats).where(sound).select("record.*")
+    return lines.where(sound).select("record.*")
 
 
 def write_json_lines(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

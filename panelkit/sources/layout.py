@@ -28,6 +28,10 @@ class Layout:
     line_breaks: bool = True
     optional_fields: Sequence[str] = ()
 
+    def required(self, fields: Sequence[str]) -> list[str]:
+        """Those of a table's fields that a JSON source of it must have."""
+        return [name for name in fields if name not in self.optional_fields]
+
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Layout":
         """The fields that the folder's ``layout.json`` sets. Every job reads its sources by it."""

@@ -81,6 +81,14 @@ def publish_parquet(rows: DataFrame, table: str, stamp: str = "") -> str:
     return publish(rows.sparkSession, rows.write.format("parquet"), table, stamp)
 
 
+def reveal(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a folder that was just written its final, unused name, so that it appears whole."""
+    (file_system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"{draft} could not become {path}")
+
+
 def point_view(
     spark: SparkSession,
     name: str,

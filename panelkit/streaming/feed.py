@@ -1,9 +1,12 @@
 """Reading a folder of arriving files as a stream, and running a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.sources.catalog import SCHEMAS
+from panelkit.sources.json_lines import named_lines, parse_lines, strict_records
 
 
 def read_feed(
@@ -12,12 +15,25 @@ def read_feed(
     feed_dir: str,
     files_per_batch: int = 1000,
     file_format: str = "parquet",
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """The Parquet or JSON files in ``feed_dir`` as a stream with a source table's schema."""
+    """The Parquet or JSON files in ``feed_dir`` as a stream with a source table's schema.
+
+    A JSON line that cannot be read stops the stream. An ``Intake`` sets such lines aside instead.
+    """
+    if file_format == "json":
+        lines = read_lines(spark, feed_dir, files_per_batch)
+        return strict_records(parse_lines(lines, SCHEMAS[table], time_formats))
     reader = spark.readStream.format(file_format).schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).load(feed_dir)
 
 
+def read_lines(spark: SparkSession, feed_dir: str, files_per_batch: int) -> DataFrame:
+    """The ``text_lines`` of the files that arrive anywhere under ``feed_dir``, as a stream."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return named_lines(reader.text(feed_dir, recursiveFileLookup=True))
+
+
 def run_stream(writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
     """Run until the feed is drained or, given an interval such as ``1 minute``, until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
