@@ -16,11 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.cleaning import as_measure
 from panelkit.functions.names import as_column
+from panelkit.models.clustered import cluster_errors
 from panelkit.models.regression import COLLINEAR_BELOW, MAX_TERMS, PERFECT_BELOW, SMALLEST_P
 from panelkit.models.student import two_sided_p
 from panelkit.operators.joins import is_broadcastable, lookup_join
@@ -33,6 +34,10 @@ _TERMS = (
     "term string, coefficient double, std_error double, p_value double, n long, entities long, "
     "df_resid long, residual_se double, r_squared double, within_r_squared double"
 )
+_CLUSTERED = (
+    "clustered_by string, term string, coefficient double, std_error double, p_value double, "
+    "clusters long"
+)
 # Sweeps end when one more could take only this share of a variable's sum of squares.
 _SETTLED_BELOW = 1e-22
 # A variable that the factors leave this share of is one of their combinations.
@@ -44,10 +49,13 @@ class AbsorbedFit(NamedTuple):
 
     ``effects`` has the ``rows`` and the ``effect`` of every ``level`` of every absorbed ``factor``.
     Those of the first factor are intercepts; those of each other one average zero over the rows.
+
+    ``clustered`` has each term's robust inference for each column that it was ``clustered_by``.
     """
 
     terms: DataFrame
     effects: DataFrame
+    clustered: DataFrame
 
 
 def fit_absorbed(
@@ -56,6 +64,7 @@ def fit_absorbed(
     predictors: Sequence[str],
     absorb: Sequence[str],
     factors: Sequence[str] = (),
+    clusters: Sequence[str] = (),
 ) -> AbsorbedFit:
     """Regress ``response`` on ``predictors``, with fixed effects for ``absorb`` and ``factors``.
 
@@ -65,10 +74,13 @@ def fit_absorbed(
     what the absorbed factors leave. ``df_resid`` is exact for up to two absorbed factors, and never
     too high for more. If it is below 1, terms are collinear with each other or with the effects, or
     the fit is perfect, all estimates are null.
+
+    Each column of ``clusters`` gives further standard errors, which hold however the errors of rows
+    with one value in it are correlated. They are null with fewer than two values.
     """
     if not absorb or not (predictors or factors):
         raise ValueError("Need a factor to absorb and a term to estimate")
-    terms, table = _variables(rows, response, predictors, absorb, factors)
+    terms, table = _variables(rows, response, predictors, [*absorb, *clusters], factors)
     sweeper = _Sweeper(table, len(absorb), len(terms) + 1)
     effects, remainders = sweeper.absorb()
 
@@ -87,31 +99,47 @@ def fit_absorbed(
     if freedom >= 1 and terms:
         scatter = np.zeros((sweeper.width, sweeper.width))
         scatter[tuple(zip(*pairs))] = products
-        spreads = n * np.array(variances), n * np.square(means)
-        estimates = _infer(scatter + np.triu(scatter, 1).T, *spreads, freedom)
+        scatter += np.triu(scatter, 1).T
+        estimates = _infer(scatter, n * np.array(variances), n * np.square(means), freedom)
     sizes = {"n": n, "entities": levels.get(0, 0), "df_resid": freedom}
     report = [{"term": term} | sizes | own for term, own in zip(terms, estimates or repeat({}))]
-    columns = {name: [row.get(name) for row in report] for name in _TERMS.split()[::2]}
+
+    robust = []
+    for place, name in enumerate(clusters, len(absorb)):
+        errors = repeat({})
+        if estimates:
+            # Effects that lie within clusters cost no freedom (Cameron and Miller, 2015).
+            regained = sum(levels[factor] - 1 for factor in sweeper.nested_in(f"_{place}"))
+            slopes, spare = [own["coefficient"] for own in estimates], n - len(terms) - 1
+            inflation = (n - 1) / min(freedom + regained, spare)
+            errors = cluster_errors(remainders, "left", f"_{place}", slopes, scatter, inflation)
+        robust += ({"clustered_by": name, "term": term} | own for term, own in zip(terms, errors))
 
     own, effect = F.col("effect"), F.lit(None).cast("double")
     if estimates:
         effect = own[0] - sum(own[i] * fit["coefficient"] for i, fit in enumerate(estimates, 1))
     named = {"factor": F.lit(list(absorb))[F.col("factor")], "effect": effect}
     return AbsorbedFit(
-        rows.sparkSession.createDataFrame(pa.table(columns), _TERMS),
+        _as_table(rows.sparkSession, report, _TERMS),
         effects.withColumns(named).select("factor", "level", "rows", "effect"),
+        _as_table(rows.sparkSession, robust, _CLUSTERED),
     )
 
 
+def _as_table(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:
+    columns = {name: [record.get(name) for record in records] for name in schema.split()[::2]}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def _variables(
     rows: DataFrame,
     response: str,
     predictors: Sequence[str],
-    absorb: Sequence[str],
+    groups: Sequence[str],
     factors: Sequence[str],
 ) -> tuple[list[str], DataFrame]:
     """The terms, and the complete rows as levels ``_0``, ``_1``, ... and an array of ``values``."""
-    levels = [as_column(name).cast("string").alias(f"_{i}") for i, name in enumerate(absorb)]
+    levels = [as_column(name).cast("string").alias(f"_{i}") for i, name in enumerate(groups)]
     shown = [as_column(name).alias(f"shown_{i}") for i, name in enumerate(factors)]
     values = F.array(*map(as_measure, [response, *predictors])).alias("values")
     complete = rows.select(*levels, *shown, values).dropna().where(F.forall("values", F.isnotnull))
@@ -156,6 +184,15 @@ class _Sweeper:
             for factor in range(1, self._count)
         )
 
+    def nested_in(self, column: str) -> list[int]:
+        """The factors of which no level has two values in a column."""
+
+        def is_nested(factor: int) -> bool:
+            mixed = (F.min(column) != F.max(column)).alias("mixed")
+            return self._table.groupBy(f"_{factor}").agg(mixed).where("mixed").isEmpty()
+
+        return list(filter(is_nested, range(self._count)))
+
     def _solve(self, sums: DataFrame) -> DataFrame:
         """The effects of the factors after the first, given what that one leaves to their levels.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.ratios import positive_log
-from panelkit.functions.text import last_characters
+from panelkit.functions.text import first_characters, last_characters
 from panelkit.models.absorbed import fit_absorbed
 from panelkit.models.diagnostics import diagnose_ols
 from panelkit.models.regression import TERM_STATISTICS, fit_ols
@@ -176,6 +176,28 @@ def county_within_effects(
     return outputs.deliver("county_within_effects", terms)
 
 
+def county_clustered_effects(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    outcome: str = "polling_locations",
+    predictors: Sequence[str] = PANEL_MODELS["with_population"],
+) -> DataFrame:
+    """The within-county effects, with standard errors clustered by county and by state.
+
+    A county's elections are not independent, and states set the rules for all their counties.
+    ``inflation`` is the ratio of a clustered error to the classical one, which ignores both.
+    """
+    elections = drop_missing(load_panel(spark, data_dir), ["party", "clean_region"])
+    places = {"county": F.col("fips"), "state": first_characters("fips", 2)}
+    elections = elections.withColumns(places)
+    fit = fit_absorbed(elections, outcome, predictors, ["fips"], ["election_year"], list(places))
+    classical = fit.terms.select("term", F.col("std_error").alias("classical"), "n")
+    inflation = F.try_divide("std_error", "classical").alias("inflation")
+    terms = fit.clustered.join(classical, "term").select(*fit.clustered.columns, "n", inflation)
+    return Outputs(spark, output_dir).deliver("county_clustered_effects", terms)
+
+
 def county_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How election administration correlates with demographics and vote share across counties."""
     return correlation_matrix(reporting_counties(county_master(spark, data_dir)), CORRELATED)

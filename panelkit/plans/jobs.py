@@ -51,6 +51,7 @@ JOBS = {
         analysis.regression_diagnostics,
         analysis.panel_fixed_effects,
         analysis.county_within_effects,
+        analysis.county_clustered_effects,
         analysis.county_correlations,
         maps.county_map_layers,
         coverage.county_coverage_audit,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelkit.models.absorbed import fit_absorbed
 from panelkit.models.regression import fit_ols
+from panelkit.models.student import two_sided_p
 from tests.support import assert_rows
 
 REPORTED = ("term", "coefficient", "std_error", "p_value", "n", "residual_se", "r_squared")
@@ -61,6 +62,43 @@ def test_two_absorbed_factors_equal_least_squares_on_all_dummies(spark, panel):
     assert panel["firm"].map(lambda firm: effects[f"firm_{firm}"]).mean() == pytest.approx(0)
 
 
+def sandwich_errors(design, y, groups, parameters):
+    """The coefficients of all columns of a design, and their errors clustered by ``groups``."""
+    design = np.asarray(design, float)
+    inverse, members = np.linalg.pinv(design), pd.get_dummies(groups).to_numpy(float)
+    pulls = inverse * np.asarray(y - design @ inverse @ y) @ members
+    rows, clusters = members.shape
+    correction = clusters / (clusters - 1) * (rows - 1) / (rows - parameters)
+    return inverse @ y, np.sqrt(correction * np.square(pulls).sum(axis=1))
+
+
+def test_clustered_errors_equal_the_sandwich_on_all_dummies(spark, panel):
+    rows, slopes = spark.createDataFrame(panel.assign(country="one")), ["income", "share"]
+    rows = rows.union(rows.limit(3).withColumn("firm", F.lit(None)))
+    fit = fit_absorbed(rows, "y", slopes, ["unit"], clusters=["unit", "firm", "country"])
+    design = np.c_[panel["income"] - 50_000, panel["share"], pd.get_dummies(panel["unit"])]
+    expected = []
+    # Units lie within themselves, but not within firms.
+    for name, parameters in {"unit": 3, "firm": design.shape[1]}.items():
+        solution, errors = sandwich_errors(design, panel["y"], panel[name], parameters)
+        count = panel[name].nunique()
+        for term, slope, error in zip(slopes, solution, errors):
+            p_value = two_sided_p(slope / error, count - 1)
+            expected.append((name, term, slope, error, p_value, count))
+    expected += [("country", *own, None, None, 1) for own in zip(slopes, solution)]
+    assert_rows(fit.clustered, expected, tolerance=1e-7)
+
+
+def test_repeating_every_row_shrinks_only_the_classical_errors(spark, panel):
+    def errors(copies):
+        rows = spark.createDataFrame(pd.concat([panel] * copies))
+        fit = fit_absorbed(rows, "y", ["share"], ["unit"], clusters=["unit"])
+        return np.array([fit.terms.first().std_error, fit.clustered.first().std_error])
+
+    classical, clustered = errors(25) / errors(1)
+    assert classical < 0.2 and clustered == pytest.approx(1, abs=0.01)
+
+
 def test_a_hundred_thousand_levels_recover_a_planted_slope(spark):
     rows = spark.range(300_000).selectExpr("id div 3 AS unit", "unit % 97 + randn(1) AS x")
     rows = rows.withColumn("y", F.expr("2 * x - 5 * (unit % 97) + randn(2)"))

@@ -2,12 +2,12 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from panelkit.plans.counties import analysis
 from panelkit.plans.counties.sql import COUNTY_PANEL
 from panelkit.plans.projects.entities import ENTITIES, high_cardinality_scores
 from panelkit.plans.projects.sql import FEATURE_MATRIX
+from tests.models.test_absorbed import sandwich_errors
 from tests.support import assert_rows, read_report, sql_records
 
 
@@ -34,6 +34,15 @@ def test_county_effects_equal_a_dummy_for_every_county(spark, tiny_data_dir, tmp
     written = read_report(spark, tmp_path, "county_intercepts").select("level", "effect")
     assert_rows(written, [(int(fips), solution[fips]) for fips in set(panel["fips"])], 1e-6)
 
+    names, expected = [*predictors, *years], []
+    for place, groups in {"county": panel["fips"], "state": panel["fips"].str[:2]}.items():
+        _, robust = sandwich_errors(design, y, groups, len(names) + 1)
+        for term, error, classical in zip(names, robust, errors):
+            sizes = groups.nunique(), len(panel)
+            expected.append((place, term, solution[term], error, *sizes, error / classical))
+    clustered = analysis.county_clustered_effects(spark, tiny_data_dir).drop("p_value")
+    assert_rows(clustered, expected, tolerance=1e-6)
+
 
 def test_entity_scores_are_those_of_a_dense_newton_fit(spark, tiny_data_dir, tmp_path):
     projects = pd.DataFrame(sql_records("FROM funding_projects", tiny_data_dir))
