@@ -110,6 +110,7 @@ JOBS = {
         forests.forest_size_curve,
         forests.forest_feature_importance,
         scoring.gradient_boosting_scores,
+        scoring.stopped_boosting_scores,
         scoring.adaboost_scores,
         scoring.bagging_scores,
         scoring.linear_svm_scores,

@@ -24,6 +24,7 @@ from panelkit.plans.projects import KEY, TARGET
 from panelkit.plans.projects.features import GAPPED_FOLDS, indicator_matrix
 from panelkit.plans.projects.labels import project_labels
 from panelkit.session import side_by_side
+from panelkit.sources.outputs import Outputs
 
 LAST_FOLD = GAPPED_FOLDS[-1]
 
@@ -112,6 +113,31 @@ def gradient_boosting_scores(
     return score_last_fold(spark, data_dir, {"score": GradientBoosting(rounds, depth)})
 
 
+def stopped_boosting_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_rounds: int = 1000,
+    depth: int = 3,
+    rate: float = 0.1,
+    patience: int = 10,
+) -> DataFrame:
+    """The chance of slow funding by boosted trees, added for as many ``rounds`` as they help.
+
+    A fifth of the training projects decide that; the test projects play no part. Writes their
+    loss after each round that was tried as ``boosting_losses``.
+    """
+    (train, test), losses = last_fold(spark, data_dir), []
+    scored, rounds = test.withColumn("score", F.lit(train.positive_rate).cast("double")), 0
+    if train.has_both_classes:
+        fitted = GradientBoosting(max_rounds, depth, rate, patience=patience).fit(train)
+        scored = map_features(test, lambda own: {"score": fitted.probability(own)}, "score double")
+        losses, rounds = fitted.losses, len(fitted.trees)
+    curve = spark.createDataFrame(list(enumerate(losses)), "rounds int, holdout_log_loss double")
+    Outputs(spark, output_dir).write("boosting_losses", curve.coalesce(1))
+    return scored.select(KEY, TARGET, F.lit(rounds).alias("rounds"), "score")
+
+
 def adaboost_scores(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
     """Slow funding scored by adaptive boosting of stumps, in its discrete and its real form."""
     forms = {"samme_score": AdaBoost("SAMME", rounds), "samme_r_score": AdaBoost("SAMME.R", rounds)}
