@@ -4,6 +4,9 @@ The solver is Newton's method with each step found by preconditioned conjugate g
 and Keerthi, 2008), so the Hessian is only ever multiplied by a vector, in a pass over the rows. The
 preconditioner is the exact Hessian of the dense features, which makes their scales harmless, and
 the diagonal for the indicators. The fitted weights of the indicators are a table.
+
+Under the L1 penalty, a step keeps to an orthant, in which it is linear (Andrew and Gao, 2007). A
+weight that would leave it stops at exactly 0.
 """
 
 import math
@@ -90,10 +93,14 @@ class SparseModel:
 def fit_sparse(model: LogisticRegression | LinearSvm, train: SparseTrainingSet) -> SparseModel:
     """The optimum that ``model`` would have if every indicator were a dense feature.
 
-    The penalty must be ``l2``. An indicator that no training row has weighs exactly 0.
+    An indicator that no training row has weighs exactly 0. So do most others under the penalty
+    ``l1``, where indicators that always occur together share their weight. That penalty must be
+    strong: with ``c`` well above 1, rare indicators separate the classes, and the fit may raise for
+    want of convergence.
     """
-    if model.c <= 0 or getattr(model, "penalty", "l2") != "l2" or train.width > MAX_FEATURES:
-        raise ValueError(f"Need a positive c, the l2 penalty and at most {MAX_FEATURES} features")
+    penalty = getattr(model, "penalty", "l2")
+    if model.c <= 0 or penalty not in ("l1", "l2") or train.width > MAX_FEATURES:
+        raise ValueError(f"Need a positive c, an l1 or l2 penalty, at most {MAX_FEATURES} features")
     start = base_rate_start(train, train.width)
     ends = train.rows.agg(F.min(F.array_min(INDICATORS)), F.max(F.array_max(INDICATORS)))
     first, last = ends.first()
@@ -102,7 +109,9 @@ def fit_sparse(model: LogisticRegression | LinearSvm, train: SparseTrainingSet)
 
     size = 0 if last is None else last + 1 - train.width
     with vectors_beside(train.rows.sparkSession, train.parts(), size, _VECTORS) as vectors:
-        if isinstance(model, LogisticRegression):
+        if penalty == "l1":
+            dense = _OrthantNewton(vectors, LOG_LOSS, model.c).minimise(start, tolerance=1e-9)
+        elif isinstance(model, LogisticRegression):
             dense = _Newton(vectors, LOG_LOSS, model.c).minimise(start, tolerance=1e-12)
         else:
             dense = _minimise_hinge(vectors, model.c, train.size, 0 * start)
@@ -153,38 +162,129 @@ class _Newton:
     def _find_step(
         self, point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, objective: float
     ) -> tuple[np.ndarray, float]:
-        """Newton's step, the more exact the nearer the optimum, and the decrease that it promises.
+        """The step is the more exact the nearer the optimum."""
+        self._vectors.change(lambda own: _restart(-own["slope"] - own["weight"], own))
+        product = partial(_product, self._loss, self._c, point)
+        solve = partial(np.linalg.solve, hessian)
+        return _conjugate_gradients(
+            self._vectors, product, -gradient, solve, lambda at: np.clip(at / objective, 1e-5, 1e-2)
+        )
+
+
+class _OrthantNewton:
+    """As ``_Newton``, with the sum of the absolute weights as the penalty.
+
+    That penalty adds no curvature, and nested categories leave the Hessian singular. So steps are
+    damped, the more the worse the last one kept its promise. Damping does not move the optimum.
+    """
+
+    def __init__(self, vectors: HeldVectors | ShardedVectors, loss: Loss, c: float):
+        self._vectors, self._loss, self._c = vectors, loss, c
+
+    def minimise(self, point: np.ndarray, tolerance: float) -> LinearModel:
+        """Step from ``point`` and the stored weights until a step promises next to nothing."""
+        penalised, damping = np.arange(len(point)) > 0, 1.0
+        objective, gradient, hessian = self._measure(point)
+        for _ in range(_MAX_STEPS):
+            dense = _choose_orthant(damping, {"weight": point, "slope": gradient}, penalised)
+            dense["step"], promised = self._find_step(dense, hessian, damping)
+            if promised <= tolerance * objective:
+                return LinearModel(float(point[0]), tuple(point[1:].tolist()), float(objective))
+            before, length = objective, 2.0
+            while before - objective < 1e-4 * length * promised and length > tolerance:
+                length /= 2
+                self._vectors.change(partial(_within_orthant, length))
+                point = _within_orthant(length, dense)["weight"]
+                objective, gradient, hessian = self._measure(point)
+            kept_promise = length == 1 and before - objective > promised / 4
+            damping = max(damping / 2, 1e-6) if kept_promise else 2 * damping / math.sqrt(length)
+        raise ArithmeticError(f"The fit did not converge in {_MAX_STEPS} steps")
+
+    def _measure(self, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The objective, and the derivatives of the loss alone."""
+        measure = partial(_derivatives, self._loss, self._c, point)
+        totals, norm = self._vectors.run(
+            Pass(["weight"], measure, ["slope", "curvature"], lambda v: np.abs(v["weight"]).sum())
+        )
+        loss, gradient, hessian = np.split(totals, [1, len(point) + 1])
+        return loss[0] + np.abs(point[1:]).sum() + norm, gradient, hessian.reshape(len(point), -1)
+
+    def _find_step(
+        self, dense: Vectors, hessian: np.ndarray, damping: float
+    ) -> tuple[np.ndarray, float]:
+        """Divided by the damping, the equations are those of the L2 penalty on the free weights.
 
-        The size of the next residual follows from sums that are taken with the product, so an
-        iteration is a single job.
+        They are solved only roughly, since the step may yet be cut off at 0.
         """
-        solve, unpenalised = partial(np.linalg.solve, hessian), np.arange(len(point)) == 0
-        dense = _restart({"slope": gradient, "weight": 0 * point}, solve)
-        self._vectors.change(_restart)
-        promised, enough = 0.0, None
-        for _ in range(_MAX_PRODUCTS):
-            multiply = partial(_product, self._loss, self._c, point, dense["direction"])
-            totals, sums = self._vectors.run(
-                Pass(["weight", "direction"], multiply, ["product"], _inner_products)
-            )
-            dense["product"] = totals - unpenalised * dense["direction"]
-            size, bend, overlap, spread = sums + _inner_products(dense, solve)
-            if min(size, bend) <= 0:
-                break
-            length = size / bend
-            left = size - 2 * length * overlap + length**2 * spread
-            dense |= _advance(length, left / size, dense, solve)
-            self._vectors.change(partial(_advance, length, left / size))
-            promised += length * size
-            enough = enough or size * np.clip(size / objective, 1e-5, 1e-2)
-            if left <= enough:
-                break
-        return dense["step"], promised
-
-
-def _restart(own: Vectors, solve: Callable | None = None) -> Vectors:
+
+        def prepare(own: Vectors) -> Vectors:
+            own = own | _choose_orthant(damping, own) | {"curvature": own["curvature"] / damping}
+            return own | _restart(own["residual"], own)
+
+        def solve(vector: np.ndarray) -> np.ndarray:
+            return np.linalg.solve(reduced, free * vector)
+
+        free, ridge = ~dense["frozen"], np.diag((np.arange(len(hessian)) > 0) + 1e-12)
+        reduced = hessian / damping * np.outer(free, free) + ridge
+        self._vectors.change(prepare)
+        product = partial(_product, self._loss, self._c / damping, dense["origin"])
+        step, promised = _conjugate_gradients(
+            self._vectors, product, dense["residual"], solve, lambda _: 0.1
+        )
+        return step, promised * damping
+
+
+def _choose_orthant(damping: float, own: Vectors, penalised: np.ndarray | bool = True) -> Vectors:
+    """A weight keeps its sign. One at 0 is ``frozen`` unless its slope outweighs the penalty."""
+    weight, slope = own["weight"], own["slope"]
+    downhill = -slope - penalised * np.where(weight != 0, np.sign(weight), -slope.clip(-1, 1))
+    orthant = penalised * np.sign(np.where(weight != 0, weight, downhill))
+    frozen = penalised & (orthant == 0)
+    return {"origin": weight, "orthant": orthant, "frozen": frozen, "residual": downhill / damping}
+
+
+def _within_orthant(length: float, own: Vectors) -> Vectors:
+    moved = own["origin"] + length * own["step"]
+    return {"weight": np.where(moved * own["orthant"] < 0, 0, moved)}
+
+
+def _conjugate_gradients(
+    vectors: HeldVectors | ShardedVectors,
+    product: Callable,
+    residual: np.ndarray,
+    solve: Callable,
+    share_left: Callable[[float], float],
+) -> tuple[np.ndarray, float]:
+    """The dense part of Newton's step, and the decrease that the whole step promises.
+
+    ``vectors`` must have been restarted. Given the first residual's size, ``share_left`` tells how
+    much of it may remain. The next size follows from sums that are taken with the product, so an
+    iteration is a single job.
+    """
+    dense, unpenalised = _restart(residual, {}, solve), np.arange(len(residual)) == 0
+    promised, enough = 0.0, None
+    for _ in range(_MAX_PRODUCTS):
+        multiply = partial(product, dense["direction"])
+        totals, sums = vectors.run(
+            Pass(["weight", "direction"], multiply, ["product"], _inner_products)
+        )
+        dense["product"] = totals - unpenalised * dense["direction"]
+        size, bend, overlap, spread = sums + _inner_products(dense, solve)
+        if min(size, bend) <= 0:
+            break
+        length = size / bend
+        left = size - 2 * length * overlap + length**2 * spread
+        dense |= _advance(length, left / size, dense, solve)
+        vectors.change(partial(_advance, length, left / size))
+        promised += length * size
+        enough = enough or size * share_left(size)
+        if left <= enough:
+            break
+    return dense["step"], promised
+
+
+def _restart(residual: np.ndarray, own: Vectors, solve: Callable | None = None) -> Vectors:
     """Conjugate gradients before their first iteration."""
-    residual = -own["slope"] - own["weight"]
     return {"step": 0 * residual, "residual": residual, "direction": _scaled(own, residual, solve)}
 
 
@@ -212,7 +312,7 @@ def _whole_product(own: Vectors) -> np.ndarray:
 
 def _scaled(own: Vectors, vector: np.ndarray, solve: Callable | None) -> np.ndarray:
     """The preconditioner: ``solve`` for the dense part, the diagonal for the indicators."""
-    return solve(vector) if solve else vector / (1 + own["curvature"])
+    return solve(vector) if solve else (1 - own.get("frozen", 0)) * vector / (1 + own["curvature"])
 
 
 def _margins(rows: tuple, point: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -104,6 +104,7 @@ JOBS = {
         features.fold_feature_matrix,
         scoring.logistic_scores,
         entities.high_cardinality_scores,
+        entities.entity_selection,
         scoring.logistic_penalty_path,
         scoring.decision_tree_scores,
         scoring.random_forest_scores,

@@ -36,14 +36,7 @@ def high_cardinality_scores(
     scores those and its test rows. If training holds one class, that is the score; without training
     rows it is null. Writes the intercept and every feature's weight as ``feature_weights``.
     """
-    projects = load(spark, data_dir, "funding_projects")
-    labelled = modelling_table(projects)
-    levels = vocabulary(labelled, CATEGORIES)
-    dense_names = list(feature_columns(levels))
-    layout = SparseIndicators(projects, categories, first=len(dense_names))
-    ones = layout.encode(projects.select(KEY, *categories), INDICATORS)
-    matrix = materialize(indicator_matrix(labelled, [LAST_FOLD], levels).join(ones, KEY))
-
+    matrix, dense_names, layout = _entity_matrix(spark, data_dir, categories)
     train = SparseTrainingSet(matrix.where(F.col("split_role") == TRAIN), KEY, TARGET)
     model, scored = None, matrix.withColumn("score", F.lit(train.positive_rate).cast("double"))
     if train.has_both_classes:
@@ -54,6 +47,35 @@ def high_cardinality_scores(
     return scored.select(KEY, "split_role", TARGET, feature_count, INDICATORS, "score")
 
 
+def entity_selection(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] = ENTITIES, c: float = 0.3
+) -> DataFrame:
+    """The few schools, teachers, places and other features that bear on slow funding.
+
+    An L1 logistic regression is fitted to the training rows of ``high_cardinality_scores``. The
+    result has the ``position``, ``feature`` and ``weight`` of all that it keeps, and the intercept
+    without a position. It is empty unless training holds both classes.
+    """
+    matrix, dense_names, layout = _entity_matrix(spark, data_dir, categories)
+    train = SparseTrainingSet(matrix.where(F.col("split_role") == TRAIN), KEY, TARGET)
+    model = fit_sparse(LogisticRegression(c, "l1"), train) if train.has_both_classes else None
+    return _named_weights(model, dense_names, layout).where(F.col("weight") != 0)
+
+
+def _entity_matrix(
+    spark: SparkSession, data_dir: str, categories: Sequence[str]
+) -> tuple[DataFrame, list[str], SparseIndicators]:
+    """The last fold's rows, the names of their dense features, and the layout of the others."""
+    projects = load(spark, data_dir, "funding_projects")
+    labelled = modelling_table(projects)
+    levels = vocabulary(labelled, CATEGORIES)
+    dense_names = list(feature_columns(levels))
+    layout = SparseIndicators(projects, categories, first=len(dense_names))
+    ones = layout.encode(projects.select(KEY, *categories), INDICATORS)
+    matrix = materialize(indicator_matrix(labelled, [LAST_FOLD], levels).join(ones, KEY))
+    return matrix, dense_names, layout
+
+
 def _named_weights(
     model: SparseModel | None, dense_names: Sequence[str], layout: SparseIndicators
 ) -> DataFrame:

@@ -52,6 +52,31 @@ def test_a_narrow_logistic_fit_equals_that_of_the_dense_solver(spark):
     np.testing.assert_allclose(scores_of(fitted, train), 1 / (1 + np.exp(-margins)), atol=1e-7)
 
 
+def test_a_narrow_l1_fit_keeps_the_features_that_the_dense_solver_keeps(spark):
+    # One town always has the label, so its indicator must be among them.
+    data = Examples(DATA.features, DATA.labels | (ONES[:, 1] == 43))
+    train, model = sparse_set(spark, data), LogisticRegression(0.3, "l1")
+    whole = Examples(DENSE.features, data.labels).training_set(spark)
+    [dense], fitted = LogisticRegression.fit([model], whole), fit_sparse(model, train)
+    assert fitted.dense.objective == pytest.approx(dense.objective, rel=1e-7)
+    kept = sorted(row.position - WIDTH for row in fitted.weights.collect())
+    assert kept == np.flatnonzero(dense.weights[WIDTH:]).tolist() and 43 in kept and len(kept) < 10
+    margins = dense.intercept + DENSE.features @ dense.weights
+    np.testing.assert_allclose(scores_of(fitted, train), 1 / (1 + np.exp(-margins)), atol=1e-3)
+
+
+def test_sharded_l1_weights_are_shared_by_indicators_that_occur_together(spark):
+    school = np.arange(400) % 8
+    data = Examples(np.zeros((400, 1)), (school == 5) | (np.arange(400) // 8 % 2 == 0))
+    train = sparse_set(spark, data, np.c_[school, 8 + school])
+    with settings(spark, {BROADCAST_BYTES: "-1"}):
+        fitted = fit_sparse(LogisticRegression(0.05, "l1"), train)
+    # At the optimum, 1 / c of the school's 50 labels are unexplained, and the other 350 make it up.
+    intercept, raised = np.log(195 / 155), np.log(30 / 20)
+    assert fitted.dense.intercept == pytest.approx(intercept, abs=1e-3)
+    assert_rows(fitted.weights, [(place, (raised - intercept) / 2) for place in (6, 14)], 0.01)
+
+
 def test_a_narrow_machine_equals_that_of_the_dense_solver(spark):
     train, model = sparse_set(spark), LinearSvm(0.03)
     expected = score_matrix([model], DENSE.training_set(spark), DENSE.rows(spark))[:, 0]
@@ -95,6 +120,6 @@ def test_sharded_weights_give_the_same_fit_even_if_caches_are_lost(spark, monkey
 
 def test_unsuitable_models_and_positions_are_refused(spark):
     with pytest.raises(ValueError, match="l2 penalty"):
-        fit_sparse(LogisticRegression(penalty="l1"), None)
+        fit_sparse(LogisticRegression(penalty="l0"), None)
     with pytest.raises(ValueError, match="dense feature"):
         fit_sparse(LogisticRegression(), sparse_set(spark, ones=ONES - 1))

@@ -27,6 +27,7 @@ EXPECTED_ROWS = {
     "linear_svm_scores": 0,
     "knn_scores": 0,
     "high_cardinality_scores": 0,
+    "entity_selection": 0,
     "county_within_effects": 6,
     "county_clustered_effects": 12,
 }

@@ -5,7 +5,7 @@ import pandas as pd
 
 from panelkit.plans.counties import analysis
 from panelkit.plans.counties.sql import COUNTY_PANEL
-from panelkit.plans.projects.entities import ENTITIES, high_cardinality_scores
+from panelkit.plans.projects.entities import ENTITIES, entity_selection, high_cardinality_scores
 from panelkit.plans.projects.sql import FEATURE_MATRIX
 from tests.models.test_absorbed import sandwich_errors
 from tests.support import assert_rows, read_report, sql_records
@@ -66,3 +66,12 @@ def test_entity_scores_are_those_of_a_dense_newton_fit(spark, tiny_data_dir, tmp
     written = read_report(spark, tmp_path, "feature_weights").sort("position").toPandas()
     np.testing.assert_allclose(written["weight"], weights, atol=1e-6)
     assert written["feature"][first + 1 :].tolist() == list(ones)
+
+    kept = entity_selection(spark, tiny_data_dir).fillna(-1, "position").toPandas()
+    lasso = np.bincount(kept["position"] + 1, kept["weight"], design.shape[1])
+    scores = (1 + np.tanh(design @ lasso / 2)) / 2
+    pulls = 0.3 * (train * (fold["target"].to_numpy() - scores)) @ design
+    # At the optimum, the loss pulls on a kept weight as hard as the penalty, and on no other more.
+    excess = np.where(lasso != 0, np.abs(pulls - ridge * np.sign(lasso)), np.abs(pulls) - 1)
+    assert (excess < 0.01 * design.std(axis=0).clip(1)).all() and 2 < len(kept) < 20
+    assert kept["feature"].tolist() == written["feature"][kept["position"] + 1].tolist()
