@@ -86,7 +86,8 @@ class Intake:
         fields = materialize(count_fields(lines, layout.required(schema.names), [_FILE]))
         lacking = F.collect_list(F.when(F.col("field_status") == MISSING, F.col("field_name")))
         missing = F.nullif(F.array_join(F.array_sort(lacking), ","), F.lit(""))
-        files = materialize(fields.groupBy(_FILE, "line_count").agg(missing.alias("missing_fields")))
+        by_file = fields.groupBy(_FILE, "line_count")
+        files = materialize(by_file.agg(missing.alias("missing_fields")))
 
         refused = files.where(F.isnotnull("missing_fields")).select(_FILE)
         accepted = lookup_join(lines, refused, [_FILE], "left_anti")
