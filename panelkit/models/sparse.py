@@ -5,8 +5,8 @@ and Keerthi, 2008), so the Hessian is only ever multiplied by a vector, in a pas
 preconditioner is the exact Hessian of the dense features, which makes their scales harmless, and
 the diagonal for the indicators. The fitted weights of the indicators are a table.
 
-Under the L1 penalty, a step keeps to an orthant, in which it is linear (Andrew and Gao, 2007). A
-weight that would leave it stops at exactly 0.
+The kink of the L1 penalty is rounded off by a logarithmic barrier (Koh, Kim and Boyd, 2007), which
+shrinks until it can hide next to nothing. Weights that only the barrier held up then become 0.
 """
 
 import math
@@ -14,6 +14,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ INDICATORS = "indicator_positions"
 
 _MAX_STEPS = 200
 _MAX_PRODUCTS = 500
-_VECTORS = ("weight", "step", "slope", "curvature", "residual", "direction", "product")
+_VECTORS = ("weight", "dual", "step", "slope", "curvature", "residual", "direction", "product")
 
 
 class SparseTrainingSet(TrainingSet):
@@ -94,9 +95,8 @@ def fit_sparse(model: LogisticRegression | LinearSvm, train: SparseTrainingSet)
     """The optimum that ``model`` would have if every indicator were a dense feature.
 
     An indicator that no training row has weighs exactly 0. So do most others under the penalty
-    ``l1``, where indicators that always occur together share their weight. That penalty must be
-    strong: with ``c`` well above 1, rare indicators separate the classes, and the fit may raise for
-    want of convergence.
+    ``l1``, where indicators that always occur together share their weight. The weaker that penalty,
+    the more passes it takes.
     """
     penalty = getattr(model, "penalty", "l2")
     if model.c <= 0 or penalty not in ("l1", "l2") or train.width > MAX_FEATURES:
@@ -110,7 +110,7 @@ def fit_sparse(model: LogisticRegression | LinearSvm, train: SparseTrainingSet)
     size = 0 if last is None else last + 1 - train.width
     with vectors_beside(train.rows.sparkSession, train.parts(), size, _VECTORS) as vectors:
         if penalty == "l1":
-            dense = _OrthantNewton(vectors, LOG_LOSS, model.c).minimise(start, tolerance=1e-9)
+            dense = _BarrierNewton(vectors, model.c).minimise(start, size, tolerance=1e-5)
         elif isinstance(model, LogisticRegression):
             dense = _Newton(vectors, LOG_LOSS, model.c).minimise(start, tolerance=1e-12)
         else:
@@ -165,110 +165,143 @@ class _Newton:
         """The step is the more exact the nearer the optimum."""
         self._vectors.change(lambda own: _restart(-own["slope"] - own["weight"], own))
         product = partial(_product, self._loss, self._c, point)
-        solve = partial(np.linalg.solve, hessian)
+        dense = {"residual": -gradient, "stiffness": np.arange(len(point)) > 0}
         return _conjugate_gradients(
-            self._vectors, product, -gradient, solve, lambda at: np.clip(at / objective, 1e-5, 1e-2)
+            self._vectors, product, dense, hessian, lambda at: np.clip(at / objective, 1e-5, 1e-2)
         )
 
 
-class _OrthantNewton:
-    """As ``_Newton``, with the sum of the absolute weights as the penalty.
+class _Barrier(NamedTuple):
+    """The absolute value, rounded off within about ``width`` of 0; all methods go entry by entry.
 
-    That penalty adds no curvature, and nested categories leave the Hessian singular. So steps are
-    damped, the more the worse the last one kept its promise. Damping does not move the optimum.
+    It is the least of ``bound - width * log(bound ** 2 - weight ** 2)`` over all bounds. A weight's
+    ``dual`` estimates the slope of that at the optimum. The curvature is taken from the dual, which
+    keeps steps from overshooting 0 just after the barrier has narrowed.
     """
 
-    def __init__(self, vectors: HeldVectors | ShardedVectors, loss: Loss, c: float):
-        self._vectors, self._loss, self._c = vectors, loss, c
+    width: float
 
-    def minimise(self, point: np.ndarray, tolerance: float) -> LinearModel:
-        """Step from ``point`` and the stored weights until a step promises next to nothing."""
-        penalised, damping = np.arange(len(point)) > 0, 1.0
-        objective, gradient, hessian = self._measure(point)
-        for _ in range(_MAX_STEPS):
-            dense = _choose_orthant(damping, {"weight": point, "slope": gradient}, penalised)
-            dense["step"], promised = self._find_step(dense, hessian, damping)
-            if promised <= tolerance * objective:
-                return LinearModel(float(point[0]), tuple(point[1:].tolist()), float(objective))
-            before, length = objective, 2.0
-            while before - objective < 1e-4 * length * promised and length > tolerance:
-                length /= 2
-                self._vectors.change(partial(_within_orthant, length))
-                point = _within_orthant(length, dense)["weight"]
-                objective, gradient, hessian = self._measure(point)
-            kept_promise = length == 1 and before - objective > promised / 4
-            damping = max(damping / 2, 1e-6) if kept_promise else 2 * damping / math.sqrt(length)
-        raise ArithmeticError(f"The fit did not converge in {_MAX_STEPS} steps")
+    def values(self, own: Vectors) -> np.ndarray:
+        """The sum of the rounded values, and that of the true ones."""
+        bound = self._bound(own)
+        rounded = bound - 2 * self.width - self.width * np.log(bound / (2 * self.width))
+        return np.array([rounded.sum(), np.abs(own["weight"]).sum()])
 
-    def _measure(self, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The objective, and the derivatives of the loss alone."""
-        measure = partial(_derivatives, self._loss, self._c, point)
-        totals, norm = self._vectors.run(
-            Pass(["weight"], measure, ["slope", "curvature"], lambda v: np.abs(v["weight"]).sum())
-        )
-        loss, gradient, hessian = np.split(totals, [1, len(point) + 1])
-        return loss[0] + np.abs(point[1:]).sum() + norm, gradient, hessian.reshape(len(point), -1)
+    def equations(self, own: Vectors, penalised: np.ndarray | bool = True) -> Vectors:
+        """The right side of Newton's equations, and what the penalty adds to their diagonal."""
+        weight, bound = own["weight"], self._bound(own)
+        return {
+            "residual": -own["slope"] - penalised * weight / bound,
+            "stiffness": penalised * (1 - own["dual"] * weight / (bound - self.width)) / bound,
+        }
 
-    def _find_step(
-        self, dense: Vectors, hessian: np.ndarray, damping: float
-    ) -> tuple[np.ndarray, float]:
-        """Divided by the damping, the equations are those of the L2 penalty on the free weights.
+    def next_duals(self, own: Vectors) -> Vectors:
+        """Where the step leads the duals, short of -1 and 1."""
+        slope = own["weight"] / self._bound(own)
+        limit = 0.7 + 0.3 * np.abs(slope)
+        return {"dual": np.clip(slope + own["stiffness"] * own["step"], -limit, limit)}
 
-        They are solved only roughly, since the step may yet be cut off at 0.
-        """
+    def _bound(self, own: Vectors) -> np.ndarray:
+        return self.width + np.hypot(self.width, own["weight"])
 
-        def prepare(own: Vectors) -> Vectors:
-            own = own | _choose_orthant(damping, own) | {"curvature": own["curvature"] / damping}
-            return own | _restart(own["residual"], own)
 
-        def solve(vector: np.ndarray) -> np.ndarray:
-            return np.linalg.solve(reduced, free * vector)
+class _BarrierNewton:
+    """As ``_Newton`` for the log loss, with the sum of the absolute weights as the penalty."""
 
-        free, ridge = ~dense["frozen"], np.diag((np.arange(len(hessian)) > 0) + 1e-12)
-        reduced = hessian / damping * np.outer(free, free) + ridge
-        self._vectors.change(prepare)
-        product = partial(_product, self._loss, self._c / damping, dense["origin"])
-        step, promised = _conjugate_gradients(
-            self._vectors, product, dense["residual"], solve, lambda _: 0.1
-        )
-        return step, promised * damping
+    def __init__(self, vectors: HeldVectors | ShardedVectors, c: float):
+        self._vectors, self._c, self._barrier = vectors, c, _Barrier(0.5)
+        self._dense: Vectors = {}
 
+    def minimise(self, point: np.ndarray, indicators: int, tolerance: float) -> LinearModel:
+        """Narrow the barrier until it hides no more than a share ``tolerance`` of the objective.
+
+        A barrier's optimum lies above the true one by at most twice its width for each weight. The
+        width itself must fall below ``tolerance`` too, or small weights could not be told from 0.
+        """
+        self._dense = {"weight": point, "dual": 0 * point, "step": 0 * point}
+        rounded, objective, hessian = self._move(0.0)
+        for _ in range(_MAX_STEPS):
+            before, promised, length = rounded, self._find_step(hessian), 1.0
+            rounded, objective, hessian = self._move(length)
+            hidden = 2 * self._barrier.width * (indicators + len(point))
+            while before - rounded < 1e-4 * (length * promised - hidden) and length > tolerance:
+                length /= 2
+                rounded, objective, hessian = self._move(-length)
+            if promised > hidden / 20:
+                continue
+            if max(hidden / objective, self._barrier.width) <= tolerance:
+                return self._finish(hessian)
+            self._barrier = _Barrier(self._barrier.width / 10)
+            rounded, objective, hessian = self._move(0.0)
+        raise ArithmeticError(f"The fit did not converge in {_MAX_STEPS} steps")
+
+    def _change(self, update: Callable[[Vectors], Vectors]) -> None:
+        self._dense |= update(self._dense)
+        self._vectors.change(update)
+
+    def _move(self, length: float) -> tuple[float, float, np.ndarray]:
+        """Add ``length`` steps; the rounded and the true objective, and the Hessian of the loss."""
+        self._change(lambda own: {"weight": own["weight"] + length * own["step"]})
+        point = self._dense["weight"]
+        measure = partial(_derivatives, LOG_LOSS, self._c, point)
+        totals, penalties = self._vectors.run(
+            Pass(["weight"], measure, ["slope", "curvature"], self._barrier.values)
+        )
+        loss, self._dense["slope"], hessian = np.split(totals, [1, len(point) + 1])
+        objectives = loss + penalties + self._barrier.values({"weight": point[1:]})
+        return *objectives, hessian.reshape(len(point), -1)
+
+    def _find_step(self, hessian: np.ndarray) -> float:
+        """Set the step and the duals, and return the decrease that the step promises."""
+        barrier, dense = self._barrier, self._dense
+        dense |= barrier.equations(dense, penalised=np.arange(len(hessian)) > 0)
+        self._vectors.change(barrier.equations)
+        self._vectors.change(lambda own: _restart(own["residual"], own))
+        product = partial(_product, LOG_LOSS, self._c, dense["weight"])
+        whole = hessian + np.diag(dense["stiffness"] + 1e-12)
+        dense["step"], promised = _conjugate_gradients(
+            self._vectors, product, dense, whole, lambda _: 0.01
+        )
+        self._change(barrier.next_duals)
+        return promised
 
-def _choose_orthant(damping: float, own: Vectors, penalised: np.ndarray | bool = True) -> Vectors:
-    """A weight keeps its sign. One at 0 is ``frozen`` unless its slope outweighs the penalty."""
-    weight, slope = own["weight"], own["slope"]
-    downhill = -slope - penalised * np.where(weight != 0, np.sign(weight), -slope.clip(-1, 1))
-    orthant = penalised * np.sign(np.where(weight != 0, weight, downhill))
-    frozen = penalised & (orthant == 0)
-    return {"origin": weight, "orthant": orthant, "frozen": frozen, "residual": downhill / damping}
+    def _finish(self, hessian: np.ndarray) -> LinearModel:
+        intercept = self._dense["weight"][0]
+        self._dense["curvature"] = np.diag(hessian)
+        self._change(_drop_needless)
+        self._dense["weight"][0] = intercept
+        _, objective, _ = self._move(0.0)
+        intercept, *weights = self._dense["weight"].tolist()
+        return LinearModel(intercept, tuple(weights), float(objective))
 
 
-def _within_orthant(length: float, own: Vectors) -> Vectors:
-    moved = own["origin"] + length * own["step"]
-    return {"weight": np.where(moved * own["orthant"] < 0, 0, moved)}
+def _drop_needless(own: Vectors) -> Vectors:
+    """Make 0 of each weight whose slope at 0 would not outweigh the penalty."""
+    slope_at_zero = own["slope"] - own["curvature"] * own["weight"]
+    return {"weight": np.where(np.abs(slope_at_zero) <= 1, 0, own["weight"])}
 
 
 def _conjugate_gradients(
     vectors: HeldVectors | ShardedVectors,
     product: Callable,
-    residual: np.ndarray,
-    solve: Callable,
+    dense: Vectors,
+    hessian: np.ndarray,
     share_left: Callable[[float], float],
 ) -> tuple[np.ndarray, float]:
     """The dense part of Newton's step, and the decrease that the whole step promises.
 
-    ``vectors`` must have been restarted. Given the first residual's size, ``share_left`` tells how
-    much of it may remain. The next size follows from sums that are taken with the product, so an
-    iteration is a single job.
+    ``vectors`` must have been restarted; ``dense`` needs only its residual and stiffness. Given the
+    first residual's size, ``share_left`` tells how much of it may remain. The next size follows
+    from sums that are taken with the product, so an iteration is a single job.
     """
-    dense, unpenalised = _restart(residual, {}, solve), np.arange(len(residual)) == 0
+    solve = partial(np.linalg.solve, hessian)
+    dense = dense | _restart(dense["residual"], dense, solve)
     promised, enough = 0.0, None
     for _ in range(_MAX_PRODUCTS):
         multiply = partial(product, dense["direction"])
-        totals, sums = vectors.run(
+        dense["product"], sums = vectors.run(
             Pass(["weight", "direction"], multiply, ["product"], _inner_products)
         )
-        dense["product"] = totals - unpenalised * dense["direction"]
         size, bend, overlap, spread = sums + _inner_products(dense, solve)
         if min(size, bend) <= 0:
             break
@@ -306,13 +339,13 @@ def _inner_products(own: Vectors, solve: Callable | None = None) -> np.ndarray:
 
 
 def _whole_product(own: Vectors) -> np.ndarray:
-    """The product with the Hessian of the loss, and with that of the penalty."""
-    return own["product"] + own["direction"]
+    """The product with the Hessian of the loss, and with the penalty's, which for L2 is 1."""
+    return own["product"] + own.get("stiffness", 1) * own["direction"]
 
 
 def _scaled(own: Vectors, vector: np.ndarray, solve: Callable | None) -> np.ndarray:
     """The preconditioner: ``solve`` for the dense part, the diagonal for the indicators."""
-    return solve(vector) if solve else (1 - own.get("frozen", 0)) * vector / (1 + own["curvature"])
+    return solve(vector) if solve else vector / (own.get("stiffness", 1) + own["curvature"])
 
 
 def _margins(rows: tuple, point: np.ndarray, weights: np.ndarray) -> np.ndarray:

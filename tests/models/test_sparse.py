@@ -77,6 +77,27 @@ def test_sharded_l1_weights_are_shared_by_indicators_that_occur_together(spark):
     assert_rows(fitted.weights, [(place, (raised - intercept) / 2) for place in (6, 14)], 0.01)
 
 
+@pytest.mark.parametrize("c", [1e-5, 10, 100])
+def test_any_l1_penalty_reaches_the_optimum_on_rare_nested_levels(spark, c):
+    # Teachers of two rows, which alone could separate the classes, within schools and towns.
+    teacher = np.arange(400) // 2
+    ones = np.c_[teacher, 200 + teacher // 3, 267 + teacher // 24]
+    fitted = fit_sparse(LogisticRegression(c, "l1"), sparse_set(spark, ones=ones))
+    weights = np.r_[fitted.dense.weights, np.zeros(276)]
+    for position, weight in fitted.weights.collect():
+        weights[position] = weight
+
+    design = np.c_[DATA.features, np.eye(276)[ones].sum(axis=1)]
+    margins = fitted.dense.intercept + design @ weights
+    errors = c * (DATA.labels - 1 / (1 + np.exp(-margins)))
+    pulls, kept = errors @ (design - design.mean(axis=0)), weights != 0
+    excess = np.where(kept, np.abs(pulls - np.sign(weights)), np.abs(pulls) - 1)
+    assert (excess / np.maximum(1, design.std(axis=0))).max() < 0.05 and abs(errors.sum()) < 0.1
+    assert (kept[WIDTH:].sum() > 50) == (c > 1) and (~kept).sum() > 50
+    loss = np.logaddexp(0, margins).sum() - DATA.labels @ margins
+    assert fitted.dense.objective == pytest.approx(c * loss + np.abs(weights).sum())
+
+
 def test_a_narrow_machine_equals_that_of_the_dense_solver(spark):
     train, model = sparse_set(spark), LinearSvm(0.03)
     expected = score_matrix([model], DENSE.training_set(spark), DENSE.rows(spark))[:, 0]
