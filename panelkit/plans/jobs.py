@@ -16,7 +16,7 @@ from panelkit.plans.counties import (
 from panelkit.plans.credit import baselines, explore, workflow
 from panelkit.plans.incidents import enrichment, reports
 from panelkit.plans.incidents.study import incident_study_run
-from panelkit.plans.projects import entities, features, forests, labels, scoring, selection
+from panelkit.plans.projects import entities, features, forests, labels, reasons, scoring, selection
 from panelkit.plans.projects.study import funding_study_run
 
 JOBS = {
@@ -110,8 +110,10 @@ JOBS = {
         scoring.random_forest_scores,
         forests.forest_size_curve,
         forests.forest_feature_importance,
+        reasons.forest_flag_reasons,
         scoring.gradient_boosting_scores,
         scoring.stopped_boosting_scores,
+        reasons.boosting_feature_effects,
         scoring.adaboost_scores,
         scoring.bagging_scores,
         scoring.linear_svm_scores,

@@ -1,11 +1,14 @@
 """A fitted model together with the preparation that it needs, to be saved and applied later."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.models.ensemble import TreeEnsemble
+from panelkit.models.forest import RandomForest
+from panelkit.models.gradient import GradientBoosting
 from panelkit.models.linear import LinearModel, LogisticRegression
 from panelkit.models.training import FEATURES, TrainingSet
 from panelkit.operators.encode import vocabulary
@@ -15,7 +18,7 @@ from panelkit.operators.splits import Fold
 from panelkit.plans.projects import KEY, TARGET
 from panelkit.plans.projects.features import GAPPED_FOLDS, as_vector, feature_columns
 from panelkit.plans.projects.labels import CATEGORIES, NUMBERS, label_projects, numeric_flags
-from panelkit.storage import current_revision, publish
+from panelkit.storage import current_revision, publish, publish_parquet
 
 
 @dataclass(frozen=True)
@@ -27,14 +30,18 @@ class ProjectScorer:
 
     fills: dict[str, float | str | None]
     levels: dict[str, list[str]]
-    model: LinearModel | None
+    model: LinearModel | TreeEnsemble | None
     base_rate: float | None
 
     @classmethod
     def fit(
-        cls, projects: DataFrame, fold: Fold = GAPPED_FOLDS[-1], c: float = 1.0
+        cls,
+        projects: DataFrame,
+        fold: Fold = GAPPED_FOLDS[-1],
+        c: float = 1.0,
+        trees: RandomForest | GradientBoosting | None = None,
     ) -> "ProjectScorer":
-        """Fit a logistic regression to the raw projects in the training range of ``fold``."""
+        """Fit ``trees``, or else a logistic regression, to a fold's raw training projects."""
         levels = vocabulary(projects, CATEGORIES)
         known = keep_time_range(
             label_projects(projects), "date_posted", fold.train_start, fold.train_end
@@ -43,12 +50,22 @@ class ProjectScorer:
         train = TrainingSet(_with_features(known, fills, levels), KEY, TARGET)
         if not train.has_both_classes:
             return cls(fills, levels, None, train.positive_rate)
+        if trees:
+            return cls(fills, levels, TreeEnsemble.fit(trees, train), train.positive_rate)
         [model] = LogisticRegression.fit([LogisticRegression(c)], train)
         return cls(fills, levels, model, train.positive_rate)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the scorer as one line of JSON."""
-        line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self))))
+        """Store the scorer as one line of JSON.
+
+        Trees go first, into the table ``nodes``, and the line names their revision. A save that
+        dies between the two thus leaves the earlier scorer whole.
+        """
+        saved = self
+        if isinstance(self.model, TreeEnsemble):
+            revision = publish_parquet(self.model.to_table(spark), f"{path}/nodes")
+            saved = replace(self, model=revision.removeprefix(f"{path}/"))
+        line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(saved))))
         publish(spark, line.write.format("text"), path)
 
     @classmethod
@@ -58,14 +75,18 @@ class ProjectScorer:
         if folder is None:
             raise FileNotFoundError(f"No scorer has been saved at {path}")
         saved = json.loads(spark.read.text(folder).first()["value"])
-        if model := saved["model"]:
+        if isinstance(model := saved["model"], str):
+            saved["model"] = TreeEnsemble.from_table(spark.read.parquet(f"{path}/{model}"))
+        elif model:
             saved["model"] = LinearModel(**model | {"weights": tuple(model["weights"])})
         return cls(**saved)
 
     def score(self, projects: DataFrame) -> DataFrame:
         """The chance of slow funding for each raw project of a table or a stream."""
-        chance = self.model.probability() if self.model else F.lit(self.base_rate).cast("double")
         prepared = _with_features(numeric_flags(projects), self.fills, self.levels)
+        if isinstance(self.model, TreeEnsemble):
+            return self.model.score(prepared.select(KEY, "date_posted", FEATURES))
+        chance = self.model.probability() if self.model else F.lit(self.base_rate).cast("double")
         return prepared.select(KEY, "date_posted", chance.alias("score"))
 
 

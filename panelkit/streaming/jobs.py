@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from panelkit.models.forest import RandomForest
 from panelkit.plans.incidents.enrichment import BlockGroups
 from panelkit.plans.projects.features import GAPPED_FOLDS
 from panelkit.plans.projects.scorer import ProjectScorer
@@ -51,9 +52,23 @@ def project_scores(
 
     The first run fits the model to the data folder's projects, and later runs keep that model.
     """
+    return _keep_scores(feed, data_dir, folder, every)
+
+
+def forest_scores(
+    feed: DataFrame, data_dir: str, folder: str, every: str | None = None
+) -> DataFrame:
+    """As ``project_scores``, by a random forest."""
+    return _keep_scores(feed, data_dir, folder, every, trees=RandomForest())
+
+
+def _keep_scores(
+    feed: DataFrame, data_dir: str, folder: str, every: str | None, **model: object
+) -> DataFrame:
     spark, fold, scorer_dir = feed.sparkSession, GAPPED_FOLDS[-1], f"{folder}/scorer"
     if not current_revision(spark, scorer_dir):
-        ProjectScorer.fit(load(spark, data_dir, "funding_projects"), fold).save(spark, scorer_dir)
+        projects = load(spark, data_dir, "funding_projects")
+        ProjectScorer.fit(projects, fold, **model).save(spark, scorer_dir)
     return keep_project_scores(feed, scorer_dir, fold.test_start, folder, every)
 
 
@@ -64,4 +79,5 @@ STREAMS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "weekly_counts": (weekly_counts, "incidents"),
     "area_yearly_counts": (area_yearly_counts, "incidents"),
     "project_scores": (project_scores, "funding_projects"),
+    "forest_scores": (forest_scores, "funding_projects"),
 }

@@ -23,7 +23,9 @@ EXPECTED_ROWS = {
     "decision_tree_scores": 0,
     "forest_size_curve": 0,
     "forest_feature_importance": 5,
+    "forest_flag_reasons": 0,
     "stopped_boosting_scores": 0,
+    "boosting_feature_effects": 0,
     "linear_svm_scores": 0,
     "knn_scores": 0,
     "high_cardinality_scores": 0,

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from panelkit.models.gradient import GradientBoosting
 from panelkit.plans.incidents import sql
 from panelkit.plans.incidents.enrichment import BlockGroups
 from panelkit.plans.projects.labels import CATEGORIES, NUMBERS
@@ -12,6 +13,7 @@ from panelkit.plans.projects.scorer import ProjectScorer
 from panelkit.plans.projects.scoring import logistic_scores
 from panelkit.sources.catalog import load
 from panelkit.sources.versioned import VersionedTable
+from panelkit.storage import publish_parquet
 from panelkit.streaming import incidents
 from panelkit.streaming.feed import read_feed
 from panelkit.streaming.projects import keep_project_scores
@@ -120,6 +122,18 @@ def test_enrichment_in_batches_equals_enrichment_at_once(spark, tiny_data_dir, d
     assert_matches_sql(enriched, sql.ENRICHED_INCIDENTS, tiny_data_dir)
 
 
+def test_saved_trees_score_a_feed_and_survive_a_save_that_died(spark, data_dir, deliver, tmp_path):
+    projects, saved = load(spark, data_dir, "funding_projects"), f"{tmp_path}/scorer"
+    scorer = ProjectScorer.fit(projects, trees=GradientBoosting(rounds=3))
+    scorer.save(spark, saved)
+    publish_parquet(scorer.model.to_table(spark).withColumn("value", F.lit(0.0)), f"{saved}/nodes")
+
+    feed = deliver(projects, "funding_projects")
+    scores = keep_project_scores(feed, saved, "2013-07-01", f"{tmp_path}/live")
+    assert_rows(scores, scorer.score(projects.where("date_posted >= TIMESTAMP_NTZ '2013-07-01'")))
+    assert scores.select("score").distinct().count() > 5
+
+
 def test_a_saved_scorer_scores_each_new_project_once(spark, data_dir, deliver, tmp_path):
     projects, saved = load(spark, data_dir, "funding_projects"), f"{tmp_path}/scorer"
     scorer = ProjectScorer.fit(projects)
