@@ -17,6 +17,7 @@ from panelkit.functions.cleaning import zero_if_null
 from panelkit.llm.batches import Ragged, lowering_table, map_slices, split_words
 from panelkit.operators.joins import is_broadcastable, lookup_join
 from panelkit.operators.running import row_numbers
+from panelkit.session import broadcast_bytes
 from panelkit.storage import materialize
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -24,6 +25,7 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 _LOWERING = lowering_table(PIECE_ENDS)
 # The more text a block has, the fewer different words it has per word.
 _BLOCK_BYTES = 8 * 2**20
+_STORED = "asked array<struct<place: int, lang: string, word: string>>, entries binary, ids binary"
 
 
 class Vocabulary:
@@ -64,29 +66,53 @@ class Vocabulary:
         return map_slices(self._texts, encode, "ids binary", _BLOCK_BYTES)
 
     def _encode_by_join(self) -> DataFrame:
-        """Only the different words of a block go to the vocabulary, and their ids come back."""
-        id_type = self.id_type
+        """The commonest words are still broadcast. Each other word of a block goes to the rest of
+        the vocabulary once, and only those that have an id come back.
+        """
+        common, id_type = F.col("count") >= self._least_common_count(), self.id_type
+        table = self.words.where(common).toArrow()
+        known = _keys(table["lang"], table["word"]), table["id"].to_numpy().astype(id_type)
+        known = self._texts.sparkSession.sparkContext.broadcast(known)
 
         def store(rows: pa.RecordBatch) -> Iterator[dict]:
-            langs, words, entries = _Block.of(rows)
-            named = pa.StructArray.from_arrays([langs, words], ["lang", "word"])
-            listed = pa.ListArray.from_arrays([0, len(named)], named)
-            yield {"named": listed, "entries": [entries.tobytes()]}
+            (langs, words, entries), (keys, ids) = _Block.of(rows), known.value
+            places = pc.index_in(_keys(langs, words), keys)
+            ids = pa.array(ids).take(places).fill_null(0).to_numpy()
+            fields = [np.arange(len(ids), dtype=np.int32), langs, words]
+            asked = pa.StructArray.from_arrays(fields, ["place", "lang", "word"]).filter(ids == 0)
+            listed = pa.ListArray.from_arrays([0, len(asked)], asked)
+            yield {"asked": listed, "entries": [entries.tobytes()], "ids": [ids.tobytes()]}
 
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for entries, ids in (row for batch in batches for row in zip(*batch.columns)):
+            for entries, ids, found in (row for batch in batches for row in zip(*batch.columns)):
+                ids = np.frombuffer(ids.as_buffer(), id_type).copy()
+                if found.is_valid:
+                    places, answers = found.values.flatten()
+                    ids[places.to_numpy()] = answers.to_numpy()
                 entries = np.frombuffer(entries.as_buffer(), np.int32)
-                yield pa.record_batch(_with_ids(entries, ids.values.to_numpy(), id_type))
+                yield pa.record_batch(_with_ids(entries, ids, id_type))
 
-        schema = "named array<struct<lang: string, word: string>>, entries binary"
-        blocks = map_slices(self._texts, store, schema, _BLOCK_BYTES)
+        blocks = map_slices(self._texts, store, _STORED, _BLOCK_BYTES)
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        asked = blocks.select("block", F.posexplode("named")).select("block", "pos", "col.*")
-        answers = lookup_join(asked, self.words.drop("count"), ["lang", "word"], small=False)
-        in_order = F.array_sort(F.collect_list(F.struct("pos", "id")))["id"]
-        ids = answers.fillna(0, "id").groupBy("block").agg(in_order.alias("ids"))
-        joined = blocks.join(ids.hint("merge"), "block")
-        return joined.select("entries", "ids").mapInArrow(encode, "ids binary")
+        asked, rest = blocks.select("block", F.inline("asked")), self.words.where(~common)
+        answers = lookup_join(asked, rest.drop("count"), ["lang", "word"], "inner", small=False)
+        found = answers.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("found"))
+        joined = blocks.join(found.hint("merge"), "block", "left")
+        return joined.select("entries", "ids", "found").mapInArrow(encode, "ids binary")
+
+    def _least_common_count(self) -> int:
+        """A count such that all words that are at least so frequent fit a broadcast.
+
+        Counts are banded by quarters of their logarithm, so fewer than 256 rows are fetched.
+        """
+        size = 32 + F.octet_length("lang") + F.octet_length("word")
+        bands = self.words.groupBy(F.floor(4 * F.log2("count"))).agg(F.min("count"), F.sum(size))
+        least, room = self.occurrences + 1, broadcast_bytes(self._texts.sparkSession)
+        for _, count, taken in sorted(bands.collect(), reverse=True):
+            if (room := room - taken) < 0:
+                break
+            least = count
+        return least
 
 
 class _Block(NamedTuple):

@@ -12,6 +12,8 @@ from panelkit.llm import jobs, phrases, sql, word_ids
 from panelkit.llm.expressions import floor_ratio
 from panelkit.llm.phrases import frequent_phrases, mine_collocations
 from panelkit.llm.quotient_filter import Packing, Tally
+from panelkit.operators.joins import fits_broadcast
+from panelkit.session import BROADCAST_BYTES
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import AS_IF_HUGE, assert_matches_sql, assert_rows, settings
 
@@ -103,6 +105,18 @@ def test_counts_are_exact_without_broadcasts_room_or_a_useful_sieve(spark, monke
     assert_rows(found, expected)
 
 
+def test_counts_are_exact_when_only_the_commonest_words_fit_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(word_ids, "_BLOCK_BYTES", 500)
+    docs, counts = spark.createDataFrame(corpus(), SCHEMA), plain_counts(corpus(), 2)
+    with settings(spark, {BROADCAST_BYTES: "800"}):
+        found, _ = frequent_phrases(docs, 3, 2)
+        vocabulary = word_ids.Vocabulary(docs.fillna({"lang": "und", "text": ""}), 3)
+        common = vocabulary.words.where(F.col("count") >= vocabulary._least_common_count())
+        assert fits_broadcast(common) and 5 < common.count() < vocabulary.size
+    expected = [(lang, *pair) for lang in counts for pair in counts[lang].items() if pair[1] >= 3]
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), ("en", ""), ("en", "too rare")]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     found = mine_collocations(spark.createDataFrame(rows, SCHEMA))
