@@ -5,19 +5,21 @@ are what spaces and tabs separate within a piece.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.cleaning import zero_if_null
-from panelkit.llm.batches import Ragged, lowering_table, map_slices, split_words
-from panelkit.operators.joins import is_broadcastable, lookup_join
+from panelkit.llm.batches import Ragged, lowering_table, map_slices, slices, split_words
+from panelkit.operators.joins import is_broadcastable
 from panelkit.operators.running import row_numbers
-from panelkit.session import broadcast_bytes
+from panelkit.session import broadcast_bytes, shuffle_partitions
 from panelkit.storage import materialize
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -25,7 +27,12 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 _LOWERING = lowering_table(PIECE_ENDS)
 # The more text a block has, the fewer different words it has per word.
 _BLOCK_BYTES = 8 * 2**20
-_STORED = "asked array<struct<place: int, lang: string, word: string>>, entries binary, ids binary"
+# A task holds at most about this many words of a vocabulary that is too large to broadcast.
+_SHARD_WORDS = 1_000_000
+# This byte never occurs in UTF-8.
+_BETWEEN_KEYS = b"\xff"
+_PARCEL = "struct<shard: int, keys: binary, numbers: array<long>>"
+_ANSWERS = "block long, places array<long>, ids array<long>"
 
 
 class Vocabulary:
@@ -37,8 +44,8 @@ class Vocabulary:
 
     def __init__(self, texts: DataFrame, min_count: int):
         self._texts, total = texts, F.col("word").isNull()
-        partial = map_slices(texts, _count, "lang string, word string, count long", _BLOCK_BYTES)
-        counts = partial.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+        counted = map_slices(texts, _count, "lang string, word string, count long", _BLOCK_BYTES)
+        counts = counted.groupBy("lang", "word").agg(F.sum("count").alias("count"))
         counts = materialize(counts.where(total | (F.col("count") >= min_count)))
         self.totals = counts.where(total).select("lang", F.col("count").alias("n"))
         numbered = row_numbers(counts.where(~total), ["lang", "word"], "id")
@@ -66,20 +73,26 @@ class Vocabulary:
         return map_slices(self._texts, encode, "ids binary", _BLOCK_BYTES)
 
     def _encode_by_join(self) -> DataFrame:
-        """The commonest words are still broadcast. Each other word of a block goes to the rest of
-        the vocabulary once, and only those that have an id come back.
+        """The commonest words are still broadcast. The others are hashed into shards, and a block
+        sends each shard one parcel of its different words. However frequent, a word thus travels
+        once per block, and nothing is sorted or joined word by word.
         """
         common, id_type = F.col("count") >= self._least_common_count(), self.id_type
         table = self.words.where(common).toArrow()
         known = _keys(table["lang"], table["word"]), table["id"].to_numpy().astype(id_type)
         known = self._texts.sparkSession.sparkContext.broadcast(known)
+        shards = max(shuffle_partitions(self._texts.sparkSession), self.size // _SHARD_WORDS + 1)
+
+        def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for own in batches:
+                parcels = _parcels(_keys(own["lang"], own["word"]), own["id"].to_numpy(), shards)
+                yield pa.RecordBatch.from_struct_array(parcels)
 
         def store(rows: pa.RecordBatch) -> Iterator[dict]:
-            (langs, words, entries), (keys, ids) = _Block.of(rows), known.value
-            places = pc.index_in(_keys(langs, words), keys)
-            ids = pa.array(ids).take(places).fill_null(0).to_numpy()
-            fields = [np.arange(len(ids), dtype=np.int32), langs, words]
-            asked = pa.StructArray.from_arrays(fields, ["place", "lang", "word"]).filter(ids == 0)
+            (langs, words, entries), (known_keys, known_ids) = _Block.of(rows), known.value
+            keys = _keys(langs, words)
+            ids = pa.array(known_ids).take(pc.index_in(keys, known_keys)).fill_null(0).to_numpy()
+            asked = _parcels(keys.filter(ids == 0), np.flatnonzero(ids == 0), shards)
             listed = pa.ListArray.from_arrays([0, len(asked)], asked)
             yield {"asked": listed, "entries": [entries.tobytes()], "ids": [ids.tobytes()]}
 
@@ -87,16 +100,19 @@ class Vocabulary:
             for entries, ids, found in (row for batch in batches for row in zip(*batch.columns)):
                 ids = np.frombuffer(ids.as_buffer(), id_type).copy()
                 if found.is_valid:
-                    places, answers = found.values.flatten()
+                    places, answers = (own.flatten() for own in found.values.flatten())
                     ids[places.to_numpy()] = answers.to_numpy()
                 entries = np.frombuffer(entries.as_buffer(), np.int32)
                 yield pa.record_batch(_with_ids(entries, ids, id_type))
 
-        blocks = map_slices(self._texts, store, _STORED, _BLOCK_BYTES)
+        schema = f"asked array<{_PARCEL}>, entries binary, ids binary"
+        blocks = map_slices(self._texts, store, schema, _BLOCK_BYTES)
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        asked, rest = blocks.select("block", F.inline("asked")), self.words.where(~common)
-        answers = lookup_join(asked, rest.drop("count"), ["lang", "word"], "inner", small=False)
-        found = answers.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("found"))
+        rest = self.words.where(~common).mapInArrow(deal, _PARCEL)
+        asked = blocks.select("block", F.inline("asked"))
+        met = rest.unionByName(asked, allowMissingColumns=True).repartitionById(shards, "shard")
+        answers = met.sortWithinPartitions("block").mapInArrow(_answer, _ANSWERS).groupBy("block")
+        found = answers.agg(F.collect_list(F.struct("places", "ids")).alias("found"))
         joined = blocks.join(found.hint("merge"), "block", "left")
         return joined.select("entries", "ids", "found").mapInArrow(encode, "ids binary")
 
@@ -151,6 +167,41 @@ def _count(rows: pa.RecordBatch) -> Iterator[dict]:
     yield {"lang": lang, "word": pa.nulls(len(lang), pa.string()), "count": total}
 
 
+def _parcels(keys: pa.Array, numbers: np.ndarray, shards: int) -> pa.StructArray:
+    """Keys and their numbers, packed by the shard to which each key belongs."""
+    shard = pd.util.hash_array(keys.to_numpy(zero_copy_only=False), categorize=False) % shards
+    order = np.argsort(shard, kind="stable")
+    used, starts = np.unique(shard[order], return_index=True)
+    listed = partial(pa.ListArray.from_arrays, np.r_[starts, len(order)].astype(np.int32))
+    joined = pc.binary_join(listed(keys.take(order).cast(pa.binary())), _BETWEEN_KEYS)
+    fields = [used.astype(np.int32), joined, listed(numbers[order])]
+    return pa.StructArray.from_arrays(fields, ["shard", "keys", "numbers"])
+
+
+def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places and ids of the asked keys that a shard has. Its own parcels, which come first,
+    have no block and are numbered by id; those of a block are numbered by place.
+    """
+
+    def keys_of(parcels: pa.RecordBatch) -> pa.Array:
+        return pc.split_pattern(parcels["keys"], _BETWEEN_KEYS).flatten()
+
+    keys, ids = [], []
+    for batch in batches:
+        own, asking = batch.filter(batch["block"].is_null()), batch.drop_null()
+        keys, ids = [*keys, keys_of(own)], [*ids, own["numbers"].flatten()]
+        if not len(asking):
+            continue
+        keys, ids = [pa.concat_arrays(keys)], [pa.concat_arrays(ids)]
+        for asked in slices(asking, pc.binary_length(asking["keys"]), _BLOCK_BYTES):
+            found, places = pc.index_in(keys_of(asked), keys[0]), asked["numbers"]
+            hits = pc.indices_nonzero(found.is_valid()).to_numpy()
+            offsets = np.searchsorted(hits, np.r_[0, np.cumsum(places.value_lengths())])
+            listed = partial(pa.ListArray.from_arrays, offsets.astype(np.int32))
+            columns = listed(places.flatten().take(hits)), listed(ids[0].take(found.drop_null()))
+            yield pa.record_batch([asked["block"], *columns], names=["block", "places", "ids"])
+
+
 def _keys(langs: pa.Array, words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(words, langs, " ")
 

@@ -1,8 +1,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import starmap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -18,6 +20,7 @@ from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import AS_IF_HUGE, assert_matches_sql, assert_rows, settings
 
 SCHEMA = "lang string, text string"
+KEYS = st.text("ab \x00\n\xff", min_size=1, max_size=2)
 
 
 def corpus():
@@ -70,6 +73,22 @@ def test_merged_filters_give_back_every_ngram_and_its_count(data, words, id_bits
     assert sorted(found) == sorted(expected.items())
 
 
+@given(st.sets(KEYS, min_size=1), st.lists(st.sets(KEYS, min_size=1)), st.integers(1, 4))
+def test_a_shard_answers_each_block_as_a_dictionary_would(known, blocks, batch_rows):
+    def parcel(block, keys):
+        packed = word_ids._parcels(pa.array(sorted(keys)), np.arange(len(keys)), shards=1)
+        return pa.Table.from_struct_array(packed).append_column("block", pa.array([block], "int64"))
+
+    parcels = pa.concat_tables([parcel(None, known), *starmap(parcel, enumerate(blocks))])
+    answers = word_ids._answer(parcels.combine_chunks().to_batches(batch_rows))
+    rows = [row for batch in answers for row in batch.to_pylist()]
+    ids = {key: number for number, key in enumerate(sorted(known))}
+    assert {row["block"]: dict(zip(row["places"], row["ids"])) for row in rows} == {
+        block: {place: ids[key] for place, key in enumerate(sorted(keys)) if key in ids}
+        for block, keys in enumerate(blocks)
+    }
+
+
 def test_ngrams_that_share_a_head_keep_their_own_counts():
     tally = Tally.of(np.array([[5, 5, 1, 5, 5], [2, 1, 9, 2, 1]], np.uint64))
     assert tally.fingerprints.tolist() == [[1, 5, 5], [9, 1, 2]]
