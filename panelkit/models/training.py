@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -187,7 +187,9 @@ class CachedBlocks:
         A task measures its blocks for one item after another. The arrays are added and finished
         on the executors, so together they may be far larger than any one machine could hold.
         """
-        shared = self._packed.sparkSession.sparkContext.broadcast(items)
+        # A broadcast would only name the items' classes, which executors need not have.
+        packed = [cloudpickle.dumps(item) for item in items]
+        shared = self._packed.sparkSession.sparkContext.broadcast(packed)
 
         def row(item: int, origin: int, value: object) -> pa.RecordBatch:
             cells = {"item": item, "origin": origin, "block": pickle.dumps(value)}
@@ -195,7 +197,7 @@ class CachedBlocks:
 
         def measure_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if blocks := list(_unpack(batches)):
-                for number, item in enumerate(shared.value):
+                for number, item in enumerate(map(pickle.loads, shared.value)):
                     yield row(number, TaskContext.get().partitionId(), measure(item, blocks))
 
         def adding(last: bool) -> Callable:
@@ -204,7 +206,9 @@ class CachedBlocks:
             ) -> Iterator[pa.RecordBatch]:
                 number, origin = (part.as_py() for part in key)
                 total = sum(_unpack(batches), 0.0)
-                yield row(number, origin, finish(shared.value[number], total) if last else total)
+                if last:
+                    total = finish(pickle.loads(shared.value[number]), total)
+                yield row(number, origin, total)
 
             return add
 
