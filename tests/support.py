@@ -65,6 +65,26 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's record, with its metrics, of each stage that an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(store.lastStageAttempt, sorted({own for job in jobs for own in job.stageIds}))
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
+def fetched_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How much the tasks of an action send to Spark's driver."""
+    return sum(stage.resultSize() for stage in stages_of(spark, action))
+
+
 def source_table(spark: SparkSession, table: str, records: list[dict]) -> DataFrame:
     """Rows with the schema of a source table; the columns that a record leaves out are null."""
     schema = SCHEMAS[table]
