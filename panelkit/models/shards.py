@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,54 +44,96 @@ class Pass(NamedTuple):
 
 @contextmanager
 def vectors_beside(
-    spark: SparkSession, parts: RDD, size: int, names: Sequence[str]
+    spark: SparkSession, parts: RDD, size: int, names: Sequence[str], few_used: bool = False
 ) -> Iterator["HeldVectors | ShardedVectors"]:
     """Vectors of ``size`` zeros. Each partition of ``parts`` has at most one element: the ascending
-    entries that its rows use, and the rows in any form.
+    entries that its rows use, and the rows in any form. With ``few_used``, only those entries are
+    measured and held.
     """
+    parts.persist(StorageLevel.MEMORY_AND_DISK)
+    sent = parts.keys().map(len).sum() if few_used else size * parts.getNumPartitions()
     # A pass sends and fetches about two doubles for each entry and partition.
-    small = 16 * size * parts.getNumPartitions() <= broadcast_bytes(spark)
-    vectors = (HeldVectors if small else ShardedVectors)(spark, parts, size, names)
+    if 16 * sent <= broadcast_bytes(spark):
+        vectors = HeldVectors(spark, parts, 0 if few_used else size, names)
+    else:
+        vectors = ShardedVectors(spark, parts.unpersist(), size, names)
     try:
         yield vectors
     finally:
         vectors.release()
 
 
-class HeldVectors:
-    """Vectors that are small enough to travel whole with every pass."""
+class _BesideRows:
+    """The cached partitions of the rows, which a solver may replace between two passes."""
+
+    _parts: RDD
+    _renewals = 0
+    _replaced: tuple[RDD, ...] = ()
+
+    def _replace_parts(self, parts: RDD) -> None:
+        self._replaced += (self._parts,)
+        self._parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
+        self._renewals += 1
+        if self._renewals % _PASSES_PER_CHECKPOINT == 0:
+            parts.checkpoint()
+
+    def _drop_replaced(self) -> None:
+        for parts in self._replaced:
+            parts.unpersist()
+        self._replaced = ()
+
+
+class HeldVectors(_BesideRows):
+    """Vectors that are small enough to travel whole with every pass.
+
+    They have the first ``size`` entries, and any others that the rows use.
+    """
 
     def __init__(self, spark: SparkSession, parts: RDD, size: int, names: Sequence[str]):
-        self._spark, self._parts = spark, parts.persist(StorageLevel.MEMORY_AND_DISK)
-        self._vectors = dict.fromkeys(names, np.zeros(size))
+        self._spark, self._parts, used = spark, parts, parts.keys().collect()
+        self._entries = entries = np.unique(np.concatenate([np.arange(size), *used]))
+        self._places = [np.searchsorted(entries, own) for own in used]
+        self._vectors = dict.fromkeys(names, np.zeros(len(entries)))
+        self._replace_parts(parts.map(lambda part: (np.searchsorted(entries, part[0]), part[1])))
 
     def change(self, update: Callable[[Vectors], Vectors]) -> None:
         """Replace the vectors that ``update`` computes, entry by entry. This starts no job."""
         self._vectors |= update(self._vectors)
 
+    def renew(self, update: Callable, name: str) -> None:
+        """Replace the rows by what ``update`` makes of them and their entries of one vector."""
+        vector = self._vectors[name]
+        self._replace_parts(self._parts.map(lambda own: (own[0], update(own[1], vector[own[0]]))))
+
     def run(self, step: Pass) -> tuple[np.ndarray, np.ndarray]:
         """The totals of all partitions, and the summary of all entries."""
         measure, sent = step.measure, [self._vectors[name] for name in step.sent]
 
         def visit(part: tuple) -> tuple:
-            entries, rows = part
-            totals, sums = measure(rows, *(vector[entries] for vector in sent))
-            return totals, (entries, sums)
+            places, rows = part
+            return measure(rows, *(vector[places] for vector in sent))
 
-        totals, replies = zip(*self._parts.map(visit).collect())
-        self._vectors = _with_sums(self._vectors, step.summed, replies)
+        totals, sums = zip(*self._parts.map(visit).collect())
+        self._drop_replaced()
+        self._vectors = _with_sums(self._vectors, step.summed, zip(self._places, sums))
         return sum(totals), step.summarise(self._vectors)
 
+    def rows(self) -> RDD:
+        """The rows of each partition, as they are now."""
+        return self._parts.values()
+
     def table(self, name: str) -> DataFrame:
         """One vector as rows of ``entry`` and ``value``."""
-        return _as_table(self._spark, [(0, self._vectors[name].tolist())])
+        columns = pa.table({"entry": self._entries, "value": self._vectors[name]})
+        return materialize(self._spark.createDataFrame(columns))
 
     def release(self) -> None:
         """Drop what is cached."""
+        self._drop_replaced()
         self._parts.unpersist()
 
 
-class ShardedVectors:
+class ShardedVectors(_BesideRows):
     """Vectors of any length, in shards of consecutive entries. Methods are as above."""
 
     def __init__(self, spark: SparkSession, parts: RDD, size: int, names: Sequence[str]):
@@ -118,17 +161,16 @@ class ShardedVectors:
     def change(self, update: Callable[[Vectors], Vectors]) -> None:
         self._shards = self._shards.mapValues(lambda vectors: vectors | update(vectors))
 
+    def renew(self, update: Callable, name: str) -> None:
+        arrivals = self._deliver([name])
+        self._replace_parts(arrivals.mapValues(lambda own: (own[0], update(own[1], *own[2]))))
+
     def run(self, step: Pass) -> tuple[np.ndarray, np.ndarray]:
         (sent, measure, summed, summarise), count = step, self._count
 
-        def send(route: tuple) -> tuple:
-            shard, (vectors, (origin, places)) = route
-            return origin, (shard, [vectors[name][places] for name in sent])
-
         def visit(delivery: tuple) -> Iterator[tuple]:
-            origin, (((places, rows),), arrived) = delivery
-            pieces = [np.zeros((len(sent), 0)), *map(dict(arrived).get, places)]
-            totals, sums = measure(rows, *np.concatenate(pieces, axis=1))
+            origin, (places, rows, arrived) = delivery
+            totals, sums = measure(rows, *arrived)
             # The totals ride along to some shard, which saves them a job of their own.
             yield origin % count, (origin, totals, (None, {}))
             ends = np.cumsum([len(own) for own in places.values()])
@@ -142,10 +184,7 @@ class ShardedVectors:
             vectors = _with_sums(vectors, summed, (reply[2] for reply in replies))
             return vectors, (sum(reply[1] for reply in replies), summarise(vectors))
 
-        # Of two sides that are partitioned alike, a join moves neither.
-        origins = self._parts.getNumPartitions()
-        values = self._shards.join(self._routes, count).map(send).partitionBy(origins)
-        replies = self._parts.cogroup(values, origins).flatMap(visit).partitionBy(count)
+        replies = self._deliver(sent).flatMap(visit).partitionBy(count)
         outcome = self._shards.cogroup(replies, count).mapValues(receive)
         outcome.persist(StorageLevel.MEMORY_AND_DISK)
         self._passes += 1
@@ -154,18 +193,40 @@ class ShardedVectors:
         sums = outcome.map(lambda shard: shard[1][1])
         result = sums.treeReduce(lambda ours, theirs: (ours[0] + theirs[0], ours[1] + theirs[1]))
         self._cached.unpersist()
+        self._drop_replaced()
         self._cached, self._shards = outcome, outcome.mapValues(lambda shard: shard[0])
         return result
 
+    def rows(self) -> RDD:
+        return self._parts.values().values()
+
     def table(self, name: str) -> DataFrame:
         span = self._span
         runs = self._shards.map(lambda shard: (shard[0] * span, shard[1][name].tolist()))
         return _as_table(self._spark, runs)
 
     def release(self) -> None:
+        self._drop_replaced()
         for cached in (self._parts, self._routes, self._cached):
             cached.unpersist()
 
+    def _deliver(self, sent: Sequence[str]) -> RDD:
+        """By partition, its places, its rows, and its entries of the vectors ``sent``."""
+
+        def send(route: tuple) -> tuple:
+            shard, (vectors, (origin, places)) = route
+            return origin, (shard, [vectors[name][places] for name in sent])
+
+        def assemble(delivery: tuple) -> tuple:
+            ((places, rows),), arrived = delivery
+            pieces = [np.zeros((len(sent), 0)), *map(dict(arrived).get, places)]
+            return places, rows, np.concatenate(pieces, axis=1)
+
+        # Of two sides that are partitioned alike, a join moves neither.
+        origins = self._parts.getNumPartitions()
+        values = self._shards.join(self._routes, self._count).map(send).partitionBy(origins)
+        return self._parts.cogroup(values, origins).mapValues(assemble)
+
 
 def _settled(pairs: RDD, partitions: int) -> RDD:
     return pairs.partitionBy(partitions).persist(StorageLevel.MEMORY_AND_DISK)

@@ -3,7 +3,8 @@
 The solver is Newton's method with each step found by preconditioned conjugate gradients (Lin, Weng
 and Keerthi, 2008), so the Hessian is only ever multiplied by a vector, in a pass over the rows. The
 preconditioner is the exact Hessian of the dense features, which makes their scales harmless, and
-the diagonal for the indicators. The fitted weights of the indicators are a table.
+the diagonal for the indicators. The fitted weights of the indicators are a table. Where there are
+many, those that are ``nested`` are fitted beside their rows, and passes carry only the others.
 
 The kink of the L1 penalty is rounded off by a logarithmic barrier (Koh, Kim and Boyd, 2007), which
 shrinks until it can hide next to nothing. Weights that only the barrier held up then become 0.
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.cleaning import zero_if_null
+from panelkit.models import nested
 from panelkit.models.linear import (
     LOG_LOSS,
     MAX_FEATURES,
@@ -35,11 +37,14 @@ from panelkit.models.linear import (
 from panelkit.models.shards import HeldVectors, Pass, ShardedVectors, Vectors, vectors_beside
 from panelkit.models.training import FEATURES, TrainingSet, to_matrix
 from panelkit.operators.joins import lookup_join
+from panelkit.storage import materialize
 
 INDICATORS = "indicator_positions"
 
 _MAX_STEPS = 200
 _MAX_PRODUCTS = 500
+# Up to so many indicators cost a pass too little to be worth laying out the rows anew.
+_FEW_INDICATORS = 10_000
 _VECTORS = ("weight", "dual", "step", "slope", "curvature", "residual", "direction", "product")
 
 
@@ -108,27 +113,105 @@ def fit_sparse(model: LogisticRegression | LinearSvm, train: SparseTrainingSet)
         raise ValueError(f"The position {first} is that of a dense feature")
 
     size = 0 if last is None else last + 1 - train.width
-    with vectors_beside(train.rows.sparkSession, train.parts(), size, _VECTORS) as vectors:
+    many = size > _FEW_INDICATORS
+    parts = nested.parts(train, INDICATORS) if many else train.parts()
+    names = (*_VECTORS, "diagonal") if many else _VECTORS
+    with vectors_beside(train.rows.sparkSession, parts, size, names, many) as vectors:
+        passes = (_NestedPasses if many else _Passes)(vectors, model.c)
         if penalty == "l1":
-            dense = _BarrierNewton(vectors, model.c).minimise(start, size, tolerance=1e-5)
+            dense = _BarrierNewton(passes).minimise(start, size, tolerance=1e-5)
         elif isinstance(model, LogisticRegression):
-            dense = _Newton(vectors, LOG_LOSS, model.c).minimise(start, tolerance=1e-12)
+            dense = _Newton(passes, LOG_LOSS).minimise(start, tolerance=1e-12)
         else:
-            dense = _minimise_hinge(vectors, model.c, train.size, 0 * start)
-        weights = vectors.table("weight")
+            dense = _minimise_hinge(passes, train.size, 0 * start)
+        weights = passes.weights()
     positions = weights.select(F.col("entry") + train.width, "value").toDF("position", "weight")
     fitted = SparseModel(dense, positions.where(F.col("weight") != 0))
     return fitted if isinstance(model, LogisticRegression) else _calibrated(fitted, train)
 
 
+class _Passes:
+    """What a solver asks of the rows about ``c`` times their loss, at a dense ``point``."""
+
+    def __init__(self, vectors: HeldVectors | ShardedVectors, c: float):
+        self.vectors, self.c = vectors, c
+
+    def settle(self, loss: Loss, penalty: nested.Penalty, point: np.ndarray) -> None:
+        """Fit any weights that are not in ``vectors`` to those that are."""
+
+    def revise(self, loss: Loss, update: Callable[[Vectors], Vectors], point: np.ndarray) -> None:
+        """Change the weights of all indicators, given their slope and curvature."""
+        self.vectors.change(update)
+
+    def derivatives(self, loss: Loss, penalty: nested.Penalty, point: np.ndarray) -> tuple:
+        """The losses, the penalties of ``vectors``, and the dense gradient and Hessian."""
+        totals, penalties = self.vectors.run(self._deriving(loss, penalty, point))
+        square = len(point) ** 2
+        losses, gradient, hessian = np.split(totals, [-square - len(point), -square])
+        return losses, penalties, gradient, hessian.reshape(len(point), -1)
+
+    def product(self, loss: Loss, point: np.ndarray, direction: np.ndarray) -> Pass:
+        """The pass that multiplies the Hessian by a direction."""
+        multiply = partial(_product, loss, self.c, point, direction)
+        return Pass(["weight", "direction"], multiply, ["product"], _inner_products)
+
+    def weights(self) -> DataFrame:
+        """The weights of the indicators as rows of ``entry`` and ``value``."""
+        return self.vectors.table("weight")
+
+    def _deriving(self, loss: Loss, penalty: nested.Penalty, point: np.ndarray) -> Pass:
+        measure = partial(_derivatives, loss, self.c, point)
+        return Pass(["weight"], measure, ["slope", "curvature"], penalty.values)
+
+
+class _NestedPasses(_Passes):
+    """The same for rows that keep their nested weights, whose penalty counts as loss."""
+
+    def settle(self, loss: Loss, penalty: nested.Penalty, point: np.ndarray) -> None:
+        self.vectors.renew(partial(nested.settle, loss, self.c, penalty, point), "weight")
+
+    def revise(self, loss: Loss, update: Callable[[Vectors], Vectors], point: np.ndarray) -> None:
+        self.vectors.renew(partial(nested.revise, loss, self.c, update, point), "weight")
+        super().revise(loss, update, point)
+
+    def product(self, loss: Loss, point: np.ndarray, direction: np.ndarray) -> Pass:
+        return Pass(["direction"], partial(nested.product, direction), ["product"], _inner_products)
+
+    def weights(self) -> DataFrame:
+        shared, lists = super().weights(), self.vectors.rows().map(nested.weights)
+        schema = "entry array<long>, value array<double>"
+        own = shared.sparkSession.createDataFrame(lists, schema, verifySchema=False)
+        return shared.union(materialize(own.select(F.inline(F.arrays_zip("entry", "value")))))
+
+    def _deriving(self, loss: Loss, penalty: nested.Penalty, point: np.ndarray) -> Pass:
+        measure = partial(nested.derivatives, loss, self.c, penalty, point)
+        return Pass(["weight"], measure, ["slope", "curvature", "diagonal"], penalty.values)
+
+
+class _Ridge:
+    """Half the square, as a ``nested.Penalty``."""
+
+    def values(self, own: Vectors) -> np.ndarray:
+        return np.full(2, np.sum(own["weight"] ** 2) / 2)
+
+    def equations(self, own: Vectors) -> Vectors:
+        return {"residual": -own["slope"] - own["weight"], "stiffness": np.ones_like(own["slope"])}
+
+    def next_duals(self, own: Vectors) -> Vectors:
+        return {}
+
+    def hidden(self, weights: int) -> float:
+        return 0.0
+
+
 class _Newton:
     """Minimises ``c`` times a summed loss plus half the squares of all weights but the intercept.
 
     Every vector has a dense part, which is an argument here, and a part in ``vectors``.
     """
 
-    def __init__(self, vectors: HeldVectors | ShardedVectors, loss: Loss, c: float):
-        self._vectors, self._loss, self._c = vectors, loss, c
+    def __init__(self, passes: _Passes, loss: Loss):
+        self._passes, self._vectors, self._loss = passes, passes.vectors, loss
 
     def minimise(self, point: np.ndarray, tolerance: float) -> LinearModel:
         """Step from ``point`` and the stored weights until a step promises next to nothing."""
@@ -149,22 +232,18 @@ class _Newton:
     def _move(self, point: np.ndarray, length: float) -> tuple[float, np.ndarray, np.ndarray]:
         """Add ``length`` steps to the weights, and take the objective and its derivatives there."""
         self._vectors.change(lambda own: {"weight": own["weight"] + length * own["step"]})
-        measure = partial(_derivatives, self._loss, self._c, point)
-        totals, squares = self._vectors.run(
-            Pass(["weight"], measure, ["slope", "curvature"], lambda v: np.sum(v["weight"] ** 2))
-        )
-        loss, gradient, hessian = np.split(totals, [1, len(point) + 1])
+        self._passes.settle(self._loss, _Ridge(), point)
+        losses, halves, gradient, hessian = self._passes.derivatives(self._loss, _Ridge(), point)
         penalised = np.arange(len(point)) > 0
-        objective = loss[0] + (point[1:] @ point[1:] + squares) / 2
-        hessian = hessian.reshape(len(point), -1) + np.diag(penalised + 1e-12)
-        return objective, gradient + penalised * point, hessian
+        objective = losses[0] + (point[1:] @ point[1:] / 2 + halves[0])
+        return objective, gradient + penalised * point, hessian + np.diag(penalised + 1e-12)
 
     def _find_step(
         self, point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, objective: float
     ) -> tuple[np.ndarray, float]:
         """The step is the more exact the nearer the optimum."""
         self._vectors.change(lambda own: _restart(-own["slope"] - own["weight"], own))
-        product = partial(_product, self._loss, self._c, point)
+        product = partial(self._passes.product, self._loss, point)
         dense = {"residual": -gradient, "stiffness": np.arange(len(point)) > 0}
         return _conjugate_gradients(
             self._vectors, product, dense, hessian, lambda at: np.clip(at / objective, 1e-5, 1e-2)
@@ -201,6 +280,10 @@ class _Barrier(NamedTuple):
         limit = 0.7 + 0.3 * np.abs(slope)
         return {"dual": np.clip(slope + own["stiffness"] * own["step"], -limit, limit)}
 
+    def hidden(self, weights: int) -> float:
+        """The most by which the optimum for so many weights lies above the true one."""
+        return 2 * self.width * weights
+
     def _bound(self, own: Vectors) -> np.ndarray:
         return self.width + np.hypot(self.width, own["weight"])
 
@@ -208,8 +291,8 @@ class _Barrier(NamedTuple):
 class _BarrierNewton:
     """As ``_Newton`` for the log loss, with the sum of the absolute weights as the penalty."""
 
-    def __init__(self, vectors: HeldVectors | ShardedVectors, c: float):
-        self._vectors, self._c, self._barrier = vectors, c, _Barrier(0.5)
+    def __init__(self, passes: _Passes):
+        self._passes, self._vectors, self._barrier = passes, passes.vectors, _Barrier(0.5)
         self._dense: Vectors = {}
 
     def minimise(self, point: np.ndarray, indicators: int, tolerance: float) -> LinearModel:
@@ -223,7 +306,7 @@ class _BarrierNewton:
         for _ in range(_MAX_STEPS):
             before, promised, length = rounded, self._find_step(hessian), 1.0
             rounded, objective, hessian = self._move(length)
-            hidden = 2 * self._barrier.width * (indicators + len(point))
+            hidden = self._barrier.hidden(indicators + len(point))
             while before - rounded < 1e-4 * (length * promised - hidden) and length > tolerance:
                 length /= 2
                 rounded, objective, hessian = self._move(-length)
@@ -242,14 +325,15 @@ class _BarrierNewton:
     def _move(self, length: float) -> tuple[float, float, np.ndarray]:
         """Add ``length`` steps; the rounded and the true objective, and the Hessian of the loss."""
         self._change(lambda own: {"weight": own["weight"] + length * own["step"]})
+        self._passes.settle(LOG_LOSS, self._barrier, self._dense["weight"])
+        return self._measure()
+
+    def _measure(self) -> tuple[float, float, np.ndarray]:
         point = self._dense["weight"]
-        measure = partial(_derivatives, LOG_LOSS, self._c, point)
-        totals, penalties = self._vectors.run(
-            Pass(["weight"], measure, ["slope", "curvature"], self._barrier.values)
-        )
-        loss, self._dense["slope"], hessian = np.split(totals, [1, len(point) + 1])
-        objectives = loss + penalties + self._barrier.values({"weight": point[1:]})
-        return *objectives, hessian.reshape(len(point), -1)
+        measured = self._passes.derivatives(LOG_LOSS, self._barrier, point)
+        losses, penalties, self._dense["slope"], hessian = measured
+        objectives = losses + penalties + self._barrier.values({"weight": point[1:]})
+        return *objectives, hessian
 
     def _find_step(self, hessian: np.ndarray) -> float:
         """Set the step and the duals, and return the decrease that the step promises."""
@@ -257,7 +341,7 @@ class _BarrierNewton:
         dense |= barrier.equations(dense, penalised=np.arange(len(hessian)) > 0)
         self._vectors.change(barrier.equations)
         self._vectors.change(lambda own: _restart(own["residual"], own))
-        product = partial(_product, LOG_LOSS, self._c, dense["weight"])
+        product = partial(self._passes.product, LOG_LOSS, dense["weight"])
         whole = hessian + np.diag(dense["stiffness"] + 1e-12)
         dense["step"], promised = _conjugate_gradients(
             self._vectors, product, dense, whole, lambda _: 0.01
@@ -268,9 +352,10 @@ class _BarrierNewton:
     def _finish(self, hessian: np.ndarray) -> LinearModel:
         intercept = self._dense["weight"][0]
         self._dense["curvature"] = np.diag(hessian)
-        self._change(_drop_needless)
+        self._passes.revise(LOG_LOSS, _drop_needless, self._dense["weight"])
+        self._dense |= _drop_needless(self._dense)
         self._dense["weight"][0] = intercept
-        _, objective, _ = self._move(0.0)
+        _, objective, _ = self._measure()
         intercept, *weights = self._dense["weight"].tolist()
         return LinearModel(intercept, tuple(weights), float(objective))
 
@@ -283,7 +368,7 @@ def _drop_needless(own: Vectors) -> Vectors:
 
 def _conjugate_gradients(
     vectors: HeldVectors | ShardedVectors,
-    product: Callable,
+    product: Callable[[np.ndarray], Pass],
     dense: Vectors,
     hessian: np.ndarray,
     share_left: Callable[[float], float],
@@ -298,10 +383,7 @@ def _conjugate_gradients(
     dense = dense | _restart(dense["residual"], dense, solve)
     promised, enough = 0.0, None
     for _ in range(_MAX_PRODUCTS):
-        multiply = partial(product, dense["direction"])
-        dense["product"], sums = vectors.run(
-            Pass(["weight", "direction"], multiply, ["product"], _inner_products)
-        )
+        dense["product"], sums = vectors.run(product(dense["direction"]))
         size, bend, overlap, spread = sums + _inner_products(dense, solve)
         if min(size, bend) <= 0:
             break
@@ -345,7 +427,9 @@ def _whole_product(own: Vectors) -> np.ndarray:
 
 def _scaled(own: Vectors, vector: np.ndarray, solve: Callable | None) -> np.ndarray:
     """The preconditioner: ``solve`` for the dense part, the diagonal for the indicators."""
-    return solve(vector) if solve else vector / (own.get("stiffness", 1) + own["curvature"])
+    if solve:
+        return solve(vector)
+    return vector / (own.get("stiffness", 1) + own.get("diagonal", own["curvature"]))
 
 
 def _margins(rows: tuple, point: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -373,13 +457,11 @@ def _product(
     return np.einsum("i,ij", bent, design), {"product": np.bincount(local, (bent * signs)[owners])}
 
 
-def _minimise_hinge(
-    vectors: HeldVectors | ShardedVectors, c: float, rows: int, point: np.ndarray
-) -> LinearModel:
+def _minimise_hinge(passes: _Passes, rows: int, point: np.ndarray) -> LinearModel:
     loss = Loss(kink=1.0, softness=1.0)
     while True:
-        fitted = _Newton(vectors, loss, c).minimise(point, tolerance=1e-5)
-        if loss.is_sharp(c, rows, fitted.objective):
+        fitted = _Newton(passes, loss).minimise(point, tolerance=1e-5)
+        if loss.is_sharp(passes.c, rows, fitted.objective):
             return fitted
         point, loss = np.r_[fitted.intercept, fitted.weights], Loss(1.0, loss.softness / 3)
 
