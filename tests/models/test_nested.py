@@ -55,3 +55,14 @@ def test_a_machine_with_nested_weights_scores_the_same(spark, monkeypatch):
     plain = sparse.fit_sparse(model, train)
     fitted, _ = fit_nested(model, train, monkeypatch)
     np.testing.assert_allclose(scores_of(fitted, train), scores_of(plain, train), atol=0.01)
+
+
+def test_the_l1_penalty_selects_the_same_among_nested_weights(spark, monkeypatch):
+    # One town and one subject always have the label.
+    data = Examples(DATA.features, DATA.labels | (ONES[:, 2] == 243) | (ONES[:, 3] == 251))
+    train, model = sparse_set(spark, data, ONES), LogisticRegression(0.3, "l1")
+    plain = sparse.fit_sparse(model, train)
+    fitted, carried = fit_nested(model, train, monkeypatch)
+    assert carried == 3 and 2 <= fitted.weights.count() < 20
+    assert fitted.dense.objective == pytest.approx(plain.dense.objective, rel=1e-7)
+    assert_rows(fitted.weights, plain.weights, tolerance=1e-3)
