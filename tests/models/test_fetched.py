@@ -22,3 +22,12 @@ def test_the_histograms_of_wide_levels_are_fetched_from_one_task(spark, monkeypa
     *_, summing, adding = stages_of(spark, lambda: fits.append(model.fit(spread)))
     assert (summing.numTasks(), adding.numTasks()) == (3, 1)
     np.testing.assert_array_equal(fits[0].probability(DATA.features), usual)
+
+
+def test_adaboost_fetches_stumps_rather_than_histograms(spark, monkeypatch):
+    model, fits = AdaBoost(rounds=12), []
+    usual = model.fit(DATA.training_set(spark))
+    monkeypatch.setattr(training, "_LEAST_TASK_ROWS", 100)
+    spread = TrainingSet(DATA.rows(spark), "key", "label", 6)
+    assert fetched_bytes(spark, lambda: fits.append(model.fit(spread))) < 600_000
+    np.testing.assert_allclose(fits[0].stumps, usual.stumps, atol=1e-10)
