@@ -70,7 +70,8 @@ def quantile_candidates(train: TrainingSet, bins: int) -> Candidates:
 
     fences = [np.empty(0)] * train.width
     while True:
-        summary = train.prepared(partial(_sketch_block, fences)).sum(lambda *own: own, add=merge)
+        sketches = train.prepared(partial(_sketch_block, fences))
+        summary = sketches.sum(lambda *own: own, add=merge, finish=tuple)
         cells = Points(*summary).cells(_SKETCH_CELLS)
         heavy = (cells.weight > train.size / bins) & (cells.low < cells.high)
         features = [cells.group >> 32 == feature for feature in range(train.width)]

@@ -31,3 +31,10 @@ def test_adaboost_fetches_stumps_rather_than_histograms(spark, monkeypatch):
     spread = TrainingSet(DATA.rows(spark), "key", "label", 6)
     assert fetched_bytes(spark, lambda: fits.append(model.fit(spread))) < 600_000
     np.testing.assert_allclose(fits[0].stumps, usual.stumps, atol=1e-10)
+
+
+def test_one_sketch_is_fetched_however_many_partitions_there_are(spark):
+    data, found = planted(40_000, seed=0), []
+    spread = TrainingSet(data.rows(spark), "key", "label", 16)
+    assert fetched_bytes(spark, lambda: found.append(quantile_candidates(spread, 32))) < 300_000
+    np.testing.assert_array_equal(found[0], quantile_candidates(data.training_set(spark), 32))
