@@ -93,6 +93,47 @@ class _Forest(NamedTuple):
         return solution
 
 
+class _Trails(NamedTuple):
+    """For each shared indicator, a copy of the nodes that its rows pass, as one more forest.
+
+    A copy stands for one of ``nodes`` and one of ``indicators``. ``leaves`` has the last copy for
+    each 1 of a shared indicator, so there are no more copies than such ones times levels.
+    """
+
+    levels: list[slice]
+    parents: np.ndarray
+    leaves: np.ndarray
+    nodes: np.ndarray
+    indicators: np.ndarray
+
+    @classmethod
+    def of(cls, forest: _Forest, owners: np.ndarray, local: np.ndarray) -> "_Trails":
+        """From the row and the shared indicator of each 1."""
+        span = np.int64(local.max(initial=0)) + 1
+
+        def pair(nodes: np.ndarray, indicators: np.ndarray) -> np.ndarray:
+            return np.where(nodes > 0, nodes * span + indicators, 0)
+
+        def above(pairs: np.ndarray) -> np.ndarray:
+            return pair(forest.parents[pairs // span], pairs % span)
+
+        ends = pair(forest.leaves[owners], local)
+        reached = [np.unique(np.r_[0, ends])]
+        for _ in forest.levels[1:]:
+            reached.append(np.unique(above(reached[-1])))
+        pairs = np.unique(np.concatenate(reached))
+        nodes, indicators = np.divmod(pairs, span)
+        levels = [slice(*np.searchsorted(nodes, [own.start, own.stop])) for own in forest.levels]
+        links = np.searchsorted(pairs, above(pairs)), np.searchsorted(pairs, ends)
+        return cls(levels, *(own.astype(np.int32) for own in (*links, nodes, indicators)))
+
+    def lost(self, curvatures: np.ndarray, loads: np.ndarray, stiffness: np.ndarray) -> np.ndarray:
+        """For each copy, the curvature that its indicator loses when its node gives way."""
+        pivots = (loads + stiffness).take(self.nodes)
+        passed = stiffness.take(self.nodes) / pivots
+        return _Forest(*self[:3]).sums(curvatures, lambda at, own: own * passed[at]) ** 2 / pivots
+
+
 def parts(train: TrainingSet, indicators: str) -> RDD:
     """For each partition, the shared indicators that it uses, and its rows with the nested ones."""
     partitions, width = task_count([train]), train.width
@@ -145,12 +186,14 @@ def _part(
             shared[at[inside]] = False
             levels.append(slice(nodes, nodes := nodes + int(whole.sum())))
     used, local = np.unique(entries[shared], return_inverse=True)
+    forest = _Forest(levels, np.concatenate(parents).astype(np.int32), leaves.astype(np.int32))
     return used, SimpleNamespace(
         design=tuple(design),
         signs=np.where(labels == 1, 1, -1).astype(np.int8),
         owners=owners[shared].astype(np.int32),
         local=local.astype(np.int32),
-        forest=(levels, np.concatenate(parents).astype(np.int32), leaves.astype(np.int32)),
+        forest=tuple(forest),
+        trails=tuple(_Trails.of(forest, owners[shared], local)),
         nested=np.concatenate(nested),
         own=dict.fromkeys(("weight", "dual"), np.zeros(nodes)),
     )
@@ -218,15 +261,19 @@ def derivatives(
 ) -> tuple[np.ndarray, Vectors]:
     """The loss with either penalty of the nested weights, and the dense gradient and Hessian.
 
-    The ``diagonal`` of a shared indicator is roughly its curvature when nested weights give way.
+    The ``diagonal`` of a shared indicator is its curvature when nested weights give way. It has to
+    be exact also for one that covers only part of a tree, as a town may of a county: each indicator
+    that it misjudges costs the solver further passes, and a larger table has more of them.
     """
     design, (total, by_row) = Compact(*rows.design), _by_row(loss, c, point, rows, shared)
     hessian, roots = np.zeros((design.width, design.width)), np.sqrt(by_row["curvature"])
     for some in np.array_split(np.arange(design.size), 1 + design.size // _ROWS_PER_PRODUCT):
         scaled = design.take(some).dense() * roots[some, None]
         hessian += scaled.T @ scaled
-    by_row["diagonal"] = np.maximum(_bent(rows, np.ones(design.size)), 0)
     sums = {name: np.bincount(rows.local, own.take(rows.owners)) for name, own in by_row.items()}
+    trails, whole = _Trails(*rows.trails), sums["curvature"]
+    lost = trails.lost(by_row["curvature"].take(rows.owners), *rows.factors)[1:]
+    sums["diagonal"] = np.maximum(whole - np.bincount(trails.indicators[1:], lost, len(whole)), 0)
     losses = total + penalty.values(rows.own)
     return np.r_[losses, design.column_sums(by_row["slope"]), hessian.ravel()], sums
 

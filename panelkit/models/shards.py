@@ -2,7 +2,7 @@
 
 A solver names its vectors and describes a ``Pass`` by plain functions of NumPy arrays. It gives the
 same result wherever the vectors are. While they measure small, Spark's driver holds them and a pass
-is a single stage. Beyond that they are cut into shards that stay on the executors: a shard sends
+is a stage or two. Beyond that they are cut into shards that stay on the executors: a shard sends
 each partition of the rows just the entries that it uses, and gets just those sums back. An
 indicator that a third of all rows have thus costs one number per partition, like any other.
 
@@ -24,6 +24,8 @@ from panelkit.storage import materialize
 
 _SHARD_ENTRIES = 1_000_000
 _PASSES_PER_CHECKPOINT = 10
+# So few sums beyond one for each entry are not worth a stage that adds them up.
+_SURPLUS_SUMS = 25_000
 
 Vectors = dict[str, np.ndarray]
 
@@ -93,6 +95,7 @@ class HeldVectors(_BesideRows):
         self._spark, self._parts, used = spark, parts, parts.keys().collect()
         self._entries = entries = np.unique(np.concatenate([np.arange(size), *used]))
         self._places = [np.searchsorted(entries, own) for own in used]
+        self._overlapping = sum(map(len, used)) - len(entries) > _SURPLUS_SUMS
         self._vectors = dict.fromkeys(names, np.zeros(len(entries)))
         self._replace_parts(parts.map(lambda part: (np.searchsorted(entries, part[0]), part[1])))
 
@@ -106,17 +109,33 @@ class HeldVectors(_BesideRows):
         self._replace_parts(self._parts.map(lambda own: (own[0], update(own[1], vector[own[0]]))))
 
     def run(self, step: Pass) -> tuple[np.ndarray, np.ndarray]:
-        """The totals of all partitions, and the summary of all entries."""
+        """The totals of all partitions, and the summary of all entries.
+
+        Where many partitions use the same entries, their sums meet on an executor first.
+        """
         measure, sent = step.measure, [self._vectors[name] for name in step.sent]
+        summed, size = step.summed, len(self._entries)
 
         def visit(part: tuple) -> tuple:
             places, rows = part
             return measure(rows, *(vector[places] for vector in sent))
 
-        totals, sums = zip(*self._parts.map(visit).collect())
+        def reply(origin: int, parts: Iterable[tuple]) -> Iterator[tuple]:
+            return ((origin, (part[0], visit(part))) for part in parts)
+
+        def add_up(replies: Iterable[tuple]) -> Iterator[tuple]:
+            places, measured = zip(*replies)
+            (totals, sums), zeros = zip(*measured), dict.fromkeys(summed, np.zeros(size))
+            yield sum(totals), _with_sums(zeros, summed, zip(places, sums))
+
+        if self._overlapping:
+            met = self._parts.mapPartitionsWithIndex(reply).repartitionAndSortWithinPartitions(1)
+            [(totals, sums)] = met.values().mapPartitions(add_up).collect()
+        else:
+            [(totals, sums)] = add_up(zip(self._places, self._parts.map(visit).collect()))
         self._drop_replaced()
-        self._vectors = _with_sums(self._vectors, step.summed, zip(self._places, sums))
-        return sum(totals), step.summarise(self._vectors)
+        self._vectors |= sums
+        return totals, step.summarise(self._vectors)
 
     def rows(self) -> RDD:
         """The rows of each partition, as they are now."""

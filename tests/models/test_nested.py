@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
 
-from panelkit.models import shards, sparse
-from panelkit.models.linear import LinearSvm, LogisticRegression
+from panelkit.models import nested, shards, sparse
+from panelkit.models.linear import LOG_LOSS, LinearSvm, LogisticRegression
 from panelkit.session import BROADCAST_BYTES
 from tests.models.examples import Examples
 from tests.models.test_sparse import DATA, scores_of, sparse_set
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, fetched_bytes, settings
 
 # Teachers within schools within towns, and three subjects that cross them all.
 TEACHER = np.arange(400) // 2
@@ -66,3 +66,30 @@ def test_the_l1_penalty_selects_the_same_among_nested_weights(spark, monkeypatch
     assert carried == 3 and 2 <= fitted.weights.count() < 20
     assert fitted.dense.objective == pytest.approx(plain.dense.objective, rel=1e-7)
     assert_rows(fitted.weights, plain.weights, tolerance=1e-3)
+
+
+@pytest.mark.parametrize("penalty", [sparse._Ridge(), sparse._Barrier(0.01)])
+def test_the_diagonal_is_exact_for_indicators_that_cover_part_of_a_tree(spark, penalty):
+    train = sparse_set(spark, ones=ONES)
+    point = np.zeros(train.width + 1)
+    for used, rows in nested.parts(train, sparse.INDICATORS).collect():
+        shared = np.linspace(-1, 1, len(used))
+        rows = nested.settle(LOG_LOSS, 5.0, penalty, point, rows, shared)
+        _, sums = nested.derivatives(LOG_LOSS, 5.0, penalty, point, rows, shared)
+        hessian = [nested.product(point, rows, unit)[1]["product"] for unit in np.eye(3)]
+        np.testing.assert_allclose(sums["diagonal"], np.diag(hessian), rtol=1e-10)
+
+
+def test_a_pass_fetches_one_sum_per_entry_from_any_number_of_partitions(spark):
+    size, results = 20_000, []
+    parts = spark.sparkContext.range(8, numSlices=8).map(lambda own: (np.arange(own, size), own))
+    step = shards.Pass(
+        ["weight"],
+        lambda own, weights: (np.array([own]), {"slope": weights + 1}),
+        ["slope"],
+        lambda vectors: vectors["slope"],
+    )
+    with shards.vectors_beside(spark, parts, size, ["weight", "slope"]) as vectors:
+        assert fetched_bytes(spark, lambda: results.extend(vectors.run(step))) < 2 * 8 * size
+    assert results[0].tolist() == [28]
+    np.testing.assert_array_equal(results[1], np.arange(1, size + 1).clip(max=8))
