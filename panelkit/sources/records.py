@@ -12,14 +12,16 @@ prefix scan:
 4. Tasks cut out and number their whole records. Only the pieces are shuffled, to be joined.
 
 Spark's own text reader fetches the bytes, so any file system and codec that Spark knows will do. A
-task holds one batch and one record at a time. Spark's driver gets a few numbers for each split,
-which is less than it needed to plan them.
+task holds one batch and one record at a time, and keeps the records of its splits on local disk
+until it has read them all. Spark's driver gets a few numbers for each split, which is less than it
+needed to plan them.
 """
 
 import pickle
+import tempfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import Generic, NamedTuple, Protocol, TypeVar
 
@@ -196,7 +198,24 @@ def _map_splits(lines: DataFrame, read: Callable, schema: str) -> DataFrame:
         for split, own in groupby(runs(batches), itemgetter(0)):
             yield from read(split, map(itemgetter(1), own))
 
-    return lines.mapInArrow(run, schema)
+    return lines.mapInArrow(lambda batches: _held_back(run(batches)), schema)
+
+
+def _held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, but only after the last is made. Meanwhile they wait in a temporary file.
+
+    A worker's input and output share one socket. If it answers in bulk while Spark still sends,
+    both directions fill up, and a TCP connection that then drops a packet can stall for good.
+    """
+    if (first := next(batches, None)) is None:
+        return
+    packed = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with tempfile.TemporaryFile() as held:
+        with pa.ipc.new_stream(held, first.schema, options=packed) as writer:
+            for batch in chain([first], batches):
+                writer.write_batch(batch)
+        held.seek(0)
+        yield from pa.ipc.open_stream(held, options=pa.ipc.IpcReadOptions(use_threads=False))
 
 
 def _find_states(lines: DataFrame, grammar: Grammar) -> tuple[dict, dict]:

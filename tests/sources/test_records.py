@@ -5,8 +5,11 @@ import gzip
 import io
 import json
 import random
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -91,6 +94,40 @@ def test_one_file_is_numbered_in_order_by_many_tasks(spark, tmp_path, split_byte
     assert (len({row[0] for row in found}) > 4) == (split_bytes < 1000)
 
 
+def echo_splits(batches):
+    """What a worker that is sent these batches of lines answers, if it only passes them on."""
+
+    def echo(split, texts):
+        return (pa.record_batch({"split": [split[1]], "text": [own.tobytes()]}) for own in texts)
+
+    lines = SimpleNamespace(mapInArrow=lambda run, schema: run(batches))
+    return records._map_splits(lines, echo, "split long, text binary")
+
+
+def test_a_worker_answers_only_after_all_its_input_and_holds_little_meanwhile():
+    def text(number):
+        return random.Random(number).randbytes(2**20)
+
+    sent = (pa.record_batch({"file": ["f"], "at": [i // 20], "line": [text(i)]}) for i in range(60))
+    answers = echo_splits(sent)
+    # Arrow imports pandas for its first array, which must not count as held.
+    pa.array([0])
+    arrow_before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        first = next(answers)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow_before
+    finally:
+        tracemalloc.stop()
+    assert sum(1 for _ in sent) == 0 and held < 10 * 2**20
+    found = pa.Table.from_batches([first, *answers]).to_pylist()
+    assert found == [{"split": i // 20, "text": text(i)} for i in range(60)]
+
+
+def test_a_worker_without_input_gives_no_answer():
+    assert list(echo_splits(iter([]))) == []
+
+
 @pytest.mark.parametrize("ending, encoding", [("\n", "UTF-8"), ("\r\n", CP1252), ("\r", CP1252)])
 def test_a_large_file_gives_the_rows_of_a_small_one(spark, tmp_path, ending, encoding):
     rows = [(text, number, text) for number, text in enumerate(AWKWARD * 3, 1)]
